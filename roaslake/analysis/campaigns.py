@@ -15,20 +15,18 @@ _KNOWN_DAY_AND_CAMPAIGN = "spend_date IS NOT NULL AND campaign_id IS NOT NULL"
 
 def campaign_efficiency(insights: DataFrame) -> DataFrame:
     """Per month and campaign: click rate, cost per click and per mille, and share of spend."""
-    campaigns = (
-        insights.where("spend_date IS NOT NULL")
-        .groupBy(*named(month_start="trunc(spend_date, 'month')"), "campaign_id")
-        .agg(
-            *named(
-                spend_eur=money_sum("spend_eur"),
-                impressions="coalesce(sum(impressions), 0)",
-                clicks="coalesce(sum(clicks), 0)",
-                active_days="count_if(spend_eur > 0)",
-            )
+    dated = insights.where("spend_date IS NOT NULL")
+    days = dated.select("*", *named(month_start="trunc(spend_date, 'month')"))
+    campaigns = days.groupBy("month_start", "campaign_id").agg(
+        *named(
+            spend_eur=money_sum("spend_eur"),
+            impressions="coalesce(sum(impressions), 0)",
+            clicks="coalesce(sum(clicks), 0)",
+            active_days="count_if(spend_eur > 0)",
         )
     )
     # One row per month is broadcast; a window would send a month's campaigns to a single task.
-    months = campaigns.groupBy("month_start").agg(*named(month_spend="sum(spend_eur)"))
+    months = days.groupBy("month_start").agg(*named(month_spend="sum(spend_eur)"))
     return campaigns.join(F.broadcast(months), "month_start").select(
         *campaigns.columns,
         *named(
@@ -84,7 +82,7 @@ def campaign_spend_spikes(
         sort_array(collect_list(spend_eur) OVER (
             PARTITION BY campaign_id ORDER BY unix_date(spend_date)
             RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING))"""
-    middle_two = "get(baseline, int((size(baseline) - 1) / 2)) + get(baseline, int(size(baseline) / 2))"
+    middle_two = " + ".join(f"get(baseline, int((size(baseline) - {n}) / 2))" for n in (1, 0))
     return (
         insights.where(f"{_KNOWN_DAY_AND_CAMPAIGN} AND spend_eur > 0")
         .select("campaign_id", "spend_date", "spend_eur", *named(baseline=baseline))

@@ -9,7 +9,7 @@ from roaslake.operators.customers import (
     CUSTOMER_TYPE,
     customer_days,
     dated_customer_orders,
-    with_first_order,
+    first_orders,
 )
 from roaslake.operators.report import with_spend
 from roaslake.settings import Period
@@ -48,7 +48,9 @@ def revenue_by_customer_type(
 def discount_code_performance(orders: DataFrame) -> DataFrame:
     """The orders, revenue and customers of each discount code, compared exactly.
 
-    A code wins a new customer if they used it on their first day.
+    A code wins a new customer if they used it on their first day. Orders are reduced to one row per
+    code and customer and then matched on customer and day together, so that a leaked code, a large
+    account and the guests are all spread over many tasks.
     """
     uses = (
         orders.where("discount_code IS NOT NULL")
@@ -62,15 +64,16 @@ def discount_code_performance(orders: DataFrame) -> DataFrame:
             )
         )
     )
+    first_days = first_orders(orders).select("*", *named(first_used="first_order_date"))
     return (
-        with_first_order(uses, orders, spread_by="discount_code")
+        uses.join(first_days, ["customer_id", "first_used"], "left")
         .groupBy("discount_code")
         .agg(
             *named(
                 orders="sum(orders)",
                 revenue_eur=money_sum("revenue"),
                 customers="count(customer_id)",
-                new_customers="count_if(first_used = first_order_date)",
+                new_customers="count(first_order_date)",
                 first_used="min(first_used)",
                 last_used="max(last_used)",
             )

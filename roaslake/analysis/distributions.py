@@ -74,11 +74,10 @@ def frequent_keys(orders: DataFrame, min_share: float = 0.004) -> DataFrame:
             "stack(2, 'customer', customer_id, 'discount_code', discount_code) AS (kind, value)"
         )
         .groupBy("kind", "value")
-        .agg(*named(estimated_orders="count(*)", is_known="count(value) > 0"))
+        .agg(*named(estimated_orders="count(*)"))
     )
     total = counts.agg(F.expr("sum(estimated_orders) DIV 2")).scalar()
-    return (
-        counts.withColumn("total_orders", total)
-        .where(f"is_known AND estimated_orders >= {literal(min_share)} * total_orders")
-        .drop("is_known")
+    # A separate filter on nulls would move below the shuffle, which the total could then not share.
+    return counts.withColumn("total_orders", total).where(
+        f"if(value IS NULL, NULL, estimated_orders) >= {literal(min_share)} * total_orders"
     )

@@ -6,20 +6,22 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roaslake.functions.money import MONEY, as_money, money_sum
+from roaslake.functions.money import MONEY, as_money, money, money_sum
 from roaslake.functions.sql import literal, named
-from roaslake.operators.alerts import DATA_WARNING, NO_ACTION, ROAS_ALERT, action, judge_report
+from roaslake.operators.alerts import DATA_WARNING, NO_ACTION, ROAS_ALERT, action, classify_report
 from roaslake.operators.report import WEEK
+from roaslake.operators.versions import version_struct
+from roaslake.sources.raw import ADS
 
 CANDIDATE_THRESHOLDS = tuple(Decimal(quarters) / 4 for quarters in range(4, 13))
 
 
 def alert_streaks(report: DataFrame, threshold: float) -> DataFrame:
-    """One row per run of consecutive days with the same alert or warning, and the money involved."""
+    """One row per run of consecutive days with the same alert or warning, with its totals."""
     # Within a run, date and rank rise in step, so their difference names the run.
     streak = "date_sub(report_date, row_number() OVER (PARTITION BY action ORDER BY report_date))"
     return (
-        judge_report(report, threshold)
+        classify_report(report, threshold)
         .where(f"action != {literal(NO_ACTION)}")
         .select("*", *named(streak=streak))
         .groupBy("action", "streak")
@@ -42,7 +44,7 @@ def alert_streaks(report: DataFrame, threshold: float) -> DataFrame:
 def threshold_sweep(
     report: DataFrame, thresholds: Sequence[Decimal] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
-    """How many days each threshold would alert on, judged by the daily and by the 7-day ROAS."""
+    """How many days each threshold would alert on, by the daily and by the 7-day ROAS."""
     candidates = f"CAST(array({', '.join(map(literal, thresholds))}) AS array<{MONEY}>)"
     day_counts = {
         f"{name}_days": f"count_if(action = {literal(name)})"
@@ -61,38 +63,43 @@ def threshold_sweep(
 
 
 def top_spend_increases(
-    report: DataFrame, insights: DataFrame, threshold: float, top: int = 5
+    report: DataFrame, raw_insights: DataFrame, threshold: float, top: int = 5
 ) -> DataFrame:
     """For each ROAS alert, the campaigns whose spend rose most against the same day a week before.
 
-    Ties go to the numerically smaller campaign id. The alert days are broadcast, there being at
-    most one per report day, and each task keeps only its own leaders before they are ranked.
+    Ties go to the numerically smaller campaign id. The compared days, two per report day at most,
+    are broadcast, so only their raw rows are shuffled: once, to pick and pair their versions.
     """
     compared_days = (
-        judge_report(report, threshold)
+        classify_report(report, threshold)
         .where(f"action = {literal(ROAS_ALERT)}")
-        .selectExpr(
-            "report_date",
-            f"explode(array(report_date, date_sub(report_date, {WEEK}))) AS spend_date",
-        )
+        .selectExpr("report_date", f"explode(array(report_date, report_date - {WEEK})) AS date")
     )
+    latest = f"max({version_struct(raw_insights, ADS)})"
     ranking = "increase_eur DESC, try_cast(campaign_id AS bigint), campaign_id"
     return (
-        insights.where("campaign_id IS NOT NULL")
-        .join(F.broadcast(compared_days), "spend_date")
+        raw_insights.where("campaign_id IS NOT NULL")
+        .join(F.broadcast(compared_days), "date")
         .groupBy("report_date", "campaign_id")
         .agg(
             *named(
-                spend_eur="max(spend_eur) FILTER (WHERE spend_date = report_date)",
-                previous_spend_eur=money_sum("if(spend_date < report_date, spend_eur, NULL)"),
+                alert_day=f"{latest} FILTER (WHERE date = report_date)",
+                week_before=f"{latest} FILTER (WHERE date < report_date)",
             )
         )
+        .select(
+            "*",
+            *named(
+                spend_eur=money("alert_day.spend"),
+                previous_spend_eur=f"coalesce({money('week_before.spend')}, 0)",
+            ),
+        )
         .select("*", *named(increase_eur=as_money("spend_eur - previous_spend_eur")))
         .where("increase_eur > 0")
         .selectExpr(
             "report_date",
             f"row_number() OVER (PARTITION BY report_date ORDER BY {ranking}) AS place",
-            "campaign_id",
+            "string(campaign_id) AS campaign_id",
             "spend_eur",
             "previous_spend_eur",
             "increase_eur",

@@ -13,7 +13,10 @@ from roaslake.settings import Period
 
 GRAINS = ("week", "month", "quarter", "year")
 
-_RATIOS = {"roas": ratio("revenue_eur", "spend_eur"), "cac_eur": ratio("spend_eur", "new_customers")}
+_RATIOS = {
+    "roas": ratio("revenue_eur", "spend_eur"),
+    "cac_eur": ratio("spend_eur", "new_customers"),
+}
 
 
 def trailing_windows(report: DataFrame, lengths: Sequence[int] = (7, 14, 28)) -> DataFrame:

@@ -31,8 +31,9 @@ def fit_carryover(report: DataFrame, max_decay: float = MAX_DECAY) -> DataFrame:
             "AND min(revenue_eur) < max(revenue_eur)",
         )
     )
+    last_step = round(max_decay * _STEPS_PER_UNIT)
     best = (
-        series.selectExpr("*", f"explode(sequence(0, {round(max_decay * _STEPS_PER_UNIT)})) AS step")
+        series.selectExpr("*", f"explode(sequence(0, {last_step})) AS step")
         .select("*", *named(decay=f"step / {_STEPS_PER_UNIT}"))
         .select("days", "decay", *named(correlation=f"if(both_vary, {_correlation()}, NULL)"))
         .orderBy(F.desc_nulls_last("correlation"), "decay")

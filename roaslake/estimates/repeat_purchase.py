@@ -57,8 +57,9 @@ def predict_repeat_purchases(
 
 def _fit(customers: DataFrame) -> LinearModel:
     """Fit on counted profiles in a fixed order, so iterations are cheap and results repeatable."""
+    profile = f"array({', '.join(_FEATURES)})"
     profiles = materialize(
-        customers.groupBy(*named(profile=f"array({', '.join(_FEATURES)})", label="double(repeated)"))
+        customers.groupBy(*named(profile=profile, label="double(repeated)"))
         .agg(*named(customers="count(*)"))
         .repartition(1)
         .sortWithinPartitions("profile", "label")
@@ -69,4 +70,5 @@ def _fit(customers: DataFrame) -> LinearModel:
 
     regression = LogisticRegression(weightCol="customers", regParam=1e-4, tol=1e-5)
     fitted = regression.fit(profiles.withColumn("features", array_to_vector("profile")))
-    return LinearModel(fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist())))
+    weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
+    return LinearModel(fitted.intercept, weights)

@@ -17,6 +17,7 @@ from roaslake.operators.report import with_spend
 from roaslake.settings import Period
 
 _BANDS_PER_DOUBLING = 8
+_BOUNDS_SCHEMA = f"week_start date, revenue_eur {MONEY}, low double, high double"
 
 
 def weekly_roas_intervals(
@@ -32,8 +33,9 @@ def weekly_roas_intervals(
     def resample_week(bands: pd.DataFrame) -> pd.DataFrame:
         bands = bands.sort_values(["sign", "band"])
         week = bands.week_start.iloc[0]
-        means = (bands.total / bands.orders).to_numpy(float)
-        variances = (bands.squares / bands.orders - (bands.total / bands.orders) ** 2).to_numpy(float)
+        exact_means = bands.total / bands.orders
+        means = exact_means.to_numpy(float)
+        variances = (bands.squares / bands.orders - exact_means**2).to_numpy(float)
 
         random = np.random.default_rng([seed, week.toordinal()])
         drawn = random.poisson(bands.orders.to_numpy(), size=(resamples, len(bands)))
@@ -59,7 +61,7 @@ def weekly_roas_intervals(
             )
         )
         .groupBy("week_start")
-        .applyInPandas(resample_week, f"week_start date, revenue_eur {MONEY}, low double, high double")
+        .applyInPandas(resample_week, _BOUNDS_SCHEMA)
     )
     weeks = (
         with_spend(period, spend_by_day)

@@ -40,10 +40,11 @@ def customer_segments(orders: DataFrame, today: date, segments: int = SEGMENTS)
     points = customers.select("*", *named(point=f"array({', '.join(_coordinates(customers))})"))
     distances = ", ".join(
         " + ".join(f"pow(point[{axis}] - {literal(at)}, 2)" for axis, at in enumerate(centre))
-        for centre in _centres(points, segments)
+        for centre in sorted(_centres(points, segments), key=lambda centre: centre[::-1])
     )
     return points.select("*", *named(distances=f"array({distances})")).select(
-        *customers.columns, *named(segment="int(array_position(distances, array_min(distances)) - 1)")
+        *customers.columns,
+        *named(segment="int(array_position(distances, array_min(distances)) - 1)"),
     )
 
 
@@ -74,11 +75,9 @@ def _centres(points: DataFrame, segments: int) -> Sequence[Sequence[float]]:
         .sortWithinPartitions("cell")
         .withColumn("features", array_to_vector("cell"))
     )
-    if cells.isEmpty():
-        return [[0.0] * len(_TRAITS)]
-    runs = [
-        partial(KMeans(k=segments, weightCol="customers", maxIter=50, tol=5e-3, seed=seed).fit, cells)
-        for seed in _SEEDS
-    ]
-    best = min(in_parallel(cells.sparkSession, *runs), key=lambda run: run.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda at: at[-1])
+    if cells.count() <= segments:
+        return [row.cell for row in cells.collect()] or [[0.0] * len(_TRAITS)]
+    k_means = partial(KMeans, k=segments, weightCol="customers", maxIter=50, tol=5e-3)
+    runs = in_parallel(cells.sparkSession, *(partial(k_means(seed=s).fit, cells) for s in _SEEDS))
+    best = min(runs, key=lambda run: run.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -89,6 +89,7 @@ def budget_recommendation(report: DataFrame, threshold: float, steps: int = 50)
     tried = f"percentile(if({is_trading}, budget, NULL), array(0.05, 0.95)) OVER ()"
     candidate = as_money(f"tried[0] + (tried[1] - tried[0]) * step / {steps}")
     preference = "meets_threshold DESC, expected_new_customers DESC, daily_budget_eur"
+    rank = f"row_number() OVER (ORDER BY {preference})"
     return (
         days.select("report_date", "last_day", *named(tried=tried))
         .where(f"datediff(last_day, report_date) < {WEEK}")
@@ -110,10 +111,7 @@ def budget_recommendation(report: DataFrame, threshold: float, steps: int = 50)
             ),
         )
         .select("*", *named(meets_threshold=f"expected_roas >= {literal(float(threshold))}"))
-        .select(
-            "*",
-            *named(recommended=f"meets_threshold AND row_number() OVER (ORDER BY {preference}) = 1"),
-        )
+        .select("*", *named(recommended=f"meets_threshold AND {rank} = 1"))
     )
 
 

@@ -26,10 +26,13 @@ def money_sum(amount: str) -> str:
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient of amounts or counts at 9 places, halves away from zero; null for a 0 divisor.
 
-    Both sides are narrowed to the money type, which makes Spark divide to 20 places. With wider
-    operands it keeps only 6, and 149999.99 / 100000 would pass for 1.5 and hide an alert.
+    Both sides are narrowed to the money type first. With wider operands Spark keeps only 6 places,
+    and 149999.99 / 100000 would pass for 1.5 and hide an alert. What does not divide evenly at 10
+    places is taken off beforehand, so the division is exact and the result is rounded only once.
     """
-    return f"CAST(try_divide({as_money(numerator)}, {as_money(denominator)}) AS {RATIO})"
+    dividend, divisor = as_money(numerator), as_money(denominator)
+    excess = f"try_mod({dividend}, {divisor} * 0.0000000001)"
+    return f"CAST(try_divide({dividend} - {excess}, {divisor}) AS {RATIO})"
 
 
 def rate(numerator: str, denominator: str) -> str:

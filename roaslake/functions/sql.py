@@ -6,6 +6,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The brace is escaped because Spark would replace ``${name}`` by a setting, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, one per keyword, named after it."""
@@ -24,7 +27,7 @@ def literal(value: object) -> str:
         case Decimal():
             return f"{value:f}BD"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case datetime():
             in_utc = value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
             return f"TIMESTAMP_NTZ '{in_utc.isoformat()}'"

@@ -32,7 +32,7 @@ def action(has_row: str = "has_row", roas: str = "blended_roas") -> str:
     """The SQL for a day's action, given its report columns and a ``threshold``.
 
     Spend without a single order is far more likely a failed load or a broken checkout than a drop
-    in ROAS, so it gets a warning of its own. Without spend there is no ROAS to judge.
+    in ROAS, so it gets a warning of its own. Without spend there is no ROAS to compare.
     """
     return f"""
         CASE
@@ -44,7 +44,7 @@ def action(has_row: str = "has_row", roas: str = "blended_roas") -> str:
         END"""
 
 
-def judge_report(report: DataFrame, threshold: float) -> DataFrame:
+def classify_report(report: DataFrame, threshold: float) -> DataFrame:
     """The report with the ``action`` of each of its own days."""
     days = report.select("*", *named(threshold=literal(float(threshold))))
     return days.select("*", *named(action=action(has_row="true")))

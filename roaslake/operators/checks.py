@@ -92,13 +92,13 @@ class ModelChecks:
             for check, count in failures.items()
         )
         return (
-            per_key.agg(*named(results=f"array({results})", row_count="coalesce(sum(n_records), 0)"))
+            per_key.agg(*named(results=f"array({results})", row_count="ifnull(sum(n_records), 0)"))
             .selectExpr(f"{literal(self.model)} AS model", "row_count", "inline(results)")
             .select("*", *named(status=f"if(failures = 0, {literal(PASS)}, severity)"))
         )
 
     def flag(self, rows: DataFrame) -> DataFrame:
-        """The rows with ``failed_checks``: the names of the ``error`` row checks that each fails."""
+        """The rows with ``failed_checks``: the names of the ``error`` checks that each fails."""
         names = ", ".join(
             f"if({check.fails_when}, {literal(check.name)}, NULL)"
             for check in self.row_checks

@@ -39,42 +39,33 @@ def first_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_first_order(
-    rows: DataFrame, orders: DataFrame, spread_by: str, busiest: int = BUSIEST_CUSTOMERS
-) -> DataFrame:
-    """Add to each row the ``first_order_date`` of its customer among the staged ``orders``.
-
-    A plain join would send all guests, or a marketplace account, to a single task. So the
-    ``busiest`` customers are looked up by broadcast, and their rows and the guests' are scattered
-    by the column ``spread_by`` in the join that serves everyone else. No key of that join can hold
-    more than one in ``busiest`` orders.
+def with_first_order(orders: DataFrame, busiest: int = BUSIEST_CUSTOMERS) -> DataFrame:
+    """Each staged order with its customer's ``first_order_date``; null for guests.
+
+    A plain join or window would send all guests, or a marketplace account, to a single task. So the
+    dates of the ``busiest`` customers are broadcast, and their orders and the guests' are scattered
+    in the window that serves everyone else. None of its groups can then hold more than one in
+    ``busiest`` orders.
     """
-    customers = (
+    busy = (
         identified_orders(orders)
         .groupBy("customer_id")
-        .agg(*named(joined_date="min(order_date)", order_count="count(*)"))
-    )
-    busy = (
-        customers.orderBy(F.desc("order_count"))
+        .agg(*named(busy_since="min(order_date)", busy_orders="count(*)"))
+        .orderBy(F.desc("busy_orders"))
         .limit(busiest)
-        .selectExpr("customer_id", "joined_date AS broadcast_date", "true AS is_busy")
     )
-    settled = "customer_id IS NULL OR is_busy"
-    return (
-        rows.join(F.broadcast(busy), "customer_id", "left")
-        .select("*", *named(join_key=f"if({settled}, string(xxhash64({spread_by})), customer_id)"))
-        .join(customers.selectExpr("customer_id AS join_key", "joined_date"), "join_key", "left")
-        .selectExpr(
-            *rows.columns, f"if({settled}, broadcast_date, joined_date) AS first_order_date"
-        )
+    is_settled = "customer_id IS NULL OR busy_orders IS NOT NULL"
+    salt = f"if({is_settled}, xxhash64(order_id), 0)"
+    earliest = f"min(order_date) OVER (PARTITION BY customer_id, {salt})"
+    return orders.join(F.broadcast(busy), "customer_id", "left").selectExpr(
+        *orders.columns, f"if({is_settled}, busy_since, {earliest}) AS first_order_date"
     )
 
 
 def orders_with_first_order(orders: DataFrame) -> DataFrame:
     """Every order with its customer's first order date, as new, returning, guest or undated."""
     rows = orders.select("order_id", "customer_id", "order_date", "order_value_eur")
-    dated = with_first_order(rows, orders, spread_by="order_id")
-    return dated.select("*", *named(customer_type=CUSTOMER_TYPE))
+    return with_first_order(rows).select("*", *named(customer_type=CUSTOMER_TYPE))
 
 
 def customer_days(orders: DataFrame, /, **measures: str) -> DataFrame:

@@ -24,7 +24,8 @@ def daily_orders(orders: DataFrame) -> DataFrame:
     each customer's group then counts once towards its earliest day. Both groupings are
     pre-aggregated per task, so neither a busy day nor a busy account makes a hot key.
     """
-    groups = orders.groupingSets([["order_date"], ["customer_id"]], "order_date", "customer_id").agg(
+    grouped = orders.groupingSets([["order_date"], ["customer_id"]], "order_date", "customer_id")
+    groups = grouped.agg(
         *named(
             is_day="grouping(order_date) = 0",
             earliest_date="min(order_date)",

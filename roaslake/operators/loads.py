@@ -45,7 +45,7 @@ def load_audit(
     load_log: DataFrame,
     time_zone: str = DEFAULT_TIME_ZONE,
 ) -> DataFrame:
-    """One row per load in the data or the log: ``complete``, ``unlogged`` (aborted) or ``empty``."""
+    """Each load in the data or the log as ``complete``, ``unlogged`` (aborted) or ``empty``."""
     delivered = union_all(
         _deliveries(raw, source, time_zone) for source, raw in raw_by_source.items()
     )

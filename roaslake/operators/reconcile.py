@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from roaslake.functions.money import RATIO
-from roaslake.functions.sql import literal, named
+from roaslake.functions.sql import literal
 from roaslake.sources.report_store import REPORT_COLUMNS
 
 RECONCILED_MEASURES = tuple(
@@ -42,7 +42,7 @@ def reconcile(
 def mark_restated_days(report: DataFrame, earlier_report: DataFrame) -> DataFrame:
     """The report with each day's ``change``: ``added``, ``restated`` or ``unchanged``."""
     same = " AND ".join(f"{name} <=> other.{name}" for name in report.columns)
-    change = f"CASE WHEN other IS NULL THEN 'added' WHEN {same} THEN 'unchanged' ELSE 'restated' END"
+    change = f"if(other IS NULL, 'added', if({same}, 'unchanged', 'restated'))"
     return _beside(report, earlier_report).selectExpr(*report.columns, f"{change} AS change")
 
 

@@ -37,7 +37,9 @@ def replay_runs(
     """
     requests = run_requests(runs, settings).select(
         "*",
-        *named(at=unix_time("started_at"), has_row=f"report_date >= {literal(settings.start_date)}"),
+        *named(
+            at=unix_time("started_at"), has_row=f"report_date >= {literal(settings.start_date)}"
+        ),
     )
     steps = [
         _order_steps(raw_orders, settings.time_zone),

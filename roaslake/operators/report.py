@@ -28,7 +28,9 @@ def with_spend(period: Period, spend_by_day: DataFrame, **totals_by_date: DataFr
     return days.withColumnRenamed("spend_eur", "meta_spend_eur")
 
 
-def daily_performance(orders_by_day: DataFrame, spend_by_day: DataFrame, period: Period) -> DataFrame:
+def daily_performance(
+    orders_by_day: DataFrame, spend_by_day: DataFrame, period: Period
+) -> DataFrame:
     """The report, from daily totals: one row per day, even for days without orders or spend.
 
     ROAS is null on a day without spend, and CAC on a day without new customers.
@@ -43,12 +45,9 @@ def daily_performance(orders_by_day: DataFrame, spend_by_day: DataFrame, period:
     return days.select("*", *ratios).selectExpr(*REPORT_COLUMNS)
 
 
-def report_from_staged(orders: DataFrame, insights: DataFrame, period: Period) -> DataFrame:
-    """The report, from staged orders and insights."""
-    return daily_performance(daily_orders(orders), daily_spend(insights), period)
-
-
-def report_from_raw(raw_orders: DataFrame, raw_insights: DataFrame, settings: Settings) -> DataFrame:
+def report_from_raw(
+    raw_orders: DataFrame, raw_insights: DataFrame, settings: Settings
+) -> DataFrame:
     """The report up to the last closed day, from the raw rows of both sources."""
-    orders = stage_orders(raw_orders, settings.time_zone)
-    return report_from_staged(orders, stage_insights(raw_insights), settings.period)
+    orders, insights = stage_orders(raw_orders, settings.time_zone), stage_insights(raw_insights)
+    return daily_performance(daily_orders(orders), daily_spend(insights), settings.period)

@@ -2,34 +2,44 @@
 
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roaslake.operators.alerts import classify_days, classify_yesterday
 from roaslake.operators.messages import route_alerts, with_messages
 from roaslake.settings import DEFAULT_THRESHOLD, Settings
 from roaslake.sources.outbox import Outbox
+from roaslake.sources.report_store import read_report
 
 THRESHOLD_VARIABLE = "ROAS_THRESHOLD"
 REPORT_VARIABLE = "FCT_TABLE"
 
 
-@dataclass(frozen=True)
-class AlertConfig:
-    """The part of the alert job's setup that a deployment passes through its environment."""
+def configured_threshold(environment: Mapping[str, str] = os.environ) -> float:
+    """The alert threshold from ``ROAS_THRESHOLD``, 1.5 if that is not set."""
+    return float(environment.get(THRESHOLD_VARIABLE, DEFAULT_THRESHOLD))
 
-    report_location: str | None = None
-    threshold: float = DEFAULT_THRESHOLD
 
-    @classmethod
-    def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "AlertConfig":
-        threshold = float(environment.get(THRESHOLD_VARIABLE, DEFAULT_THRESHOLD))
-        return cls(environment.get(REPORT_VARIABLE), threshold)
+def run_alert(
+    spark: SparkSession,
+    outbox: Outbox,
+    settings: Settings,
+    environment: Mapping[str, str] = os.environ,
+) -> DataFrame:
+    """The alert on its own, for deployments that schedule it apart from the build.
+
+    ``FCT_TABLE`` names the report's table or folder and ``ROAS_THRESHOLD`` sets the threshold.
+    """
+    if not environment.get(REPORT_VARIABLE):
+        raise ValueError(f"set {REPORT_VARIABLE} to the table or folder of the stored report")
+    report = read_report(spark, environment[REPORT_VARIABLE])
+    configured = replace(settings, threshold=configured_threshold(environment))
+    return alert_yesterday(report, outbox, configured)
 
 
 def alert_yesterday(report: DataFrame, outbox: Outbox, settings: Settings) -> DataFrame:
-    """Judge the last closed day and queue its message, unless it needs none or has it already.
+    """Classify the last closed day and queue its message, unless it needs none or has it already.
 
     Returns one row: the day's figures with ``action``, ``text`` and ``payload``.
     """

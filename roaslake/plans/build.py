@@ -1,11 +1,11 @@
-"""The build alone: test the models layer by layer, expose them to SQL and store the report."""
+"""Building the models: testing them, exposing them to SQL and storing the report."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from roaslake.frames import materialize_together, union_all
+from roaslake.frames import cached, materialize_together, union_all
 from roaslake.operators.checks import (
     ERROR,
     INSIGHT_CHECKS,
@@ -13,8 +13,10 @@ from roaslake.operators.checks import (
     PASS,
     REPORT_CHECKS,
     ModelChecks,
+    quality_report,
     worst_status,
 )
+from roaslake.operators.report import daily_performance
 from roaslake.plans.models import Models
 from roaslake.sources.report_store import ReportStore
 
@@ -67,24 +69,52 @@ def build_models(models: Models, store: ReportStore) -> list[ModelResult]:
     stays in place.
     """
     register_views(models, "stage_orders", "stage_insights")
-    results = _test({ORDER_CHECKS: models.stage_orders, INSIGHT_CHECKS: models.stage_insights})
-
-    buildable = [name for name, staged in STAGED_INPUT.items() if results[staged].status != ERROR]
-    if buildable:
-        register_views(models, *buildable)
-        sizes = [getattr(models, name).groupBy().count() for name in buildable]
-        complete = len(buildable) == len(STAGED_INPUT)
-        computed = materialize_together(*sizes, *([models.daily_performance] if complete else []))
-        for name, size in zip(buildable, computed):
-            results[name] = ModelResult(name, PASS, size.first()["count"])
-        if complete:
-            report = computed[-1]
-            results |= _test({REPORT_CHECKS: report})
-            if results[REPORT_MODEL].status != ERROR:
-                store.replace(report)
+    with cached(models.stage_orders) as orders, cached(models.stage_insights) as insights:
+        results = _test({ORDER_CHECKS: orders, INSIGHT_CHECKS: insights})
+
+        ready = [name for name, staged in STAGED_INPUT.items() if results[staged].status != ERROR]
+        with cached(models.daily_orders), cached(models.daily_spend):
+            results |= _count_views(models, ready)
+            if len(ready) == len(STAGED_INPUT):
+                results[REPORT_MODEL] = _publish_if_sound(models.daily_performance, store)
     return [results.get(name, ModelResult(name)) for name in LAYERS]
 
 
+def check_models(models: Models) -> tuple[DataFrame, DataFrame]:
+    """The report and the results of all checks, from one scan and staging shuffle per source.
+
+    Unlike in ``build_models``, every check runs whatever the others find.
+    """
+    staging_checks, orders_by_day, spend_by_day = materialize_together(
+        quality_report({ORDER_CHECKS: models.stage_orders, INSIGHT_CHECKS: models.stage_insights}),
+        models.daily_orders,
+        models.daily_spend,
+    )
+    report = daily_performance(orders_by_day, spend_by_day, models.period)
+    return report, union_all([staging_checks, quality_report({REPORT_CHECKS: report})])
+
+
+def view_sizes(spark: SparkSession, names: Sequence[str] = VIEWS) -> DataFrame:
+    """The ``row_count`` of each registered ``model``."""
+    counts = (f"SELECT '{name}' AS model, count(*) AS row_count FROM {name}" for name in names)
+    return spark.sql(" UNION ALL ".join(counts))
+
+
+def _count_views(models: Models, names: Sequence[str]) -> dict[str, ModelResult]:
+    if not names:
+        return {}
+    register_views(models, *names)
+    sizes = view_sizes(models.spark, names).collect()
+    return {model: ModelResult(model, PASS, row_count) for model, row_count in sizes}
+
+
+def _publish_if_sound(report: DataFrame, store: ReportStore) -> ModelResult:
+    result = _test({REPORT_CHECKS: report})[REPORT_MODEL]
+    if result.status != ERROR:
+        store.replace(report)
+    return result
+
+
 def _test(rows_by_checks: Mapping[ModelChecks, DataFrame]) -> dict[str, ModelResult]:
     outcomes = union_all(checks.run(rows) for checks, rows in rows_by_checks.items()).collect()
     results = {}

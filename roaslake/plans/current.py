@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roaslake.frames import empty_frame, union_all
+from roaslake.frames import empty_frame
 from roaslake.functions.loads import LOAD_ID
 from roaslake.functions.sql import named
 from roaslake.operators.staging import clean_columns
 from roaslake.operators.versions import version_struct
 from roaslake.settings import DEFAULT_TIME_ZONE
 from roaslake.sources.changelog import ChangeLog
-from roaslake.sources.raw import Source
+from roaslake.sources.raw import SchemaError, Source
 
 
 class CurrentRecords:
@@ -47,7 +47,10 @@ class CurrentRecords:
         winner = version_struct(raw, self._source, keep_load_id=True)
         candidates = raw.select(*keys, *named(winner=winner, is_recent="true"))
         if version:
-            candidates = union_all([self._log.lookup(raw).drop("replaced"), candidates])
+            stored = self._log.lookup(raw).drop("replaced")
+            if stored.dtypes != candidates.dtypes:
+                raise SchemaError(f"'{self._source.name}' rows differ in type from the stored ones")
+            candidates = stored.unionByName(candidates)
         changed = self._before_and_after(candidates).where("winner IS DISTINCT FROM replaced")
         self._log.append(changed, version + 1)
 

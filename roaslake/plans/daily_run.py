@@ -9,20 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from roaslake.frames import materialize, materialize_together, union_all
-from roaslake.operators.checks import (
-    ERROR,
-    INSIGHT_CHECKS,
-    ORDER_CHECKS,
-    REPORT_CHECKS,
-    quality_report,
-    worst_status,
-)
+from pyspark.sql import Row, SparkSession
+
+from roaslake.operators.checks import ERROR, WARN, worst_status
 from roaslake.operators.freshness import source_freshness
-from roaslake.operators.report import daily_performance
 from roaslake.plans.alerting import alert_yesterday
+from roaslake.plans.build import check_models
 from roaslake.plans.models import Inputs, Models
 from roaslake.settings import Settings
 from roaslake.sources.outbox import Outbox
@@ -69,18 +61,26 @@ class RunResult:
 
     @property
     def stop_reasons(self) -> list[str]:
-        """One line for each stale source and failed check."""
-        stale = [
-            f"source {source.source} is stale, newest load: {source.max_loaded_at}"
+        """One line for each source and check that stopped the run."""
+        return self._findings(ERROR)
+
+    @property
+    def warnings(self) -> list[str]:
+        """One line for each source and check that only warned."""
+        return self._findings(WARN)
+
+    def _findings(self, status: str) -> list[str]:
+        old_sources = [
+            f"source {source.source} is old, newest load: {source.max_loaded_at}"
             for source in self.sources
-            if source.status == ERROR
+            if source.status == status
         ]
-        failed = [
-            f"check {check.check_name} of {check.model} failed, failures: {check.failures}"
+        failed_checks = [
+            f"check {check.check_name} of {check.model} has failures: {check.failures}"
             for check in self.checks
-            if check.status == ERROR
+            if check.status == status
         ]
-        return stale + failed
+        return old_sources + failed_checks
 
 
 def _log_step(step: str) -> None:
@@ -107,7 +107,8 @@ def run_daily(
     if any(source.status == ERROR for source in sources):
         return RunResult(day, STALE_SOURCE, sources)
 
-    report, checks = _build_and_check(models)
+    report, check_results = check_models(models)
+    checks = check_results.collect()
     if any(check.status == ERROR for check in checks):
         return RunResult(day, FAILED_CHECKS, sources, checks)
 
@@ -117,14 +118,3 @@ def run_daily(
     decision = alert_yesterday(store.read(), outbox, settings).first()
     on_step(AFTER_ALERT)
     return RunResult(day, PUBLISHED, sources, checks, decision.action, decision.text)
-
-
-def _build_and_check(models: Models) -> tuple[DataFrame, list[Row]]:
-    """The new report and all check results, from a single scan and staging shuffle per source."""
-    staging_checks, orders_by_day, spend_by_day = materialize_together(
-        quality_report({ORDER_CHECKS: models.stage_orders, INSIGHT_CHECKS: models.stage_insights}),
-        models.daily_orders,
-        models.daily_spend,
-    )
-    report = materialize(daily_performance(orders_by_day, spend_by_day, models.period))
-    return report, union_all([staging_checks, quality_report({REPORT_CHECKS: report})]).collect()

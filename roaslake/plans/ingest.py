@@ -58,7 +58,7 @@ class FileLoader:
         self.receipts = AppendTable(spark, f"{location}/receipts", RECEIPTS_SCHEMA)
 
     def load_folder(self, folder: str, label: str) -> None:
-        """Load all files of one finished delivery. For a folder that keeps growing, use a stream."""
+        """Load all files of one finished delivery. A folder that keeps growing needs a stream."""
         self.load(scan_lines(self._spark.read, folder), label)
 
     def load(self, scanned: DataFrame, label: str) -> None:
@@ -69,8 +69,8 @@ class FileLoader:
         file_format = FILE_FORMATS[self._source]
         parsed = file_format.parse(with_positions(scanned))
         (text_if_rejected,) = named(line_text="if(reason IS NULL, NULL, line_text)")
-        with cached(parsed.withColumn("line_text", text_if_rejected)) as judged:
-            lines = file_format.without_header(number_lines(judged))
+        with cached(parsed.withColumn("line_text", text_if_rejected)) as checked:
+            lines = file_format.without_header(number_lines(checked))
             accepted = lines.where("reason IS NULL").selectExpr(*self._source.columns)
             in_parallel(
                 self._spark,

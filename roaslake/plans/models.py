@@ -15,8 +15,12 @@ from roaslake.sources.raw import ADS, SHOP, Source, read_source
 class Inputs:
     """Where the raw rows lie: for each source, one or more Parquet folders or catalog tables."""
 
-    orders: Sequence[str]
-    insights: Sequence[str]
+    orders: str | Sequence[str]
+    insights: str | Sequence[str]
+
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        given = self.orders if source is SHOP else self.insights
+        return read_source(spark, source, *([given] if isinstance(given, str) else given))
 
 
 class Models:
@@ -30,11 +34,11 @@ class Models:
 
     @cached_property
     def raw_orders(self) -> DataFrame:
-        return read_source(self.spark, SHOP, *self.inputs.orders)
+        return self.inputs.read(self.spark, SHOP)
 
     @cached_property
     def raw_insights(self) -> DataFrame:
-        return read_source(self.spark, ADS, *self.inputs.insights)
+        return self.inputs.read(self.spark, ADS)
 
     def raw(self, source: Source) -> DataFrame:
         return self.raw_orders if source is SHOP else self.raw_insights

@@ -12,7 +12,9 @@ from roaslake.settings import Period
 from roaslake.sources.report_store import REPORT_SCHEMA
 from roaslake.sources.tables import SnapshotTable
 
-QUARANTINED_ROWS_SCHEMA = "model string, record_date date, failed_checks array<string>, record string"
+QUARANTINED_ROWS_SCHEMA = (
+    "model string, record_date date, failed_checks array<string>, record string"
+)
 PARTIAL_REPORT_SCHEMA = f"{REPORT_SCHEMA}, quarantined_orders bigint, quarantined_insights bigint"
 
 _PASSES = "size(failed_checks) = 0"

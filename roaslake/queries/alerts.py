@@ -7,6 +7,7 @@ from roaslake.functions.sql import literal
 from roaslake.operators import alerts, messages
 from roaslake.operators.replay import replay_runs
 from roaslake.queries.dataset import NEW_YEAR, WEEK_LATER, history, history_and_incoming, table
+from roaslake.queries.report import daily_performance
 
 
 def _expected_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,10 @@ def classify_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected days that the report lacks."""
-    return _expected_days(spark, data_dir).where("NOT has_row").select("report_date")
+    """The days up to 7 January that the report stored on New Year's morning lacks."""
+    stored = daily_performance(spark, data_dir)
+    days = alerts.classify_days(stored, WEEK_LATER.period, WEEK_LATER.threshold)
+    return days.where("NOT has_row").select("report_date")
 
 
 def report_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def report_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_day_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yesterday's figures for every scheduled run, judged with that run's own threshold."""
+    """Yesterday's figures for every scheduled run, classified with that run's own threshold."""
     runs = table(spark, data_dir, "scheduled_runs")
     return alerts.classify_runs(runs, history(spark, data_dir).daily_performance, NEW_YEAR)
 
@@ -86,7 +89,7 @@ def alert_day_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ROAS alert, the five campaigns whose spend rose most within a week."""
     models = history(spark, data_dir)
     return incidents.top_spend_increases(
-        models.daily_performance, models.stage_insights, NEW_YEAR.threshold
+        models.daily_performance, models.raw_insights, NEW_YEAR.threshold
     )
 
 

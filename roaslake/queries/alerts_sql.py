@@ -98,10 +98,10 @@ ROUTE_ALERTS = f"""{HISTORY}
 SELECT report_date, action, text, payload FROM {_EXPECTED_DAYS} WHERE action != 'no_action'"""
 
 ALERT_STREAKS = f"""{HISTORY},
-judged AS (SELECT *, {action()} AS action FROM report),
+classified AS (SELECT *, {action()} AS action FROM report),
 starts AS (
     SELECT *, action IS DISTINCT FROM lag(action) OVER (ORDER BY report_date) AS is_start
-    FROM judged)
+    FROM classified)
 SELECT min(report_date) AS start_date, max(report_date) AS end_date, action, count(*)::INT AS days,
     {euros("sum(meta_spend_eur)")} AS spend_eur, {euros("sum(revenue_eur)")} AS revenue_eur,
     min(blended_roas) AS lowest_roas
@@ -112,14 +112,14 @@ THRESHOLD_SWEEP = f"""{HISTORY},
 bases AS (
     SELECT *, unnest(['daily', '7d']) AS basis, unnest([blended_roas, blended_roas_7d]) AS roas
     FROM report),
-judged AS (
+classified AS (
     SELECT *, {action("threshold", "roas")} AS action
     FROM (SELECT *, (unnest(range(4, 13)) * 0.25)::DECIMAL(18,2) AS threshold FROM bases))
 SELECT basis, threshold, count(*) FILTER (action = 'roas_alert') AS roas_alert_days,
     count(*) FILTER (action = 'data_warning') AS data_warning_days,
     count(*) FILTER (action = 'no_action') AS no_action_days,
     {euros("sum(meta_spend_eur) FILTER (action = 'roas_alert')")} AS alerted_spend_eur
-FROM judged GROUP BY ALL"""
+FROM classified GROUP BY ALL"""
 
 ALERT_DAY_TOP_CAMPAIGNS = f"""{HISTORY},
 increases AS (
@@ -174,9 +174,9 @@ figures AS (
         {ratio("meta_spend_eur", "new_customers")} AS blended_cac_eur
     FROM looks LEFT JOIN sales USING (clock, report_date) LEFT JOIN spend USING (clock, report_date)
     WHERE report_date >= {YEAR_START}),
-judged AS (
+classified AS (
     SELECT *, {action("threshold")} AS action FROM looks LEFT JOIN figures USING (run_id, clock))
 SELECT run_id, report_date, {MEASURES}, action,
     lead(action) OVER (PARTITION BY run_id ORDER BY clock) AS final_action,
     action != final_action AS overturned
-FROM judged QUALIFY clock = started_at"""
+FROM classified QUALIFY clock = started_at"""

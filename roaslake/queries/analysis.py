@@ -73,7 +73,7 @@ def discount_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's value so far and wait for a repeat purchase, beside their acquisition cost."""
+    """Each customer's value so far and wait for a repeat purchase, beside what they cost."""
     models = history(spark, data_dir)
     return customer_value.customer_lifetime(models.stage_orders, models.daily_performance)
 

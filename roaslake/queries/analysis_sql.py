@@ -70,7 +70,8 @@ HAVING first_spend_eur IS DISTINCT FROM latest_spend_eur"""
 SPEND_MATURITY = f"""{HISTORY},
 known AS (
     SELECT age_days AS age, date, campaign_id::VARCHAR AS campaign, {cents("spend")} AS amount
-    FROM (SELECT *, unnest(range(greatest({_LOAD_DAY} - date, 0), 29)) AS age_days FROM raw_insights)
+    FROM (SELECT *, unnest(range(greatest({_LOAD_DAY} - date, 0), 29)) AS age_days
+        FROM raw_insights)
     QUALIFY row_number() OVER (
         PARTITION BY age_days, date, campaign_id ORDER BY {INSIGHT_RANKING}) = 1),
 pairs AS (
@@ -79,7 +80,8 @@ pairs AS (
     LEFT JOIN known
         ON age = age_days AND date = spend_date AND campaign IS NOT DISTINCT FROM campaign_id)
 SELECT age_days::INT AS age_days, {euros("sum(known)")} AS known_spend_eur,
-    {euros("sum(final)")} AS final_spend_eur, {euros("sum(abs(known - final))")} AS absolute_gap_eur,
+    {euros("sum(final)")} AS final_spend_eur,
+    {euros("sum(abs(known - final))")} AS absolute_gap_eur,
     count(*) FILTER (known != final) AS unsettled_pairs,
     {_quotient("known_spend_eur", "final_spend_eur")} AS known_share
 FROM range(29) AS ages (age_days) LEFT JOIN pairs USING (age_days) GROUP BY age_days"""
@@ -191,7 +193,7 @@ FROM (SELECT date_trunc('month', spend_date)::DATE AS month_start, campaign_id,
 CAMPAIGN_TRAILING_SPEND = f"""{HISTORY},
 days AS (
     SELECT campaign_id,
-        unnest(generate_series(min(spend_date), max(spend_date), INTERVAL 1 DAY))::DATE AS spend_date
+        min(spend_date) + unnest(range(max(spend_date) - min(spend_date) + 1))::INT AS spend_date
     FROM staged_insights WHERE campaign_id IS NOT NULL GROUP BY campaign_id),
 series AS (
     SELECT campaign_id, spend_date, load_id IS NOT NULL AS has_row,

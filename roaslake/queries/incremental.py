@@ -20,7 +20,8 @@ from roaslake.sources.tables import AppendTable, SnapshotTable
 
 def quarantine_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every landing line that cannot be loaded, with its place and the reason."""
-    quarantine = AppendTable(spark, new_workspace(spark, "quarantine"), ingest.REJECTED_LINES_SCHEMA)
+    location = new_workspace(spark, "quarantine")
+    quarantine = AppendTable(spark, location, ingest.REJECTED_LINES_SCHEMA)
     lines = {
         SHOP: table(spark, data_dir, "order_file_lines"),
         ADS: table(spark, data_dir, "insight_file_lines"),
@@ -63,7 +64,8 @@ def merge_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored first order dates with the incoming orders, and list who changed."""
     workspace = new_workspace(spark, "first-orders")
-    first_orders = FirstOrderTable(spark, f"{workspace}/first_orders", OrderHistory(spark, workspace))
+    orders = OrderHistory(spark, f"{workspace}/state")
+    first_orders = FirstOrderTable(spark, f"{workspace}/first_orders", orders)
     first_orders.update(history(spark, data_dir).raw_orders)
     return first_orders.update(incoming(spark, data_dir).raw_orders)
 

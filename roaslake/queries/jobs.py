@@ -12,7 +12,7 @@ from roaslake.functions.money import MONEY, money_sum
 from roaslake.functions.sql import named
 from roaslake.operators.checks import ERROR, WARN
 from roaslake.plans import build
-from roaslake.plans.alerting import alert_yesterday, backfill_alerts
+from roaslake.plans.alerting import REPORT_VARIABLE, backfill_alerts, run_alert
 from roaslake.plans.daily_run import PUBLISHED, STEPS, RunResult, run_daily
 from roaslake.plans.models import Models
 from roaslake.queries.dataset import NEW_YEAR, WEEK_LATER, history, history_and_incoming, inputs
@@ -104,7 +104,7 @@ def daily_roas_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert job alone: yesterday's row of the stored report, its action and its message."""
     store, outbox = _new_storage(spark)
     store.replace(history(spark, data_dir).daily_performance)
-    return alert_yesterday(store.read(), outbox, NEW_YEAR)
+    return run_alert(spark, outbox, NEW_YEAR, environment={REPORT_VARIABLE: store.location})
 
 
 def alert_outbox_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,10 @@ def number(total: str) -> str:
 
 
 def ratio(numerator: str, denominator: str) -> str:
-    """An exact quotient at 9 places, in whole numbers, because DuckDB divides decimals as floats."""
+    """An exact quotient at 9 places, by whole numbers: DuckDB divides decimals as floats."""
     a, b = (f"(({side})::DECIMAL(30,2) * 100)::HUGEINT" for side in (numerator, denominator))
-    billionths = f"sign({a}) * sign({b}) * ((2000000000 * abs({a}) + abs({b})) // nullif(2 * abs({b}), 0))"
+    size = f"(2000000000 * abs({a}) + abs({b})) // nullif(2 * abs({b}), 0)"
+    billionths = f"sign({a}) * sign({b}) * ({size})"
     return f"(({billionths})::DECIMAL(28,0) * 0.000000001)::DECIMAL(38,9)"
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roaslake.operators import checks, freshness, gaps, loads
 from roaslake.operators.reconcile import reconcile
 from roaslake.operators.staging import stage_insights, stage_orders
+from roaslake.plans.build import check_models
 from roaslake.queries.dataset import history, history_and_incoming, table
 from roaslake.sources.raw import ADS, SHOP
 
@@ -26,14 +27,8 @@ def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine data tests of the staged tables and the report, with their failure counts."""
-    models = history_and_incoming(spark, data_dir)
-    return checks.quality_report(
-        {
-            checks.ORDER_CHECKS: models.stage_orders,
-            checks.INSIGHT_CHECKS: models.stage_insights,
-            checks.REPORT_CHECKS: models.daily_performance,
-        }
-    )
+    _, results = check_models(history_and_incoming(spark, data_dir))
+    return results
 
 
 def check_unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:

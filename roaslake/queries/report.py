@@ -48,7 +48,7 @@ def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the report of daily and 7-day blended ROAS and CAC, and return it as stored."""
+    """Build and store the report of daily and 7-day blended ROAS and CAC, and read it back."""
     store = ReportStore(spark, new_workspace(spark, "report"))
     store.replace(history(spark, data_dir).daily_performance)
     return store.read()

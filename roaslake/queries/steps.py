@@ -92,8 +92,7 @@ def identified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the five staging and intermediate models as views, and count their rows in SQL."""
     build.register_views(history(spark, data_dir))
-    counts = (f"SELECT '{view}' AS model, count(*) AS row_count FROM {view}" for view in build.VIEWS)
-    return spark.sql(" UNION ALL ".join(counts))
+    return build.view_sizes(spark)
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +151,7 @@ def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queued_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An outbox as the delivery service would find it after the whole report was judged."""
+    """An outbox as the delivery service would find it after the whole report was classified."""
     outbox = Outbox(spark, new_workspace(spark, "outbox"))
     backfill_alerts(history(spark, data_dir).daily_performance, outbox, NEW_YEAR)
     return outbox.read()

@@ -6,7 +6,10 @@ by the key, joining a batch to the table or grouping the table by key shuffles n
 
 import hashlib
 import json
+import math
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,17 @@ from roaslake.sources.folders import Folder
 MAX_LIVE_PARTS = 32
 
 _LAYOUT_FILE = "_layout.json"
-_CHANGE, _BASE = "change", "base"
+
+
+class _Part(NamedTuple):
+    """A partition: the changes of one version, or a base that holds everything up to it."""
+
+    version: int
+    is_base: bool
+
+    @property
+    def name(self) -> str:
+        return f"{'base' if self.is_base else 'change'}-{self.version}"
 
 
 class ChangeLog:
@@ -26,8 +39,8 @@ class ChangeLog:
     Args:
         keys: The columns to bucket and look up by.
         condense: Reduces the rows of all versions to the fewest with the same meaning. When reads
-            would span more than ``max_parts`` partitions, its result is stored as ``part=base-N``,
-            and later reads start there.
+            would span more than ``MAX_LIVE_PARTS`` partitions, its result is stored as
+            ``part=base-N``, and later reads start there.
         buckets: How many buckets a new table gets; by default one per core of the cluster. A bucket
             is read by one task, so choose enough of them for the size that the table will reach.
     """
@@ -39,94 +52,92 @@ class ChangeLog:
         keys: Sequence[str],
         condense: Callable[[DataFrame], DataFrame],
         buckets: int | None = None,
-        max_parts: int = MAX_LIVE_PARTS,
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._keys = list(keys)
         self._condense = condense
         self._new_buckets = buckets or spark.sparkContext.defaultParallelism
-        self._max_parts = max_parts
         self._table = f"roaslake_{hashlib.sha256(self._folder.location.encode()).hexdigest()[:24]}"
-        self._registered: set[str] = set()
+        self._registered: set[_Part] = set()
 
     def version(self) -> int:
         """The number of the newest version, 0 while there is none."""
-        return max(self._versions(_CHANGE), default=0)
+        return max((part.version for part in self._parts()), default=0)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Publish the rows of a new version, whole or not at all."""
         if not self._folder.contains(_LAYOUT_FILE):
             layout = {"buckets": self._new_buckets, "columns": dict(rows.dtypes)}
             self._folder.write_text(_LAYOUT_FILE, json.dumps(layout))
-        self._write(rows, f"{_CHANGE}-{version}")
-        if len(self._parts_up_to(version)) > self._max_parts:
-            self._write(self._condense(self.read()), f"{_BASE}-{version}")
+        self._write(rows, _Part(version, is_base=False))
+        if len(_from_last_base(self._parts())) > MAX_LIVE_PARTS:
+            self._write(self._condense(self.read()), _Part(version, is_base=True))
 
-    def read(self, since: int | None = None) -> DataFrame:
+    def read(self, since: float = math.inf) -> DataFrame:
         """The rows of all versions, with ``is_recent`` for those after version ``since``."""
-        since = self.version() if since is None else since
-        recent = [f"{_CHANGE}-{number}" for number in self._versions(_CHANGE) if number > since]
-        parts = self._parts_up_to(since) + recent
-        self._register(parts)
-        return (
-            self._spark.table(self._table)
-            .where(_is_one_of(parts))
-            .select("*", *named(is_recent=_is_one_of(recent)))
-            .drop("part")
+        parts = self._parts()
+        earlier = _from_last_base([part for part in parts if part.version <= since])
+        recent = [part for part in parts if part.version > since and not part.is_base]
+        self._register(earlier + recent)
+        return self._spark.sql(
+            f"SELECT * EXCEPT (part), {_is_one_of(recent)} AS is_recent "
+            f"FROM {self._table} WHERE {_is_one_of(earlier + recent)}"
         )
 
-    def lookup(self, wanted: DataFrame, since: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, since: float = math.inf) -> DataFrame:
         """Like ``read``, reduced to the keys that occur in ``wanted``.
 
-        A null-safe join could not use the buckets, so the rows with a null in their key are always
-        included instead.
+        Each task holds one bucket's wanted keys and streams the stored rows past them. A null-safe
+        join could not use the buckets, so rows with a null in their key are always included.
         """
         rows = self.read(since)
-        keys = wanted.select(*self._keys).distinct().hint("shuffle_hash")
+        keys = wanted.select(*self._keys).distinct().repartition(self._buckets, *self._keys)
         null_keyed = rows.where(" OR ".join(f"{key} IS NULL" for key in self._keys))
-        return rows.join(keys, self._keys, "left_semi").unionByName(null_keyed)
+        return rows.join(keys.hint("shuffle_hash"), self._keys, "left_semi").unionByName(null_keyed)
 
-    def _versions(self, kind: str) -> list[int]:
-        prefix = f"part={kind}-"
-        return [int(name.removeprefix(prefix)) for name in self._folder.names(prefix)]
+    def _parts(self) -> list[_Part]:
+        found = (name.removeprefix("part=").split("-") for name in self._folder.names("part="))
+        return sorted(_Part(int(version), is_base=kind == "base") for kind, version in found)
 
-    def _parts_up_to(self, version: int) -> list[str]:
-        base = max((number for number in self._versions(_BASE) if number <= version), default=0)
-        changes = [f"{_CHANGE}-{n}" for n in self._versions(_CHANGE) if base < n <= version]
-        return [f"{_BASE}-{base}", *changes] if base else changes
+    @cached_property
+    def _layout(self) -> dict:
+        return json.loads(self._folder.read_text(_LAYOUT_FILE))
 
-    def _layout(self) -> tuple[int, dict[str, str]]:
-        layout = json.loads(self._folder.read_text(_LAYOUT_FILE))
-        return layout["buckets"], layout["columns"]
+    @property
+    def _buckets(self) -> int:
+        return self._layout["buckets"]
 
-    def _write(self, rows: DataFrame, part: str) -> None:
+    def _write(self, rows: DataFrame, part: _Part) -> None:
         """Spark buckets only named tables, so the draft is briefly one. Its files outlive it."""
-        buckets, columns = self._layout()
-        typed = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()))
-        writer = typed.repartition(buckets, *self._keys).write.bucketBy(buckets, *self._keys)
+        typed = {name: f"CAST({name} AS {kind})" for name, kind in self._layout["columns"].items()}
+        by_bucket = rows.select(*named(**typed)).repartition(self._buckets, *self._keys)
+        writer = by_bucket.write.bucketBy(self._buckets, *self._keys)
         draft_table = f"roaslake_draft_{uuid4().hex}"
         with self._folder.draft() as draft:
             writer.saveAsTable(draft_table, format="parquet", path=draft)
             self._spark.sql(f"DROP TABLE {draft_table}")
-            self._folder.publish(draft, f"part={part}")
-
-    def _register(self, parts: Sequence[str]) -> None:
-        """Make the folder known to the catalog. The files alone hold the state."""
-        unknown = set(parts) - self._registered
-        if not unknown:
-            return
-        buckets, columns = self._layout()
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} ({schema}, part string) USING parquet "
-            f"PARTITIONED BY (part) CLUSTERED BY ({', '.join(self._keys)}) INTO {buckets} BUCKETS "
-            f"LOCATION {literal(self._folder.location)}"
-        )
-        partitions = " ".join(f"PARTITION (part = {literal(part)})" for part in unknown)
-        self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
-        self._registered |= unknown
-
-
-def _is_one_of(parts: Sequence[str]) -> str:
-    return f"part IN ({', '.join(map(literal, parts))})" if parts else "false"
+            self._folder.publish(draft, f"part={part.name}")
+
+    def _register(self, parts: Sequence[_Part]) -> None:
+        """Make the folder and some parts known to the catalog. The files alone hold the state."""
+        if not self._registered:
+            schema = ", ".join(f"{name} {kind}" for name, kind in self._layout["columns"].items())
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._table} ({schema}, part string) USING parquet "
+                f"PARTITIONED BY (part) CLUSTERED BY ({', '.join(self._keys)}) "
+                f"INTO {self._buckets} BUCKETS LOCATION {literal(self._folder.location)}"
+            )
+        if unknown := set(parts) - self._registered:
+            partitions = " ".join(f"PARTITION (part = {literal(part.name)})" for part in unknown)
+            self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+            self._registered |= unknown
+
+
+def _from_last_base(parts: list[_Part]) -> list[_Part]:
+    """Of sorted parts, those that no later base has absorbed."""
+    return parts[max((place for place, part in enumerate(parts) if part.is_base), default=0) :]
+
+
+def _is_one_of(parts: Sequence[_Part]) -> str:
+    return f"part IN ({', '.join(literal(part.name) for part in parts)})" if parts else "false"

@@ -39,7 +39,8 @@ def number_lines(positioned: DataFrame) -> DataFrame:
         *named(size="count(*)", last_position="max(position)")
     )
     last_line_no = "sum(size) OVER (PARTITION BY file_name ORDER BY block_start)"
-    shifts = blocks.select("file_name", "block_start", *named(shift=f"{last_line_no} - last_position"))
+    shift = f"{last_line_no} - last_position"
+    shifts = blocks.select("file_name", "block_start", *named(shift=shift))
     return (
         positioned.join(broadcast_if_small(shifts), ["file_name", "block_start"])
         .select("*", *named(line_no="position + shift"))

@@ -13,7 +13,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from roaslake.functions.dates import instant_of
 from roaslake.functions.loads import LOAD_ID
 from roaslake.functions.sql import literal, named
 from roaslake.sources.raw import ADS, SHOP, Source
@@ -24,7 +23,7 @@ INSIGHT_HEADER = ("date", "campaign_id", "campaign_name", "spend", "impressions"
 INTEGER = r"-?[0-9]+"
 NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-INSTANT = DAY + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})"
+INSTANT = DAY + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])"
 LOAD_ID_TEXT = r"[0-9]+(\.[0-9]+)?"
 BLANK_LINE = r"[ \t]*"
 
@@ -49,7 +48,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
 
     def string(name: str, otherwise: str = "NULL") -> str:
         member = f"fields.`{_STRING_MARK}{name}`"
-        return f"if(startswith({member}, {literal(_STRING_MARK)}), substr({member}, 2), {otherwise})"
+        is_string = f"startswith({member}, {literal(_STRING_MARK)})"
+        return f"if({is_string}, substr({member}, 2), {otherwise})"
 
     def bare_or_string(name: str) -> str:
         # Spark spells a bare number beyond the range of a double as a quoted Infinity.
@@ -59,13 +59,13 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     values = {
         "order_id": _typed(bare_or_string("order_id"), INTEGER, "bigint"),
         "customer_id": _typed(bare_or_string("customer_id"), INTEGER, "bigint"),
-        "created_at": instant_of(_typed(string("created_at"), INSTANT, "timestamp_ltz")),
+        "created_at": _in_utc(string("created_at")),
         "total_price": _typed(bare_or_string("total_price"), NUMBER, "double"),
         "discount_code": string("discount_code"),
         LOAD_ID: _typed(string(LOAD_ID), LOAD_ID_TEXT, "string"),
     }
     texts = {name: f"fields.`{_STRING_MARK}{name}`" for name in values}
-    return _judged(_with_json_members(lines, SHOP), texts, values)
+    return _validated(_with_json_members(lines, SHOP), texts, values)
 
 
 def parse_insight_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def parse_insight_lines(lines: DataFrame) -> DataFrame:
     texts = {name: f"nullif(fields[{INSIGHT_HEADER.index(name)}], '')" for name in ADS.columns}
     patterns = {"date": DAY, "bigint": INTEGER, "double": NUMBER, "string": LOAD_ID_TEXT}
     values = {name: _typed(texts[name], patterns[kind], kind) for name, kind in ADS.columns.items()}
-    return _judged(_with_csv_fields(lines, len(INSIGHT_HEADER)), texts, values)
+    return _validated(_with_csv_fields(lines, len(INSIGHT_HEADER)), texts, values)
 
 
 def _with_json_members(lines: DataFrame, source: Source) -> DataFrame:
@@ -105,7 +105,7 @@ def _with_csv_fields(lines: DataFrame, count: int) -> DataFrame:
     return _once(lines, fields=f"if({_matches('line_text', record)}, {fields}, NULL)")
 
 
-def _judged(split: DataFrame, texts: Mapping[str, str], values: Mapping[str, str]) -> DataFrame:
+def _validated(split: DataFrame, texts: Mapping[str, str], values: Mapping[str, str]) -> DataFrame:
     """Add the typed values and the verdict. A value is bad if it has a text but came out null."""
     bad_values = " ".join(
         f"WHEN {name} IS NULL AND {'true' if name == LOAD_ID else f'{text} IS NOT NULL'} "
@@ -126,15 +126,23 @@ def _judged(split: DataFrame, texts: Mapping[str, str], values: Mapping[str, str
 
 
 def _once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns through a generator, so that later filters reuse and do not repeat them."""
+    """Add costly columns through a generator, which keeps later filters from repeating them."""
     members = ", ".join(f"{literal(name)}, {value}" for name, value in expressions.items())
     return rows.selectExpr("*", f"inline_outer(array(named_struct({members})))")
 
 
 def _matches(text: str, pattern: str) -> str:
-    return f"regexp_like({text}, {literal(rf'\A(?:{pattern})\z')})"
+    whole = literal(rf"\A(?:{pattern})\z")
+    return f"regexp_like({text}, {whole})"
 
 
 def _typed(text: str, pattern: str, kind: str) -> str:
     """The text as a value of the given type; null unless it is well written and in range."""
     return f"try_cast(if({_matches(text, pattern)}, {text}, NULL) AS {kind})"
+
+
+def _in_utc(text: str) -> str:
+    """The instant of a time with its offset; null unless it is well written and real."""
+    wall_clock = f"try_cast(left({text}, 19) AS timestamp_ntz)"
+    offset = f"try_cast(replace(substr({text}, 20), 'Z', '0:00') AS interval hour to minute)"
+    return f"if({_matches(text, INSTANT)}, {wall_clock} - {offset}, NULL)"

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roaslake.frames import empty_frame
 from roaslake.sources.folders import Folder
@@ -23,6 +24,10 @@ class SnapshotTable:
         self.schema = schema
         self._folder = Folder(spark, location)
 
+    @property
+    def location(self) -> str:
+        return self._folder.location
+
     def version(self) -> int:
         """The number of the current snapshot, 0 while there is none."""
         names = self._folder.names(self._PREFIX)
@@ -42,7 +47,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish ``rows`` as the next snapshot, or under a higher number that the caller picks."""
         with self._folder.draft() as draft:
-            rows.write.parquet(draft)
+            _write(rows, self.schema, draft)
             self._folder.publish(draft, f"{self._PREFIX}{version or self.version() + 1}")
 
 
@@ -69,11 +74,15 @@ class AppendTable:
         if self._folder.contains(name):
             return
         with self._folder.draft() as draft:
-            rows.write.parquet(draft)
+            _write(rows, self.schema, draft)
             if not self.spark.read.schema(self.schema).parquet(f"{draft}/part-*").isEmpty():
                 self._folder.publish(draft, name)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key the table lacks. Keys must be unique and not null."""
-        missing = rows.join(self.read().select(*keys), list(keys), "left_anti")
-        self.append(missing.select(*rows.columns))
+        self.append(rows.join(self.read().select(*keys), list(keys), "left_anti"))
+
+
+def _write(rows: DataFrame, schema: str, path: str) -> None:
+    """Write rows in a table's schema; rows that do not fit it are refused before anything runs."""
+    rows.to(StructType.fromDDL(schema)).write.parquet(path)

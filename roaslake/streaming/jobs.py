@@ -83,7 +83,7 @@ def monitor_loads(
 def answer_runs(
     runs: DataFrame, store: ReportStore, outbox: Outbox, settings: Settings, runner: StreamRunner
 ) -> StreamingQuery:
-    """Judge each run trigger against the report as stored then, and queue each alert once."""
+    """Classify each run trigger against the report as stored then, and queue each alert once."""
 
     def answer(batch: DataFrame, _: int) -> None:
         alerts = route_alerts(classify_runs(batch, store.read(), settings))
