@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roaslake.functions.money import MONEY, as_money, money, money_sum
+from roaslake.functions.money import MONEY, as_money, money, money_sum, rate, ratio
 from roaslake.functions.sql import literal, named
 from roaslake.operators.alerts import DATA_WARNING, NO_ACTION, ROAS_ALERT, action, classify_report
 from roaslake.operators.report import WEEK
@@ -15,6 +15,14 @@ from roaslake.sources.raw import ADS
 
 CANDIDATE_THRESHOLDS = tuple(Decimal(quarters) / 4 for quarters in range(4, 13))
 
+# Each step from a euro spent to a euro earned: what comes out of it, and what goes in.
+_FUNNEL = {
+    "reach": ("impressions", "meta_spend_eur"),
+    "click_rate": ("clicks", "impressions"),
+    "conversion": ("orders", "clicks"),
+    "basket": ("revenue_eur", "orders"),
+}
+
 
 def alert_streaks(report: DataFrame, threshold: float) -> DataFrame:
     """One row per run of consecutive days with the same alert or warning, with its totals."""
@@ -106,3 +114,36 @@ def top_spend_increases(
         )
         .where(f"place <= {top}")
     )
+
+
+def roas_drop_causes(report: DataFrame, threshold: float) -> DataFrame:
+    """For each ROAS alert, how each step of the funnel did against the seven days before.
+
+    ROAS is impressions per euro × clicks per impression × orders per click × revenue per order. So
+    the four factors, each the day's value over the earlier week's, multiply to the change in ROAS.
+    The smallest is the ``main_cause``. A factor is null where one of its divisors is 0.
+    """
+    factors = {
+        f"{cause}_factor": rate(rate(result, base), rate(_week_before(result), _week_before(base)))
+        for cause, (result, base) in _FUNNEL.items()
+    }
+    smallest = f"least({', '.join(factors)})"
+    causes = " ".join(f"WHEN {cause}_factor THEN {literal(cause)}" for cause in _FUNNEL)
+    earlier_roas = ratio(_week_before("revenue_eur"), _week_before("meta_spend_eur"))
+    return (
+        classify_report(report, threshold)
+        .select("*", *named(earlier_roas=earlier_roas, **factors))
+        .where(f"action = {literal(ROAS_ALERT)}")
+        .selectExpr(
+            "report_date",
+            "blended_roas",
+            "earlier_roas",
+            *factors,
+            f"CASE {smallest} {causes} END AS main_cause",
+        )
+    )
+
+
+def _week_before(measure: str) -> str:
+    days = f"ROWS BETWEEN {WEEK} PRECEDING AND 1 PRECEDING"
+    return f"sum({measure}) OVER (ORDER BY report_date {days})"

@@ -1,4 +1,4 @@
-"""How late orders arrive and how much ad figures change afterwards.
+"""How late orders arrive, and how much orders and ad figures change afterwards.
 
 Both tell how far the next morning's report can be trusted, and how many days the loader must
 reload.
@@ -53,6 +53,27 @@ def late_orders(raw_orders: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> Da
     )
 
 
+def order_corrections(version_history: DataFrame) -> DataFrame:
+    """Per order date, how later corrections changed revenue against what was first delivered.
+
+    ``corrected_orders`` counts an order on the date that it first had. If it was moved to another
+    day, its revenue leaves the one and joins the other.
+    """
+    is_first, is_current = "version_no = 1", "valid_to_load IS NULL"
+    return (
+        version_history.where(f"({is_first}) != ({is_current})")
+        .groupBy("order_date")
+        .agg(
+            *named(
+                corrected_orders=f"count_if({is_first})",
+                withdrawn_eur=money_sum(f"if({is_first}, order_value_eur, NULL)"),
+                replacement_eur=money_sum(f"if({is_current}, order_value_eur, NULL)"),
+            )
+        )
+        .select("*", *named(change_eur=as_money("replacement_eur - withdrawn_eur")))
+    )
+
+
 def spend_restatements(raw_insights: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """The campaign days whose latest spend differs from the first reported after the day closed."""
     age = insight_age(time_zone)

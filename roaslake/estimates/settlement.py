@@ -3,9 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roaslake.analysis.lateness import insight_age
+from roaslake.frames import materialize
 from roaslake.functions.money import money, rate
 from roaslake.functions.sql import literal, named
 from roaslake.operators.versions import version_struct
@@ -25,21 +25,22 @@ def estimate_final_spend(
     """The next-morning spend of each campaign day from a given day on, with ``predicted_spend``.
 
     The prediction is the early figure times the median growth that earlier days went on to show:
-    the campaign's own, drawn towards that of all campaigns while it has little history. Medians
+    the campaign's own, drawn towards the typical campaign's while it has little history. Medians
     suit the absolute error and ignore the occasional wild restatement.
     """
     pairs = _early_and_final_spend(raw_insights, time_zone)
     is_past = f"spend_date < {literal(first_scored_day)}"
-    past = pairs.where(is_past)
-    overall_growth = past.agg(F.expr(f"coalesce(median({_GROWTH}), 1)")).scalar()
-    campaigns = past.groupBy("campaign_id").agg(
-        *named(own_growth=f"median({_GROWTH})", trust=f"count(*) / (count(*) + {_PRIOR_DAYS})")
+    campaigns = materialize(
+        pairs.where(is_past)
+        .groupBy("campaign_id")
+        .agg(*named(own_growth=f"median({_GROWTH})", days="count(*)"))
     )
-    growth = "overall_growth + coalesce(trust * (own_growth - overall_growth), 0)"
+    (typical,) = campaigns.selectExpr("coalesce(percentile(own_growth, 0.5, days), 1)").first()
+    own_share = f"days / (days + {_PRIOR_DAYS})"
+    growth = f"{literal(typical)} + coalesce({own_share} * (own_growth - {literal(typical)}), 0)"
     return (
         pairs.where(f"NOT {is_past}")
         .join(campaigns, "campaign_id", "left")
-        .withColumn("overall_growth", overall_growth)
         .selectExpr(*pairs.columns, f"early_spend_eur * ({growth}) AS predicted_spend")
     )
 

@@ -69,49 +69,57 @@ def budget_recommendation(report: DataFrame, threshold: float, steps: int = 50)
     """What each of a range of steady daily budgets would bring, with the best one ``recommended``.
 
     The best wins the most new customers among those whose blended ROAS ``meets_threshold``; if none
-    does, none is recommended. Expectations are for an average day of the report's last week. The
-    range is the middle 90% of past weekly spend levels, since the curves say nothing beyond it.
+    does, none is recommended. Expectations are for an average day of the report's last week.
+
+    The curves are only known where spend has been. So the candidates reach no more than a quarter
+    beyond the middle 90% of past weekly levels, and those outside it are marked ``extrapolated``.
     """
     days = materialize(
         report.select(
             "report_date",
-            "meta_spend_eur",
             "revenue_eur",
             "new_customers",
-            *named(budget=_mean_spend(WEEK), last_day="max(report_date) OVER ()"),
+            *named(budget=_mean_spend(WEEK), is_trading="meta_spend_eur > 0 AND revenue_eur > 0"),
         )
     )
-    is_trading = "meta_spend_eur > 0 AND revenue_eur > 0"
     features = [*_CALENDAR_TERMS, "sqrt(budget)"]
-    revenue = _fit_usual_days(days.where(is_trading), "revenue_eur", features)
-    customers = _fit_usual_days(days.where(is_trading), "new_customers", features)
+    revenue = _fit_usual_days(days.where("is_trading"), "revenue_eur", features)
+    customers = _fit_usual_days(days.where("is_trading"), "new_customers", features)
 
-    tried = f"percentile(if({is_trading}, budget, NULL), array(0.05, 0.95)) OVER ()"
-    candidate = as_money(f"tried[0] + (tried[1] - tried[0]) * step / {steps}")
+    expectations = named(
+        expected_revenue=f"greatest(avg({revenue.prediction}), 0)",
+        expected_new_customers=f"greatest(avg({customers.prediction}), 0)",
+    )
+    ratios = named(
+        expected_roas=rate("expected_revenue", "daily_budget_eur"),
+        expected_cac=rate("daily_budget_eur", "expected_new_customers"),
+    )
     preference = "meets_threshold DESC, expected_new_customers DESC, daily_budget_eur"
-    rank = f"row_number() OVER (ORDER BY {preference})"
+    is_best = f"meets_threshold AND row_number() OVER (ORDER BY {preference}) = 1"
+    return (
+        _last_week_at_candidate_budgets(days, steps)
+        .groupBy(*named(daily_budget_eur="budget"), "extrapolated")
+        .agg(*expectations)
+        .select("*", *ratios)
+        .select("*", *named(meets_threshold=f"expected_roas >= {literal(float(threshold))}"))
+        .select("*", *named(recommended=is_best))
+        .orderBy("daily_budget_eur")
+    )
+
+
+def _last_week_at_candidate_budgets(days: DataFrame, steps: int) -> DataFrame:
+    bounds = named(
+        last_day="max(report_date) OVER ()",
+        low="percentile(if(is_trading, budget, NULL), 0.05) OVER ()",
+        high="percentile(if(is_trading, budget, NULL), 0.95) OVER ()",
+    )
+    budget = as_money(f"0.75 * low + (1.25 * high - 0.75 * low) * step / {steps}")
     return (
-        days.select("report_date", "last_day", *named(tried=tried))
+        days.select("report_date", *bounds)
         .where(f"datediff(last_day, report_date) < {WEEK}")
         .selectExpr("*", f"explode(sequence(0, {steps})) AS step")
-        .select("report_date", *named(budget=candidate))
+        .select("*", *named(budget=budget, extrapolated=f"{budget} NOT BETWEEN low AND high"))
         .where("budget > 0")
-        .groupBy(*named(daily_budget_eur="budget"))
-        .agg(
-            *named(
-                expected_revenue=f"greatest(avg({revenue.prediction}), 0)",
-                expected_new_customers=f"greatest(avg({customers.prediction}), 0)",
-            )
-        )
-        .select(
-            "*",
-            *named(
-                expected_roas=rate("expected_revenue", "daily_budget_eur"),
-                expected_cac=rate("daily_budget_eur", "expected_new_customers"),
-            ),
-        )
-        .select("*", *named(meets_threshold=f"expected_roas >= {literal(float(threshold))}"))
-        .select("*", *named(recommended=f"meets_threshold AND {rank} = 1"))
     )
 
 

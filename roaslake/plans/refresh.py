@@ -9,9 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roaslake.frames import in_parallel, materialize, union_all
+from roaslake.frames import empty_frame, in_parallel, union_all
 from roaslake.functions.money import MONEY
-from roaslake.functions.sql import named
+from roaslake.functions.sql import literal, named
 from roaslake.operators.customers import identified_orders
 from roaslake.operators.report import daily_performance
 from roaslake.plans.current import CurrentRecords
@@ -21,7 +21,6 @@ from roaslake.sources.raw import ADS, SHOP
 from roaslake.sources.report_store import ReportStore
 from roaslake.sources.tables import SnapshotTable
 
-FIRST_ORDERS_SCHEMA = "customer_id string, first_order_date date"
 _ORDER_TOTALS_SCHEMA = (
     f"order_date date, orders bigint, revenue_eur {MONEY}, new_customers bigint, "
     "orders_without_customer bigint, orders_with_discount bigint"
@@ -87,25 +86,34 @@ class OrderHistory:
 
 
 class FirstOrderTable:
-    """A stored table of first order dates."""
+    """A stored table of first order dates. An update writes only the customers that changed."""
 
-    def __init__(self, spark: SparkSession, location: str, history: OrderHistory):
-        self._history = history
-        self._table = SnapshotTable(spark, location, FIRST_ORDERS_SCHEMA)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        time_zone: str = DEFAULT_TIME_ZONE,
+        buckets: int | None = None,
+    ):
+        self._spark = spark
+        self._history = OrderHistory(spark, location, time_zone, buckets)
+        self._log = ChangeLog(
+            spark, f"{location}/first_orders", ["customer_id"], _remaining_customers, buckets
+        )
 
     def update(self, raw_orders: DataFrame) -> DataFrame:
         """Apply the inserts, updates and deletes that new rows cause, and return them."""
-        version = self._history.update(raw_orders)
-        changes = materialize(self._history.first_order_changes(self._table.version()))
-        untouched = self._table.read().join(changes, "customer_id", "left_anti")
-        upserts = changes.where("change != 'removed'").selectExpr(
-            "customer_id", "new_first_order_date AS first_order_date"
-        )
-        self._table.replace(untouched.unionByName(upserts), version)
-        return changes
+        since, version = self._log.version(), self._history.update(raw_orders)
+        changes = self._history.first_order_changes(since)
+        self._log.append(changes.select("*", *named(version=literal(version))), version)
+        return self._log.read(since).where("is_recent").selectExpr(*changes.columns)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The rows of ``first_orders`` for everything merged so far."""
+        if not self._log.version():
+            return empty_frame(self._spark, "customer_id string, first_order_date date")
+        customers = _remaining_customers(self._log.read())
+        return customers.selectExpr("customer_id", "new_first_order_date AS first_order_date")
 
 
 class OrderTotals:
@@ -212,6 +220,12 @@ def _net_orders_per_day(counts: DataFrame) -> DataFrame:
     return summed.where("orders != 0")
 
 
+def _remaining_customers(changes: DataFrame) -> DataFrame:
+    """Each customer's last change, unless it removed them."""
+    place = "row_number() OVER (PARTITION BY customer_id ORDER BY version DESC)"
+    return changes.select("*", *named(place=place)).where("place = 1 AND change != 'removed'")
+
+
 def _add_to_totals(
     totals: SnapshotTable, corrections_since: Callable[[int], DataFrame], version: int
 ) -> None:

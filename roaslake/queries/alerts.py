@@ -97,3 +97,9 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past run on the data it could see, and whether later data overturned its action."""
     models, runs = history_and_incoming(spark, data_dir), table(spark, data_dir, "scheduled_runs")
     return replay_runs(models.raw_orders, models.raw_insights, runs, models.settings)
+
+
+def roas_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ROAS alert, whether reach, click rate, conversion or basket size fell most."""
+    report = history(spark, data_dir).daily_performance
+    return incidents.roas_drop_causes(report, NEW_YEAR.threshold)

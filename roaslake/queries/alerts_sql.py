@@ -22,6 +22,7 @@ from roaslake.queries.models_sql import (
     days_until,
     euros,
     number,
+    quotient,
     ratio,
 )
 
@@ -180,3 +181,29 @@ SELECT run_id, report_date, {MEASURES}, action,
     lead(action) OVER (PARTITION BY run_id ORDER BY clock) AS final_action,
     action != final_action AS overturned
 FROM classified QUALIFY clock = started_at"""
+
+
+def _factor(result: str, base: str) -> str:
+    return quotient(
+        quotient(f"today.{result}", f"today.{base}"),
+        quotient(f"sum(earlier.{result})", f"sum(earlier.{base})"),
+    )
+
+
+ROAS_DROP_CAUSES = f"""{HISTORY},
+factors AS (
+    SELECT today.report_date, today.blended_roas,
+        {ratio("sum(earlier.revenue_eur)", "sum(earlier.meta_spend_eur)")} AS earlier_roas,
+        {_factor("impressions", "meta_spend_eur")} AS reach_factor,
+        {_factor("clicks", "impressions")} AS click_rate_factor,
+        {_factor("orders", "clicks")} AS conversion_factor,
+        {_factor("revenue_eur", "orders")} AS basket_factor
+    FROM (FROM report WHERE {action()} = 'roas_alert') AS today
+    LEFT JOIN report AS earlier ON today.report_date - earlier.report_date BETWEEN 1 AND 7
+    GROUP BY today.report_date, today.blended_roas, today.meta_spend_eur, today.impressions,
+        today.clicks, today.orders, today.revenue_eur)
+SELECT * EXCLUDE (steps),
+    ['reach', 'click_rate', 'conversion', 'basket'][
+        list_position(steps, coalesce(list_min(steps), 'inf'))] AS main_cause
+FROM (SELECT *, [reach_factor, click_rate_factor, conversion_factor, basket_factor] AS steps
+    FROM factors)"""

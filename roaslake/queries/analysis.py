@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roaslake.analysis import campaigns, customer_value, lateness, periods, sensitivity
+from roaslake.operators.staging import order_version_history
 from roaslake.queries.dataset import history
 
 
@@ -37,6 +38,11 @@ def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_orders(history(spark, data_dir).raw_orders)
 
 
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much revenue changed because orders were corrected after their first load."""
+    return lateness.order_corrections(order_version_history(history(spark, data_dir).raw_orders))
+
+
 def timezone_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How daily revenue and ROAS would shift if orders were dated in UTC."""
     models = history(spark, data_dir)

@@ -1,5 +1,6 @@
 """What the queries in ``analysis`` return, in DuckDB's SQL."""
 
+from roaslake.queries.incremental_sql import ORDER_VERSION_HISTORY
 from roaslake.queries.models_sql import (
     HISTORY,
     INSIGHT_RANKING,
@@ -10,6 +11,7 @@ from roaslake.queries.models_sql import (
     cents,
     euros,
     number,
+    quotient,
     ratio,
 )
 
@@ -17,11 +19,6 @@ _LOAD_DAY = berlin_date(LOADED_AT)
 _ROAS_AND_CAC = f"""{ratio("revenue_eur", "spend_eur")} AS roas,
     {ratio("spend_eur", "new_customers")} AS cac_eur"""
 
-
-def _quotient(numerator: str, denominator: str) -> str:
-    return f"({numerator})::DOUBLE / nullif({denominator}, 0)::DOUBLE"
-
-
 TRAILING_WINDOWS = f"""{HISTORY}
 SELECT *, {_ROAS_AND_CAC} FROM (
     SELECT report_date, window_days, count(*)::INT AS days_covered,
@@ -83,7 +80,7 @@ SELECT age_days::INT AS age_days, {euros("sum(known)")} AS known_spend_eur,
     {euros("sum(final)")} AS final_spend_eur,
     {euros("sum(abs(known - final))")} AS absolute_gap_eur,
     count(*) FILTER (known != final) AS unsettled_pairs,
-    {_quotient("known_spend_eur", "final_spend_eur")} AS known_share
+    {quotient("known_spend_eur", "final_spend_eur")} AS known_share
 FROM range(29) AS ages (age_days) LEFT JOIN pairs USING (age_days) GROUP BY age_days"""
 
 LATE_ORDERS = f"""{HISTORY},
@@ -94,6 +91,16 @@ SELECT order_date, count(*) AS orders, count(*) FILTER (arrival > order_date + 1
     greatest(max(arrival - order_date), 0)::INT AS max_delay_days
 FROM staged_orders JOIN arrivals USING (order_id) WHERE order_date IS NOT NULL GROUP BY ALL"""
 
+ORDER_CORRECTIONS = f"""
+WITH corrected AS (
+    SELECT *, max(version_no) OVER (PARTITION BY order_id) AS versions
+    FROM ({ORDER_VERSION_HISTORY}) QUALIFY versions > 1 AND version_no IN (1, versions))
+SELECT order_date, count(*) FILTER (version_no = 1) AS corrected_orders,
+    {euros("sum(order_value_eur) FILTER (version_no = 1)")} AS withdrawn_eur,
+    {euros("sum(order_value_eur) FILTER (version_no > 1)")} AS replacement_eur,
+    {euros("replacement_eur - withdrawn_eur")} AS change_eur
+FROM corrected GROUP BY order_date"""
+
 TIMEZONE_IMPACT = f"""{HISTORY},
 in_utc AS (
     SELECT created_at_utc::DATE AS report_date, sum(order_value_eur) AS revenue
@@ -181,10 +188,10 @@ SELECT *, {ratio("active_customers", "cohort_size")} AS retention,
 FROM summed"""
 
 CAMPAIGN_EFFICIENCY = f"""{HISTORY}
-SELECT *, {_quotient("clicks", "impressions")} AS click_rate,
-    {_quotient("spend_eur", "clicks")} AS cost_per_click_eur,
-    {_quotient("1000 * spend_eur", "impressions")} AS cost_per_mille_eur,
-    {_quotient("spend_eur", "sum(spend_eur) OVER (PARTITION BY month_start)")} AS spend_share
+SELECT *, {quotient("clicks", "impressions")} AS click_rate,
+    {quotient("spend_eur", "clicks")} AS cost_per_click_eur,
+    {quotient("1000 * spend_eur", "impressions")} AS cost_per_mille_eur,
+    {quotient("spend_eur", "sum(spend_eur) OVER (PARTITION BY month_start)")} AS spend_share
 FROM (SELECT date_trunc('month', spend_date)::DATE AS month_start, campaign_id,
         {euros("sum(spend_eur)")} AS spend_eur, {number("sum(impressions)")} AS impressions,
         {number("sum(clicks)")} AS clicks, count(*) FILTER (spend_eur > 0) AS active_days

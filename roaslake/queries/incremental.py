@@ -10,7 +10,7 @@ from roaslake.operators.loads import rows_per_load
 from roaslake.operators.reconcile import mark_restated_days
 from roaslake.plans import ingest
 from roaslake.plans.current import CurrentRecords
-from roaslake.plans.refresh import FirstOrderTable, IncrementalReport, OrderHistory
+from roaslake.plans.refresh import FirstOrderTable, IncrementalReport
 from roaslake.queries.dataset import history, incoming, table
 from roaslake.sources.folders import new_workspace
 from roaslake.sources.raw import ADS, SHOP, Source
@@ -63,9 +63,7 @@ def merge_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored first order dates with the incoming orders, and list who changed."""
-    workspace = new_workspace(spark, "first-orders")
-    orders = OrderHistory(spark, f"{workspace}/state")
-    first_orders = FirstOrderTable(spark, f"{workspace}/first_orders", orders)
+    first_orders = FirstOrderTable(spark, new_workspace(spark, "first-orders"))
     first_orders.update(history(spark, data_dir).raw_orders)
     return first_orders.update(incoming(spark, data_dir).raw_orders)
 

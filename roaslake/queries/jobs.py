@@ -66,11 +66,11 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             if step == stop_point:
                 raise _CutOff
 
-        store, outbox = _new_storage(spark)
-        run = partial(run_daily, spark, inputs(data_dir, "raw"), store, outbox, NEW_YEAR)
+        sources, workspace = inputs(data_dir, "raw"), new_workspace(spark, "drill")
         with suppress(_CutOff):
-            run(on_step=cut_off)
-        outcome = run().outcome
+            run_daily(spark, sources, *_storage(spark, workspace), NEW_YEAR, on_step=cut_off)
+        store, outbox = _storage(spark, workspace)
+        outcome = run_daily(spark, sources, store, outbox, NEW_YEAR).outcome
         return _stored_figures(store, outbox) | {"stop_point": stop_point, "outcome": outcome}
 
     return summary_frame(
@@ -119,7 +119,10 @@ def alert_outbox_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_storage(spark: SparkSession) -> tuple[ReportStore, Outbox]:
-    workspace = new_workspace(spark, "job")
+    return _storage(spark, new_workspace(spark, "job"))
+
+
+def _storage(spark: SparkSession, workspace: str) -> tuple[ReportStore, Outbox]:
     return ReportStore(spark, f"{workspace}/report"), Outbox(spark, f"{workspace}/outbox")
 
 

@@ -1,7 +1,7 @@
 """The models in DuckDB's SQL, on which the other ``*_sql`` modules build.
 
 The SQL says what each result is in the most direct way, with joins, row numbers and brute force. It
-shares no code with the Spark side, so that the two do not share mistakes.
+shares only the wording of messages with the Spark side, so that the two do not share mistakes.
 """
 
 YEAR_START = "DATE '2025-01-01'"
@@ -41,6 +41,10 @@ def number(total: str) -> str:
     return f"coalesce({total}, 0)::BIGINT"
 
 
+def quotient(numerator: str, denominator: str) -> str:
+    return f"({numerator})::DOUBLE / nullif({denominator}, 0)::DOUBLE"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """An exact quotient at 9 places, by whole numbers: DuckDB divides decimals as floats."""
     a, b = (f"(({side})::DECIMAL(30,2) * 100)::HUGEINT" for side in (numerator, denominator))

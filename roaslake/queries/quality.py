@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roaslake.operators import checks, freshness, gaps, loads
+from roaslake.operators import anomalies, checks, freshness, gaps, loads
 from roaslake.operators.reconcile import reconcile
 from roaslake.operators.staging import stage_insights, stage_orders
 from roaslake.plans.build import check_models
@@ -91,3 +91,13 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's log against the rows that each load really delivered."""
     sources = history_and_incoming(spark, data_dir).raw_by_source
     return loads.load_audit(sources, table(spark, data_dir, "load_log"))
+
+
+def undersized_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads with less than half the usual rows, which freshness lets through."""
+    return anomalies.undersized_loads(history_and_incoming(spark, data_dir).raw_by_source)
+
+
+def repeated_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the likely double orders: same customer and amount within ten minutes."""
+    return anomalies.repeated_checkouts(history(spark, data_dir).stage_orders)

@@ -5,8 +5,10 @@ from roaslake.queries.models_sql import (
     ALL_ORDERS,
     HISTORY,
     HISTORY_AND_INCOMING,
+    LOAD_NUMBER,
     LOADED_AT,
     berlin_date,
+    euros,
     number,
 )
 
@@ -151,3 +153,18 @@ SELECT source, load_id,
     {number("all_rows")} AS row_count, {number("all_keys")} AS key_count,
     first_date, last_date, completed_at
 FROM delivered FULL JOIN logged USING (source, load_id)"""
+
+UNDERSIZED_LOADS = f"""
+SELECT source, _dlt_load_id AS load_id, {LOADED_AT} AS loaded_at, row_count,
+    median(row_count) OVER (PARTITION BY source ORDER BY {LOAD_NUMBER}
+        ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS usual_rows
+FROM (SELECT source, _dlt_load_id, count(*) AS row_count FROM {DELIVERED_ROWS} GROUP BY ALL)
+QUALIFY 2 * row_count < usual_rows"""
+
+REPEATED_CHECKOUTS = f"""{HISTORY}
+SELECT order_date, count(*) AS repeated_orders,
+    {euros("sum(order_value_eur)")} AS repeated_revenue_eur
+FROM (FROM staged_orders WHERE customer_id IS NOT NULL AND order_value_eur > 0
+    QUALIFY created_at_utc - INTERVAL 10 MINUTE < lag(created_at_utc) OVER (
+        PARTITION BY customer_id, order_value_eur ORDER BY created_at_utc))
+GROUP BY ALL"""

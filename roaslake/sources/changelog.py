@@ -58,7 +58,6 @@ class ChangeLog:
         self._keys = list(keys)
         self._condense = condense
         self._new_buckets = buckets or spark.sparkContext.defaultParallelism
-        self._table = f"roaslake_{hashlib.sha256(self._folder.location.encode()).hexdigest()[:24]}"
         self._registered: set[_Part] = set()
 
     def version(self) -> int:
@@ -104,6 +103,12 @@ class ChangeLog:
     def _layout(self) -> dict:
         return json.loads(self._folder.read_text(_LAYOUT_FILE))
 
+    @cached_property
+    def _table(self) -> str:
+        """The catalog name. State that is rebuilt with another layout gets a table of its own."""
+        identity = f"{self._folder.location} {self._layout}"
+        return f"roaslake_{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
+
     @property
     def _buckets(self) -> int:
         return self._layout["buckets"]

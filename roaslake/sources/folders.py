@@ -45,7 +45,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._context = spark.sparkContext
-        self._hadoop_path = getattr(self._context._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         given = self._hadoop_path(location)
         self._fs = given.getFileSystem(self._context._jsc.hadoopConfiguration())
         self.location = self._fs.makeQualified(given).toString()
@@ -53,14 +53,21 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def exists(self) -> bool:
+        return self.contains(".")
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
-        if not self.contains("."):
+        if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._entry(".")))
+        # The paths cross over from the JVM as one string; one call per entry would be slow.
+        statuses = self._fs.listStatus(self._entry("."))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        found = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in found if name.startswith(prefix))
 
     @contextmanager
@@ -81,10 +88,11 @@ class Folder:
 
     def publish_file(self, draft_file: str, name: str) -> None:
         """Make a single drafted file visible, taking the place of an earlier file of that name."""
-        hadoop = self._context._jvm.org.apache.hadoop.fs
-        options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        files = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._context._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        file_context = self._java("org.apache.hadoop.fs.FileContext")
+        files = file_context.getFileContext(self._fs.getUri(), self._fs.getConf())
         files.rename(self._hadoop_path(draft_file), self._entry(name), options)
 
     def read_text(self, name: str) -> str:
@@ -99,3 +107,6 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))
+
+    def _java(self, class_name: str):
+        return getattr(self._context._jvm, class_name)

@@ -45,15 +45,15 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     Ids and the price may be bare or quoted; the other members must be strings. Unknown members are
     ignored, and of repeated ones the last counts.
     """
+    texts = {name: f"fields.`{_STRING_MARK}{name}`" for name in SHOP.columns}
 
     def string(name: str, otherwise: str = "NULL") -> str:
-        member = f"fields.`{_STRING_MARK}{name}`"
-        is_string = f"startswith({member}, {literal(_STRING_MARK)})"
-        return f"if({is_string}, substr({member}, 2), {otherwise})"
+        is_string = f"startswith({texts[name]}, {literal(_STRING_MARK)})"
+        return f"if({is_string}, substr({texts[name]}, 2), {otherwise})"
 
     def bare_or_string(name: str) -> str:
         # Spark spells a bare number beyond the range of a double as a quoted Infinity.
-        bare = f"""regexp_replace(fields.`{_STRING_MARK}{name}`, '^"(-?)Infinity"', '$11e999')"""
+        bare = f"""replace(btrim({texts[name]}, '"'), 'Infinity', '1e999')"""
         return string(name, otherwise=bare)
 
     values = {
@@ -64,7 +64,6 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         "discount_code": string("discount_code"),
         LOAD_ID: _typed(string(LOAD_ID), LOAD_ID_TEXT, "string"),
     }
-    texts = {name: f"fields.`{_STRING_MARK}{name}`" for name in values}
     return _validated(_with_json_members(lines, SHOP), texts, values)
 
 

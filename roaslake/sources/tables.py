@@ -63,10 +63,10 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches published so far."""
-        batches = [self._folder.path(name) for name in self._folder.names(self._PREFIX)]
-        if not batches:
+        if not self._folder.exists():
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*batches)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(self._folder.location, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, if there are any. A ``label`` is stored once, which makes retries harmless."""

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from roaslake.operators.anomalies import repeated_checkouts, undersized_loads
 from roaslake.operators.checks import ModelChecks, RowCheck, UniqueCheck, at_least, not_null
 from roaslake.operators.freshness import source_freshness
 from roaslake.operators.gaps import checkout_gaps, missing_spend_days
@@ -102,3 +103,19 @@ def test_a_missing_day_differs_in_every_measure_even_a_null_one(spark):
     assert rows_of(differences, "report_date", "column_name") == [
         (jan(2), measure) for measure in sorted(RECONCILED_MEASURES)
     ]
+
+
+def test_a_repeated_checkout_has_the_same_customer_and_amount_within_ten_minutes(spark):
+    times = ["22:51", "22:59", "23:08", "23:18"]
+    rows = [order(n, at=f"2025-01-01 {time}") for n, time in enumerate(times)]
+    rows += [order(10, price=11.0, at="2025-01-01 22:52"), order(11, 2, at="2025-01-01 22:52")]
+    rows += [order(12, customer=None), order(13, customer=None), order(14, at=None)]
+    repeats = repeated_checkouts(stage_orders(raw_orders(spark, *rows)))
+    assert rows_of(repeats) == [(jan(1), 1, 10), (jan(2), 1, 10)]
+
+
+def test_a_load_below_half_the_usual_rows_is_undersized(spark):
+    sizes = {"8": 10, "9": 10, "10": 5, "11": 4}
+    rows = [order(1, load_id=load_id) for load_id, size in sizes.items() for _ in range(size)]
+    small = undersized_loads({SHOP: raw_orders(spark, *rows)})
+    assert rows_of(small, "load_id", "row_count", "usual_rows") == [("11", 4, 10)]

@@ -6,7 +6,7 @@ from roaslake.operators.customers import first_orders
 from roaslake.operators.report import report_from_raw
 from roaslake.operators.staging import stage_orders
 from roaslake.plans.current import CurrentRecords
-from roaslake.plans.refresh import FirstOrderTable, IncrementalReport, OrderHistory, SpendTotals
+from roaslake.plans.refresh import FirstOrderTable, IncrementalReport, SpendTotals
 from roaslake.queries.dataset import WEEK_LATER
 from roaslake.sources import changelog
 from roaslake.sources.folders import Folder
@@ -73,8 +73,8 @@ def test_state_outlives_the_catalog_and_keeps_its_buckets(spark, tmp_path):
 
 
 def test_first_orders_move_both_ways_and_customers_can_vanish(spark, tmp_path):
-    history = OrderHistory(spark, f"{tmp_path}/state", buckets=2)
-    table = FirstOrderTable(spark, f"{tmp_path}/first_orders", history)
+    table = FirstOrderTable(spark, str(tmp_path), buckets=2)
+    assert table.read().isEmpty()
     before = [order(1, 1, at=5), order(2, 2, at=5), order(3, 2, at=8), order(4, 3), order(5, 4)]
     new = [
         order(6, customer=1, at=2),

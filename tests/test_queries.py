@@ -6,6 +6,9 @@ import pytest
 
 from tests.support import assert_matches_sql
 
+# Strict parsing cannot be stated in SQL; the tests of ingestion hold it against plain parsers.
+WITHOUT_SQL = {"quarantine_file_lines"}
+
 
 def queries_with_sql(*module_names):
     for module_name in module_names:
@@ -13,7 +16,7 @@ def queries_with_sql(*module_names):
         statements = importlib.import_module(f"roaslake.queries.{module_name}_sql")
         for name, query in vars(queries).items():
             is_own = getattr(query, "__module__", None) == queries.__name__
-            if is_own and not name.startswith("_") and hasattr(statements, name.upper()):
+            if is_own and not name.startswith("_") and name not in WITHOUT_SQL:
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
