@@ -27,14 +27,15 @@ def fit_carryover(report: DataFrame, max_decay: float = MAX_DECAY) -> DataFrame:
             mean_spend="avg(double(meta_spend_eur))",
             mean_revenue="avg(double(revenue_eur))",
             revenue_deviation="stddev_pop(revenue_eur)",
-            both_vary="min(meta_spend_eur) < max(meta_spend_eur) "
-            "AND min(revenue_eur) < max(revenue_eur)",
+            both_vary="stddev_pop(meta_spend_eur) > 0 AND stddev_pop(revenue_eur) > 0",
         )
     )
-    last_step = round(max_decay * _STEPS_PER_UNIT)
+    centred = """transform(days, day -> named_struct(
+        'spend', day.meta_spend_eur - mean_spend, 'revenue', day.revenue_eur - mean_revenue))"""
+    steps = f"sequence(0, {round(max_decay * _STEPS_PER_UNIT)})"
     best = (
-        series.selectExpr("*", f"explode(sequence(0, {last_step})) AS step")
-        .select("*", *named(decay=f"step / {_STEPS_PER_UNIT}"))
+        series.select("*", *named(centred=centred))
+        .selectExpr("*", f"explode(transform({steps}, step -> step / {_STEPS_PER_UNIT})) AS decay")
         .select("days", "decay", *named(correlation=f"if(both_vary, {_correlation()}, NULL)"))
         .orderBy(F.desc_nulls_last("correlation"), "decay")
         .limit(1)
@@ -51,24 +52,20 @@ def fit_carryover(report: DataFrame, max_decay: float = MAX_DECAY) -> DataFrame:
 
 
 def _carry(carried: str, spend: str) -> str:
-    return f"((1 - decay) * ({spend}) + decay * {carried})"
+    return f"((1 - decay) * {spend} + decay * {carried})"
 
 
 def _correlation() -> str:
-    """Pearson's r of carried spend and revenue, from sums around the means to keep precision."""
-    carried = _carry("sums.carried", "day.meta_spend_eur - mean_spend")
+    """Pearson's r of carried spend and revenue. Summing the ``centred`` values keeps precision."""
+    carried = _carry("sums.carried", "day.spend")
     return f"""aggregate(
-        days,
-        named_struct(
-            'carried', days[0].meta_spend_eur - mean_spend,
-            'total', 0d,
-            'squares', 0d,
-            'products', 0d),
+        centred,
+        named_struct('carried', centred[0].spend, 'total', 0d, 'squares', 0d, 'products', 0d),
         (sums, day) -> named_struct(
             'carried', {carried},
             'total', sums.total + {carried},
             'squares', sums.squares + pow({carried}, 2),
-            'products', sums.products + {carried} * (day.revenue_eur - mean_revenue)),
+            'products', sums.products + {carried} * day.revenue),
         sums -> try_divide(
             sums.products,
-            sqrt(size(days) * sums.squares - pow(sums.total, 2)) * revenue_deviation))"""
+            sqrt(size(centred) * sums.squares - pow(sums.total, 2)) * revenue_deviation))"""

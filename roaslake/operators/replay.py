@@ -4,7 +4,10 @@ Rebuilding the report once per run would cost runs × rows. Instead, note that "
 as known at time t" only change when a load arrives or a day ends. Every version of a record adds
 its amounts at one moment and takes them back at another, so a running sum over these *steps* gives
 the figures at any moment. The work is one pass over the versions, whatever the number of runs, and
-the summed steps have a few rows per day. Times are Unix seconds.
+the summed steps have a few rows per day.
+
+A version that was never replaced takes one more step, at the end of time and labelled with its
+``report_date``. These steps add up to each day's final figures. All times are Unix seconds.
 """
 
 from pyspark.sql import DataFrame
@@ -15,17 +18,13 @@ from roaslake.functions.loads import load_time
 from roaslake.functions.money import as_money, ratio
 from roaslake.functions.sql import literal, named
 from roaslake.operators.alerts import ALERT_MEASURES, action, run_requests
-from roaslake.operators.staging import (
-    clean_insight_columns,
-    clean_order_columns,
-    stage_insights,
-    stage_orders,
-)
+from roaslake.operators.staging import clean_columns
 from roaslake.operators.versions import versions_per_load
 from roaslake.settings import Settings
 from roaslake.sources.raw import ADS, SHOP, Source
 
-_FOREVER = 2**62
+_END_OF_TIME = 2**62
+_TOTALS = ("meta_spend_eur", "revenue_eur", "orders", "new_customers")
 
 
 def replay_runs(
@@ -35,71 +34,86 @@ def replay_runs(
 
     ``overturned`` marks the runs whose action late or restated data has changed since.
     """
+    has_row = f"report_date >= {literal(settings.start_date)}"
     requests = run_requests(runs, settings).select(
-        "*",
-        *named(
-            at=unix_time("started_at"), has_row=f"report_date >= {literal(settings.start_date)}"
-        ),
+        "run_id", "report_date", "threshold", *named(at=unix_time("started_at"), has_row=has_row)
     )
-    steps = [
-        _order_steps(raw_orders, settings.time_zone),
-        _spend_steps(raw_insights, settings.time_zone),
-    ]
-
-    def known(measure: str) -> str:
-        return f"if(has_row, coalesce(sum({measure}) OVER (ORDER BY at), 0), NULL)"
-
-    figures = named(
-        meta_spend_eur=as_money(known("meta_spend_eur")),
-        revenue_eur=as_money(known("revenue_eur")),
-        orders=known("orders"),
-        new_customers=known("new_customers"),
+    timeline = union_all(
+        [
+            requests,
+            _order_steps(raw_orders, settings.time_zone),
+            _spend_steps(raw_insights, settings.time_zone),
+        ]
     )
-    ratios = named(
-        blended_roas=ratio("revenue_eur", "meta_spend_eur"),
-        blended_cac_eur=ratio("meta_spend_eur", "new_customers"),
+    totals = named(seen=_totals_over("ORDER BY at"), final=_totals_over("PARTITION BY report_date"))
+    answered = timeline.select(*requests.columns, *totals).where("has_row IS NOT NULL")
+
+    in_hindsight = _classified(answered, "final").selectExpr(
+        *requests.columns, "seen", "action AS final_action"
     )
-    return (
-        union_all([requests, *steps])
-        .select(*requests.columns, *figures)
-        .where("run_id IS NOT NULL")
-        .select("*", *ratios)
-        .selectExpr("run_id", "report_date", *ALERT_MEASURES, f"{action()} AS action")
-        .join(_final_actions(raw_orders, raw_insights, requests, settings.time_zone), "run_id")
-        .select("*", *named(overturned="action != final_action"))
+    return _classified(in_hindsight, "seen").selectExpr(
+        "run_id",
+        "report_date",
+        *ALERT_MEASURES,
+        "action",
+        "final_action",
+        "action != final_action AS overturned",
     )
 
 
-def _with_validity(raw: DataFrame, source: Source) -> DataFrame:
-    """Each record's versions with the times between which they were the current one."""
-    successor = f"OVER (PARTITION BY {', '.join(source.keys)} ORDER BY load_version)"
-    return (
-        versions_per_load(raw, source)
-        .select("*", *named(valid_from=load_time("load_version")))
-        .select("*", *named(valid_to=f"lead(valid_from, 1, {_FOREVER}) {successor}"))
+def _totals_over(window: str) -> str:
+    """The SQL for a struct of the steps summed over a window; null for a day before the report."""
+    sums = {name: f"coalesce(sum({name}) OVER ({window}), 0)" for name in _TOTALS}
+    members = ", ".join(
+        f"{as_money(total) if name.endswith('_eur') else total} AS {name}"
+        for name, total in sums.items()
+    )
+    return f"if(has_row, struct({members}), NULL)"
+
+
+def _classified(requests: DataFrame, totals: str) -> DataFrame:
+    """The requests with the measures and the action that follow from a struct column of totals."""
+    ratios = named(
+        blended_roas=ratio("revenue_eur", "meta_spend_eur"),
+        blended_cac_eur=ratio("meta_spend_eur", "new_customers"),
     )
+    measures = requests.selectExpr("*", f"{totals}.*").select("*", *ratios)
+    return measures.select("*", *named(action=action()))
 
 
-def _with_showing_times(versions: DataFrame, day: str, time_zone: str) -> DataFrame:
-    """Add when a version's day was "yesterday", as far as the version was current then."""
+def _timed_versions(raw: DataFrame, source: Source, day: str, time_zone: str) -> DataFrame:
+    """Every dated version, cleaned, with three moments.
+
+    From ``shown_from`` to ``shown_to`` it was both current and of "yesterday"; the two are equal if
+    it never was. At ``valid_to`` the next version replaced it.
+    """
 
     def while_valid(days_later: int) -> str:
         midnight = day_start(f"date_add({day}, {days_later})", time_zone)
         return f"least(greatest({midnight}, valid_from), valid_to)"
 
-    return versions.where(f"{day} IS NOT NULL").select(
-        "*", *named(shown_from=while_valid(1), shown_to=while_valid(2))
+    in_load_order = f"OVER (PARTITION BY {', '.join(source.keys)} ORDER BY load_version)"
+    valid_to = f"lead(valid_from, 1, {_END_OF_TIME}) {in_load_order}"
+    return (
+        versions_per_load(raw, source)
+        .select("*", *named(valid_from=load_time("load_version")))
+        .select("*", *named(valid_to=valid_to))
+        .select(*clean_columns(source, time_zone), "valid_from", "valid_to")
+        .where(f"{day} IS NOT NULL")
+        .select("*", *named(shown_from=while_valid(1), shown_to=while_valid(2)))
     )
 
 
 def _spend_steps(raw_insights: DataFrame, time_zone: str) -> DataFrame:
-    versions = _with_validity(raw_insights, ADS).select(
-        *clean_insight_columns(), "valid_from", "valid_to"
-    )
+    steps = f"""stack(3,
+        shown_from, NULL, spend_eur,
+        shown_to, NULL, -spend_eur,
+        {_END_OF_TIME}, spend_date, if(valid_to = {_END_OF_TIME}, spend_eur, NULL)
+    ) AS (at, report_date, step)"""
     return (
-        _with_showing_times(versions, "spend_date", time_zone)
-        .selectExpr("stack(2, shown_from, spend_eur, shown_to, -spend_eur) AS (at, step)")
-        .groupBy("at")
+        _timed_versions(raw_insights, ADS, "spend_date", time_zone)
+        .selectExpr(steps)
+        .groupBy("at", "report_date")
         .agg(*named(meta_spend_eur="sum(step)"))
     )
 
@@ -107,19 +121,22 @@ def _spend_steps(raw_insights: DataFrame, time_zone: str) -> DataFrame:
 def _order_steps(raw_orders: DataFrame, time_zone: str) -> DataFrame:
     """The steps of revenue, orders and new customers.
 
-    An order is first "yesterday's" and then "older", until another version replaces it. A customer
+    An order is first ``shown`` as yesterday's and then ``older``, until it is replaced. A customer
     is new while they have an order of the first kind and none of the second. Steps are summed per
-    customer and moment before the window, so even the largest account has a few rows per day.
+    customer and moment before the window, so even the largest account has a few rows per day. The
+    final steps name no customer, since no action depends on new customers.
     """
-    versions = _with_validity(raw_orders, SHOP).select(
-        *clean_order_columns(time_zone), "valid_from", "valid_to"
-    )
-    moments = "stack(3, shown_from, 1, 0, shown_to, -1, 1, valid_to, 0, -1) AS (at, shown, older)"
+    steps = f"""stack(4,
+        shown_from, NULL, customer_id, 1, 0,
+        shown_to, NULL, customer_id, -1, 1,
+        nullif(valid_to, {_END_OF_TIME}), NULL, customer_id, 0, -1,
+        if(valid_to = {_END_OF_TIME}, valid_to, NULL), order_date, NULL, 1, 0
+    ) AS (at, report_date, customer, shown, older)"""
     per_customer = (
-        _with_showing_times(versions, "order_date", time_zone)
-        .selectExpr("customer_id", "order_id", "order_value_eur", moments)
-        .where(f"at < {_FOREVER}")
-        .groupBy("customer_id", "at")
+        _timed_versions(raw_orders, SHOP, "order_date", time_zone)
+        .selectExpr("order_id", "order_value_eur", steps)
+        .where("at IS NOT NULL")
+        .groupBy("customer", "at", "report_date")
         .agg(
             *named(
                 shown="sum(shown)",
@@ -129,37 +146,15 @@ def _order_steps(raw_orders: DataFrame, time_zone: str) -> DataFrame:
             )
         )
     )
-    so_far = "OVER (PARTITION BY customer_id ORDER BY at)"
-    is_new = f"customer_id IS NOT NULL AND sum(shown) {so_far} > 0 AND sum(older) {so_far} = 0"
+    so_far = "OVER (PARTITION BY customer ORDER BY at)"
+    is_new = f"customer IS NOT NULL AND sum(shown) {so_far} > 0 AND sum(older) {so_far} = 0"
     return (
         per_customer.select("*", *named(is_new=f"int({is_new})"))
         .select("*", *named(new_step=f"is_new - lag(is_new, 1, 0) {so_far}"))
-        .groupBy("at")
+        .groupBy("at", "report_date")
         .agg(
             *named(
                 orders="sum(orders)", revenue_eur="sum(revenue_eur)", new_customers="sum(new_step)"
             )
         )
     )
-
-
-def _final_actions(
-    raw_orders: DataFrame, raw_insights: DataFrame, requests: DataFrame, time_zone: str
-) -> DataFrame:
-    """The action that each run would take on its day's figures as they are known now."""
-    records = union_all(
-        [
-            stage_orders(raw_orders, time_zone).withColumnRenamed("order_date", "report_date"),
-            stage_insights(raw_insights).withColumnRenamed("spend_date", "report_date"),
-        ]
-    )
-    days = records.groupBy("report_date").agg(
-        *named(
-            meta_spend_eur="sum(spend_eur)",
-            orders="count(order_id)",
-            blended_roas=ratio("coalesce(sum(order_value_eur), 0)", "sum(spend_eur)"),
-        )
-    )
-    return requests.join(days, "report_date", "left").select(
-        "run_id", *named(final_action=action())
-    )

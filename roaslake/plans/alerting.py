@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roaslake.frames import materialize
 from roaslake.operators.alerts import classify_days, classify_yesterday
 from roaslake.operators.messages import route_alerts, with_messages
 from roaslake.settings import DEFAULT_THRESHOLD, Settings
@@ -43,9 +44,9 @@ def alert_yesterday(report: DataFrame, outbox: Outbox, settings: Settings) -> Da
 
     Returns one row: the day's figures with ``action``, ``text`` and ``payload``.
     """
-    decision = classify_yesterday(report, settings)
-    outbox.add(route_alerts(decision), raised_by="daily")
-    return with_messages(decision).drop("threshold", "has_row", "fields")
+    decision = materialize(with_messages(classify_yesterday(report, settings)))
+    outbox.add(decision.where("text IS NOT NULL"), raised_by="daily")
+    return decision.drop("threshold", "has_row", "fields")
 
 
 def backfill_alerts(
