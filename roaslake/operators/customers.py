@@ -7,6 +7,7 @@ have no customer id and are never new.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roaslake.frames import MAX_BROADCAST_ROWS
 from roaslake.functions.sql import named
 
 CUSTOMER_TYPE = """
@@ -17,7 +18,7 @@ CUSTOMER_TYPE = """
         ELSE 'returning'
     END"""
 
-BUSIEST_CUSTOMERS = 10_000
+BUSY_FROM_ORDERS = 1_000
 
 
 def identified_orders(orders: DataFrame) -> DataFrame:
@@ -39,20 +40,21 @@ def first_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_first_order(orders: DataFrame, busiest: int = BUSIEST_CUSTOMERS) -> DataFrame:
+def with_first_order(orders: DataFrame, busy_from: int = BUSY_FROM_ORDERS) -> DataFrame:
     """Each staged order with its customer's ``first_order_date``; null for guests.
 
     A plain join or window would send all guests, or a marketplace account, to a single task. So the
-    dates of the ``busiest`` customers are broadcast, and their orders and the guests' are scattered
-    in the window that serves everyone else. None of its groups can then hold more than one in
-    ``busiest`` orders.
+    dates of customers with ``busy_from`` orders or more are broadcast, and their orders and the
+    guests' are scattered in the window that serves everyone else. Should there be too many busy
+    customers, the smaller ones go through the window as well, with the same result.
     """
     busy = (
         identified_orders(orders)
         .groupBy("customer_id")
         .agg(*named(busy_since="min(order_date)", busy_orders="count(*)"))
+        .where(f"busy_orders >= {busy_from}")
         .orderBy(F.desc("busy_orders"))
-        .limit(busiest)
+        .limit(MAX_BROADCAST_ROWS)
     )
     is_settled = "customer_id IS NULL OR busy_orders IS NOT NULL"
     salt = f"if({is_settled}, xxhash64(order_id), 0)"

@@ -70,7 +70,7 @@ def build_models(models: Models, store: ReportStore) -> list[ModelResult]:
     """
     register_views(models, "stage_orders", "stage_insights")
     with cached(models.stage_orders) as orders, cached(models.stage_insights) as insights:
-        results = _test({ORDER_CHECKS: orders, INSIGHT_CHECKS: insights})
+        results = _run_checks({ORDER_CHECKS: orders, INSIGHT_CHECKS: insights})
 
         ready = [name for name, staged in STAGED_INPUT.items() if results[staged].status != ERROR]
         with cached(models.daily_orders), cached(models.daily_spend):
@@ -109,13 +109,13 @@ def _count_views(models: Models, names: Sequence[str]) -> dict[str, ModelResult]
 
 
 def _publish_if_sound(report: DataFrame, store: ReportStore) -> ModelResult:
-    result = _test({REPORT_CHECKS: report})[REPORT_MODEL]
+    result = _run_checks({REPORT_CHECKS: report})[REPORT_MODEL]
     if result.status != ERROR:
         store.replace(report)
     return result
 
 
-def _test(rows_by_checks: Mapping[ModelChecks, DataFrame]) -> dict[str, ModelResult]:
+def _run_checks(rows_by_checks: Mapping[ModelChecks, DataFrame]) -> dict[str, ModelResult]:
     outcomes = union_all(checks.run(rows) for checks, rows in rows_by_checks.items()).collect()
     results = {}
     for checks in rows_by_checks:

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Spark sessions. The command line builds its own; the library works with any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's options for the length of a block."""
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -31,6 +31,9 @@ BLANK_LINE = r"[ \t]*"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+# What the next field holds, inside any quotes, in a well-quoted record that ends in a comma.
+_CSV_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
+
 _STRING_MARK = "~"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -99,18 +102,18 @@ def _with_json_members(lines: DataFrame, source: Source) -> DataFrame:
 def _with_csv_fields(lines: DataFrame, count: int) -> DataFrame:
     """Add ``fields`` without their outer quotes, or null unless there are ``count`` good ones."""
     record = f"{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}"
-    content = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
-    fields = f"regexp_extract_all(concat(line_text, ','), {literal(content)})"
+    fields = f"regexp_extract_all(concat(line_text, ','), {literal(_CSV_CONTENT)})"
     return _once(lines, fields=f"if({_matches('line_text', record)}, {fields}, NULL)")
 
 
 def _validated(split: DataFrame, texts: Mapping[str, str], values: Mapping[str, str]) -> DataFrame:
-    """Add the typed values and the verdict. A value is bad if it has a text but came out null."""
-    bad_values = " ".join(
-        f"WHEN {name} IS NULL AND {'true' if name == LOAD_ID else f'{text} IS NOT NULL'} "
-        f"THEN {literal(name)}"
-        for name, text in texts.items()
-    )
+    """Add the typed values, ``column_name`` and ``reason``.
+
+    A value is bad if it has a text but came out null. Only the load id may not be absent either.
+    """
+    is_bad = {name: f"{name} IS NULL AND {text} IS NOT NULL" for name, text in texts.items()}
+    is_bad[LOAD_ID] = f"{LOAD_ID} IS NULL"
+    bad_values = " ".join(f"WHEN {bad} THEN {literal(name)}" for name, bad in is_bad.items())
     reason = f"""
         CASE
             WHEN column_name IS NOT NULL THEN 'bad_value'

@@ -117,8 +117,7 @@ def conform(table: DataFrame, source: Source) -> DataFrame:
 def _conformed(name: str, found: str, declared: str) -> str:
     if name in _IDS_AND_AMOUNTS and found.startswith(("string", "decimal")):
         return name
-    if declared == "timestamp_ntz" and found != declared:
-        if found != "timestamp":
-            raise SchemaError(f"column {name} must be a timestamp, not {found}")
-        return instant_of(name)
-    return f"CAST({name} AS {declared})"
+    if declared == "timestamp_ntz" and not found.startswith("timestamp"):
+        raise SchemaError(f"column {name} must be a timestamp, not {found}")
+    value = instant_of(name) if found == "timestamp" else name
+    return f"CAST({value} AS {declared})"

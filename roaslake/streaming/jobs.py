@@ -13,6 +13,7 @@ from roaslake.operators.messages import route_alerts
 from roaslake.plans.current import CurrentRecords
 from roaslake.plans.ingest import FileLoader
 from roaslake.plans.refresh import IncrementalReport, OrderTotals, SpendTotals
+from roaslake.session import session_options
 from roaslake.settings import Period, Settings
 from roaslake.sources.outbox import OUTBOX_KEY, Outbox
 from roaslake.sources.raw import Source
@@ -75,9 +76,14 @@ def keep_report_current(
 def monitor_loads(
     raw_by_source: Mapping[Source, DataFrame], counts: SnapshotTable, runner: StreamRunner
 ) -> StreamingQuery:
-    """Keep defect counts per load current. The stream's state is one small row per load."""
+    """Keep defect counts per load current.
+
+    The stream's state is one small row per load. Spark would give it a store for every shuffle
+    partition and commit each in every batch, so the stream is started with only a few.
+    """
     defects = load_defects(raw_by_source)
-    return runner.start(defects, lambda loads, _: counts.replace(loads), output_mode="complete")
+    with session_options(defects.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+        return runner.start(defects, lambda loads, _: counts.replace(loads), output_mode="complete")
 
 
 def answer_runs(

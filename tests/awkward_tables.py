@@ -75,7 +75,7 @@ class AwkwardRows:
             order_id = self._rarely_null(self._random.randrange(300))
             instant = self._rarely_null(self._instant(day))
             rows.append((order_id, customer, instant, self._amount(), code, self._load_id(day)))
-        return self._with_near_copies(rows, changeable=(1, 2, 3, 4, 5))
+        return self._with_near_copies(rows, changeable=(0, 1, 2, 3, 4, 5))
 
     def insights(self, count: int) -> list[tuple]:
         rows = []
@@ -94,9 +94,10 @@ class AwkwardRows:
         ]
 
     def runs(self, count: int) -> list[tuple]:
+        days = [self._pick(_DAYS) + timedelta(days=self._pick([0, 6])) for _ in range(count)]
         return [
-            (run_id, self._instant(self._pick(_DAYS)), self._pick([None, 0.5, 3.0]))
-            for run_id in range(count)
+            (run_id, self._instant(day), self._pick([None, 0.5, 3.0]))
+            for run_id, day in enumerate(days)
         ]
 
     def _pick(self, options):

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -106,6 +105,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     """Same names, types and rows as DuckDB gives; only floats may differ, in their last digits."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows, "two empty results would prove nothing"
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert _table_rows(actual) == [
@@ -114,18 +114,6 @@ def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     ]
 
 
-@contextmanager
-def spark_options(spark, options: dict):
-    before = {name: spark.conf.get(name) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _roughly(value: float):
     return pytest.approx(value, rel=1e-9, nan_ok=True)
 

@@ -8,8 +8,9 @@ import pytest
 from roaslake.functions import dates, loads, text
 from roaslake.functions.money import money, ratio
 from roaslake.functions.sql import literal
+from roaslake.session import session_options
 from roaslake.settings import Period, Settings
-from tests.support import frame, spark_options
+from tests.support import frame
 
 BERLIN = "Europe/Berlin"
 
@@ -66,7 +67,7 @@ def test_local_days_follow_daylight_saving_in_any_session(spark, session_zone):
     days = [at.replace(tzinfo=UTC).astimezone(ZoneInfo(BERLIN)).date() for at in instants]
     midnights = [datetime.combine(day, time(), ZoneInfo(BERLIN)).timestamp() for day in days]
     whole_seconds = dates.instant_at(dates.unix_time("x"))
-    with spark_options(spark, {"spark.sql.session.timeZone": session_zone}):
+    with session_options(spark, {"spark.sql.session.timeZone": session_zone}):
         assert evaluate(spark, dates.local_date("x", BERLIN), instants, "timestamp_ntz") == days
         assert evaluate(spark, dates.day_start("x", BERLIN), days, "date") == midnights
         assert evaluate(spark, whole_seconds, instants, "timestamp_ntz") == [

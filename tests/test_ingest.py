@@ -10,11 +10,12 @@ from roaslake.plans.ingest import (
     quarantine_lines,
 )
 from roaslake.queries.incremental import quarantine_file_lines
+from roaslake.session import session_options
 from roaslake.sources.line_formats import INSIGHT_HEADER
 from roaslake.sources.raw import ADS, SHOP, read_source
 from roaslake.sources.tables import AppendTable
 from tests.plain_parsers import parse_insight_line, parse_order_line
-from tests.support import frame, order, raw_orders, rows_of, run_sql, spark_options
+from tests.support import frame, order, raw_orders, rows_of, run_sql
 
 BASE_NAME = "substring_index(file_name, '/', -1)"
 
@@ -31,7 +32,7 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
     (tmp_path / "landing/b.jsonl.gz").write_bytes(gzip.compress(f"{order_line(2)}\n\n".encode()))
     loader = FileLoader(spark, SHOP, f"{tmp_path}/tables")
 
-    with spark_options(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         loader.load_folder(f"{tmp_path}/landing", label="monday")
 
     assert rows_of(loader.quarantine.read(), BASE_NAME, "line_no", "reason", "line_text") == [

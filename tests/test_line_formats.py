@@ -24,7 +24,7 @@ TIMES += ["2025-01-01T00:00:00+19:00", "2025-01-01T00:00:00+01:60", "0000-01-01T
 TIMES += ["2025-03-09T02:30:00Z", "1500-01-01T00:00:00Z", "2025-01-01T00:00:00+24:00"]
 
 
-def verdicts(spark, parse, source, lines):
+def readings(spark, parse, source, lines):
     parsed = parse(frame(spark, [(line,) for line in lines], "line_text string"))
     return {
         row.line_text: (
@@ -50,11 +50,11 @@ def damaged(line, snippets, count):
 
 
 def test_good_lines_give_typed_unrounded_rows(spark):
-    assert verdicts(spark, parse_order_lines, SHOP, [ORDER]) == {
+    assert readings(spark, parse_order_lines, SHOP, [ORDER]) == {
         ORDER: (None, None, (1, -2, datetime(2024, 12, 31, 23, 30), 1.5, 'a"b', "17.5"))
     }
-    (verdict,) = verdicts(spark, parse_insight_lines, ADS, [INSIGHT]).values()
-    assert verdict[2][1:] == (310700000000000001, 1.005, 12, None, "17.5")
+    (reading,) = readings(spark, parse_insight_lines, ADS, [INSIGHT]).values()
+    assert reading[2][1:] == (310700000000000001, 1.005, 12, None, "17.5")
 
 
 def test_order_lines_are_read_as_by_a_strict_json_parser(spark):
@@ -67,7 +67,7 @@ def test_order_lines_are_read_as_by_a_strict_json_parser(spark):
     lines += [ORDER.replace("order_id", "\\u006frder_id")]
     lines += damaged(ORDER, [*'"\\{}[],: \t01.e-', "", "null", '\\"', '":', '",'], count=4000)
 
-    assert verdicts(spark, parse_order_lines, SHOP, lines) == {
+    assert readings(spark, parse_order_lines, SHOP, lines) == {
         line: parse_order_line(line) for line in lines
     }
 
@@ -83,7 +83,7 @@ def test_insight_lines_are_read_as_by_a_strict_csv_parser(spark):
     ]
     lines += [" \t", ",,,,,,", ",,,,,,1", *damaged(INSIGHT, [*'", 0.-e', "", '""'], count=4000)]
 
-    assert verdicts(spark, parse_insight_lines, ADS, lines) == {
+    assert readings(spark, parse_insight_lines, ADS, lines) == {
         line: parse_insight_line(line) for line in lines
     }
 
@@ -98,5 +98,5 @@ def test_insight_lines_are_read_as_by_a_strict_csv_parser(spark):
 )
 def test_very_long_values_are_read_whole_or_rejected_quickly(spark, parse, source, line):
     cut_off = line[: len(line) // 2]
-    found = verdicts(spark, parse, source, [line, cut_off])
+    found = readings(spark, parse, source, [line, cut_off])
     assert (found[line][0], found[cut_off][0]) == (None, "malformed")

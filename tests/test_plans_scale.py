@@ -8,8 +8,8 @@ from roaslake.frames import broadcast_if_small
 from roaslake.operators.customers import with_first_order
 from roaslake.operators.staging import stage_orders
 from roaslake.queries import analysis, quality, report, steps
+from roaslake.session import session_options
 from roaslake.sources.changelog import ChangeLog
-from tests.support import spark_options
 
 
 @pytest.fixture(autouse=True)
@@ -19,7 +19,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with spark_options(spark, options):
+    with session_options(spark, options):
         yield
 
 
@@ -83,7 +83,7 @@ def test_a_hot_customer_and_the_guests_are_spread_over_all_tasks(spark):
         "'' AS discount_code",
         "'1' AS _dlt_load_id",
     )
-    dated = with_first_order(stage_orders(raw), busiest=10)
+    dated = with_first_order(stage_orders(raw))
     tasks = dated.selectExpr("spark_partition_id() AS task", "first_order_date").toPandas()
     assert tasks.task.value_counts().max() < 1.1 * 30_000 / 8
 

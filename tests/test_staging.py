@@ -92,5 +92,5 @@ def test_busy_and_other_customers_get_the_same_first_order_as_by_a_plain_join(sp
     orders = stage_orders(raw_orders(spark, *AwkwardRows(seed=4).orders(500)))
     joined = orders.join(first_orders(orders), "customer_id", "left")
     assert_same_rows(
-        with_first_order(orders, busiest=3), joined.select(*orders.columns, "first_order_date")
+        with_first_order(orders, busy_from=3), joined.select(*orders.columns, "first_order_date")
     )
