@@ -76,23 +76,25 @@ def campaign_spend_spikes(
 ) -> DataFrame:
     """The campaign days with more than ``factor`` times the campaign's usual spend.
 
-    Usual is the exact median of its days with spend among the preceding ``lookback_days``.
+    Usual is the exact median of its days with spend among the preceding ``lookback_days``. Most
+    days are no spike even against the least of these, and for them nothing needs sorting.
     """
-    baseline = f"""
-        sort_array(collect_list(spend_eur) OVER (
-            PARTITION BY campaign_id ORDER BY unix_date(spend_date)
-            RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING))"""
-    middle_two = " + ".join(f"get(baseline, int((size(baseline) - {n}) / 2))" for n in (1, 0))
+    baseline = f"""collect_list(spend_eur) OVER (
+        PARTITION BY campaign_id ORDER BY unix_date(spend_date)
+        RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING)"""
+    lower_middle = "get(sort_array(baseline), int((size(baseline) - 1) / 2))"
+    upper_middle = "get(sort_array(baseline), int(size(baseline) / 2))"
     return (
         insights.where(f"{_KNOWN_DAY_AND_CAMPAIGN} AND spend_eur > 0")
-        .select("campaign_id", "spend_date", "spend_eur", *named(baseline=baseline))
-        .select(
-            "*",
-            *named(
-                baseline_days="bigint(size(baseline))",
-                median_spend_eur=f"CAST(({middle_two}) * 0.5 AS {RATIO})",
-            ),
+        .select("*", *named(baseline=baseline))
+        .where(f"size(baseline) >= {min_baseline_days}")
+        .where(f"spend_eur > {factor} * array_min(baseline)")
+        .selectExpr(
+            "campaign_id",
+            "spend_date",
+            "spend_eur",
+            "bigint(size(baseline)) AS baseline_days",
+            f"CAST(({lower_middle} + {upper_middle}) * 0.5 AS {RATIO}) AS median_spend_eur",
         )
-        .where(f"baseline_days >= {min_baseline_days} AND spend_eur > {factor} * median_spend_eur")
-        .drop("baseline")
+        .where(f"spend_eur > {factor} * median_spend_eur")
     )

@@ -10,7 +10,7 @@ from roaslake.frames import union_all
 from roaslake.functions.loads import load_day, load_version
 from roaslake.functions.money import as_money, money, money_sum, rate
 from roaslake.functions.sql import named
-from roaslake.operators.staging import clean_order_columns
+from roaslake.operators.staging import clean_columns
 from roaslake.operators.versions import version_struct, versions_per_load
 from roaslake.settings import DEFAULT_TIME_ZONE
 from roaslake.sources.raw import ADS, SHOP
@@ -34,8 +34,7 @@ def late_orders(raw_orders: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> Da
                 first_load=f"min({load_version()})",
             )
         )
-        .selectExpr("order_id", "winner.*", "first_load")
-        .select(*clean_order_columns(time_zone), "first_load")
+        .select(*named(**clean_columns(SHOP, "winner", time_zone)), "first_load")
     )
     delay = f"greatest(datediff({load_day(time_zone, 'first_load')}, order_date), 0)"
     return (
@@ -79,7 +78,7 @@ def spend_restatements(raw_insights: DataFrame, time_zone: str = DEFAULT_TIME_ZO
     age = insight_age(time_zone)
     loads = versions_per_load(raw_insights.where(f"{age} > 0"), ADS)
     return (
-        loads.select("*", *named(spend_eur=money("spend"), age=age))
+        loads.select("*", "winner.load_version", *named(spend_eur=money("winner.spend"), age=age))
         .groupBy(*ADS.keys)
         .agg(
             *named(

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roaslake.functions.money import as_money, money_sum, ratio
 from roaslake.functions.sql import literal, named
 from roaslake.operators.calendar import trailing_sum
-from roaslake.operators.customers import identified_orders
+from roaslake.operators.customers import customer_days
+from roaslake.operators.report import with_spend
 from roaslake.settings import Period
 
 GRAINS = ("week", "month", "quarter", "year")
@@ -38,21 +38,42 @@ def trailing_windows(report: DataFrame, lengths: Sequence[int] = (7, 14, 28)) ->
 
 
 def period_performance(
-    report: DataFrame, orders: DataFrame, period: Period, grains: Sequence[str] = GRAINS
+    orders: DataFrame, spend_by_day: DataFrame, period: Period, grains: Sequence[str] = GRAINS
 ) -> DataFrame:
-    """The report rolled up to calendar periods, with the exact number of distinct buyers in each.
+    """The report's days rolled up to calendar periods, with the exact distinct buyers of each.
 
-    Only report days count, so the first and last week may be short.
+    A buyer is counted on the day of their first order in a week, month and so on. Distinct buyers
+    then add up like any other daily total, and customers are not shuffled once per grain.
     """
 
-    def periods_of(day: str) -> str:
-        starts = ", ".join(f"{literal(grain)}, trunc({day}, {literal(grain)})" for grain in grains)
-        return f"stack({len(grains)}, {starts}) AS (grain, period_start)"
+    def start_of(grain: str, day: str) -> str:
+        return f"trunc({day}, {literal(grain)})"
 
-    keys = ["grain", "period_start"]
-    sums = (
-        report.selectExpr("*", periods_of("report_date"))
-        .groupBy(*keys)
+    def arriving_buyers(grain: str) -> str:
+        since = f"greatest({start_of(grain, 'order_date')}, {literal(period.first)})"
+        return f"count(customer_id) FILTER (WHERE (previous_date >= {since}) IS NOT TRUE)"
+
+    previous_date = "lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)"
+    days = (
+        customer_days(orders, orders="count(order_id)", revenue="sum(order_value_eur)")
+        .select("*", *named(previous_date=previous_date))
+        .groupBy("order_date")
+        .agg(
+            *named(
+                orders="sum(orders)",
+                revenue_eur=money_sum("revenue"),
+                new_customers="count_if(order_date = first_order_date)",
+                **{f"{grain}_buyers": arriving_buyers(grain) for grain in grains},
+            )
+        )
+    )
+    per_grain = ", ".join(
+        f"{literal(grain)}, {start_of(grain, 'report_date')}, {grain}_buyers" for grain in grains
+    )
+    return (
+        with_spend(period, spend_by_day, order_date=days)
+        .selectExpr("*", f"stack({len(grains)}, {per_grain}) AS (grain, period_start, buyers)")
+        .groupBy("grain", "period_start")
         .agg(
             *named(
                 report_days="int(count(*))",
@@ -60,17 +81,11 @@ def period_performance(
                 revenue_eur=money_sum("revenue_eur"),
                 orders="sum(orders)",
                 new_customers="sum(new_customers)",
+                active_customers="sum(buyers)",
             )
         )
+        .select("*", *named(**_RATIOS))
     )
-    buyers = (
-        identified_orders(orders)
-        .where(period.contains("order_date"))
-        .selectExpr("customer_id", periods_of("order_date"))
-        .groupBy(*keys)
-        .agg(*named(active_customers="count(DISTINCT customer_id)"))
-    )
-    return sums.join(F.broadcast(buyers), keys, "left").fillna(0).select("*", *named(**_RATIOS))
 
 
 def lag_correlation(report: DataFrame, max_lag: int = 14) -> DataFrame:

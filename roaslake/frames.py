@@ -58,7 +58,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
-    """Materialize several small results in one query, so that they share the shuffles below."""
+    """Materialize several results in one query, so that they share the shuffles below."""
     parts = [f"part_{number}" for number in range(len(frames))]
     packed = materialize(
         union_all(frame.selectExpr(f"struct(*) AS {part}") for frame, part in zip(frames, parts))

@@ -17,7 +17,8 @@ NO_VALUE = "–"
 
 def blank_to_null(text: str) -> str:
     """Text without surrounding white space; null if nothing remains. ``trim`` only cuts spaces."""
-    return f"nullif(btrim({text}, {literal(WHITE_SPACE)}), '')"
+    trimmed = f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"if({trimmed} = '', NULL, {trimmed})"
 
 
 def german_number(number: str, places: int = 2, suffix: str = "") -> str:

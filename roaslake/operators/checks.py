@@ -97,14 +97,13 @@ class ModelChecks:
             .select("*", *named(status=f"if(failures = 0, {literal(PASS)}, severity)"))
         )
 
-    def flag(self, rows: DataFrame) -> DataFrame:
-        """The rows with ``failed_checks``: the names of the ``error`` checks that each fails."""
-        names = ", ".join(
-            f"if({check.fails_when}, {literal(check.name)}, NULL)"
-            for check in self.row_checks
-            if check.severity == ERROR
-        )
-        return rows.select("*", *named(failed_checks=f"array_compact(array({names}))"))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass every ``error`` row check, and the others with ``failed_checks``."""
+        errors = [check for check in self.row_checks if check.severity == ERROR]
+        fails = " OR ".join(f"({check.fails_when})" for check in errors)
+        names = ", ".join(f"if({c.fails_when}, {literal(c.name)}, NULL)" for c in errors)
+        failed_checks = named(failed_checks=f"array_compact(array({names}))")
+        return rows.where(f"({fails}) IS NOT TRUE"), rows.where(fails).select("*", *failed_checks)
 
 
 ORDER_VALUE_NOT_NEGATIVE = at_least("order_value_eur", 0)

@@ -92,13 +92,13 @@ def _timed_versions(raw: DataFrame, source: Source, day: str, time_zone: str) ->
         midnight = day_start(f"date_add({day}, {days_later})", time_zone)
         return f"least(greatest({midnight}, valid_from), valid_to)"
 
-    in_load_order = f"OVER (PARTITION BY {', '.join(source.keys)} ORDER BY load_version)"
+    in_load_order = f"OVER (PARTITION BY {', '.join(source.keys)} ORDER BY winner.load_version)"
     valid_to = f"lead(valid_from, 1, {_END_OF_TIME}) {in_load_order}"
     return (
         versions_per_load(raw, source)
-        .select("*", *named(valid_from=load_time("load_version")))
+        .select("*", *named(valid_from=load_time("winner.load_version")))
         .select("*", *named(valid_to=valid_to))
-        .select(*clean_columns(source, time_zone), "valid_from", "valid_to")
+        .select(*named(**clean_columns(source, "winner", time_zone)), "valid_from", "valid_to")
         .where(f"{day} IS NOT NULL")
         .select("*", *named(shown_from=while_valid(1), shown_to=while_valid(2)))
     )

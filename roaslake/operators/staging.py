@@ -1,47 +1,41 @@
 """From versioned raw rows to one clean, typed row per record."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from roaslake.functions.dates import local_date
 from roaslake.functions.loads import LOAD_ID
 from roaslake.functions.money import money
 from roaslake.functions.sql import named
 from roaslake.functions.text import blank_to_null
-from roaslake.operators.versions import latest_versions, versions_per_load
+from roaslake.operators.versions import version_struct, versions_per_load
 from roaslake.settings import DEFAULT_TIME_ZONE
 from roaslake.sources.raw import ADS, SHOP, Source
 
 
-def clean_order_columns(time_zone: str = DEFAULT_TIME_ZONE) -> list[Column]:
-    """The staged columns of an order, computed from its raw ones.
+def clean_columns(
+    source: Source, version: str, time_zone: str = DEFAULT_TIME_ZONE
+) -> dict[str, str]:
+    """The SQL of a record's staged columns, from its key columns and a ``version`` struct.
 
     The shop reports UTC while ad figures are per local day. Without the local date, orders placed
     just after midnight would be set against the wrong day's spend.
     """
-    return named(
-        order_id="string(order_id)",
-        customer_id="string(customer_id)",
-        created_at_utc="created_at",
-        order_date=local_date("created_at", time_zone),
-        order_value_eur=money("total_price"),
-        discount_code=blank_to_null("discount_code"),
-    )
-
-
-def clean_insight_columns() -> list[Column]:
-    """The staged columns of a campaign's day, computed from its raw ones."""
-    return named(
-        spend_date="date",
-        campaign_id="string(campaign_id)",
-        spend_eur=money("spend"),
-        impressions="impressions",
-        clicks="clicks",
-    )
-
-
-def clean_columns(source: Source, time_zone: str = DEFAULT_TIME_ZONE) -> list[Column]:
-    """The staged columns of either source."""
-    return clean_order_columns(time_zone) if source is SHOP else clean_insight_columns()
+    if source is SHOP:
+        return {
+            "order_id": "string(order_id)",
+            "customer_id": f"string({version}.customer_id)",
+            "created_at_utc": f"{version}.created_at",
+            "order_date": local_date(f"{version}.created_at", time_zone),
+            "order_value_eur": money(f"{version}.total_price"),
+            "discount_code": blank_to_null(f"{version}.discount_code"),
+        }
+    return {
+        "spend_date": "date",
+        "campaign_id": "string(campaign_id)",
+        "spend_eur": money(f"{version}.spend"),
+        "impressions": f"{version}.impressions",
+        "clicks": f"{version}.clicks",
+    }
 
 
 def stage_orders(
@@ -51,14 +45,12 @@ def stage_orders(
 
     Defects stay: finding them is the job of the checks.
     """
-    latest = latest_versions(raw_orders, SHOP, with_load_id)
-    return latest.select(*clean_order_columns(time_zone), *_load_id(with_load_id))
+    return _stage(raw_orders, SHOP, time_zone, with_load_id)
 
 
 def stage_insights(raw_insights: DataFrame, with_load_id: bool = False) -> DataFrame:
     """One clean row per day and campaign: a restatement replaces the earlier figures."""
-    latest = latest_versions(raw_insights, ADS, with_load_id)
-    return latest.select(*clean_insight_columns(), *_load_id(with_load_id))
+    return _stage(raw_insights, ADS, DEFAULT_TIME_ZONE, with_load_id)
 
 
 def order_version_history(raw_orders: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
@@ -67,24 +59,32 @@ def order_version_history(raw_orders: DataFrame, time_zone: str = DEFAULT_TIME_Z
     A reload that changes nothing starts no version; a return to earlier values does. The rows with
     a null ``valid_to_load`` are the staged orders.
     """
+    staged = clean_columns(SHOP, "winner", time_zone)
     in_load_order = "OVER (PARTITION BY order_id ORDER BY load_version)"
     content = "struct(customer_id, created_at_utc, order_value_eur, discount_code)"
     return (
         versions_per_load(raw_orders, SHOP)
-        .select(*clean_order_columns(time_zone), LOAD_ID, "load_version")
+        .select(*named(**staged), LOAD_ID, "winner.load_version")
         .select("*", *named(unchanged=f"{content} <=> lag({content}) {in_load_order}"))
         .where("NOT unchanged")
-        .select(
-            "*",
-            *named(
-                version_no=f"row_number() {in_load_order}",
-                valid_from_load=LOAD_ID,
-                valid_to_load=f"lead({LOAD_ID}) {in_load_order}",
-            ),
+        .selectExpr(
+            *staged,
+            f"row_number() {in_load_order} AS version_no",
+            f"{LOAD_ID} AS valid_from_load",
+            f"lead({LOAD_ID}) {in_load_order} AS valid_to_load",
         )
-        .drop(LOAD_ID, "load_version", "unchanged")
     )
 
 
-def _load_id(wanted: bool) -> list[Column]:
-    return named(load_id=LOAD_ID) if wanted else []
+def _stage(raw: DataFrame, source: Source, time_zone: str, with_load_id: bool) -> DataFrame:
+    """Pick and clean in one aggregate.
+
+    If cleaning were a projection of its own, Spark would copy its expressions into every later
+    filter and convert each row's date or amount several times over.
+    """
+    winner = f"max({version_struct(raw, source, with_load_id)})"
+    columns = clean_columns(source, winner, time_zone)
+    if with_load_id:
+        columns["load_id"] = f"{winner}.{LOAD_ID}"
+    raw_keys = [raw[key] for key in source.keys]
+    return raw.groupBy(*raw_keys).agg(*named(**columns)).drop(*raw_keys)

@@ -28,18 +28,17 @@ def version_struct(raw: DataFrame, source: Source, keep_load_id: bool = False) -
     return f"struct({load_version()} AS load_version, {', '.join(ranked + carried)})"
 
 
-def latest_versions(raw: DataFrame, source: Source, keep_load_id: bool = False) -> DataFrame:
+def latest_versions(raw: DataFrame, source: Source) -> DataFrame:
     """One raw row per record: the whole row of its newest load, nulls included."""
-    version = version_struct(raw, source, keep_load_id)
+    version = version_struct(raw, source, keep_load_id=True)
     winners = raw.groupBy(*source.keys).agg(*named(winner=f"max({version})"))
-    return winners.selectExpr(*source.keys, "winner.*")
+    return winners.selectExpr(*source.keys, "winner.*").selectExpr(*source.columns)
 
 
 def versions_per_load(raw: DataFrame, source: Source) -> DataFrame:
-    """One raw row per record and load.
+    """Each record's key and load ids, with the version that won within each load as ``winner``.
 
     Afterwards no record has more rows than there are loads, so it is safe to window by record.
     """
     version = version_struct(raw, source)
-    winners = raw.groupBy(*source.keys, LOAD_ID).agg(*named(winner=f"max({version})"))
-    return winners.selectExpr(*source.keys, LOAD_ID, "winner.*")
+    return raw.groupBy(*source.keys, LOAD_ID).agg(*named(winner=f"max({version})"))

@@ -1,7 +1,6 @@
 """A stored table of each record's current version, kept up to date by merging new loads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roaslake.frames import empty_frame
 from roaslake.functions.loads import LOAD_ID
@@ -31,7 +30,7 @@ class CurrentRecords:
     ):
         self._spark = spark
         self._source = source
-        self._clean = clean_columns(source, time_zone)
+        self._time_zone = time_zone
         self._log = ChangeLog(spark, location, source.keys, self._condense, buckets)
 
     def version(self) -> int:
@@ -43,9 +42,7 @@ class CurrentRecords:
 
         The result depends neither on the order of merges nor on how often rows are offered.
         """
-        keys, version = self._source.keys, self.version()
-        winner = version_struct(raw, self._source, keep_load_id=True)
-        candidates = raw.select(*keys, *named(winner=winner, is_recent="true"))
+        candidates, version = self._offered(raw), self.version()
         if version:
             stored = self._log.lookup(raw).drop("replaced")
             if stored.dtypes != candidates.dtypes:
@@ -56,37 +53,48 @@ class CurrentRecords:
 
     def read(self) -> DataFrame:
         """The staged rows, each with the ``load_id`` that brought it."""
-        if self.version():
-            latest = self._unpacked(self._condense(self._log.read()), "winner")
-        else:
-            latest = empty_frame(self._spark, self._source.schema)
-        return latest.select(*self._clean, *named(load_id=LOAD_ID))
+        return self._condense(self._versions()).select(*named(**self._staged_winner()))
 
     def read_with_change(self, since: int) -> DataFrame:
         """Like ``read``, with each row's ``change`` since an earlier version of the table.
 
         That is ``inserted``, ``updated`` if a staged column differs, or else ``unchanged``.
         """
-        staged = F.struct(*self._clean)
-        records = self._before_and_after(self._log.read(since))
-        after = self._unpacked(records, "winner", "replaced").select(
-            *self._source.keys, staged.alias("now"), *named(load_id=LOAD_ID), "replaced"
-        )
-        change = (
-            F.when(F.isnull("replaced"), "inserted")
-            .when(F.col("now") == staged, "unchanged")
-            .otherwise("updated")
-        )
-        before = self._unpacked(after, "replaced", "replaced", "now", "load_id")
-        return before.select("now.*", "load_id", change.alias("change"))
+        now, before = (", ".join(self._staged(side).values()) for side in ("winner", "replaced"))
+        change = f"""
+            CASE
+                WHEN replaced IS NULL THEN 'inserted'
+                WHEN winner = replaced OR ({now}) = ({before}) THEN 'unchanged'
+                ELSE 'updated'
+            END"""
+        records = self._before_and_after(self._versions(since))
+        return records.select(*named(**self._staged_winner(), change=change))
 
     def signed_changes(self, since: int) -> DataFrame:
         """The staged rows that came (``sign`` 1) and went (``sign`` -1) after a version."""
-        recent = self._log.read(since).where("is_recent")
-        signed = recent.selectExpr(
-            *self._source.keys, "stack(2, 1, winner, -1, replaced) AS (sign, version)"
-        ).where("version IS NOT NULL")
-        return self._unpacked(signed, "version", "sign").select(*self._clean, "sign")
+        return (
+            self._versions(since)
+            .where("is_recent")
+            .selectExpr(*self._source.keys, "stack(2, 1, winner, -1, replaced) AS (sign, version)")
+            .where("version IS NOT NULL")
+            .select(*named(**self._staged("version")), "sign")
+        )
+
+    def _versions(self, since: int | None = None) -> DataFrame:
+        if self.version():
+            return self._log.read(since)
+        nothing = self._offered(empty_frame(self._spark, self._source.schema))
+        return nothing.selectExpr("*", "winner AS replaced")
+
+    def _offered(self, raw: DataFrame) -> DataFrame:
+        winner = version_struct(raw, self._source, keep_load_id=True)
+        return raw.select(*self._source.keys, *named(winner=winner, is_recent="true"))
+
+    def _staged(self, version: str) -> dict[str, str]:
+        return clean_columns(self._source, version, self._time_zone)
+
+    def _staged_winner(self) -> dict[str, str]:
+        return self._staged("winner") | {"load_id": f"winner.{LOAD_ID}"}
 
     def _before_and_after(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(*self._source.keys).agg(
@@ -97,7 +105,3 @@ class CurrentRecords:
         return versions.groupBy(*self._source.keys).agg(
             *named(winner="max(winner)", replaced="NULL")
         )
-
-    def _unpacked(self, records: DataFrame, version: str, *others: str) -> DataFrame:
-        """Spread the struct column ``version`` out, so that the rows look like raw ones."""
-        return records.selectExpr(*self._source.keys, f"{version}.*", *others)

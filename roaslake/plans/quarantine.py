@@ -17,8 +17,6 @@ QUARANTINED_ROWS_SCHEMA = (
 )
 PARTIAL_REPORT_SCHEMA = f"{REPORT_SCHEMA}, quarantined_orders bigint, quarantined_insights bigint"
 
-_PASSES = "size(failed_checks) = 0"
-
 
 def publish_with_quarantine(
     orders: DataFrame,
@@ -33,16 +31,14 @@ def publish_with_quarantine(
     place. Returns the stored report, which also tells how many rows each day is missing.
     """
     spark = orders.sparkSession
-    orders, insights = ORDER_CHECKS.flag(orders), INSIGHT_CHECKS.flag(insights)
+    good_orders, bad_orders = ORDER_CHECKS.split(orders)
+    good_insights, bad_insights = INSIGHT_CHECKS.split(insights)
+    bad_rows = [
+        _as_quarantined(bad_orders, ORDER_CHECKS, "order_date"),
+        _as_quarantined(bad_insights, INSIGHT_CHECKS, "spend_date"),
+    ]
     set_aside, orders_by_day, spend_by_day = materialize_together(
-        union_all(
-            [
-                _failed_rows(orders, ORDER_CHECKS, "order_date"),
-                _failed_rows(insights, INSIGHT_CHECKS, "spend_date"),
-            ]
-        ),
-        daily_orders(orders.where(_PASSES)),
-        daily_spend(insights.where(_PASSES)),
+        union_all(bad_rows), daily_orders(good_orders), daily_spend(good_insights)
     )
     SnapshotTable(spark, quarantine_location, QUARANTINED_ROWS_SCHEMA).replace(set_aside)
 
@@ -58,9 +54,9 @@ def publish_with_quarantine(
     return store.read()
 
 
-def _failed_rows(flagged: DataFrame, checks: ModelChecks, day: str) -> DataFrame:
-    staged_columns = ", ".join(name for name in flagged.columns if name != "failed_checks")
-    return flagged.where(f"NOT {_PASSES}").select(
+def _as_quarantined(failed: DataFrame, checks: ModelChecks, day: str) -> DataFrame:
+    staged_columns = ", ".join(name for name in failed.columns if name != "failed_checks")
+    return failed.select(
         *named(
             model=literal(checks.model),
             record_date=day,

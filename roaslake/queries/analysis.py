@@ -15,7 +15,7 @@ def trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report by week, month, quarter and year, with exact distinct buyers."""
     models = history(spark, data_dir)
-    return periods.period_performance(models.daily_performance, models.stage_orders, models.period)
+    return periods.period_performance(models.stage_orders, models.daily_spend, models.period)
 
 
 def spend_revenue_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

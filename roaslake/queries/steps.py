@@ -61,14 +61,12 @@ def load_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning raw row of each order, before any cleaning."""
-    winners = latest_versions(scan_orders(spark, data_dir), SHOP, keep_load_id=True)
-    return winners.selectExpr(*SHOP.columns)
+    return latest_versions(scan_orders(spark, data_dir), SHOP)
 
 
 def latest_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning raw row of each campaign day, before any cleaning."""
-    winners = latest_versions(scan_insights(spark, data_dir), ADS, keep_load_id=True)
-    return winners.selectExpr(*ADS.columns)
+    return latest_versions(scan_insights(spark, data_dir), ADS)
 
 
 def cleaned_values(spark: SparkSession, data_dir: str) -> DataFrame:

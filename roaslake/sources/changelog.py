@@ -6,7 +6,6 @@ by the key, joining a batch to the table or grouping the table by key shuffles n
 
 import hashlib
 import json
-import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -73,9 +72,13 @@ class ChangeLog:
         if len(_from_last_base(self._parts())) > MAX_LIVE_PARTS:
             self._write(self._condense(self.read()), _Part(version, is_base=True))
 
-    def read(self, since: float = math.inf) -> DataFrame:
-        """The rows of all versions, with ``is_recent`` for those after version ``since``."""
+    def read(self, since: int | None = None) -> DataFrame:
+        """The rows of all versions, with ``is_recent`` for those after version ``since``.
+
+        There must be at least one version.
+        """
         parts = self._parts()
+        since = parts[-1].version if since is None else since
         earlier = _from_last_base([part for part in parts if part.version <= since])
         recent = [part for part in parts if part.version > since and not part.is_base]
         self._register(earlier + recent)
@@ -84,7 +87,7 @@ class ChangeLog:
             f"FROM {self._table} WHERE {_is_one_of(earlier + recent)}"
         )
 
-    def lookup(self, wanted: DataFrame, since: float = math.inf) -> DataFrame:
+    def lookup(self, wanted: DataFrame, since: int | None = None) -> DataFrame:
         """Like ``read``, reduced to the keys that occur in ``wanted``.
 
         Each task holds one bucket's wanted keys and streams the stored rows past them. A null-safe

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from roaslake.frames import broadcast_if_small
+from roaslake.frames import broadcast_if_small, union_all
+from roaslake.operators.checks import ORDER_CHECKS
 from roaslake.operators.customers import with_first_order
+from roaslake.operators.daily import daily_orders
 from roaslake.operators.staging import stage_orders
-from roaslake.queries import analysis, quality, report, steps
+from roaslake.queries import alerts, analysis, estimates, quality, report, steps
 from roaslake.session import session_options
 from roaslake.sources.changelog import ChangeLog
 
@@ -28,11 +30,23 @@ def executed_plan(capsys):
     def run_and_explain(frame):
         frame.collect()
         frame.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+        return without_initial_plans(capsys.readouterr().out)
 
     return run_and_explain
 
 
+def without_initial_plans(explained):
+    """Keep what ran. The query and each subquery also list the plan that they started from."""
+    kept, skip_from = [], None
+    for line in explained.splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if skip_from is not None and depth > skip_from:
+            continue
+        skip_from = depth if "== Initial Plan ==" in line else None
+        kept.append(line)
+    return "\n".join(kept)
+
+
 def shuffles(plan):
     return len(re.findall(r"[+:]- Exchange hashpartitioning", plan))
 
@@ -48,6 +62,12 @@ def shuffles(plan):
         (analysis.late_orders, 1, 2),
         (analysis.campaign_trailing_spend, 1, 2),
         (analysis.campaign_efficiency, 1, 3),
+        (analysis.period_performance, 2, 6),
+        (analysis.roas_without_discounts, 2, 6),
+        (analysis.discount_code_performance, 1, 6),
+        (analysis.customer_lifetime, 2, 7),
+        (estimates.approx_frequent_keys, 1, 2),
+        (alerts.alert_replay, 5, 8),
     ],
 )
 def test_each_source_is_scanned_once_and_nothing_leaves_the_jvm(
@@ -59,6 +79,13 @@ def test_each_source_is_scanned_once_and_nothing_leaves_the_jvm(
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_checks_quarantine_and_totals_share_one_staging_shuffle(spark, small_tables, executed_plan):
+    orders = report.stage_orders(spark, small_tables)
+    good, bad = ORDER_CHECKS.split(orders)
+    plan = executed_plan(union_all([ORDER_CHECKS.run(orders), bad, daily_orders(good)]))
+    assert plan.count("FileScan") == 1
+
+
 def test_versions_are_reduced_before_they_are_shuffled(spark, small_tables, executed_plan):
     plan = executed_plan(report.stage_orders(spark, small_tables))
     assert plan.index("Exchange") < plan.index("partial_max")
