@@ -17,6 +17,7 @@ from roaslake.operators.report import daily_performance
 from roaslake.plans.current import CurrentRecords
 from roaslake.settings import DEFAULT_TIME_ZONE, Period
 from roaslake.sources.changelog import ChangeLog
+from roaslake.sources.folders import Folder
 from roaslake.sources.raw import ADS, SHOP
 from roaslake.sources.report_store import ReportStore
 from roaslake.sources.tables import SnapshotTable
@@ -30,6 +31,7 @@ _SPEND_TOTALS_SCHEMA = (
     "spend_eur_values bigint, impressions_values bigint, clicks_values bigint"
 )
 _SPEND_MEASURES = ("spend_eur", "impressions", "clicks")
+_TIME_ZONE_FILE = "_time_zone"
 
 
 class OrderHistory:
@@ -46,6 +48,7 @@ class OrderHistory:
         time_zone: str = DEFAULT_TIME_ZONE,
         buckets: int | None = None,
     ):
+        _pin_time_zone(Folder(spark, location), time_zone)
         self.orders = CurrentRecords(spark, SHOP, f"{location}/orders", time_zone, buckets)
         self._days = ChangeLog(
             spark, f"{location}/customer_days", ["customer_id"], _net_orders_per_day, buckets
@@ -130,9 +133,11 @@ class OrderTotals:
         self._totals = SnapshotTable(spark, f"{location}/daily_orders", _ORDER_TOTALS_SCHEMA)
 
     def update(self, raw_orders: DataFrame) -> None:
+        """Merge new rows and correct every day that they touch, however old."""
         _add_to_totals(self._totals, self._corrections, self._history.update(raw_orders))
 
     def read(self) -> DataFrame:
+        """The rows of ``daily_orders``, with 0 in place of a null revenue."""
         return self._totals.read()
 
     def new_customers(self) -> DataFrame:
@@ -165,6 +170,7 @@ class SpendTotals:
         self._totals = SnapshotTable(spark, f"{location}/daily_spend", _SPEND_TOTALS_SCHEMA)
 
     def update(self, raw_insights: DataFrame) -> None:
+        """Merge new rows and correct every day that they touch, however old."""
         self._insights.merge(raw_insights)
         _add_to_totals(self._totals, self._corrections, self._insights.version())
 
@@ -211,6 +217,14 @@ class IncrementalReport:
         self._store.replace(daily_performance(self._orders.read(), self._spend.read(), period))
 
 
+def _pin_time_zone(state: Folder, time_zone: str) -> None:
+    """In another zone, corrections would be taken back from other days than they were added to."""
+    if not state.contains(_TIME_ZONE_FILE):
+        state.write_text(_TIME_ZONE_FILE, time_zone)
+    elif (pinned := state.read_text(_TIME_ZONE_FILE)) != time_zone:
+        raise ValueError(f"the state in {state.location} counts days in {pinned}, not {time_zone}")
+
+
 def _signed(measure: str) -> str:
     return f"if(sign > 0, {measure}, -{measure})"
 

@@ -60,6 +60,12 @@ def test_a_batch_of_other_types_is_refused(spark, tmp_path):
         records.merge(frame(spark, [order("a", "b")], SHOP.schema.replace("bigint", "string")))
 
 
+def test_state_cannot_be_continued_in_another_time_zone(spark, tmp_path):
+    FirstOrderTable(spark, str(tmp_path), time_zone="Europe/Berlin")
+    with pytest.raises(ValueError, match="Europe/Berlin"):
+        FirstOrderTable(spark, str(tmp_path), time_zone="UTC")
+
+
 def test_state_outlives_the_catalog_and_keeps_its_buckets(spark, tmp_path):
     CurrentRecords(spark, SHOP, f"{tmp_path}/old", buckets=3).merge(
         raw_orders(spark, *map(order, range(20)))
