@@ -3,6 +3,8 @@
 MONEY = "decimal(18,2)"
 RATIO = "decimal(38,9)"
 
+_AMOUNT_OR_COUNT = "decimal(21,2)"
+
 
 def money(amount: str) -> str:
     """A raw amount in whole cents: rounded to 9 places, then to 2, halves away from zero.
@@ -26,11 +28,11 @@ def money_sum(amount: str) -> str:
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient of amounts or counts at 9 places, halves away from zero; null for a 0 divisor.
 
-    Both sides are narrowed to the money type first. With wider operands Spark keeps only 6 places,
-    and 149999.99 / 100000 would pass for 1.5 and hide an alert. What does not divide evenly at 10
+    Both sides get one narrow type first. With the widest decimals Spark keeps only 6 places, and
+    149999.99 / 100000 would pass for 1.5 and hide an alert. What does not divide evenly at 10
     places is taken off beforehand, so the division is exact and the result is rounded only once.
     """
-    dividend, divisor = as_money(numerator), as_money(denominator)
+    dividend, divisor = (f"CAST({side} AS {_AMOUNT_OR_COUNT})" for side in (numerator, denominator))
     excess = f"try_mod({dividend}, {divisor} * 0.0000000001)"
     return f"CAST(try_divide({dividend} - {excess}, {divisor}) AS {RATIO})"
 

@@ -25,8 +25,12 @@ def german_number(number: str, places: int = 2, suffix: str = "") -> str:
     """A number written like ``1.234,56``, or a dash for null, whatever the machine's locale.
 
     The nearest double is rounded by its exact binary value, ties to even: 2.675 gives ``2,67``.
+    Java stops writing a double after about 17 digits, so a huge one goes by its exact decimal.
     """
-    digits = f"translate(format_number(double({number}), {places}), ',.', '.,')"
+    value = f"double({number})"
+    usual = f"format_number({value}, {places})"
+    huge = f"format_number(bigint({value}) + CAST({value} % 1 AS decimal(10,9)), {places})"
+    digits = f"translate(if(abs({value}) BETWEEN 1e13 AND 1e18, {huge}, {usual}), ',.', '.,')"
     return f"coalesce(concat({digits}, {literal(suffix)}), {literal(NO_VALUE)})"
 
 

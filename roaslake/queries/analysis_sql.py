@@ -190,7 +190,7 @@ FROM summed"""
 CAMPAIGN_EFFICIENCY = f"""{HISTORY}
 SELECT *, {quotient("clicks", "impressions")} AS click_rate,
     {quotient("spend_eur", "clicks")} AS cost_per_click_eur,
-    {quotient("1000 * spend_eur", "impressions")} AS cost_per_mille_eur,
+    {quotient("1000 * spend_eur::DECIMAL(30,2)", "impressions")} AS cost_per_mille_eur,
     {quotient("spend_eur", "sum(spend_eur) OVER (PARTITION BY month_start)")} AS spend_share
 FROM (SELECT date_trunc('month', spend_date)::DATE AS month_start, campaign_id,
         {euros("sum(spend_eur)")} AS spend_eur, {number("sum(impressions)")} AS impressions,

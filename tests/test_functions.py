@@ -55,6 +55,12 @@ def test_ratio_is_null_for_a_zero_divisor(spark):
     ]
 
 
+def test_ratio_takes_any_count(spark):
+    largest = 2**63 - 1
+    assert evaluate(spark, ratio("x", "0.01"), [largest], "long") == [largest * 100]
+    assert evaluate(spark, ratio("x DIV 3", "x"), [largest], "long") == [Decimal("0.333333333")]
+
+
 @pytest.mark.parametrize("session_zone", ["UTC", BERLIN, "America/Los_Angeles", "Asia/Kathmandu"])
 def test_local_days_follow_daylight_saving_in_any_session(spark, session_zone):
     starts = ["2025-03-08", "2025-03-29", "2025-10-25", "2025-11-01", "1969-12-30"]
@@ -91,12 +97,18 @@ def test_german_amounts(spark):
         Decimal("0.125"): "0,12 €",
         Decimal("1234567.891"): "1.234.567,89 €",
         Decimal("-1234.5"): "-1.234,50 €",
+        Decimal("-2000000000000270.26"): "-2.000.000.000.000.270,25 €",
+        Decimal("900000000000000.125"): "900.000.000.000.000,12 €",
         None: "–",
     }
     shown = evaluate(spark, text.german_euros("x"), expected, "decimal(38,9)")
     assert shown == list(expected.values())
 
 
+def test_numbers_that_are_not_finite_can_still_be_displayed(spark):
+    assert all(evaluate(spark, text.german_number("x"), [float("inf"), float("nan")], "double"))
+
+
 def test_literals_come_back_unchanged(spark):
     values = [None, True, -7, 0.1, Decimal("1.50"), "it's \\ ${spark.master}\n", date(2025, 1, 1)]
     values.append(datetime(2025, 3, 9, 2, 30))
