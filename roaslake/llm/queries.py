@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roaslake.frames import materialize
-from roaslake.functions.sql import named
+from roaslake.functions.sql import literal, named
 from roaslake.llm import mixing, quality_rules
 from roaslake.llm.decontamination import find_leaks
-from roaslake.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from roaslake.llm.expressions import record
+from roaslake.llm.language_id import identify_languages, learn_profiles
+from roaslake.llm.near_dedup import near_copy_groups
+from roaslake.llm.odd_sketch import Similarity
+from roaslake.llm.quality_model import Features, fit_quality_model, score_quality
+from roaslake.llm.secret_scan import PATTERN_KINDS, REDACTED, scan_secrets
+from roaslake.llm.substring_dedup import remove_repeated_passages
+from roaslake.llm.suffix_dedup import remove_repeated_bytes
+from roaslake.llm.token_counts import TokenCounter
 from roaslake.queries.dataset import table
 
 
@@ -44,6 +52,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score. A third of the labels is held out of the fit.
+
+    The only metadata is the class of a text's size, so that no language or source is favoured.
+    """
+    held_out = "crc32(string(doc_id)) % 3 = 1"
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(f"NOT {held_out}")
+    features = Features(metadata=["length(bin(octet_length(coalesce(text, ''))))"])
+    return score_quality(docs, fit_quality_model(docs, labels, features)).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents is held out of the profiles."""
+    held_out = "crc32(string(doc_id)) % 5 = 0"
+    docs = table(spark, data_dir, "documents")
+    return identify_languages(docs, learn_profiles(docs.where(f"NOT {held_out}"))).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "lang_pred", "score"
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of pattern hits."""
 
@@ -58,6 +89,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 13-word windows of earlier documents are removed."""
+    return remove_repeated_passages(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the one most fully contained."""
     docs = table(spark, data_dir, "documents")
@@ -81,6 +119,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all but the first of equal 100-byte strings are removed."""
+    return remove_repeated_bytes(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        *named(n_spans="bigint(size(removed))", kept_sha256="sha2(kept, 256)"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document gives to a mix whose sources weigh 1, 2, 3, repeating."""
     sizes = mixing.document_sizes(table(spark, data_dir, "documents"))
@@ -88,3 +136,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_copies(sizes, targets).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked at a similarity of 0.85 or more."""
+    return near_copy_groups(table(spark, data_dir, "documents"), Similarity(threshold=0.85))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens as it is, and once its secrets are redacted."""
+    redaction = record(start="span.start", end="span.end", replacement=literal(REDACTED))
+    counter = TokenCounter()
+    counted = counter.count(scan_secrets(table(spark, data_dir, "documents")), "spans")
+    return counter.apply_edits(counted, f"transform(spans, span -> {redaction})").selectExpr(
+        "doc_id",
+        "previous_tokens AS n_tokens",
+        "n_tokens AS n_tokens_redacted",
+        "n_encoded AS n_chars_reencoded",
+    )

@@ -59,7 +59,7 @@ ALLOW_LIST = (
     r"^[0-9/_+-]+$",  # numbers and dates
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^([A-Z]?[a-z/_-]+|[A-Z/_-]+)$",  # long words, constants and paths
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[0-9]{1,4}+(?![0-9])|[/_+-])++$",  # compound names
+    r"^(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}+|[0-9]{1,4}+(?![0-9])|[/_+-])++$",  # compound names
     r"(?i)example|placeholder|dummy|xxxxx",  # stand-ins
     r"(?i)abcdefgh|01234567",  # listings of an alphabet
 )
