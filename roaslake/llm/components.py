@@ -35,9 +35,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while True:
         links = materialize(links.select("low", "high"))
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        stars = materialize(
-            links.repartition(tasks).mapInArrow(contract, "low long, high long")
-        )
+        stars = materialize(links.repartition(tasks).mapInArrow(contract, "low long, high long"))
         if _are_separate_stars(stars):
             return stars.selectExpr("high AS node", "low AS component")
         links = _small_star(materialize(_large_star(stars)))

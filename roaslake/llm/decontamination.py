@@ -112,9 +112,9 @@ def verify(
     suspects = docs.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id")
     present = suspects.selectExpr("doc_id", f"explode({shingles}) AS shingle")
     wanted = (
-        items.selectExpr("item", f"explode(array({shingles})) AS shingles")
+        items.selectExpr("item", f"explode(array({shingles})) AS own")
         .join(candidates, "item")
-        .selectExpr("doc_id", "item", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
+        .selectExpr("doc_id", "item", "size(own) AS n_shingles", "explode(own) AS shingle")
     )
     return (
         wanted.join(present, ["doc_id", "shingle"], "left_semi")

@@ -115,7 +115,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """One row per document with ``n_units``, the maximal ``removed`` spans and the ``kept`` bytes."""
+    """Each document's ``n_units``, its maximal ``removed`` spans and its ``kept`` bytes."""
     spans = (
         find_repeats(docs, search)
         .groupBy("doc_id")

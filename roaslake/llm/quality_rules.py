@@ -89,7 +89,8 @@ def _repeated_words(tokens: str) -> str:
         )""",
         ranked="sort_array(transform(phrases, (phrase, at) -> struct(phrase, at)))",
         starts="""sort_array(filter(
-            ranked, (own, at) -> own.phrase IN (get(ranked, at - 1).phrase, get(ranked, at + 1).phrase)
+            ranked,
+            (own, at) -> own.phrase IN (get(ranked, at - 1).phrase, get(ranked, at + 1).phrase)
         ).at)""",
     )
     starts = indexes("0", f"size({tokens}) - {PHRASE_WORDS - 1}")

@@ -137,7 +137,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 def segmenter(ranks: dict[bytes, int], segment_chars: int = SEGMENT_CHARS) -> Measure:
     """A function that cuts a text at firm boundaries and counts each part's tokens."""
-    encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
     def measure(text: str) -> list[Segment]:
         segments, start = [], 0
@@ -161,7 +161,7 @@ class TokenCounter:
         self._settings = read_ranks(ranks_path), segment_chars
 
     def count(self, docs: DataFrame, *carried: str) -> DataFrame:
-        """``doc_id``, ``text``, the ``carried`` columns or expressions, ``tree`` and ``n_tokens``."""
+        """``doc_id``, ``text``, the ``carried`` columns, ``tree`` and ``n_tokens``."""
         settings = docs.sparkSession.sparkContext.broadcast(self._settings)
         texts = id_and_text(docs, *carried)
 

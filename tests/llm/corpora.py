@@ -12,7 +12,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "12345 !!! ---",
-    "a b c\x1cd\x85e \x00 nul",
+    "a\xa0b\u2003c\x1cd\x85e \x00 nul",
     "İstanbul ẞ Ǆ 😀😀 漢字 é " * 12,
     "same line\n\nsame line\r\nsame line\n \n \n",
     "echo " * 400,

@@ -26,14 +26,16 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     rng, features = np.random.default_rng(0), Features()
     size = features.size
     weights, factors = rng.normal(size=size), rng.normal(0, 0.3, (4, size))
-    model = FactorisationMachine(features, np.zeros(size), np.ones(size), np.ones(1), weights, factors)
+    centre, scale, bias = np.zeros(size), np.ones(size), np.ones(1)
+    model = FactorisationMachine(features, centre, scale, bias, weights, factors)
     slots, values = rng.choice(size, 12, replace=False), rng.random(12)
     pairs = sum(
         factors[:, slots[a]] @ factors[:, slots[b]] * values[a] * values[b]
         for a, b in combinations(range(12), 2)
     )
     expected = 1 / (1 + np.exp(-(1 + weights[slots] @ values + pairs)))
-    assert model.probabilities(SparseRows(slots, values, np.array([12]))) == pytest.approx([expected])
+    row = SparseRows(slots, values, sizes=np.array([12]))
+    assert model.probabilities(row) == pytest.approx([expected])
 
 
 def test_an_interaction_of_words_and_metadata_is_learned(spark):

@@ -1,6 +1,12 @@
 import random
 
-from roaslake.llm.decontamination import Containment, decontaminate, find_leaks, screen, sketch_items
+from roaslake.llm.decontamination import (
+    Containment,
+    decontaminate,
+    find_leaks,
+    screen,
+    sketch_items,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose
 from tests.support import frame, rows_of

@@ -10,13 +10,14 @@ from tests.support import frame, rows_of
 
 
 def sizes_of(spark, rows):
-    return frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, size long")
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    return frame(spark, numbered, "doc_id long, source string, size long")
 
 
 def test_sources_are_weighed_by_code_point_with_null_last(spark):
-    sizes = sizes_of(spark, [(source, 1) for source in [None, "😀", "￿", "a", "Z", "", "a"]])
+    sizes = sizes_of(spark, [(source, 1) for source in [None, "😀", "\uffff", "a", "Z", "", "a"]])
     assert dict(mixing.cyclic_weights(sizes).collect()) == dict(
-        zip(["", "Z", "a", "￿", "😀", None], [1, 2, 3, 1, 2, 3])
+        zip(["", "Z", "a", "\uffff", "😀", None], [1, 2, 3, 1, 2, 3])
     )
 
 
@@ -29,7 +30,7 @@ def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
 
 def test_a_source_without_a_weight_gets_nothing(spark):
     sizes = sizes_of(spark, [("a", 100), ("b", 10), ("c", 10)])
-    weights = frame(spark, [("b", 1.0), ("c", -1.0), ("unseen", 5.0)], "source string, weight double")
+    weights = frame(spark, [("b", 1.0), ("c", -1.0), ("d", 5.0)], "source string, weight double")
     targets = mixing.source_targets(sizes, weights)
     assert rows_of(targets, "source", "target") == [("a", 0), ("b", 30), ("c", 0)]
 

@@ -45,8 +45,10 @@ def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
         left, right = np.array(sketches["parity"].to_pylist()).view(np.uint64)
         return int(np.bitwise_count(left ^ right).sum())
 
-    close, distant = (np.array([differing_bits(n, size) for n in range(300)]) for size in (170, 120))
-    estimates = 1 + similarity.bits / 4 / similarity.samples * np.log1p(-2 * close / similarity.bits)
+    close = np.array([differing_bits(seed, shared=170) for seed in range(300)])
+    distant = np.array([differing_bits(seed, shared=120) for seed in range(300)])
+    bits, samples = similarity.bits, similarity.samples
+    estimates = 1 + bits / (4 * samples) * np.log1p(-2 * close / bits)
     assert estimates.mean() == pytest.approx(0.85, abs=0.005) and estimates.std() < 0.02
     assert close.max() <= similarity.most_differing_bits < distant.min()
 

@@ -26,15 +26,20 @@ def edit(start, end, replacement):
 
 @pytest.mark.parametrize("segment_chars", [1, 8])
 def test_edit_after_edit_the_tree_equals_a_fresh_count(count_whole, segment_chars):
-    rng, measure = random.Random(0), token_counts.segmenter(token_counts.read_ranks(), segment_chars)
-    pieces = [" ", " ", "\n", "\t", " ", "\x1c", "'", "s", "ll", "the", "42", "!", "é", "😀"]
+    rng = random.Random(0)
+    measure = token_counts.segmenter(token_counts.read_ranks(), segment_chars)
+    pieces = [" ", " ", "\n", "\t", "\xa0", "\x1c", "'", "s", "ll", "the", "42", "!", "é", "😀"]
+
+    def some_text(most_pieces):
+        return "".join(rng.choices(pieces, k=rng.randrange(most_pieces)))
+
     for _ in range(300):
-        text = "".join(rng.choices(pieces, k=rng.randrange(60)))
+        text = some_text(60)
         tree = SegmentTree.over(measure(text))
         for _ in range(8):
             places = sorted(rng.sample(range(len(text) + 1), min(len(text) + 1, 3)))
             edits = [
-                edit(start, rng.randint(start, stop), "".join(rng.choices(pieces, k=rng.randrange(9))))
+                edit(start, rng.randint(start, stop), some_text(9))
                 for start, stop in zip(places, [*places[1:], len(text)])
             ]
             expected = text
