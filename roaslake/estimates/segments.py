@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 
-from roaslake.frames import in_parallel, materialize
+from roaslake.frames import materialize
 from roaslake.functions.money import money_sum
 from roaslake.functions.sql import literal, named
 from roaslake.operators.customers import dated_customer_orders
@@ -16,15 +14,20 @@ from roaslake.operators.customers import dated_customer_orders
 SEGMENTS = 5
 
 _TRAITS = ("recency_days", "orders", "revenue_eur")
-_SEEDS = (1, 2, 3, 4)
+_AXES = ("x", "y", "z")
+_STARTS = 8
+
+# The fit ends once no more than this share of customers is nearer to another segment's mean.
+_UNSETTLED_SHARE = 0.005
+
+Centres = Sequence[Sequence[float]]
 
 
 def customer_segments(orders: DataFrame, today: date, segments: int = SEGMENTS) -> DataFrame:
     """Each customer's traits and ``segment``, numbered from 0 by rising typical revenue.
 
-    A customer is a point of three standardised logarithms. Iterating over billions of such points
-    would be wasteful, so k-means runs on a histogram of them, and every customer is then given the
-    nearest centre.
+    A customer is a point of three standardised logarithms. All segments are used whenever there
+    are that many distinct points.
     """
     customers = materialize(
         dated_customer_orders(orders)
@@ -37,15 +40,10 @@ def customer_segments(orders: DataFrame, today: date, segments: int = SEGMENTS)
             )
         )
     )
-    points = customers.select("*", *named(point=f"array({', '.join(_coordinates(customers))})"))
-    distances = ", ".join(
-        " + ".join(f"pow(point[{axis}] - {literal(at)}, 2)" for axis, at in enumerate(centre))
-        for centre in sorted(_centres(points, segments), key=lambda centre: centre[::-1])
-    )
-    return points.select("*", *named(distances=f"array({distances})")).select(
-        *customers.columns,
-        *named(segment="int(array_position(distances, array_min(distances)) - 1)"),
-    )
+    points = customers.select("*", *named(**dict(zip(_AXES, _coordinates(customers)))))
+    centres = _settle(points, _starting_centres(points, segments), segments)
+    in_order = sorted(centres, key=lambda centre: centre[::-1])
+    return points.select(*customers.columns, *named(segment=f"{_nearest(in_order)}.segment"))
 
 
 def _coordinates(customers: DataFrame) -> list[str]:
@@ -61,23 +59,71 @@ def _coordinates(customers: DataFrame) -> list[str]:
     ]
 
 
-def _centres(points: DataFrame, segments: int) -> Sequence[Sequence[float]]:
-    """The best centres of several k-means runs over the occupied cells of a grid.
+def _nearest(centres: Centres) -> str:
+    """The SQL for a point's squared ``distance`` to the nearest centre, and its ``segment``."""
+    options = []
+    for number, centre in enumerate(centres):
+        distance = " + ".join(f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(_AXES, centre))
+        options.append(f"struct({distance} AS distance, {number} AS segment)")
+    return f"array_min(array({', '.join(options)}))"
+
 
-    Cells are a tenth of a deviation wide near the mean and widen outwards, so there are some
+def _settle(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Lloyd's steps over all customers. A missing segment starts at the worst-placed point.
+
+    The sums are decimal, so the centres do not depend on how the rows are partitioned.
+    """
+    means = ", ".join(f"double(avg(CAST({axis} AS decimal(18,12))))" for axis in _AXES)
+    previous = None
+    while True:
+        assigned = points.select(
+            "*", *named(nearest=_nearest(centres), before=_nearest(previous or centres))
+        )
+        figures = named(
+            mean=f"array({means})",
+            size="count(*)",
+            moved="count_if(nearest.segment != before.segment)",
+            farthest=f"max(array(nearest.distance, {', '.join(_AXES)}))",
+        )
+        groups = sorted(assigned.groupBy("nearest.segment").agg(*figures).collect())
+        if not groups:
+            return centres
+        distance, *outlier = max(group.farthest for group in groups)
+        moved, size = sum(group.moved for group in groups), sum(group.size for group in groups)
+        if len(groups) < segments and distance > 1e-20:
+            previous, centres = None, [*(group.mean for group in groups), outlier]
+        elif previous and moved <= _UNSETTLED_SHARE * size:
+            return previous
+        else:
+            previous = [centres[group.segment] for group in groups]
+            centres = [group.mean for group in groups]
+
+
+def _starting_centres(points: DataFrame, segments: int) -> Centres:
+    """The best of several k-means runs over a coarse histogram, so that few full steps remain.
+
+    Cells are a fifth of a deviation wide near the mean and widen outwards, so there are some
     thousands of them even when single customers lie very far out.
     """
-    cell = ", ".join(f"sinh(rint(10 * asinh(point[{axis}])) / 10)" for axis in range(len(_TRAITS)))
-    cells = materialize(
-        points.groupBy(*named(cell=f"array({cell})"))
-        .agg(*named(customers="count(*)"))
-        .repartition(1)
-        .sortWithinPartitions("cell")
-        .withColumn("features", array_to_vector("cell"))
-    )
-    if cells.count() <= segments:
-        return [row.cell for row in cells.collect()] or [[0.0] * len(_TRAITS)]
-    k_means = partial(KMeans, k=segments, weightCol="customers", maxIter=50, tol=5e-3)
-    runs = in_parallel(cells.sparkSession, *(partial(k_means(seed=s).fit, cells) for s in _SEEDS))
-    best = min(runs, key=lambda run: run.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    cell = named(**{axis: f"sinh(rint(5 * asinh({axis})) / 5)" for axis in _AXES})
+    histogram = np.array(sorted(points.groupBy(*cell).count().collect()) or [(0, 0, 0, 1)], float)
+    cells, weights = histogram[:, :-1], histogram[:, -1]
+    runs = (_k_means(cells, weights, min(segments, len(cells)), seed) for seed in range(_STARTS))
+    return min(runs)[1]
+
+
+def _k_means(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, Centres]:
+    """The cost and centres of one weighted run from a k-means++ start."""
+
+    def distances(centres: list[np.ndarray]) -> np.ndarray:
+        return ((cells[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    random, centres, odds = np.random.default_rng(seed), [], weights
+    for _ in range(k):
+        centres.append(random.choice(cells, p=odds / odds.sum()))
+        odds = weights * distances(centres).min(axis=1)
+    best = np.inf
+    while (cost := weights @ distances(centres).min(axis=1)) < best:
+        best, owners = cost, distances(centres).argmin(axis=1)
+        centres = [np.average(cells, 0, weights * (owners == own)) for own in np.unique(owners)]
+    return best, np.array(centres).tolist()

@@ -15,8 +15,8 @@ from roaslake.sources.raw import ADS
 # A campaign's own history and that of all campaigns weigh the same once it has this many days.
 _PRIOR_DAYS = 5
 
-# Rounding and clipping leave few distinct values, which keeps the state of an exact median small.
-_GROWTH = f"least(greatest(round({rate('final_spend_eur', 'early_spend_eur')}, 3), 0), 10)"
+# Rounding leaves few distinct values, which keeps the median over all campaigns small.
+_GROWTH = f"greatest(round({rate('final_spend_eur', 'early_spend_eur')}, 3), 0)"
 
 
 def estimate_final_spend(

@@ -4,13 +4,18 @@ These are regressions on past days, not experiments. Whatever moved both spend a
 promotion, is credited to the ads, apart from the weekday and a trend.
 """
 
+import math
+from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roaslake.estimates.regression import LinearModel, least_squares
-from roaslake.frames import materialize
-from roaslake.functions.money import as_money, rate
+from roaslake.frames import materialize, summary_frame
+from roaslake.functions.money import MONEY, rate
 from roaslake.functions.sql import literal, named
 from roaslake.operators.report import WEEK
 
@@ -22,6 +27,28 @@ _CALENDAR_TERMS = (
 
 _FORECAST_SPEND_DAYS = (3, 7, 14)
 _OUTLIER_DEVIATIONS = 2.5
+_CANDIDATES_SCHEMA = f"daily_budget_eur {MONEY}, extrapolated boolean"
+
+
+@dataclass(frozen=True)
+class _Curve:
+    """What a day is expected to bring at the budget b: ``base + slope * sqrt(b)``."""
+
+    base: float
+    slope: float
+
+    def at(self, budget: str) -> str:
+        return f"greatest({literal(self.base)} + {literal(self.slope)} * sqrt({budget}), 0)"
+
+    def budgets_at_ratio(self, ratio: float) -> list[float]:
+        """The budgets that bring ``ratio`` times themselves: a quadratic in ``sqrt(b)``."""
+        if ratio <= 0:
+            raise ValueError("the threshold must be positive, or every budget would meet it")
+        discriminant = self.slope**2 + 4 * ratio * self.base
+        if discriminant < 0:
+            return []
+        roots = ((self.slope + sign * math.sqrt(discriminant)) / (2 * ratio) for sign in (-1, 1))
+        return [root**2 for root in roots if root > 0]
 
 
 def revenue_response(report: DataFrame) -> DataFrame:
@@ -71,8 +98,9 @@ def budget_recommendation(report: DataFrame, threshold: float, steps: int = 50)
     The best wins the most new customers among those whose blended ROAS ``meets_threshold``; if none
     does, none is recommended. Expectations are for an average day of the report's last week.
 
-    The curves are only known where spend has been. So the candidates reach no more than a quarter
-    beyond the middle 90% of past weekly levels, and those outside it are marked ``extrapolated``.
+    The candidates are ``steps`` around past spend, and the budgets at which expected ROAS crosses
+    the threshold, however far out these lie. The curves are only known where spend has been, so
+    budgets outside the middle 90% of past weekly levels are marked ``extrapolated``.
     """
     days = materialize(
         report.select(
@@ -86,9 +114,10 @@ def budget_recommendation(report: DataFrame, threshold: float, steps: int = 50)
     revenue = _fit_usual_days(days.where("is_trading"), "revenue_eur", features)
     customers = _fit_usual_days(days.where("is_trading"), "new_customers", features)
 
+    revenue_curve, customer_curve = _last_week_curves(days, revenue, customers)
     expectations = named(
-        expected_revenue=f"greatest(avg({revenue.prediction}), 0)",
-        expected_new_customers=f"greatest(avg({customers.prediction}), 0)",
+        expected_revenue=revenue_curve.at("daily_budget_eur"),
+        expected_new_customers=customer_curve.at("daily_budget_eur"),
     )
     ratios = named(
         expected_roas=rate("expected_revenue", "daily_budget_eur"),
@@ -97,9 +126,8 @@ def budget_recommendation(report: DataFrame, threshold: float, steps: int = 50)
     preference = "meets_threshold DESC, expected_new_customers DESC, daily_budget_eur"
     is_best = f"meets_threshold AND row_number() OVER (ORDER BY {preference}) = 1"
     return (
-        _last_week_at_candidate_budgets(days, steps)
-        .groupBy(*named(daily_budget_eur="budget"), "extrapolated")
-        .agg(*expectations)
+        _candidate_budgets(days, steps, revenue_curve.budgets_at_ratio(threshold))
+        .select("*", *expectations)
         .select("*", *ratios)
         .select("*", *named(meets_threshold=f"expected_roas >= {literal(float(threshold))}"))
         .select("*", *named(recommended=is_best))
@@ -107,20 +135,28 @@ def budget_recommendation(report: DataFrame, threshold: float, steps: int = 50)
     )
 
 
-def _last_week_at_candidate_budgets(days: DataFrame, steps: int) -> DataFrame:
-    bounds = named(
-        last_day="max(report_date) OVER ()",
-        low="percentile(if(is_trading, budget, NULL), 0.05) OVER ()",
-        high="percentile(if(is_trading, budget, NULL), 0.95) OVER ()",
-    )
-    budget = as_money(f"0.75 * low + (1.25 * high - 0.75 * low) * step / {steps}")
-    return (
-        days.select("report_date", *bounds)
-        .where(f"datediff(last_day, report_date) < {WEEK}")
-        .selectExpr("*", f"explode(sequence(0, {steps})) AS step")
-        .select("*", *named(budget=budget, extrapolated=f"{budget} NOT BETWEEN low AND high"))
-        .where("budget > 0")
+def _last_week_curves(days: DataFrame, *models: LinearModel) -> list[_Curve]:
+    last_week = days.orderBy(F.desc("report_date")).limit(WEEK)
+    calendar = (f"ifnull(avg({model.contribution(_CALENDAR_TERMS)}), 0)" for model in models)
+    return [
+        _Curve(model.intercept + share, model.weights["sqrt(budget)"])
+        for model, share in zip(models, last_week.selectExpr(*calendar).first())
+    ]
+
+
+def _candidate_budgets(days: DataFrame, steps: int, crossings: list[float]) -> DataFrame:
+    """Even steps around past spend, and the cent on either side of each crossing."""
+    (past,) = days.where("is_trading").selectExpr("percentile(budget, array(0.05, 0.95))").first()
+    low, high = past or (0, 0)
+    cents = {round(100 * budget) for budget in np.linspace(0.75 * low, 1.25 * high, steps + 1)}
+    for crossing in crossings:
+        cents |= {math.ceil(100 * crossing - 0.1) - 1, math.floor(100 * crossing + 0.1) + 1}
+    candidates = (
+        {"daily_budget_eur": Decimal(budget) / 100, "extrapolated": not low <= budget / 100 <= high}
+        for budget in cents
+        if budget > 0
     )
+    return summary_frame(days.sparkSession, candidates, _CANDIDATES_SCHEMA)
 
 
 def _mean_spend(days: int) -> str:

@@ -191,11 +191,27 @@ def test_the_recommended_budget_is_where_a_known_curve_meets_the_threshold(spark
 
     (best,) = budget_recommendation(report, threshold=1.5).where("recommended").collect()
 
-    assert 0.97 * 1024 <= best.daily_budget_eur <= 1024 and best.expected_roas >= 1.5
+    assert 1023.9 <= best.daily_budget_eur <= 1024 and best.expected_roas >= 1.5
     assert best.expected_new_customers == pytest.approx(3 * 32, rel=0.03)
+    for threshold in (0.1, 10):
+        (far,) = budget_recommendation(report, threshold).where("recommended").collect()
+        assert float(far.daily_budget_eur) == pytest.approx((48 / threshold) ** 2, rel=1e-3)
+        assert far.extrapolated and threshold <= far.expected_roas < 1.001 * threshold
+
+
+def test_no_budget_is_recommended_if_the_curve_never_meets_the_threshold(spark):
+    spend = varied_spend(150)
+    effect = np.sqrt(pd.Series(spend).rolling(7, min_periods=1).mean())
+    report = report_of(spark, *[(s, 48 * e - 100, 1, round(3 * e)) for s, e in zip(spend, effect)])
     assert budget_recommendation(report, threshold=10).where("recommended").isEmpty()
 
 
+def test_a_campaign_that_settles_at_twenty_times_its_early_spend_is_predicted_so(spark):
+    rows = [insight(1), insight(1, spend=200.0, load_id=load(9)), insight(3, load_id=load(4))]
+    scored = estimate_final_spend(raw_insights(spark, *rows), jan(3))
+    assert rows_of(scored, "predicted_spend") == [(200,)]
+
+
 def test_predicted_spend_is_closer_to_the_final_than_the_early_figure(spark, medium_tables):
     scored = estimates.final_spend_estimate(spark, medium_tables)
     settled = scored.where("spend_date <= '2025-12-03'")
@@ -252,6 +268,14 @@ def test_segments_are_tight_settled_and_repeatable(spark, medium_tables):
     assert_same_rows(customer_segments(reshuffled, date(2026, 1, 1)), result)
 
 
+def test_all_segments_are_used_however_close_the_customers_lie(spark):
+    prices = [base + cents / 100 for base in (100, 5000) for cents in range(300)]
+    raw = raw_orders(spark, *(order(n, n, price=price) for n, price in enumerate(prices)))
+    segments = customer_segments(stage_orders(raw), today=jan(9))
+    assert rows_of(segments.select("segment").distinct()) == [(0,), (1,), (2,), (3,), (4,)]
+    assert_same_rows(customer_segments(stage_orders(raw).repartition(3), jan(9)), segments)
+
+
 @pytest.mark.parametrize("customers", [0, 3])
 def test_equal_customers_share_a_segment(spark, customers):
     orders = stage_orders(raw_orders(spark, *(order(n, n, price=-1.0) for n in range(customers))))
