@@ -121,7 +121,8 @@ def roas_drop_causes(report: DataFrame, threshold: float) -> DataFrame:
 
     ROAS is impressions per euro × clicks per impression × orders per click × revenue per order. So
     the four factors, each the day's value over the earlier week's, multiply to the change in ROAS.
-    The smallest is the ``main_cause``. A factor is null where one of its divisors is 0.
+    The smallest is the ``main_cause`` if it is below 1; if no step fell, ROAS was low before. A
+    factor is null where one of its divisors is 0.
     """
     factors = {
         f"{cause}_factor": rate(rate(result, base), rate(_week_before(result), _week_before(base)))
@@ -139,7 +140,7 @@ def roas_drop_causes(report: DataFrame, threshold: float) -> DataFrame:
             "blended_roas",
             "earlier_roas",
             *factors,
-            f"CASE {smallest} {causes} END AS main_cause",
+            f"if({smallest} < 1, CASE {smallest} {causes} END, NULL) AS main_cause",
         )
     )
 

@@ -9,7 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -17,22 +17,34 @@ from roaslake.operators.checks import ERROR, worst_status
 from roaslake.operators.freshness import source_freshness
 from roaslake.plans.alerting import backfill_alerts, configured_threshold, run_alert
 from roaslake.plans.build import build_models
-from roaslake.plans.daily_run import PUBLISHED, run_daily
-from roaslake.plans.ingest import FileLoader
+from roaslake.plans.catalog import publish_models
+from roaslake.plans.daily_run import PUBLISHED, RunResult, run_daily, run_incrementally
+from roaslake.plans.ingest import FileLoader, append_new_loads
+from roaslake.plans.maintenance import LOOKBACK_DAYS, compact_history, roll_back
 from roaslake.plans.models import Inputs, Models
 from roaslake.plans.refresh import IncrementalReport
 from roaslake.session import build_session
-from roaslake.settings import DEFAULT_START_DATE, DEFAULT_TIME_ZONE, Settings
+from roaslake.settings import DEFAULT_START_DATE, DEFAULT_TIME_ZONE, FreshnessLimits, Settings
 from roaslake.sources.landing import scan_lines
 from roaslake.sources.outbox import Outbox
-from roaslake.sources.raw import ADS, SHOP, SOURCES
+from roaslake.sources.raw import ADS, SHOP, SOURCES, Source
 from roaslake.sources.report_store import ReportStore, export_csv, read_report
+from roaslake.sources.tables import RevisableTable
 from roaslake.streaming.jobs import keep_report_current, load_files
-from roaslake.streaming.runner import StreamRunner, parquet_stream
+from roaslake.streaming.runner import StreamRunner, paced_reader, parquet_stream
 
 EXIT_OK = 0
 EXIT_STOPPED = 3
 
+
+def _source_and_value(text: str) -> tuple[str, str]:
+    source, _, value = text.partition("=")
+    if source not in SOURCES or not value:
+        raise argparse.ArgumentTypeError(f"expected {' or '.join(f'{name}=…' for name in SOURCES)}")
+    return source, value
+
+
+_PER_SOURCE = {"nargs": "+", "type": _source_and_value, "metavar": "SOURCE=VALUE"}
 _OPTIONS = {
     "orders": {"nargs": "+", "required": True, "help": "locations of raw orders"},
     "insights": {"nargs": "+", "required": True, "help": "locations of raw ad figures"},
@@ -50,21 +62,35 @@ _OPTIONS = {
     "order-folder": {"required": True, "help": "folder in which raw orders appear as Parquet"},
     "insight-folder": {"required": True, "help": "folder in which raw ad figures appear"},
     "state": {"required": True, "help": "folder for what the job keeps between runs"},
-    "buckets": {"type": int, "help": "buckets of new state tables; default: one per core"},
+    "buckets": {"type": int, "help": "buckets of new state tables; default: by the input's size"},
+    "batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
+    "warn-hours": {**_PER_SOURCE, "help": "warn above this age, such as ads=30; default: 26"},
+    "error-hours": {**_PER_SOURCE, "help": "stop above this age, such as ads=72; default: 48"},
+    "target": {"required": True, "help": "first part of the names of the three schemas"},
+    "raw": {"required": True, "help": "folder of the stored raw tables shop and ads"},
+    "keep-days": {"type": int, "default": LOOKBACK_DAYS, "help": "default: %(default)s"},
+    "loads": {**_PER_SOURCE, "required": True, "help": "load ids, such as shop=1735790400.1"},
     "interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
 }
 _INPUTS = ("orders", "insights")
 _STORE = ("report", "catalog-table")
 _DAYS = ("clock", "start-date", "time-zone")
+_LIMITS = ("warn-hours", "error-hours")
+_MORNING = (*_INPUTS, *_STORE, "outbox", "threshold", *_DAYS, *_LIMITS)
+_PACE = ("interval", "batch-bytes")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """The morning job: freshness, checks, report and yesterday's alert."""
     outbox = Outbox(spark, args.outbox)
-    result = run_daily(spark, _inputs(args), _store(spark, args), outbox, _settings(args))
-    shown = ("report_date", "outcome", "stop_reasons", "warnings", "action", "text")
-    _print([{name: getattr(result, name) for name in shown}])
-    return EXIT_OK if result.outcome == PUBLISHED else EXIT_STOPPED
+    return _print_run(run_daily(spark, _inputs(args), _store(spark, args), outbox, _settings(args)))
+
+
+def _run_incrementally(spark: SparkSession, args: argparse.Namespace) -> int:
+    """The morning job from the given new loads and the stored state."""
+    new = Models(spark, _inputs(args), _settings(args))
+    storage = args.state, _store(spark, args), Outbox(spark, args.outbox)
+    return _print_run(run_incrementally(new.raw_by_source, *storage, new.settings))
 
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -80,6 +106,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     return _print_statuses([asdict(result) for result in results])
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish the models in the catalog as lasting views beside the report, without any gate."""
+    publish_models(Models(spark, _inputs(args), _settings(args)), args.target)
+    return EXIT_OK
+
+
 def _alert(spark: SparkSession, args: argparse.Namespace) -> int:
     """Classify yesterday's row of the report in $FCT_TABLE against $ROAS_THRESHOLD."""
     _print([run_alert(spark, Outbox(spark, args.outbox), _settings(args)).first().asDict()])
@@ -100,7 +132,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the landing files that are new since the last call."""
-    lines = scan_lines(spark.readStream, args.landing)
+    lines = scan_lines(paced_reader(spark, args.batch_bytes), args.landing)
     runner = StreamRunner(f"{args.tables}/checkpoint", args.interval)
     loader = FileLoader(spark, SOURCES[args.source], args.tables)
     load_files(lines, loader, runner).awaitTermination()
@@ -117,8 +149,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     """Like refresh, but find the new rows by watching the folders of the raw tables."""
     keep_report_current(
-        parquet_stream(spark, args.order_folder, SHOP.schema),
-        parquet_stream(spark, args.insight_folder, ADS.schema),
+        parquet_stream(spark, args.order_folder, SHOP.schema, batch_bytes=args.batch_bytes),
+        parquet_stream(spark, args.insight_folder, ADS.schema, batch_bytes=args.batch_bytes),
         _incremental_report(spark, args),
         lambda: _settings(args).period,
         StreamRunner(f"{args.state}/checkpoint", args.interval),
@@ -126,19 +158,48 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add the given loads to the stored raw tables, skipping those that are there."""
+    for source, table in _raw_tables(spark, args).items():
+        offers = append_new_loads(table, _inputs(args).read(spark, source))
+        _print([{"source": source.name} | dict(offers.groupBy("outcome").count().collect())])
+    return EXIT_OK
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Archive the versions in the stored raw tables that were superseded before the lookback."""
+    for source, table in _raw_tables(spark, args, must_exist=True).items():
+        compact_history(table, source, _settings(args).clock, args.keep_days)
+    return EXIT_OK
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take loads back out of the stored raw tables, the state and the report."""
+    tables = _raw_tables(spark, args, must_exist=True)
+    ids = {source: [load for name, load in args.loads if name == source.name] for source in tables}
+    changes = roll_back(tables, _incremental_report(spark, args), ids, _settings(args).period)
+    _print(row.asDict() for row in changes.groupBy("source", "change").count().collect())
+    return EXIT_OK
+
+
 _COMMANDS: dict[str, tuple[Callable[..., int], Sequence[str]]] = {
-    "run": (_run, (*_INPUTS, *_STORE, "outbox", "threshold", *_DAYS)),
-    "freshness": (_freshness, (*_INPUTS, "clock")),
+    "run": (_run, _MORNING),
+    "run-incremental": (_run_incrementally, (*_MORNING, "state")),
+    "freshness": (_freshness, (*_INPUTS, "clock", *_LIMITS)),
     "build": (_build, (*_INPUTS, *_STORE, *_DAYS)),
+    "publish": (_publish, (*_INPUTS, "target", *_DAYS)),
     "alert": (_alert, ("outbox", "clock", "time-zone")),
     "backfill": (_backfill, ("report", "outbox", "threshold", *_DAYS)),
     "export": (_export, ("report", "file")),
-    "ingest": (_ingest, ("source", "landing", "tables", "interval")),
+    "ingest": (_ingest, ("source", "landing", "tables", *_PACE)),
     "refresh": (_refresh, (*_INPUTS, *_STORE, "state", "buckets", *_DAYS)),
     "follow": (
         _follow,
-        ("order-folder", "insight-folder", *_STORE, "state", "buckets", "interval", *_DAYS),
+        ("order-folder", "insight-folder", *_STORE, "state", "buckets", *_PACE, *_DAYS),
     ),
+    "append": (_append, (*_INPUTS, "raw")),
+    "compact": (_compact, ("raw", "clock", "keep-days")),
+    "rollback": (_rollback, ("raw", "loads", *_STORE, "state", *_DAYS)),
 }
 
 
@@ -162,13 +223,21 @@ def _parser() -> argparse.ArgumentParser:
             start_date=DEFAULT_START_DATE,
             time_zone=DEFAULT_TIME_ZONE,
             threshold=configured_threshold(),
+            buckets=None,
+            warn_hours=(),
+            error_hours=(),
         )
     return parser
 
 
 def _settings(args: argparse.Namespace) -> Settings:
     clock = args.clock or datetime.now(UTC)
-    return Settings(clock, args.start_date, args.threshold, args.time_zone)
+    given = {"warn_after": dict(args.warn_hours), "error_after": dict(args.error_hours)}
+    freshness = {}
+    for name in SOURCES:
+        own = {limit: float(hours[name]) for limit, hours in given.items() if name in hours}
+        freshness[name] = FreshnessLimits(**{key: timedelta(hours=own[key]) for key in own})
+    return Settings(clock, args.start_date, args.threshold, args.time_zone, freshness)
 
 
 def _inputs(args: argparse.Namespace) -> Inputs:
@@ -183,6 +252,24 @@ def _incremental_report(spark: SparkSession, args: argparse.Namespace) -> Increm
     return IncrementalReport(args.state, _store(spark, args), args.time_zone, args.buckets)
 
 
+def _raw_tables(
+    spark: SparkSession, args: argparse.Namespace, must_exist: bool = False
+) -> dict[Source, RevisableTable]:
+    tables = {
+        source: RevisableTable(spark, f"{args.raw}/{name}", source.schema)
+        for name, source in SOURCES.items()
+    }
+    if must_exist and not all(table.exists() for table in tables.values()):
+        raise FileNotFoundError(f"{args.raw} holds no raw tables; create them with 'append'")
+    return tables
+
+
+def _print_run(result: RunResult) -> int:
+    shown = ("report_date", "outcome", "stop_reasons", "warnings", "action", "text")
+    _print([{name: getattr(result, name) for name in shown}])
+    return EXIT_OK if result.outcome == PUBLISHED else EXIT_STOPPED
+
+
 def _print(findings: Iterable[Mapping]) -> None:
     for finding in findings:
         print(json.dumps(finding, default=str, ensure_ascii=False))

@@ -16,6 +16,9 @@ from roaslake.sources.folders import shared_root
 
 MAX_BROADCAST_ROWS = 200_000
 
+# Spark reports an unknown size as some exabytes.
+_IMPLAUSIBLE_BYTES = 1 << 55
+
 T = TypeVar("T")
 
 
@@ -76,6 +79,14 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame reads, without running it. Unknown sizes count as 0."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = (leaves.apply(place) for place in range(leaves.size()))
+    sizes = (leaf.stats().sizeInBytes() for leaf in inputs if leaf.nodeName() != "LogicalRDD")
+    return sum(size for size in sizes if size < _IMPLAUSIBLE_BYTES)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that one's tail leaves no core idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -4,6 +4,13 @@ from roaslake.functions.dates import instant_at, local_date_at
 
 LOAD_ID = "_dlt_load_id"
 
+_END_OF_YEAR_9999 = 253_402_300_799
+
+
+def is_load_time(load_id: str = LOAD_ID) -> str:
+    """Whether the id can be read as a time at all. The other macros raise if it cannot."""
+    return f"(try_cast({load_id} AS decimal(38,18)) BETWEEN 0 AND {_END_OF_YEAR_9999}) IS TRUE"
+
 
 def load_version(load_id: str = LOAD_ID) -> str:
     """The id as a number. Ids differ in length, so their order as text is not the load order."""

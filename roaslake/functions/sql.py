@@ -15,6 +15,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def select_list(**expressions: str) -> str:
+    """The same columns as ``named`` gives, for a SQL statement."""
+    return ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+
+
 def literal(value: object) -> str:
     """The SQL literal for a Python value. A datetime becomes a UTC timestamp without a zone."""
     match value:

@@ -5,63 +5,86 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from roaslake.frames import union_all
 from roaslake.functions.dates import seconds_between, unix_time
-from roaslake.functions.loads import LOAD_ID, load_version, loaded_at
+from roaslake.functions.loads import load_day, load_version, loaded_at
 from roaslake.functions.money import money_sum
 from roaslake.functions.sql import literal, named
 from roaslake.operators.customers import dated_customer_orders
-from roaslake.operators.loads import rows_per_load
+from roaslake.operators.loads import load_audit
+from roaslake.settings import DEFAULT_TIME_ZONE
 from roaslake.sources.raw import Source
 
 RETRY_WINDOW = timedelta(minutes=10)
 
+# No single person orders daily for this long.
+COLLECTIVE_DAYS = 30
+
 
 def undersized_loads(
-    raw_by_source: Mapping[Source, DataFrame], min_share: float = 0.5, baseline_loads: int = 14
+    raw_by_source: Mapping[Source, DataFrame],
+    load_log: DataFrame,
+    min_share: float = 0.5,
+    baseline_days: int = 14,
+    time_zone: str = DEFAULT_TIME_ZONE,
 ) -> DataFrame:
-    """The loads with less than ``min_share`` of the median rows of the loads before them.
+    """The loads that were logged but empty, or had less than ``min_share`` of the usual records.
 
     A load that broke off early is as fresh as a whole one, yet leaves yesterday's figures too low.
+    A day's largest load is its main one, and usual is the median of the main loads of the days
+    before. Other loads are marked ``adds_to_main_load``, as they are often small for good reason.
+    A record that was delivered twice counts once.
     """
-    loads = union_all(
-        rows_per_load(raw).select(*named(source=literal(source.name)), "*")
-        for source, raw in raw_by_source.items()
+    place = f"""row_number() OVER (
+        PARTITION BY source, day ORDER BY key_count DESC, {load_version("load_id")})"""
+    usual_keys = f"""percentile(if(adds_to_main_load, NULL, key_count), 0.5) OVER (
+        PARTITION BY source ORDER BY day RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"""
+    return (
+        load_audit(raw_by_source, load_log, time_zone)
+        .select("*", *named(loaded_at=loaded_at("load_id"), day=load_day(time_zone, "load_id")))
+        .select("*", *named(adds_to_main_load=f"{place} > 1"))
+        .select("*", *named(usual_keys=usual_keys))
+        .where(f"key_count = 0 OR key_count < {literal(min_share)} * usual_keys")
+        .select("source", "load_id", "loaded_at", "key_count", "usual_keys", "adds_to_main_load")
     )
-    usual_rows = f"""percentile(row_count, 0.5) OVER (
-        PARTITION BY source ORDER BY {load_version()}
-        ROWS BETWEEN {baseline_loads} PRECEDING AND 1 PRECEDING)"""
-    return loads.select(
-        "source",
-        *named(load_id=LOAD_ID, loaded_at=loaded_at()),
-        "row_count",
-        *named(usual_rows=usual_rows),
-    ).where(f"row_count < {literal(min_share)} * usual_rows")
 
 
 def repeated_checkouts(orders: DataFrame, within: timedelta = RETRY_WINDOW) -> DataFrame:
     """Per day, the orders that closely follow one by the same customer for the same amount.
 
-    These are likely double submissions: they have ids of their own and inflate revenue. Orders are
-    reduced to time slots as long as ``within``, in which all but the first are repeats. Only the
-    slots are compared with their neighbours, so a busy account makes no large window.
+    These are likely double submissions: they have ids of their own and inflate revenue. In a
+    collective account, such as a marketplace's, equal amounts also meet by chance, so its matches
+    are counted apart. That is an account with more orders than days between its first and last,
+    counting at least ``COLLECTIVE_DAYS``.
+
+    Orders are reduced to time slots as long as ``within``, in which all but the first are repeats.
+    Only the slots are compared with their neighbours, so a busy account makes no large window.
     """
     seconds = int(within.total_seconds())
     slot = named(slot=f"floor({unix_time('created_at_utc')} / {seconds})")
     previous = "lag(latest) OVER (PARTITION BY customer_id, order_value_eur ORDER BY earliest)"
     follows_closely = f"{seconds_between(previous, 'earliest')} < {seconds}"
+    account = "OVER (PARTITION BY customer_id)"
+    active_days = f"datediff(max(order_date) {account}, min(order_date) {account}) + 1"
+    is_collective = f"sum(size) {account} > greatest({active_days}, {COLLECTIVE_DAYS})"
     return (
         dated_customer_orders(orders)
         .where("order_value_eur > 0")
         .groupBy("customer_id", "order_value_eur", "order_date", *slot)
         .agg(*named(size="count(*)", earliest="min(created_at_utc)", latest="max(created_at_utc)"))
         .select("*", *named(repeats=f"if({follows_closely}, size, size - 1)"))
+        .groupBy("customer_id", "order_date")
+        .agg(
+            *named(size="sum(size)", repeats="sum(repeats)", euros="sum(repeats * order_value_eur)")
+        )
+        .select("*", *named(is_collective=is_collective))
         .where("repeats > 0")
         .groupBy("order_date")
         .agg(
             *named(
-                repeated_orders="sum(repeats)",
-                repeated_revenue_eur=money_sum("repeats * order_value_eur"),
+                repeated_orders="sum(if(is_collective, 0, repeats))",
+                repeated_revenue_eur=money_sum("if(is_collective, 0, euros)"),
+                collective_matches="sum(if(is_collective, repeats, 0))",
+                collective_revenue_eur=money_sum("if(is_collective, euros, 0)"),
             )
         )
     )

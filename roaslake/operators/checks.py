@@ -82,8 +82,15 @@ class ModelChecks:
                 **{check.name: f"count_if({check.fails_when})" for check in self.row_checks},
             )
         )
+        return self.from_counts(per_key, repeated_keys=f"count_if({self.key.fails_when})")
+
+    def from_counts(self, counts: DataFrame, repeated_keys: str = "0L") -> DataFrame:
+        """Like ``run``, from rows that count ``n_records`` and the failures of each row check.
+
+        By default no key is repeated, which holds for a table that stores one row per key.
+        """
         failures = {
-            self.key: f"count_if({self.key.fails_when})",
+            self.key: repeated_keys,
             **{check: f"coalesce(sum(`{check.name}`), 0)" for check in self.row_checks},
         }
         results = ", ".join(
@@ -92,7 +99,7 @@ class ModelChecks:
             for check, count in failures.items()
         )
         return (
-            per_key.agg(*named(results=f"array({results})", row_count="ifnull(sum(n_records), 0)"))
+            counts.agg(*named(results=f"array({results})", row_count="ifnull(sum(n_records), 0)"))
             .selectExpr(f"{literal(self.model)} AS model", "row_count", "inline(results)")
             .select("*", *named(status=f"if(failures = 0, {literal(PASS)}, severity)"))
         )

@@ -40,6 +40,13 @@ def first_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def first_orders_sql(orders: str) -> str:
+    """``first_orders`` as a SQL statement over a named relation."""
+    return f"""
+        SELECT customer_id, min(order_date) AS first_order_date
+        FROM {orders} WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+
 def with_first_order(orders: DataFrame, busy_from: int = BUSY_FROM_ORDERS) -> DataFrame:
     """Each staged order with its customer's ``first_order_date``; null for guests.
 

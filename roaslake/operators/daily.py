@@ -3,18 +3,38 @@
 from pyspark.sql import DataFrame
 
 from roaslake.functions.money import as_money
-from roaslake.functions.sql import named
+from roaslake.functions.sql import named, select_list
+
+_SPEND_TOTALS = {
+    "spend_eur": as_money("sum(spend_eur)"),
+    "impressions": "sum(impressions)",
+    "clicks": "sum(clicks)",
+}
+_DAY_OR_CUSTOMER = {
+    "is_day": "grouping(order_date) = 0",
+    "earliest_date": "min(order_date)",
+    "orders": "count(order_id)",
+    "revenue_eur": "sum(order_value_eur)",
+    "guest_orders": "count_if(customer_id IS NULL)",
+    "discounted_orders": "count(discount_code)",
+}
+_ORDER_TOTALS = {
+    "orders": "sum(orders) FILTER (WHERE is_day)",
+    "revenue_eur": as_money("sum(revenue_eur) FILTER (WHERE is_day)"),
+    "new_customers": "count_if(customer_id IS NOT NULL AND earliest_date IS NOT NULL)",
+    "orders_without_customer": "sum(guest_orders) FILTER (WHERE is_day)",
+    "orders_with_discount": "sum(discounted_orders) FILTER (WHERE is_day)",
+}
 
 
 def daily_spend(insights: DataFrame) -> DataFrame:
     """Spend, impressions and clicks per day over all campaigns; null where all values are."""
-    return insights.groupBy("spend_date").agg(
-        *named(
-            spend_eur=as_money("sum(spend_eur)"),
-            impressions="sum(impressions)",
-            clicks="sum(clicks)",
-        )
-    )
+    return insights.groupBy("spend_date").agg(*named(**_SPEND_TOTALS))
+
+
+def daily_spend_sql(insights: str) -> str:
+    """``daily_spend`` as a SQL statement over a named relation."""
+    return f"SELECT spend_date, {select_list(**_SPEND_TOTALS)} FROM {insights} GROUP BY spend_date"
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
@@ -25,22 +45,16 @@ def daily_orders(orders: DataFrame) -> DataFrame:
     pre-aggregated per task, so neither a busy day nor a busy account makes a hot key.
     """
     grouped = orders.groupingSets([["order_date"], ["customer_id"]], "order_date", "customer_id")
-    groups = grouped.agg(
-        *named(
-            is_day="grouping(order_date) = 0",
-            earliest_date="min(order_date)",
-            orders="count(order_id)",
-            revenue_eur="sum(order_value_eur)",
-            guest_orders="count_if(customer_id IS NULL)",
-            discounted_orders="count(discount_code)",
-        )
-    )
-    return groups.groupBy(*named(order_date="earliest_date")).agg(
-        *named(
-            orders="sum(orders) FILTER (WHERE is_day)",
-            revenue_eur=as_money("sum(revenue_eur) FILTER (WHERE is_day)"),
-            new_customers="count_if(customer_id IS NOT NULL AND earliest_date IS NOT NULL)",
-            orders_without_customer="sum(guest_orders) FILTER (WHERE is_day)",
-            orders_with_discount="sum(discounted_orders) FILTER (WHERE is_day)",
+    groups = grouped.agg(*named(**_DAY_OR_CUSTOMER))
+    return groups.groupBy(*named(order_date="earliest_date")).agg(*named(**_ORDER_TOTALS))
+
+
+def daily_orders_sql(orders: str) -> str:
+    """``daily_orders`` as a SQL statement over a named relation."""
+    return f"""
+        SELECT earliest_date AS order_date, {select_list(**_ORDER_TOTALS)}
+        FROM (
+            SELECT customer_id, {select_list(**_DAY_OR_CUSTOMER)}
+            FROM {orders} GROUP BY GROUPING SETS (order_date, customer_id)
         )
-    )
+        GROUP BY earliest_date"""

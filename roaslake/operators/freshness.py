@@ -8,26 +8,42 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from roaslake.frames import union_all
+from roaslake.frames import summary_frame, union_all
 from roaslake.functions.dates import seconds_between
-from roaslake.functions.loads import LOAD_ID, load_version, loaded_at
+from roaslake.functions.loads import LOAD_ID, is_load_time, load_version, loaded_at
 from roaslake.functions.sql import literal, named
 from roaslake.operators.checks import ERROR, PASS, WARN
 from roaslake.operators.loads import completed_loads
 from roaslake.settings import Settings
-from roaslake.sources.raw import Source
+from roaslake.sources.raw import SOURCES, Source
 
 
 def source_freshness(raw_by_source: Mapping[Source, DataFrame], settings: Settings) -> DataFrame:
-    """One row per source with the time and age of its newest load, and a status."""
-    newest = union_all(
-        raw.agg(
-            *named(source=literal(source.name), max_loaded_at=loaded_at(f"max({load_version()})"))
-        )
+    """One row per source with the time and age of its newest load, and a status.
+
+    A load whose id is no time cannot be ordered among the others. It is named in
+    ``unreadable_load`` and is an error until it has been withdrawn.
+    """
+    ids = union_all(
+        raw.select(*named(source=literal(source.name)), LOAD_ID)
         for source, raw in raw_by_source.items()
     )
+    every_source = summary_frame(
+        ids.sparkSession, [{"source": source.name} for source in raw_by_source], "source string"
+    )
+    newest = (
+        union_all([ids.distinct(), every_source])
+        .groupBy("source")
+        .agg(
+            *named(
+                max_loaded_at=loaded_at(f"max(if({is_load_time()}, {load_version()}, NULL))"),
+                unreadable_load=f"max({LOAD_ID}) FILTER (WHERE NOT {is_load_time()})",
+            )
+        )
+    )
     age = seconds_between("max_loaded_at", literal(settings.clock))
-    return newest.select("*", *named(age_seconds=age, status=_status(age, settings)))
+    status = f"if(unreadable_load IS NULL, {_status(age, settings)}, {literal(ERROR)})"
+    return newest.select("*", *named(age_seconds=age, status=status))
 
 
 def freshness_history(
@@ -75,9 +91,10 @@ def freshness_history(
 
 def _status(age_seconds: str, settings: Settings) -> str:
     """An age exactly at a limit is still within it. A null age, meaning no load, is an error."""
-    return f"""
-        CASE
-            WHEN {age_seconds} <= {settings.warn_after.total_seconds()} THEN {literal(PASS)}
-            WHEN {age_seconds} <= {settings.error_after.total_seconds()} THEN {literal(WARN)}
-            ELSE {literal(ERROR)}
-        END"""
+    cases = [
+        f"WHEN source = {literal(name)} AND {age_seconds} <= {limit.total_seconds()} "
+        f"THEN {literal(status)}"
+        for name, limits in zip(SOURCES, map(settings.limits_of, SOURCES))
+        for status, limit in ((PASS, limits.warn_after), (WARN, limits.error_after))
+    ]
+    return f"CASE {' '.join(cases)} ELSE {literal(ERROR)} END"

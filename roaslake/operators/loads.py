@@ -30,9 +30,14 @@ def from_completed_loads(raw: DataFrame, source: Source, load_log: DataFrame) ->
     return raw.join(broadcast_if_small(ids), LOAD_ID, "left_semi")
 
 
+def is_loaded_by(clock: datetime) -> str:
+    """The SQL condition that a raw row existed at a past moment."""
+    return f"{load_time()} <= {unix_time(literal(clock))}"
+
+
 def loaded_by(raw: DataFrame, clock: datetime) -> DataFrame:
     """The raw rows that existed at a past moment."""
-    return raw.where(f"{load_time()} <= {unix_time(literal(clock))}")
+    return raw.where(is_loaded_by(clock))
 
 
 def rows_per_load(raw: DataFrame) -> DataFrame:

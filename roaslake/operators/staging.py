@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from roaslake.functions.dates import local_date
 from roaslake.functions.loads import LOAD_ID
 from roaslake.functions.money import money
-from roaslake.functions.sql import named
+from roaslake.functions.sql import named, select_list
 from roaslake.functions.text import blank_to_null
 from roaslake.operators.versions import version_struct, versions_per_load
 from roaslake.settings import DEFAULT_TIME_ZONE
@@ -53,6 +53,13 @@ def stage_insights(raw_insights: DataFrame, with_load_id: bool = False) -> DataF
     return _stage(raw_insights, ADS, DEFAULT_TIME_ZONE, with_load_id)
 
 
+def staging_sql(raw: DataFrame, raw_sql: str, source: Source, time_zone: str) -> str:
+    """The staged rows as a SQL statement over ``raw_sql``, whose rows have the types of ``raw``."""
+    columns = clean_columns(source, f"max({version_struct(raw, source)})", time_zone)
+    keys = ", ".join(f"raw.{key}" for key in source.keys)
+    return f"SELECT {select_list(**columns)} FROM ({raw_sql}) AS raw GROUP BY {keys}"
+
+
 def order_version_history(raw_orders: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """One row per real change of an order, with the loads between which it was valid.
 

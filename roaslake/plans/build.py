@@ -1,18 +1,18 @@
 """Building the models: testing them, exposing them to SQL and storing the report."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from roaslake.frames import cached, materialize_together, union_all
+from roaslake.frames import materialize_together, union_all
+from roaslake.functions.sql import literal, named
 from roaslake.operators.checks import (
     ERROR,
     INSIGHT_CHECKS,
     ORDER_CHECKS,
     PASS,
     REPORT_CHECKS,
-    ModelChecks,
     quality_report,
     worst_status,
 )
@@ -66,17 +66,29 @@ def build_models(models: Models, store: ReportStore) -> list[ModelResult]:
     """Build and test each model, skipping whatever depends on one with a failed ``error`` check.
 
     The stored report is replaced only if it was built and passed, so otherwise the last good one
-    stays in place.
+    stays in place. Checks, counts and daily totals all come from one staging shuffle per source.
     """
-    register_views(models, "stage_orders", "stage_insights")
-    with cached(models.stage_orders) as orders, cached(models.stage_insights) as insights:
-        results = _run_checks({ORDER_CHECKS: orders, INSIGHT_CHECKS: insights})
-
-        ready = [name for name, staged in STAGED_INPUT.items() if results[staged].status != ERROR]
-        with cached(models.daily_orders), cached(models.daily_spend):
-            results |= _count_views(models, ready)
-            if len(ready) == len(STAGED_INPUT):
-                results[REPORT_MODEL] = _publish_if_sound(models.daily_performance, store)
+    checked = union_all(
+        [ORDER_CHECKS.run(models.stage_orders), INSIGHT_CHECKS.run(models.stage_insights)]
+    )
+    outcomes, orders_by_day, spend_by_day = materialize_together(
+        union_all([checked, _counted("first_orders", models.first_orders)]),
+        models.daily_orders,
+        models.daily_spend,
+    )
+    days = [_counted("daily_orders", orders_by_day), _counted("daily_spend", spend_by_day)]
+    found = _results(union_all([outcomes, *days]).collect())
+    results = {
+        name: result
+        for name, result in found.items()
+        if name not in STAGED_INPUT or found[STAGED_INPUT[name]].status != ERROR
+    }
+    register_views(models, *results)
+    if results.keys() == set(VIEWS):
+        report = daily_performance(orders_by_day, spend_by_day, models.period)
+        results |= _results(REPORT_CHECKS.run(report).collect())
+        if results[REPORT_MODEL].status != ERROR:
+            store.replace(report)
     return [results.get(name, ModelResult(name)) for name in LAYERS]
 
 
@@ -100,26 +112,15 @@ def view_sizes(spark: SparkSession, names: Sequence[str] = VIEWS) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
-def _count_views(models: Models, names: Sequence[str]) -> dict[str, ModelResult]:
-    if not names:
-        return {}
-    register_views(models, *names)
-    sizes = view_sizes(models.spark, names).collect()
-    return {model: ModelResult(model, PASS, row_count) for model, row_count in sizes}
-
-
-def _publish_if_sound(report: DataFrame, store: ReportStore) -> ModelResult:
-    result = _run_checks({REPORT_CHECKS: report})[REPORT_MODEL]
-    if result.status != ERROR:
-        store.replace(report)
-    return result
+def _counted(model: str, rows: DataFrame) -> DataFrame:
+    """The outcome of a model that has no checks."""
+    return rows.agg(*named(model=literal(model), status=literal(PASS), row_count="count(*)"))
 
 
-def _run_checks(rows_by_checks: Mapping[ModelChecks, DataFrame]) -> dict[str, ModelResult]:
-    outcomes = union_all(checks.run(rows) for checks, rows in rows_by_checks.items()).collect()
+def _results(outcomes: Sequence[Row]) -> dict[str, ModelResult]:
     results = {}
-    for checks in rows_by_checks:
-        own = [outcome for outcome in outcomes if outcome.model == checks.model]
+    for model in {outcome.model for outcome in outcomes}:
+        own = [outcome for outcome in outcomes if outcome.model == model]
         status = worst_status(outcome.status for outcome in own)
-        results[checks.model] = ModelResult(checks.model, status, own[0].row_count)
+        results[model] = ModelResult(model, status, own[0].row_count)
     return results

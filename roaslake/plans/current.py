@@ -1,15 +1,19 @@
 """A stored table of each record's current version, kept up to date by merging new loads."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roaslake.frames import empty_frame
+from roaslake.frames import broadcast_if_small, empty_frame, materialize, union_all
 from roaslake.functions.loads import LOAD_ID
-from roaslake.functions.sql import named
+from roaslake.functions.money import money
+from roaslake.functions.sql import literal, named
 from roaslake.operators.staging import clean_columns
 from roaslake.operators.versions import version_struct
 from roaslake.settings import DEFAULT_TIME_ZONE
 from roaslake.sources.changelog import ChangeLog
-from roaslake.sources.raw import SchemaError, Source
+from roaslake.sources.raw import ADS, SchemaError, Source
 
 
 class CurrentRecords:
@@ -17,7 +21,8 @@ class CurrentRecords:
 
     A merge shuffles and writes only the records in the batch. It stores each new ``winner`` with
     the version that it ``replaced``, so totals further down can be corrected, not recomputed.
-    Versions are stored raw, because a later tie must be decided on unrounded values.
+    Versions are stored raw, because a later tie must be decided on unrounded values. A null winner
+    stands for a record that was withdrawn altogether.
     """
 
     def __init__(
@@ -34,26 +39,45 @@ class CurrentRecords:
         self._log = ChangeLog(spark, location, source.keys, self._condense, buckets)
 
     def version(self) -> int:
-        """How many merges have been stored."""
+        """How many merges and withdrawals have changed the table."""
         return self._log.version()
 
     def merge(self, raw: DataFrame) -> None:
         """Upsert raw rows: only a newer version replaces a stored one, and nothing is deleted.
 
-        The result depends neither on the order of merges nor on how often rows are offered.
+        The result depends neither on the order of merges nor on how often rows are offered. A merge
+        that changes nothing stores nothing.
         """
         candidates, version = self._offered(raw), self.version()
         if version:
+            self._log.make_room(raw)
             stored = self._log.lookup(raw).drop("replaced")
             if stored.dtypes != candidates.dtypes:
                 raise SchemaError(f"'{self._source.name}' rows differ in type from the stored ones")
             candidates = stored.unionByName(candidates)
-        changed = self._before_and_after(candidates).where("winner IS DISTINCT FROM replaced")
-        self._log.append(changed, version + 1)
+        changed = self._before_and_after(candidates).where(
+            "winner > replaced OR (replaced IS NULL AND winner IS NOT NULL)"
+        )
+        self._log.append(changed, version + 1, even_if_empty=False)
+
+    def withdraw(self, load_ids: Collection[str], remaining_raw: DataFrame) -> None:
+        """Give each record that these loads supplied its best version among the remaining rows."""
+        keys = self._source.keys
+        current = self._condense(self._versions())
+        lost = current.where(F.col(f"winner.{LOAD_ID}").isin(list(load_ids)))
+        lost = materialize(lost.selectExpr(*keys, "winner AS replaced"))
+        lost_keys, offered = broadcast_if_small(lost.select(*keys)), self._offered(remaining_raw)
+        same_key = [offered[key].eqNullSafe(lost_keys[key]) for key in keys]
+        changed = (
+            union_all([offered.join(lost_keys, same_key, "left_semi"), lost])
+            .groupBy(*keys)
+            .agg(*named(winner="max(winner)", replaced="max(replaced)"))
+        )
+        self._log.append(changed, self.version() + 1, even_if_empty=False)
 
     def read(self) -> DataFrame:
         """The staged rows, each with the ``load_id`` that brought it."""
-        return self._condense(self._versions()).select(*named(**self._staged_winner()))
+        return self._condense(self._versions()).select(*named(**self._with_load_id("winner")))
 
     def read_with_change(self, since: int) -> DataFrame:
         """Like ``read``, with each row's ``change`` since an earlier version of the table.
@@ -67,8 +91,8 @@ class CurrentRecords:
                 WHEN winner = replaced OR ({now}) = ({before}) THEN 'unchanged'
                 ELSE 'updated'
             END"""
-        records = self._before_and_after(self._versions(since))
-        return records.select(*named(**self._staged_winner(), change=change))
+        records = self._before_and_after(self._versions(since)).where("winner IS NOT NULL")
+        return records.select(*named(**self._with_load_id("winner"), change=change))
 
     def signed_changes(self, since: int) -> DataFrame:
         """The staged rows that came (``sign`` 1) and went (``sign`` -1) after a version."""
@@ -77,7 +101,27 @@ class CurrentRecords:
             .where("is_recent")
             .selectExpr(*self._source.keys, "stack(2, 1, winner, -1, replaced) AS (sign, version)")
             .where("version IS NOT NULL")
-            .select(*named(**self._staged("version")), "sign")
+            .select(*named(**self._with_load_id("version")), "sign")
+        )
+
+    def withdrawals(self, since: int = 0) -> DataFrame:
+        """The records that were ``restored`` to an older version or ``removed`` after a version."""
+        amount = self._source.amount_column
+        return (
+            self._versions(since)
+            .where("is_recent AND (winner IS NULL OR winner < replaced)")
+            .select(
+                *named(
+                    source=literal(self._source.name),
+                    record_id=f"string({self._source.id_column})",
+                    spend_date="date" if self._source is ADS else "date(NULL)",
+                    change="if(winner IS NULL, 'removed', 'restored')",
+                    withdrawn_load_id=f"replaced.{LOAD_ID}",
+                    withdrawn_amount_eur=money(f"replaced.{amount}"),
+                    load_id=f"winner.{LOAD_ID}",
+                    amount_eur=money(f"winner.{amount}"),
+                )
+            )
         )
 
     def _versions(self, since: int | None = None) -> DataFrame:
@@ -88,20 +132,23 @@ class CurrentRecords:
 
     def _offered(self, raw: DataFrame) -> DataFrame:
         winner = version_struct(raw, self._source, keep_load_id=True)
-        return raw.select(*self._source.keys, *named(winner=winner, is_recent="true"))
+        as_next = named(winner=winner, log_version=literal(self.version() + 1), is_recent="true")
+        return raw.select(*self._source.keys, *as_next)
 
     def _staged(self, version: str) -> dict[str, str]:
         return clean_columns(self._source, version, self._time_zone)
 
-    def _staged_winner(self) -> dict[str, str]:
-        return self._staged("winner") | {"load_id": f"winner.{LOAD_ID}"}
+    def _with_load_id(self, version: str) -> dict[str, str]:
+        return self._staged(version) | {"load_id": f"{version}.{LOAD_ID}"}
 
     def _before_and_after(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(*self._source.keys).agg(
-            *named(winner="max(winner)", replaced="max(winner) FILTER (WHERE NOT is_recent)")
+            *named(
+                winner="max(struct(log_version, winner)).winner",
+                replaced="max_by(winner, log_version) FILTER (WHERE NOT is_recent)",
+            )
         )
 
     def _condense(self, versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*self._source.keys).agg(
-            *named(winner="max(winner)", replaced="NULL")
-        )
+        last = named(winner="max_by(winner, log_version)", replaced="NULL")
+        return versions.groupBy(*self._source.keys).agg(*last).where("winner IS NOT NULL")

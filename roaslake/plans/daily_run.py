@@ -5,19 +5,33 @@ once, and so the cure for a crash at any point is to run the job again.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-
-from pyspark.sql import Row, SparkSession
-
-from roaslake.operators.checks import ERROR, WARN, worst_status
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from roaslake.frames import in_parallel, union_all
+from roaslake.functions.loads import LOAD_ID, is_load_time
+from roaslake.operators.checks import (
+    ERROR,
+    INSIGHT_CHECKS,
+    ORDER_CHECKS,
+    REPORT_CHECKS,
+    WARN,
+    ModelChecks,
+    quality_report,
+    worst_status,
+)
 from roaslake.operators.freshness import source_freshness
 from roaslake.plans.alerting import alert_yesterday
 from roaslake.plans.build import check_models
 from roaslake.plans.models import Inputs, Models
+from roaslake.plans.refresh import CheckTotals, IncrementalReport
 from roaslake.settings import Settings
 from roaslake.sources.outbox import Outbox
+from roaslake.sources.raw import ADS, SHOP, Source
 from roaslake.sources.report_store import ReportStore
 
 log = logging.getLogger(__name__)
@@ -72,6 +86,8 @@ class RunResult:
     def _findings(self, status: str) -> list[str]:
         old_sources = [
             f"source {source.source} is old, newest load: {source.max_loaded_at}"
+            if source.unreadable_load is None
+            else f"source {source.source} has a load whose id is no time: {source.unreadable_load}"
             for source in self.sources
             if source.status == status
         ]
@@ -101,13 +117,62 @@ def run_daily(
     last good report in place. Warnings never stop it. ``on_step`` is told of each of ``STEPS``.
     """
     models = Models(spark, inputs, settings)
-    day = settings.last_closed_day
-
     sources = source_freshness(models.raw_by_source, settings).collect()
+    build = partial(check_models, models)
+    return _publish_if_sound(sources, build, store, outbox, settings, on_step)
+
+
+def run_incrementally(
+    raw_by_source: Mapping[Source, DataFrame],
+    state_location: str,
+    store: ReportStore,
+    outbox: Outbox,
+    settings: Settings,
+    on_step: Callable[[str], None] = _log_step,
+) -> RunResult:
+    """Do what ``run_daily`` would do on all rows so far, given only the new rows of each source.
+
+    They are merged into the state first, so a stopped run keeps them, and a later load can correct
+    a defect. Only a load whose id is no time is left out; it stops the run that offers it.
+    """
+    spark = store.spark
+    report = IncrementalReport(state_location, store, settings.time_zone)
+
+    def take_in(source: Source, checks: ModelChecks) -> tuple[DataFrame, DataFrame]:
+        raw, totals = raw_by_source[source], report.totals[source]
+        location = f"{state_location}/{source.name}_checks"
+        counts = CheckTotals(spark, location, totals.records, checks)
+        totals.records.merge(raw.where(is_load_time()))
+        in_parallel(spark, totals.catch_up, counts.catch_up)
+        return counts.loads().union(raw.select(LOAD_ID)), counts.results()
+
+    (order_loads, order_checks), (insight_loads, insight_checks) = in_parallel(
+        spark, partial(take_in, SHOP, ORDER_CHECKS), partial(take_in, ADS, INSIGHT_CHECKS)
+    )
+
+    def build() -> tuple[DataFrame, DataFrame]:
+        days = report.draft(settings.period)
+        report_checks = quality_report({REPORT_CHECKS: days})
+        return days, union_all([order_checks, insight_checks, report_checks])
+
+    sources = source_freshness({SHOP: order_loads, ADS: insight_loads}, settings).collect()
+    return _publish_if_sound(sources, build, store, outbox, settings, on_step)
+
+
+def _publish_if_sound(
+    sources: Sequence[Row],
+    build: Callable[[], tuple[DataFrame, DataFrame]],
+    store: ReportStore,
+    outbox: Outbox,
+    settings: Settings,
+    on_step: Callable[[str], None],
+) -> RunResult:
+    """Both gates, the report and the alert. ``build`` gives the report and the checks' results."""
+    day = settings.last_closed_day
     if any(source.status == ERROR for source in sources):
         return RunResult(day, STALE_SOURCE, sources)
 
-    report, check_results = check_models(models)
+    report, check_results = build()
     checks = check_results.collect()
     if any(check.status == ERROR for check in checks):
         return RunResult(day, FAILED_CHECKS, sources, checks)

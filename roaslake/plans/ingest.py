@@ -13,7 +13,7 @@ from roaslake.operators.loads import rows_per_load
 from roaslake.sources.landing import number_lines, scan_lines, with_positions
 from roaslake.sources.line_formats import parse_insight_lines, parse_order_lines
 from roaslake.sources.raw import ADS, SHOP, Source
-from roaslake.sources.tables import AppendTable
+from roaslake.sources.tables import AppendTable, RevisableTable
 
 REJECTED_LINES_SCHEMA = (
     "source string, file_name string, line_no bigint, reason string, column_name string, "
@@ -44,15 +44,20 @@ FILE_FORMATS = {
 class FileLoader:
     """Loads a source's landing files into three tables under one location.
 
+    A ``manifest`` lists the files that arrive in pieces; see ``number_lines``.
+
     Attributes:
         raw: The accepted rows, ready to be read as the source.
         quarantine: The rejected lines with their place and the reason.
         receipts: Line counts and the total amount of each file, to check against the sender's.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, location: str):
+    def __init__(
+        self, spark: SparkSession, source: Source, location: str, manifest: DataFrame | None = None
+    ):
         self._spark = spark
         self._source = source
+        self._manifest = manifest
         self.raw = AppendTable(spark, f"{location}/raw", source.schema)
         self.quarantine = AppendTable(spark, f"{location}/quarantine", REJECTED_LINES_SCHEMA)
         self.receipts = AppendTable(spark, f"{location}/receipts", RECEIPTS_SCHEMA)
@@ -70,7 +75,7 @@ class FileLoader:
         parsed = file_format.parse(with_positions(scanned))
         (text_if_rejected,) = named(line_text="if(reason IS NULL, NULL, line_text)")
         with cached(parsed.withColumn("line_text", text_if_rejected)) as checked:
-            lines = file_format.without_header(number_lines(checked))
+            lines = file_format.without_header(number_lines(checked, self._manifest))
             accepted = lines.where("reason IS NULL").selectExpr(*self._source.columns)
             in_parallel(
                 self._spark,
@@ -106,7 +111,7 @@ def quarantine_lines(lines_by_source: Mapping[Source, DataFrame], quarantine: Ap
     quarantine.append_missing(rejected, ("source", "file_name", "line_no"))
 
 
-def append_new_loads(table: AppendTable, offered: DataFrame) -> DataFrame:
+def append_new_loads(table: AppendTable | RevisableTable, offered: DataFrame) -> DataFrame:
     """Append the offered loads that a raw table lacks, all in one atomic step.
 
     A load is taken or skipped whole. Returns each offered load id with its ``row_count`` and its

@@ -18,9 +18,12 @@ class Inputs:
     orders: str | Sequence[str]
     insights: str | Sequence[str]
 
-    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+    def locations(self, source: Source) -> Sequence[str]:
         given = self.orders if source is SHOP else self.insights
-        return read_source(spark, source, *([given] if isinstance(given, str) else given))
+        return [given] if isinstance(given, str) else given
+
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        return read_source(spark, source, *self.locations(source))
 
 
 class Models:

@@ -10,8 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roaslake.frames import empty_frame, in_parallel, union_all
+from roaslake.functions.loads import LOAD_ID
 from roaslake.functions.money import MONEY
 from roaslake.functions.sql import literal, named
+from roaslake.operators.checks import ModelChecks
 from roaslake.operators.customers import identified_orders
 from roaslake.operators.report import daily_performance
 from roaslake.plans.current import CurrentRecords
@@ -30,6 +32,9 @@ _SPEND_TOTALS_SCHEMA = (
     f"spend_date date, spend_eur {MONEY}, impressions bigint, clicks bigint, campaigns bigint, "
     "spend_eur_values bigint, impressions_values bigint, clicks_values bigint"
 )
+_FIRST_ORDER_CHANGES_SCHEMA = (
+    "customer_id string, change string, old_first_order_date date, new_first_order_date date"
+)
 _SPEND_MEASURES = ("spend_eur", "impressions", "clicks")
 _TIME_ZONE_FILE = "_time_zone"
 
@@ -54,12 +59,13 @@ class OrderHistory:
             spark, f"{location}/customer_days", ["customer_id"], _net_orders_per_day, buckets
         )
 
-    def update(self, raw_orders: DataFrame) -> int:
-        """Merge new rows and return the version reached."""
-        self.orders.merge(raw_orders)
-        version = self.orders.version()
-        changes = identified_orders(self.orders.signed_changes(self._days.version()))
-        self._days.append(_net_orders_per_day(changes.withColumnRenamed("sign", "orders")), version)
+    def catch_up(self) -> int:
+        """Bring the counts to the version of ``orders``, and return it."""
+        since, version = self._days.version(), self.orders.version()
+        if since < version:
+            changes = identified_orders(self.orders.signed_changes(since))
+            counts = _net_orders_per_day(changes.withColumnRenamed("sign", "orders"))
+            self._days.append(counts, version)
         return version
 
     def first_order_changes(self, since: int) -> DataFrame:
@@ -106,7 +112,10 @@ class FirstOrderTable:
 
     def update(self, raw_orders: DataFrame) -> DataFrame:
         """Apply the inserts, updates and deletes that new rows cause, and return them."""
-        since, version = self._log.version(), self._history.update(raw_orders)
+        self._history.orders.merge(raw_orders)
+        since, version = self._log.version(), self._history.catch_up()
+        if since == version:
+            return empty_frame(self._spark, _FIRST_ORDER_CHANGES_SCHEMA)
         changes = self._history.first_order_changes(since)
         self._log.append(changes.select("*", *named(version=literal(version))), version)
         return self._log.read(since).where("is_recent").selectExpr(*changes.columns)
@@ -131,10 +140,16 @@ class OrderTotals:
     ):
         self._history = OrderHistory(spark, location, time_zone, buckets)
         self._totals = SnapshotTable(spark, f"{location}/daily_orders", _ORDER_TOTALS_SCHEMA)
+        self.records = self._history.orders
 
     def update(self, raw_orders: DataFrame) -> None:
         """Merge new rows and correct every day that they touch, however old."""
-        _add_to_totals(self._totals, self._corrections, self._history.update(raw_orders))
+        self.records.merge(raw_orders)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Apply whatever has changed in ``records``."""
+        _add_to_totals(self._totals, self._corrections, self._history.catch_up())
 
     def read(self) -> DataFrame:
         """The rows of ``daily_orders``, with 0 in place of a null revenue."""
@@ -146,7 +161,7 @@ class OrderTotals:
         return days.selectExpr("order_date AS first_order_date", "new_customers")
 
     def _corrections(self, since: int) -> DataFrame:
-        orders = self._history.orders.signed_changes(since).select(
+        orders = self.records.signed_changes(since).select(
             "order_date",
             *named(
                 orders="if(order_id IS NULL, 0, sign)",
@@ -166,13 +181,17 @@ class SpendTotals:
     """Stored daily ad totals, in which a restatement takes back the figures that it replaces."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
-        self._insights = CurrentRecords(spark, ADS, f"{location}/insights", buckets=buckets)
+        self.records = CurrentRecords(spark, ADS, f"{location}/insights", buckets=buckets)
         self._totals = SnapshotTable(spark, f"{location}/daily_spend", _SPEND_TOTALS_SCHEMA)
 
     def update(self, raw_insights: DataFrame) -> None:
         """Merge new rows and correct every day that they touch, however old."""
-        self._insights.merge(raw_insights)
-        _add_to_totals(self._totals, self._corrections, self._insights.version())
+        self.records.merge(raw_insights)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Apply whatever has changed in ``records``."""
+        _add_to_totals(self._totals, self._corrections, self.records.version())
 
     def read(self) -> DataFrame:
         """The rows of ``daily_spend`` with each day's number of ``campaigns``.
@@ -180,10 +199,11 @@ class SpendTotals:
         Non-null values are counted along with each sum, to tell a sum of 0 from one of no values.
         """
         sums = {name: f"if({name}_values > 0, {name}, NULL)" for name in _SPEND_MEASURES}
-        return self._totals.read().select("spend_date", *named(**sums), "campaigns")
+        days = self._totals.read().where("campaigns > 0")
+        return days.select("spend_date", *named(**sums), "campaigns")
 
     def _corrections(self, since: int) -> DataFrame:
-        return self._insights.signed_changes(since).select(
+        return self.records.signed_changes(since).select(
             "spend_date",
             *named(
                 campaigns="sign",
@@ -193,6 +213,35 @@ class SpendTotals:
         )
 
 
+class CheckTotals:
+    """Stored counts, per load, of the current records and of their failures of each check."""
+
+    def __init__(
+        self, spark: SparkSession, location: str, records: CurrentRecords, checks: ModelChecks
+    ):
+        self._records, self._checks = records, checks
+        failures = "".join(f", {check.name} bigint" for check in checks.row_checks)
+        schema = f"{LOAD_ID} string, n_records bigint{failures}"
+        self._totals = SnapshotTable(spark, location, schema)
+
+    def catch_up(self) -> None:
+        """Apply whatever has changed in the records; a corrected defect stops counting."""
+        _add_to_totals(self._totals, self._corrections, self._records.version())
+
+    def loads(self) -> DataFrame:
+        """The loads that supply a current record. The newest one always does."""
+        return self._totals.read().where("n_records > 0").select(LOAD_ID)
+
+    def results(self) -> DataFrame:
+        """The rows of ``quality_report`` for these checks."""
+        return self._checks.from_counts(self._totals.read()).drop("row_count")
+
+    def _corrections(self, since: int) -> DataFrame:
+        failures = {c.name: f"if({c.fails_when}, sign, 0)" for c in self._checks.row_checks}
+        counts = named(**{LOAD_ID: "load_id"}, n_records="sign", **failures)
+        return self._records.signed_changes(since).select(*counts)
+
+
 class IncrementalReport:
     """The report, refreshed from new loads alone, with the same result as a full rebuild."""
 
@@ -203,18 +252,24 @@ class IncrementalReport:
         time_zone: str = DEFAULT_TIME_ZONE,
         buckets: int | None = None,
     ):
-        self._store = store
-        self._orders = OrderTotals(store.spark, state_location, time_zone, buckets)
-        self._spend = SpendTotals(store.spark, state_location, buckets)
+        self.store = store
+        self.totals = {
+            SHOP: OrderTotals(store.spark, state_location, time_zone, buckets),
+            ADS: SpendTotals(store.spark, state_location, buckets),
+        }
 
     def refresh(self, raw_orders: DataFrame, raw_insights: DataFrame, period: Period) -> None:
         """Take in new rows of both sources, then replace the stored report in one step."""
         in_parallel(
-            self._store.spark,
-            lambda: self._orders.update(raw_orders),
-            lambda: self._spend.update(raw_insights),
+            self.store.spark,
+            lambda: self.totals[SHOP].update(raw_orders),
+            lambda: self.totals[ADS].update(raw_insights),
         )
-        self._store.replace(daily_performance(self._orders.read(), self._spend.read(), period))
+        self.store.replace(self.draft(period))
+
+    def draft(self, period: Period) -> DataFrame:
+        """The report that the stored totals give now."""
+        return daily_performance(self.totals[SHOP].read(), self.totals[ADS].read(), period)
 
 
 def _pin_time_zone(state: Folder, time_zone: str) -> None:
@@ -244,6 +299,8 @@ def _add_to_totals(
     totals: SnapshotTable, corrections_since: Callable[[int], DataFrame], version: int
 ) -> None:
     """Bring a table of sums, keyed by its first column, to ``version`` by adding corrections."""
+    if totals.version() == version:
+        return
     stored = totals.read()
     (key, _), *measures = stored.dtypes
     sums = {name: f"CAST(coalesce(sum({name}), 0) AS {kind})" for name, kind in measures}

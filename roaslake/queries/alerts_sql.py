@@ -204,6 +204,6 @@ factors AS (
         today.clicks, today.orders, today.revenue_eur)
 SELECT * EXCLUDE (steps),
     ['reach', 'click_rate', 'conversion', 'basket'][
-        list_position(steps, coalesce(list_min(steps), 'inf'))] AS main_cause
+        list_position(steps, if(list_min(steps) < 1, list_min(steps), 'inf'))] AS main_cause
 FROM (SELECT *, [reach_factor, click_rate_factor, conversion_factor, basket_factor] AS steps
     FROM factors)"""

@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roaslake.analysis import campaigns, customer_value, lateness, periods, sensitivity
+from roaslake.analysis import (
+    campaigns,
+    customer_value,
+    lateness,
+    net_revenue,
+    pacing,
+    periods,
+    sensitivity,
+)
 from roaslake.operators.staging import order_version_history
-from roaslake.queries.dataset import history
+from roaslake.queries.dataset import history, table_path
+from roaslake.sources.raw import BUDGETS, CHARGES, REFUNDS, read_source
 
 
 def trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +112,22 @@ def campaign_trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign days with more than three times the campaign's usual spend."""
     return campaigns.campaign_spend_spikes(history(spark, data_dir).stage_insights)
+
+
+def net_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and 7-day ROAS on revenue net of refunds, VAT and shipping."""
+    models = history(spark, data_dir)
+    return net_revenue.net_roas(
+        models.raw_orders,
+        read_source(spark, CHARGES, table_path(data_dir, "order_charges")),
+        read_source(spark, REFUNDS, table_path(data_dir, "order_refunds")),
+        models.daily_spend,
+        models.settings,
+    )
+
+
+def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-date spend against the planned budget, in total and per campaign."""
+    models = history(spark, data_dir)
+    budgets = read_source(spark, BUDGETS, table_path(data_dir, "ad_budgets"))
+    return pacing.budget_pacing(models.stage_insights, budgets, models.period)

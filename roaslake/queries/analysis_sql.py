@@ -217,3 +217,56 @@ SELECT campaign_id, today.spend_date, today.spend_eur, count(*) AS baseline_days
 FROM staged_insights AS today JOIN staged_insights AS earlier USING (campaign_id)
 WHERE earlier.spend_eur > 0 AND today.spend_date - earlier.spend_date BETWEEN 1 AND 28
 GROUP BY ALL HAVING baseline_days >= 7 AND today.spend_eur > 3 * median_spend_eur"""
+
+NET_ROAS = f"""{HISTORY},
+charges AS (
+    SELECT order_id::VARCHAR AS charged_id, {cents("vat")} AS vat, {cents("shipping")} AS shipping
+    FROM (FROM order_charges QUALIFY row_number() OVER (PARTITION BY order_id
+        ORDER BY {LOAD_NUMBER} DESC, vat DESC NULLS LAST, shipping DESC NULLS LAST) = 1)),
+refunds AS (
+    SELECT order_id::VARCHAR AS refunded_id, sum({cents("amount")}) AS refunded
+    FROM (FROM order_refunds QUALIFY row_number() OVER (PARTITION BY refund_id
+        ORDER BY {LOAD_NUMBER} DESC, order_id DESC NULLS LAST, amount DESC NULLS LAST) = 1)
+    GROUP BY ALL),
+net AS (
+    SELECT report_date, meta_spend_eur, revenue_eur, {euros("sum(vat)")} AS vat_eur,
+        {euros("sum(shipping)")} AS shipping_eur, {euros("sum(refunded)")} AS refunds_eur,
+        {euros("revenue_eur - vat_eur - shipping_eur - refunds_eur")} AS net_revenue_eur,
+        count(order_date) FILTER (charged_id IS NULL) AS orders_without_charges
+    FROM report
+    LEFT JOIN staged_orders ON order_date = report_date
+    LEFT JOIN charges ON charged_id = order_id
+    LEFT JOIN refunds ON refunded_id = order_id
+    GROUP BY report_date, meta_spend_eur, revenue_eur)
+SELECT *, {ratio("net_revenue_eur", "meta_spend_eur")} AS net_roas,
+    {ratio("sum(net_revenue_eur) OVER week", "sum(meta_spend_eur) OVER week")} AS net_roas_7d
+FROM net WINDOW week AS (ORDER BY report_date ROWS 6 PRECEDING)"""
+
+
+def _share(amount: str, numerator: str, denominator: str) -> str:
+    exact = ratio(f"{amount}::DECIMAL(28,2) * {numerator}", denominator)
+    return f"round({exact}, 2)::DECIMAL(18,2)"
+
+
+BUDGET_PACING = f"""{HISTORY},
+plans AS (
+    SELECT last_day(month) AS month_end, campaign_id::VARCHAR AS id, {cents("budget")} AS budget
+    FROM (FROM ad_budgets QUALIFY row_number() OVER (PARTITION BY last_day(month), campaign_id
+        ORDER BY {LOAD_NUMBER} DESC, budget DESC NULLS LAST) = 1)),
+facts AS (
+    FROM plans UNION ALL BY NAME
+    SELECT last_day(spend_date) AS month_end, campaign_id AS id, spend_date, spend_eur
+    FROM staged_insights),
+to_date AS (
+    SELECT report_date, if(grouping(id) = 1, 'total', 'campaign') AS scope, id AS campaign_id,
+        sum(budget)::DECIMAL(18,2) AS budget_eur,
+        {euros("sum(spend_eur) FILTER (spend_date <= report_date)")} AS spend_to_date_eur
+    FROM calendar LEFT JOIN facts ON month_end = last_day(report_date)
+    GROUP BY report_date, ROLLUP (id) HAVING grouping(id) = 1 OR count(month_end) > 0)
+SELECT *,
+    {_share("budget_eur", "day(report_date)", "day(last_day(report_date))")} AS planned_to_date_eur,
+    {ratio("spend_to_date_eur", "planned_to_date_eur")} AS pace,
+    {_share("spend_to_date_eur", "day(last_day(report_date))", "day(report_date)")}
+        AS projected_spend_eur,
+    (projected_spend_eur - budget_eur)::DECIMAL(18,2) AS projected_overrun_eur
+FROM to_date"""

@@ -5,6 +5,7 @@ A data folder holds one ``<name>.parquet`` for each of these tables:
 - ``raw_orders``, ``raw_insights``: everything loaded up to the morning of 1 January 2026;
 - ``incoming_orders``, ``incoming_insights``: the loads of the following week;
 - ``order_file_lines``, ``insight_file_lines``: unparsed landing files, one row per line;
+- ``order_charges``, ``order_refunds``, ``ad_budgets``: VAT and shipping, refunds, monthly plans;
 - ``load_log``: the loader's record of finished loads;
 - ``scheduled_runs``: the starts of the morning job.
 

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roaslake.frames import in_parallel, union_all
 from roaslake.functions.loads import LOAD_ID
-from roaslake.functions.sql import literal
+from roaslake.functions.money import money, money_sum
+from roaslake.functions.sql import literal, named
 from roaslake.operators import staging
-from roaslake.operators.loads import rows_per_load
+from roaslake.operators.loads import completed_loads, rows_per_load
 from roaslake.operators.reconcile import mark_restated_days
-from roaslake.plans import ingest
+from roaslake.plans import ingest, maintenance
 from roaslake.plans.current import CurrentRecords
+from roaslake.plans.models import Models
 from roaslake.plans.refresh import FirstOrderTable, IncrementalReport
 from roaslake.queries.dataset import history, incoming, table
 from roaslake.sources.folders import new_workspace
 from roaslake.sources.raw import ADS, SHOP, Source
 from roaslake.sources.report_store import ReportStore
-from roaslake.sources.tables import AppendTable, SnapshotTable
+from roaslake.sources.tables import AppendTable, RevisableTable, SnapshotTable
 
 
 def quarantine_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,55 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def rollback_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw every load that was not logged as completed, and list the records that fell back."""
+    workspace, models = new_workspace(spark, "rollback"), history(spark, data_dir)
+    report = IncrementalReport(f"{workspace}/state", ReportStore(spark, f"{workspace}/report"))
+
+    def aborted(source: Source) -> list[str]:
+        logged = completed_loads(table(spark, data_dir, "load_log"), source).select("load_id")
+        delivered = models.raw(source).select(LOAD_ID).distinct()
+        return [load_id for (load_id,) in delivered.subtract(logged).collect()]
+
+    raw_tables, load_ids, _ = in_parallel(
+        spark,
+        lambda: {source: _stored_copy(models, source) for source in (SHOP, ADS)},
+        lambda: {source: aborted(source) for source in (SHOP, ADS)},
+        lambda: report.refresh(models.raw_orders, models.raw_insights, models.period),
+    )
+    return maintenance.roll_back(raw_tables, report, load_ids, models.period)
+
+
+def compact_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the versions superseded before the lookback, and count what each load has left."""
+    models = history(spark, data_dir)
+
+    def compact(source: Source) -> DataFrame:
+        raw = _stored_copy(models, source)
+        maintenance.compact_history(raw, source, models.settings.clock)
+        kept = raw.read().select(LOAD_ID, *named(is_kept="true", euros=money(source.amount_column)))
+        return (
+            union_all([kept, raw.shelved(maintenance.ARCHIVE)])
+            .groupBy(*named(source=literal(source.name), load_id=LOAD_ID))
+            .agg(
+                *named(
+                    rows_before="count(*)",
+                    kept_rows="count(is_kept)",
+                    archived_rows="count_if(is_kept IS NULL)",
+                    kept_amount_eur=money_sum("euros"),
+                )
+            )
+        )
+
+    return union_all(in_parallel(spark, lambda: compact(SHOP), lambda: compact(ADS)))
+
+
+def _stored_copy(models: Models, source: Source) -> RevisableTable:
+    raw = RevisableTable(models.spark, new_workspace(models.spark, source.name), source.schema)
+    raw.append(models.raw(source))
+    return raw
+
+
 def _merge_incoming(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     records = CurrentRecords(spark, source, new_workspace(spark, f"current-{source.name}"))
     records.merge(history(spark, data_dir).raw(source))

@@ -1,10 +1,17 @@
 """What the queries in ``incremental`` return, in DuckDB's SQL, always by a full rebuild."""
 
+from collections.abc import Callable
+
 from roaslake.queries.models_sql import (
     ALL_INSIGHTS,
     ALL_ORDERS,
     HISTORY,
     HISTORY_AND_INCOMING,
+    INSIGHT_RANKING,
+    LOADED_AT,
+    ORDER_RANKING,
+    cents,
+    euros,
     staged_insights,
     staged_orders,
 )
@@ -62,3 +69,39 @@ WITH starts AS (
 SELECT * EXCLUDE (load_id, content), (row_number() OVER by_load)::INT AS version_no,
     load_id AS valid_from_load, lead(load_id) OVER by_load AS valid_to_load
 FROM starts WINDOW by_load AS (PARTITION BY order_id ORDER BY load_id::DECIMAL(38,18))"""
+
+
+def _fallbacks(source: str, table: str, staged: Callable[[str], str], record: str) -> str:
+    logged = f"(SELECT load_id FROM load_log WHERE status = 0 AND schema_name = '{source}')"
+    remaining = f"(FROM {table} WHERE _dlt_load_id IN {logged})"
+    return f"""
+    SELECT '{source}' AS source, was.id AS record_id, was.day AS spend_date,
+        if(stays.load_id IS NULL, 'removed', 'restored') AS change,
+        was.load_id AS withdrawn_load_id, was.amount AS withdrawn_amount_eur,
+        stays.load_id, stays.amount AS amount_eur
+    FROM (SELECT {record}, load_id FROM {staged(table)}) AS was (id, day, amount)
+    LEFT JOIN (SELECT {record}, load_id FROM {staged(remaining)}) AS stays (id, day, amount)
+        ON was.id IS NOT DISTINCT FROM stays.id AND was.day IS NOT DISTINCT FROM stays.day
+    WHERE was.load_id NOT IN {logged}"""
+
+
+ROLLBACK_LOADS = f"""
+{_fallbacks("shop", "raw_orders", staged_orders, "order_id, NULL::DATE, order_value_eur")}
+UNION ALL
+{_fallbacks("ads", "raw_insights", staged_insights, "campaign_id, spend_date, spend_eur")}"""
+
+
+def _compacted(source: str, table: str, key: str, ranking: str, amount: str) -> str:
+    return f"""
+    SELECT '{source}' AS source, _dlt_load_id AS load_id, count(*) AS rows_before,
+        count(*) FILTER (stays) AS kept_rows, count(*) FILTER (NOT stays) AS archived_rows,
+        {euros(f"sum({cents(amount)}) FILTER (stays)")} AS kept_amount_eur
+    FROM (SELECT *, {LOADED_AT} > TIMESTAMP '2025-12-04 05:30:00' AS is_new,
+        is_new OR row_number() OVER (PARTITION BY {key}, is_new ORDER BY {ranking}) = 1 AS stays
+        FROM {table})
+    GROUP BY ALL"""
+
+
+COMPACT_RAW_HISTORY = f"""
+{_compacted("shop", "raw_orders", "order_id", ORDER_RANKING, "total_price")}
+UNION ALL {_compacted("ads", "raw_insights", "date, campaign_id", INSIGHT_RANKING, "spend")}"""

@@ -4,21 +4,43 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roaslake.frames import in_parallel, summary_frame, union_all
-from roaslake.functions.money import MONEY, money_sum
-from roaslake.functions.sql import named
+from roaslake.functions.money import MONEY, as_money, money_sum
+from roaslake.functions.sql import literal, named
 from roaslake.operators.checks import ERROR, WARN
+from roaslake.operators.loads import is_loaded_by
 from roaslake.plans import build
 from roaslake.plans.alerting import REPORT_VARIABLE, backfill_alerts, run_alert
-from roaslake.plans.daily_run import PUBLISHED, STEPS, RunResult, run_daily
-from roaslake.plans.models import Models
-from roaslake.queries.dataset import NEW_YEAR, WEEK_LATER, history, history_and_incoming, inputs
+from roaslake.plans.catalog import catalog_name, publish_models
+from roaslake.plans.daily_run import PUBLISHED, STEPS, RunResult, run_daily, run_incrementally
+from roaslake.plans.models import Inputs, Models
+from roaslake.queries.dataset import (
+    NEW_YEAR,
+    WEEK_LATER,
+    history,
+    history_and_incoming,
+    incoming,
+    inputs,
+)
+from roaslake.settings import FreshnessLimits, Settings
 from roaslake.sources.folders import new_workspace
 from roaslake.sources.outbox import Outbox
+from roaslake.sources.raw import ADS, SHOP
 from roaslake.sources.report_store import ReportStore
+from roaslake.sources.tables import AppendTable
+
+_MODEL_AMOUNTS = {
+    "stage_orders": money_sum("order_value_eur"),
+    "stage_insights": money_sum("spend_eur"),
+    "first_orders": as_money("NULL"),
+    "daily_orders": money_sum("revenue_eur"),
+    "daily_spend": money_sum("spend_eur"),
+    "daily_performance": money_sum("revenue_eur"),
+}
 
 
 class _CutOff(Exception):
@@ -42,10 +64,8 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four mornings on one storage: three with ageing sources, then one with defective loads."""
     store, outbox = _new_storage(spark)
-    mornings = [
-        (inputs(data_dir, "raw"), replace(NEW_YEAR, clock=NEW_YEAR.clock + timedelta(days=days)))
-        for days in range(3)
-    ] + [(inputs(data_dir, "raw", "incoming"), WEEK_LATER)]
+    mornings = [(inputs(data_dir, "raw"), _days_after_new_year(days)) for days in range(3)]
+    mornings.append((inputs(data_dir, "raw", "incoming"), WEEK_LATER))
     rows = []
     for run_no, (sources, settings) in enumerate(mornings, start=1):
         result = run_daily(spark, sources, store, outbox, settings)
@@ -58,6 +78,44 @@ def daily_run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumnsRenamed({"report_rows": "stored_days", "revenue_eur": "stored_revenue_eur"})
 
 
+def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five mornings, each given only its new loads. On the fourth none come; ads may be late."""
+    workspace = new_workspace(spark, "job")
+    store, outbox = _storage(spark, workspace)
+    old, new = history(spark, data_dir), incoming(spark, data_dir)
+    first, second = _days_after_new_year(-22), _days_after_new_year(-21)
+    by_first, by_second = is_loaded_by(first.clock), is_loaded_by(second.clock)
+    late_ads = {ADS.name: FreshnessLimits(warn_after=timedelta(hours=30))}
+    mornings = [
+        (first, old, by_first),
+        (second, old, f"{by_second} AND NOT {by_first}"),
+        (NEW_YEAR, old, f"NOT {by_second}"),
+        (replace(_days_after_new_year(1), freshness=late_ads), new, "false"),
+        (WEEK_LATER, new, "true"),
+    ]
+    rows = []
+    for run_no, (settings, delivery, is_new) in enumerate(mornings, start=1):
+        loads = {source: raw.where(is_new) for source, raw in delivery.raw_by_source.items()}
+        result = run_incrementally(loads, f"{workspace}/state", store, outbox, settings)
+        statuses = {f"{source.source}_freshness": source.status for source in result.sources}
+        figures = _stored_figures(store, outbox) | _run_figures(result)
+        rows.append(figures | statuses | {"run_no": run_no})
+    return summary_frame(
+        spark,
+        rows,
+        "run_no int, report_date date, shop_freshness string, ads_freshness string, "
+        "outcome string, failed_checks bigint, failures bigint, action string, report_rows bigint, "
+        f"meta_spend_eur {MONEY}, revenue_eur {MONEY}, new_customers bigint, outbox_rows bigint",
+    ).withColumnsRenamed(
+        {
+            "report_rows": "stored_days",
+            "meta_spend_eur": "stored_spend_eur",
+            "revenue_eur": "stored_revenue_eur",
+            "new_customers": "stored_new_customers",
+        }
+    )
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: cut the morning job off at each step, restart it, and show the storage."""
 
@@ -100,6 +158,44 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other sessions find in the published models: as built, and after a week of loads."""
+    workspace, target = new_workspace(spark, "catalog"), f"marketing_{uuid4().hex}"
+    sources = Inputs(f"{workspace}/orders", f"{workspace}/insights")
+
+    def deliver(delivery: Models) -> None:
+        for source, raw in delivery.raw_by_source.items():
+            AppendTable(spark, *sources.locations(source), source.schema).append(raw)
+
+    def read_elsewhere(phase: str) -> list[dict]:
+        session = spark.newSession()
+        figures = (
+            session.table(catalog_name(target, model.model)).agg(
+                *named(
+                    phase=literal(phase),
+                    model=literal(model.model),
+                    layer=literal(model.layer),
+                    materialized=literal(model.materialized),
+                    row_count="count(*)",
+                    amount_eur=_MODEL_AMOUNTS[model.model],
+                )
+            )
+            for model in map(build.ModelResult, build.LAYERS)
+        )
+        return [row.asDict() for row in union_all(figures).collect()]
+
+    deliver(history(spark, data_dir))
+    publish_models(Models(spark, sources, NEW_YEAR), target, workspace)
+    built = read_elsewhere("built")
+    deliver(incoming(spark, data_dir))
+    return summary_frame(
+        spark,
+        built + read_elsewhere("loaded"),
+        "phase string, model string, layer string, materialized string, row_count bigint, "
+        f"amount_eur {MONEY}",
+    )
+
+
 def daily_roas_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert job alone: yesterday's row of the stored report, its action and its message."""
     store, outbox = _new_storage(spark)
@@ -118,6 +214,10 @@ def alert_outbox_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _days_after_new_year(days: int) -> Settings:
+    return replace(NEW_YEAR, clock=NEW_YEAR.clock + timedelta(days=days))
+
+
 def _new_storage(spark: SparkSession) -> tuple[ReportStore, Outbox]:
     return _storage(spark, new_workspace(spark, "job"))
 
@@ -133,6 +233,7 @@ def _run_figures(result: RunResult) -> dict:
         "outcome": result.outcome,
         "failed_checks": result.count_checks(ERROR),
         "warned_checks": result.count_checks(WARN),
+        "failures": sum(check.failures for check in result.checks) if result.checks else None,
         "action": result.action,
         "text": result.text,
     }
@@ -145,7 +246,7 @@ def _stored_figures(store: ReportStore, outbox: Outbox) -> dict:
             report_rows="count_if(action IS NULL)",
             meta_spend_eur=money_sum("meta_spend_eur"),
             revenue_eur=money_sum("revenue_eur"),
-            new_customers="sum(new_customers)",
+            new_customers="ifnull(sum(new_customers), 0)",
             outbox_rows="count(action)",
             action="max_by(action, report_date) FILTER (WHERE action IS NOT NULL)",
             text="max_by(text, report_date) FILTER (WHERE action IS NOT NULL)",

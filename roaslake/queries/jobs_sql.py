@@ -6,6 +6,7 @@ from roaslake.queries.models_sql import (
     ALL_ORDERS,
     HISTORY,
     HISTORY_AND_INCOMING,
+    LOADED_AT,
     YEAR_END,
     euros,
     models,
@@ -95,3 +96,56 @@ SELECT report_date, action, backfill_no, text, payload
 FROM (SELECT 1 AS backfill_no, * FROM ({HISTORY} {_ALERTS})
     UNION ALL SELECT 2, * FROM ({HISTORY_AND_INCOMING} {_ALERTS}))
 QUALIFY backfill_no = min(backfill_no) OVER (PARTITION BY report_date, action)"""
+
+
+def _morning(run_no: int, day: str, orders: str, insights: str, warn_hours: str = "26") -> str:
+    return f"""(
+    {models(orders, insights, f"DATE '{day}' - 1")},
+    statuses AS ({freshness_at(f"TIMESTAMP '{day} 05:30:00'", orders, insights, warn_hours)})
+    SELECT {run_no} AS run_no, *,
+        (SELECT status FROM statuses WHERE source = 'shop') AS shop_freshness,
+        (SELECT status FROM statuses WHERE source = 'ads') AS ads_freshness,
+        if(freshness = 'error', NULL, (SELECT sum(failures) FROM ({CHECK_RESULTS})))::BIGINT
+            AS failures
+    FROM ({_run_on(day, orders, insights)}))"""
+
+
+def _early_morning(run_no: int, day: str) -> str:
+    so_far = f"WHERE {LOADED_AT} <= TIMESTAMP '{day} 05:30:00'"
+    return _morning(run_no, day, f"(FROM raw_orders {so_far})", f"(FROM raw_insights {so_far})")
+
+
+_LATE_ADS = "if(source = 'ads', 30, 26)"
+INCREMENTAL_DAILY_RUN = f"""
+SELECT run_no, report_date, shop_freshness, ads_freshness, outcome, failed_checks, failures, action,
+    {number("last_value(report_rows IGNORE NULLS) OVER so_far")} AS stored_days,
+    {euros("last_value(meta_spend_eur IGNORE NULLS) OVER so_far")} AS stored_spend_eur,
+    {euros("last_value(revenue_eur IGNORE NULLS) OVER so_far")} AS stored_revenue_eur,
+    {number("last_value(new_customers IGNORE NULLS) OVER so_far")} AS stored_new_customers,
+    count(text) OVER so_far AS outbox_rows
+FROM ({_early_morning(1, "2025-12-10")}
+    UNION ALL {_early_morning(2, "2025-12-11")}
+    UNION ALL {_morning(3, "2026-01-01", "raw_orders", "raw_insights")}
+    UNION ALL {_morning(4, "2026-01-02", "raw_orders", "raw_insights", _LATE_ADS)}
+    UNION ALL {_morning(5, "2026-01-08", ALL_ORDERS, ALL_INSIGHTS)})
+WINDOW so_far AS (ORDER BY run_no)"""
+
+_MODEL_FIGURES = f"""
+SELECT model, layer, if(layer = 'marts', 'table', 'view') AS materialized, row_count, amount_eur
+FROM (
+    SELECT 'stage_orders' AS model, 'staging' AS layer, count(*) AS row_count,
+        {euros("sum(order_value_eur)")} AS amount_eur FROM staged_orders
+    UNION ALL SELECT 'stage_insights', 'staging', count(*), {euros("sum(spend_eur)")}
+        FROM staged_insights
+    UNION ALL SELECT 'first_orders', 'intermediate', count(*), NULL FROM firsts
+    UNION ALL SELECT 'daily_orders', 'intermediate', count(*), {euros("sum(revenue_eur)")}
+        FROM order_days
+    UNION ALL SELECT 'daily_spend', 'intermediate', count(*), {euros("sum(spend_eur)")}
+        FROM spend_days
+    UNION ALL SELECT 'daily_performance', 'marts', count(*), {euros("sum(revenue_eur)")}
+        FROM report)"""
+PUBLISH_MODEL_CATALOG = f"""
+SELECT 'built' AS phase, * FROM ({HISTORY}{_MODEL_FIGURES})
+UNION ALL SELECT 'loaded', * FROM ({HISTORY}{_MODEL_FIGURES}) WHERE materialized = 'table'
+UNION ALL SELECT 'loaded', * FROM ({HISTORY_AND_INCOMING}{_MODEL_FIGURES})
+    WHERE materialized = 'view'"""

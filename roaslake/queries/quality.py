@@ -15,7 +15,7 @@ _DELIVERY_COUNTS = ("n_records", "n_loads", "conflicting_loads")
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each source's newest load is: a warning after 26 hours, an error after 48."""
     models = history(spark, data_dir)
-    return freshness.source_freshness(models.raw_by_source, models.settings)
+    return freshness.source_freshness(models.raw_by_source, models.settings).drop("unreadable_load")
 
 
 def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,9 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undersized_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loads with less than half the usual rows, which freshness lets through."""
-    return anomalies.undersized_loads(history_and_incoming(spark, data_dir).raw_by_source)
+    """The loads with no records or less than half the usual ones, which freshness lets through."""
+    sources = history_and_incoming(spark, data_dir).raw_by_source
+    return anomalies.undersized_loads(sources, table(spark, data_dir, "load_log"))
 
 
 def repeated_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:

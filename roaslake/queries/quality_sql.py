@@ -17,15 +17,17 @@ def _seconds(start: str, end: str) -> str:
     return f"((epoch_us({end}) - epoch_us({start})) // 1000000)"
 
 
-def _freshness_status(age: str) -> str:
+def _freshness_status(age: str, warn_hours: str = "26") -> str:
     return f"""CASE WHEN {age} IS NULL OR {age} > 48 * 3600 THEN 'error'
-        WHEN {age} > 26 * 3600 THEN 'warn' ELSE 'pass' END"""
+        WHEN {age} > {warn_hours} * 3600 THEN 'warn' ELSE 'pass' END"""
 
 
-def freshness_at(clock: str, orders: str = "raw_orders", insights: str = "raw_insights") -> str:
+def freshness_at(
+    clock: str, orders: str = "raw_orders", insights: str = "raw_insights", warn_hours: str = "26"
+) -> str:
     return f"""
     SELECT *, {_seconds("max_loaded_at", clock)} AS age_seconds,
-        {_freshness_status("age_seconds")} AS status
+        {_freshness_status("age_seconds", warn_hours)} AS status
     FROM (SELECT 'shop' AS source, max({LOADED_AT}) AS max_loaded_at FROM {orders}
         UNION ALL SELECT 'ads', max({LOADED_AT}) FROM {insights})"""
 
@@ -155,16 +157,32 @@ SELECT source, load_id,
 FROM delivered FULL JOIN logged USING (source, load_id)"""
 
 UNDERSIZED_LOADS = f"""
-SELECT source, _dlt_load_id AS load_id, {LOADED_AT} AS loaded_at, row_count,
-    median(row_count) OVER (PARTITION BY source ORDER BY {LOAD_NUMBER}
-        ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS usual_rows
-FROM (SELECT source, _dlt_load_id, count(*) AS row_count FROM {DELIVERED_ROWS} GROUP BY ALL)
-QUALIFY 2 * row_count < usual_rows"""
-
-REPEATED_CHECKOUTS = f"""{HISTORY}
-SELECT order_date, count(*) AS repeated_orders,
-    {euros("sum(order_value_eur)")} AS repeated_revenue_eur
-FROM (FROM staged_orders WHERE customer_id IS NOT NULL AND order_value_eur > 0
-    QUALIFY created_at_utc - INTERVAL 10 MINUTE < lag(created_at_utc) OVER (
-        PARTITION BY customer_id, order_value_eur ORDER BY created_at_utc))
+WITH sized AS (
+    SELECT source, _dlt_load_id AS load_id, {LOADED_AT} AS loaded_at, key_count,
+        {berlin_date(LOADED_AT)} AS day,
+        row_number() OVER (PARTITION BY source, day ORDER BY key_count DESC, {LOAD_NUMBER}) > 1
+            AS adds_to_main_load
+    FROM (SELECT source, load_id AS _dlt_load_id, key_count FROM ({LOAD_AUDIT})))
+FROM (
+    SELECT source, load_id, loaded_at, key_count,
+        (SELECT median(key_count) FROM sized WHERE NOT adds_to_main_load
+            AND source = own.source AND own.day - day BETWEEN 1 AND 14) AS usual_keys,
+        adds_to_main_load
+    FROM sized AS own)
+WHERE key_count = 0 OR 2 * key_count < usual_keys"""
+
+REPEATED_CHECKOUTS = f"""{HISTORY},
+paid AS (
+    FROM staged_orders
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND order_value_eur > 0),
+accounts AS (
+    SELECT customer_id, count(*) > greatest(max(order_date) - min(order_date) + 1, 30) AS collective
+    FROM paid GROUP BY ALL)
+SELECT order_date, count(*) FILTER (NOT collective) AS repeated_orders,
+    {euros("sum(order_value_eur) FILTER (NOT collective)")} AS repeated_revenue_eur,
+    count(*) FILTER (collective) AS collective_matches,
+    {euros("sum(order_value_eur) FILTER (collective)")} AS collective_revenue_eur
+FROM (FROM paid QUALIFY created_at_utc - INTERVAL 10 MINUTE < lag(created_at_utc) OVER (
+    PARTITION BY customer_id, order_value_eur ORDER BY created_at_utc))
+JOIN accounts USING (customer_id)
 GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """The parameters of a run."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -27,6 +28,18 @@ class Period:
         return f"{day} BETWEEN {literal(self.first)} AND {literal(self.last)}"
 
 
+@dataclass(frozen=True)
+class FreshnessLimits:
+    """The ages of a source's newest load above which freshness warns, and stops the run."""
+
+    warn_after: timedelta = timedelta(hours=26)
+    error_after: timedelta = timedelta(hours=48)
+
+    def __post_init__(self) -> None:
+        if self.warn_after > self.error_after:
+            raise ValueError("warn_after must not exceed error_after")
+
+
 @dataclass(frozen=True)
 class Settings:
     """What a run needs to know besides where its data lies.
@@ -37,22 +50,21 @@ class Settings:
         start_date: The first day of the report.
         threshold: A daily ROAS strictly below this raises an alert.
         time_zone: The zone in which the ad account counts days; orders are dated in it too.
-        warn_after: The age of a source's newest load above which freshness warns.
-        error_after: The age above which freshness fails and stops the run.
+        freshness: Limits by source name; a source that is not named has the default ones.
     """
 
     clock: datetime = field(default_factory=lambda: datetime.now(UTC))
     start_date: date = DEFAULT_START_DATE
     threshold: float = DEFAULT_THRESHOLD
     time_zone: str = DEFAULT_TIME_ZONE
-    warn_after: timedelta = timedelta(hours=26)
-    error_after: timedelta = timedelta(hours=48)
+    freshness: Mapping[str, FreshnessLimits] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.clock.tzinfo is None:
             object.__setattr__(self, "clock", self.clock.replace(tzinfo=UTC))
-        if self.warn_after > self.error_after:
-            raise ValueError("warn_after must not exceed error_after")
+
+    def limits_of(self, source_name: str) -> FreshnessLimits:
+        return self.freshness.get(source_name, FreshnessLimits())
 
     @property
     def last_closed_day(self) -> date:

@@ -1,24 +1,33 @@
 """Large keyed state for incremental jobs, as an ordinary bucketed Spark table.
 
 An update only appends a partition with the rows that changed. Because all partitions are bucketed
-by the key, joining a batch to the table or grouping the table by key shuffles none of it.
+by the key, joining a batch to the table or grouping the table by key shuffles none of it. Files are
+sorted by the key, so a lookup skips the pages outside the batch's key ranges.
 """
 
 import hashlib
 import json
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roaslake.frames import input_bytes, union_all
 from roaslake.functions.sql import literal, named
 from roaslake.sources.folders import Folder
 
+BUCKET_BYTES = 128 << 20
 MAX_LIVE_PARTS = 32
+MAX_KEY_RANGES = 64
 
+# Small state is spread over the cores too, as long as each gets this much.
+_LEAST_BUCKET_BYTES = 1 << 20
 _LAYOUT_FILE = "_layout.json"
+_AS_NUMBER = {"bigint": "double({})", "date": "unix_date({})"}
 
 
 class _Part(NamedTuple):
@@ -26,22 +35,21 @@ class _Part(NamedTuple):
 
     version: int
     is_base: bool
-
-    @property
-    def name(self) -> str:
-        return f"{'base' if self.is_base else 'change'}-{self.version}"
+    buckets: int
+    name: str
 
 
 class ChangeLog:
     """Rows appended in numbered versions: partitions ``part=change-1``, ``part=change-2``, ….
 
+    When reads would span more than ``MAX_LIVE_PARTS`` partitions, or buckets would outgrow twice
+    ``BUCKET_BYTES``, the table is compacted into ``part=base-N-B``. Later reads start there, and
+    later changes use its B buckets.
+
     Args:
-        keys: The columns to bucket and look up by.
-        condense: Reduces the rows of all versions to the fewest with the same meaning. When reads
-            would span more than ``MAX_LIVE_PARTS`` partitions, its result is stored as
-            ``part=base-N``, and later reads start there.
-        buckets: How many buckets a new table gets; by default one per core of the cluster. A bucket
-            is read by one task, so choose enough of them for the size that the table will reach.
+        keys: The columns to bucket, sort and look up by.
+        condense: Reduces the rows of all versions to the fewest with the same meaning.
+        buckets: How many buckets a new table starts with; by default enough for its first input.
     """
 
     def __init__(
@@ -56,24 +64,38 @@ class ChangeLog:
         self._folder = Folder(spark, location)
         self._keys = list(keys)
         self._condense = condense
-        self._new_buckets = buckets or spark.sparkContext.defaultParallelism
+        self._first_buckets = buckets
         self._registered: set[_Part] = set()
 
     def version(self) -> int:
         """The number of the newest version, 0 while there is none."""
         return max((part.version for part in self._parts()), default=0)
 
-    def append(self, rows: DataFrame, version: int) -> None:
+    def buckets(self) -> int:
+        """The number of buckets now. There must be at least one version."""
+        return self._parts()[-1].buckets
+
+    def make_room(self, batch: DataFrame) -> None:
+        """Compact the table if it has too many parts, or too few buckets for itself or a batch."""
+        live = _from_last_base(self._parts())
+        if not live:
+            return
+        needed = math.ceil(max(self._size(live), input_bytes(batch)) / BUCKET_BYTES)
+        if needed > 2 * live[-1].buckets or len(live) >= MAX_LIVE_PARTS:
+            buckets = max(needed, live[-1].buckets)
+            self._write(self._condense(self.read()), f"base-{live[-1].version}-{buckets}", buckets)
+
+    def append(self, rows: DataFrame, version: int, even_if_empty: bool = True) -> None:
         """Publish the rows of a new version, whole or not at all."""
-        if not self._folder.contains(_LAYOUT_FILE):
-            layout = {"buckets": self._new_buckets, "columns": dict(rows.dtypes)}
-            self._folder.write_text(_LAYOUT_FILE, json.dumps(layout))
-        self._write(rows, _Part(version, is_base=False))
-        if len(_from_last_base(self._parts())) > MAX_LIVE_PARTS:
-            self._write(self._condense(self.read()), _Part(version, is_base=True))
+        self.make_room(rows)
+        if self._folder.contains(_LAYOUT_FILE):
+            buckets = self.buckets() if self.version() else self._layout["buckets"]
+        else:
+            buckets = self._first_buckets or self._buckets_for(input_bytes(rows))
+        self._write(rows, f"change-{version}", buckets, even_if_empty)
 
     def read(self, since: int | None = None) -> DataFrame:
-        """The rows of all versions, with ``is_recent`` for those after version ``since``.
+        """The rows of all versions with their ``log_version``; ``is_recent`` if after ``since``.
 
         There must be at least one version.
         """
@@ -81,65 +103,98 @@ class ChangeLog:
         since = parts[-1].version if since is None else since
         earlier = _from_last_base([part for part in parts if part.version <= since])
         recent = [part for part in parts if part.version > since and not part.is_base]
-        self._register(earlier + recent)
-        return self._spark.sql(
-            f"SELECT * EXCEPT (part), {_is_one_of(recent)} AS is_recent "
-            f"FROM {self._table} WHERE {_is_one_of(earlier + recent)}"
+        layouts = (list(same) for _, same in groupby(earlier + recent, lambda part: part.buckets))
+        return union_all(
+            self._spark.sql(
+                "SELECT * EXCEPT (part), int(split_part(part, '-', 2)) AS log_version, "
+                f"{_is_one_of(recent)} AS is_recent "
+                f"FROM {self._table_of(same)} WHERE {_is_one_of(same)}"
+            )
+            for same in layouts
         )
 
     def lookup(self, wanted: DataFrame, since: int | None = None) -> DataFrame:
         """Like ``read``, reduced to the keys that occur in ``wanted``.
 
-        Each task holds one bucket's wanted keys and streams the stored rows past them. A null-safe
-        join could not use the buckets, so rows with a null in their key are always included.
+        A null-safe join could not use the buckets. So if a wanted key has a null in it, all stored
+        keys that have one are included.
         """
-        rows = self.read(since)
-        keys = wanted.select(*self._keys).distinct().repartition(self._buckets, *self._keys)
-        null_keyed = rows.where(" OR ".join(f"{key} IS NULL" for key in self._keys))
-        return rows.join(keys.hint("shuffle_hash"), self._keys, "left_semi").unionByName(null_keyed)
+        rows, keys, lead = self.read(since), wanted.select(*self._keys), self._keys[0]
+        has_null = " OR ".join(f"{key} IS NULL" for key in self._keys)
+        extent = named(low=f"min({lead})", high=f"max({lead})", nulls=f"any({has_null})")
+        low, high, nulls = keys.agg(*extent).first()
+        in_ranges = " OR ".join(
+            f"{lead} BETWEEN {literal(first)} AND {literal(last)}"
+            for first, last in self._key_ranges(keys, low, high)
+        )
+        by_bucket = keys.distinct().repartition(self.buckets(), *self._keys)
+        found = rows.where(in_ranges).join(by_bucket, self._keys, "left_semi")
+        return found.unionByName(rows.where(has_null)) if nulls else found
+
+    def _key_ranges(self, keys: DataFrame, low: object, high: object) -> Sequence[tuple]:
+        """Ranges that cover the first key column. For small state, finding gaps would not pay."""
+        lead, kind = keys.dtypes[0]
+        if kind not in _AS_NUMBER or self._size(_from_last_base(self._parts())) < BUCKET_BYTES:
+            return [(low, high)]
+        scale = ", ".join(_AS_NUMBER[kind].format(at) for at in (lead, literal(low), literal(high)))
+        cells = keys.groupBy(*named(cell=f"width_bucket({scale} + 1, {MAX_KEY_RANGES})"))
+        return cells.agg(*named(low=f"min({lead})", high=f"max({lead})")).drop("cell").collect()
 
     def _parts(self) -> list[_Part]:
-        found = (name.removeprefix("part=").split("-") for name in self._folder.names("part="))
-        return sorted(_Part(int(version), is_base=kind == "base") for kind, version in found)
+        found = []
+        for name in (entry.removeprefix("part=") for entry in self._folder.names("part=")):
+            kind, version, *rest = name.split("-")
+            found.append(_Part(int(version), kind == "base", int(rest[0]) if rest else 0, name))
+        parts: list[_Part] = []
+        for part in sorted(found):
+            inherited = parts[-1].buckets if parts else self._layout["buckets"]
+            parts.append(part._replace(buckets=part.buckets or inherited))
+        return parts
+
+    def _size(self, parts: Sequence[_Part]) -> int:
+        return sum(self._folder.size(f"part={part.name}") for part in parts)
+
+    def _buckets_for(self, size: int) -> int:
+        busy_cores = min(self._spark.sparkContext.defaultParallelism, size // _LEAST_BUCKET_BYTES)
+        return max(math.ceil(size / BUCKET_BYTES), busy_cores, 1)
 
     @cached_property
     def _layout(self) -> dict:
         return json.loads(self._folder.read_text(_LAYOUT_FILE))
 
-    @cached_property
-    def _table(self) -> str:
-        """The catalog name. State that is rebuilt with another layout gets a table of its own."""
-        identity = f"{self._folder.location} {self._layout}"
-        return f"roaslake_{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
-
-    @property
-    def _buckets(self) -> int:
-        return self._layout["buckets"]
-
-    def _write(self, rows: DataFrame, part: _Part) -> None:
+    def _write(self, rows: DataFrame, name: str, buckets: int, even_if_empty: bool = True) -> None:
         """Spark buckets only named tables, so the draft is briefly one. Its files outlive it."""
-        typed = {name: f"CAST({name} AS {kind})" for name, kind in self._layout["columns"].items()}
-        by_bucket = rows.select(*named(**typed)).repartition(self._buckets, *self._keys)
-        writer = by_bucket.write.bucketBy(self._buckets, *self._keys)
+        is_new = not self._folder.contains(_LAYOUT_FILE)
+        layout = {"buckets": buckets, "columns": dict(rows.dtypes)} if is_new else self._layout
+        typed = {column: f"CAST({column} AS {kind})" for column, kind in layout["columns"].items()}
+        by_bucket = rows.select(*named(**typed)).repartition(buckets, *self._keys)
+        writer = by_bucket.write.bucketBy(buckets, *self._keys).sortBy(*self._keys)
         draft_table = f"roaslake_draft_{uuid4().hex}"
         with self._folder.draft() as draft:
             writer.saveAsTable(draft_table, format="parquet", path=draft)
             self._spark.sql(f"DROP TABLE {draft_table}")
-            self._folder.publish(draft, f"part={part.name}")
-
-    def _register(self, parts: Sequence[_Part]) -> None:
-        """Make the folder and some parts known to the catalog. The files alone hold the state."""
-        if not self._registered:
-            schema = ", ".join(f"{name} {kind}" for name, kind in self._layout["columns"].items())
+            if even_if_empty or Folder(self._spark, draft).names("part-"):
+                if is_new:
+                    self._folder.write_text(_LAYOUT_FILE, json.dumps(layout))
+                self._folder.publish(draft, f"part={name}")
+
+    def _table_of(self, parts: Sequence[_Part]) -> str:
+        """A catalog table for parts with equal buckets. The files alone hold the state."""
+        buckets, columns = parts[0].buckets, self._layout["columns"]
+        identity = f"{self._folder.location} {buckets} {columns}"
+        table = f"roaslake_{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
+        if unknown := set(parts) - self._registered:
+            schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+            keys = ", ".join(self._keys)
             self._spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._table} ({schema}, part string) USING parquet "
-                f"PARTITIONED BY (part) CLUSTERED BY ({', '.join(self._keys)}) "
-                f"INTO {self._buckets} BUCKETS LOCATION {literal(self._folder.location)}"
+                f"CREATE TABLE IF NOT EXISTS {table} ({schema}, part string) USING parquet "
+                f"PARTITIONED BY (part) CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+                f"INTO {buckets} BUCKETS LOCATION {literal(self._folder.location)}"
             )
-        if unknown := set(parts) - self._registered:
             partitions = " ".join(f"PARTITION (part = {literal(part.name)})" for part in unknown)
-            self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+            self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
             self._registered |= unknown
+        return table
 
 
 def _from_last_base(parts: list[_Part]) -> list[_Part]:

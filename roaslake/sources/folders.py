@@ -56,9 +56,16 @@ class Folder:
     def exists(self) -> bool:
         return self.contains(".")
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._entry("."))
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if not self.exists():

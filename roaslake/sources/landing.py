@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from roaslake.frames import broadcast_if_small
+from roaslake.frames import broadcast_if_small, empty_frame
 from roaslake.functions.sql import literal, named
 
+MANIFEST_SCHEMA = "piece string, file_name string, lines_before bigint"
+
 _CR = literal("\r")
 
 
@@ -29,20 +31,30 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return lines.select("*", *named(position="monotonically_increasing_id()"))
 
 
-def number_lines(positioned: DataFrame) -> DataFrame:
+def number_lines(positioned: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Turn positions into ``line_no``, counted from 1 per file.
 
     Only the sizes of a file's blocks are brought together, never its lines. The input is read
     twice and must be cached, so that both reads see the same positions.
+
+    A sender that splits large files lists them in a ``manifest``: each ``piece`` with the original
+    ``file_name`` and the ``lines_before`` it. Their lines then get the original's name and numbers.
     """
-    blocks = positioned.groupBy("file_name", "block_start").agg(
+    scanned = positioned.withColumnRenamed("file_name", "piece")
+    blocks = scanned.groupBy("piece", "block_start").agg(
         *named(size="count(*)", last_position="max(position)")
     )
-    last_line_no = "sum(size) OVER (PARTITION BY file_name ORDER BY block_start)"
-    shift = f"{last_line_no} - last_position"
-    shifts = blocks.select("file_name", "block_start", *named(shift=shift))
+    if manifest is None:
+        manifest = empty_frame(positioned.sparkSession, MANIFEST_SCHEMA)
+    so_far = "sum(size) OVER (PARTITION BY piece ORDER BY block_start)"
+    last_line_no = f"ifnull(lines_before, 0) + {so_far}"
+    shifts = blocks.join(manifest, "piece", "left").select(
+        "piece",
+        "block_start",
+        *named(file_name="ifnull(file_name, piece)", shift=f"{last_line_no} - last_position"),
+    )
     return (
-        positioned.join(broadcast_if_small(shifts), ["file_name", "block_start"])
+        scanned.join(broadcast_if_small(shifts), ["piece", "block_start"])
         .select("*", *named(line_no="position + shift"))
-        .drop("block_start", "position", "shift")
+        .drop("piece", "block_start", "position", "shift")
     )

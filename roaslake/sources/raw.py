@@ -1,15 +1,17 @@
 """The two raw sources. The loader only appends, so each holds many versions of every record."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roaslake.frames import union_all
 from roaslake.functions.dates import instant_of
 from roaslake.functions.loads import LOAD_ID
-from roaslake.functions.sql import named
-from roaslake.sources.folders import is_path
+from roaslake.functions.sql import literal, named, select_list
+from roaslake.sources.folders import Folder, is_path
+from roaslake.sources.tables import RevisableTable
 
 
 class SchemaError(ValueError):
@@ -25,7 +27,7 @@ class Source:
         columns: The declared type of each required column.
         keys: The columns that identify a record; null counts as one value.
         id_column: The id of the order or campaign.
-        time_column: The instant or day that the record belongs to.
+        time_column: The instant or day that the record belongs to, unless its order decides.
         amount_column: The record's amount in euros.
     """
 
@@ -33,7 +35,7 @@ class Source:
     columns: Mapping[str, str]
     keys: tuple[str, ...]
     id_column: str
-    time_column: str
+    time_column: str | None
     amount_column: str
 
     @property
@@ -80,22 +82,57 @@ ADS = Source(
 
 SOURCES = {source.name: source for source in (SHOP, ADS)}
 
+# Further tables that come with the loads of these two sources.
+CHARGES = Source(
+    name="charges",
+    columns={"order_id": "bigint", "vat": "double", "shipping": "double", LOAD_ID: "string"},
+    keys=("order_id",),
+    id_column="order_id",
+    time_column=None,
+    amount_column="vat",
+)
+
+REFUNDS = Source(
+    name="refunds",
+    columns={"refund_id": "bigint", "order_id": "bigint", "amount": "double", LOAD_ID: "string"},
+    keys=("refund_id",),
+    id_column="refund_id",
+    time_column=None,
+    amount_column="amount",
+)
+
+BUDGETS = Source(
+    name="budgets",
+    columns={"month": "date", "campaign_id": "bigint", "budget": "double", LOAD_ID: "string"},
+    keys=("month", "campaign_id"),
+    id_column="campaign_id",
+    time_column="month",
+    amount_column="budget",
+)
+
 # Ids and amounts that come as text or decimals stay so: converting could lose letters or digits.
-_IDS_AND_AMOUNTS = {"order_id", "customer_id", "campaign_id", "total_price", "spend"}
+_IDS = {"order_id", "customer_id", "campaign_id", "refund_id"}
+_AMOUNTS = {"total_price", "spend", "vat", "shipping", "amount", "budget"}
+_ZERO_FRACTION = literal(r"^(-?[0-9]+)\.0*$")
 
 
 def read_source(spark: SparkSession, source: Source, *locations: str) -> DataFrame:
-    """Every delivered row of a source, from one or more Parquet folders or catalog tables."""
-    parts = [
-        conform(spark.read.parquet(place) if is_path(place) else spark.table(place), source)
-        for place in locations
-    ]
-    types = [dict(part.dtypes) for part in parts]
-    mixed = {name for name in source.columns if len({kinds[name] for kinds in types}) > 1}
-    if mixed:
-        common = {name: f"string({name})" if name in mixed else name for name in source.columns}
-        parts = [part.select(*named(**common)) for part in parts]
-    return union_all(parts)
+    """Every delivered row of a source, from one or more Parquet folders or catalog tables.
+
+    A folder without data files has no rows; one that does not exist is an error.
+    """
+    tables = [_open(spark, source, _current(spark, source, place)) for place in locations]
+    return union_all(map(_projected, tables, _common_columns(tables, source)))
+
+
+def source_sql(spark: SparkSession, source: Source, *locations: str) -> str:
+    """The rows of ``read_source`` as SQL that any session can run, and that sees later loads."""
+    places = [_current(spark, source, place) for place in locations]
+    columns = _common_columns([_open(spark, source, place) for place in places], source)
+    names = [f"parquet.`{Folder(spark, p).location}`" if is_path(p) else p for p in places]
+    return " UNION ALL ".join(
+        f"SELECT {select_list(**own)} FROM {name}" for own, name in zip(columns, names)
+    )
 
 
 def conform(table: DataFrame, source: Source) -> DataFrame:
@@ -104,20 +141,53 @@ def conform(table: DataFrame, source: Source) -> DataFrame:
     Raises:
         SchemaError: A required column is missing, or an instant is not stored as a timestamp.
     """
-    found = {name.lower(): kind for name, kind in table.dtypes}
-    missing = [name for name in source.columns if name not in found]
-    if missing:
-        raise SchemaError(f"source '{source.name}' lacks the columns {', '.join(missing)}")
-    if table.dtypes == list(source.columns.items()):
-        return table
-    columns = {name: _conformed(name, found[name], kind) for name, kind in source.columns.items()}
-    return table.select(*named(**columns))
+    return _projected(table, *_common_columns([table], source))
+
+
+def _current(spark: SparkSession, source: Source, place: str) -> str:
+    """Where the rows are. That of a ``RevisableTable`` changes with every revision."""
+    table = RevisableTable(spark, place, source.schema) if is_path(place) else None
+    return table.rows_location if table and table.exists() else place
+
 
+def _open(spark: SparkSession, source: Source, place: str) -> DataFrame:
+    if not is_path(place):
+        return spark.table(place)
+    try:
+        return spark.read.parquet(place)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(source.schema).parquet(place, recursiveFileLookup=True)
 
-def _conformed(name: str, found: str, declared: str) -> str:
-    if name in _IDS_AND_AMOUNTS and found.startswith(("string", "decimal")):
-        return name
+
+def _projected(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return table if table.columns == list(columns.values()) else table.select(*named(**columns))
+
+
+def _common_columns(tables: Sequence[DataFrame], source: Source) -> list[dict[str, str]]:
+    """Each table's SQL for the source's columns. Those whose types would differ become text."""
+    found = [{name.lower(): kind for name, kind in table.dtypes} for table in tables]
+    missing = [name for name in source.columns if not all(name in kinds for kinds in found)]
+    if missing:
+        raise SchemaError(f"source '{source.name}' lacks the columns {', '.join(missing)}")
+    columns: list[dict[str, str]] = [{} for _ in tables]
+    for name, declared in source.columns.items():
+        values, kinds = zip(*(_conformed(name, own[name], declared) for own in found))
+        for own, value in zip(columns, values):
+            own[name] = value if len(set(kinds)) == 1 else f"string({value})"
+    return columns
+
+
+def _conformed(name: str, found: str, declared: str) -> tuple[str, str]:
+    """A column's SQL and type. An id that is a whole number is spelt without a fraction."""
+    if name in _IDS and found == "string":
+        return f"regexp_replace({name}, {_ZERO_FRACTION}, '$1')", found
+    if name in _IDS and found.startswith("decimal") and not found.endswith(",0)"):
+        return f"if({name} = floor({name}), string(floor({name})), string({name}))", "string"
+    if found == declared or name in _IDS | _AMOUNTS and found.startswith(("string", "decimal")):
+        return name, found
     if declared == "timestamp_ntz" and not found.startswith("timestamp"):
         raise SchemaError(f"column {name} must be a timestamp, not {found}")
     value = instant_of(name) if found == "timestamp" else name
-    return f"CAST({value} AS {declared})"
+    return f"CAST({value} AS {declared})", declared

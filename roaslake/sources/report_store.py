@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roaslake.frames import empty_frame
 from roaslake.functions.money import MONEY, RATIO
 from roaslake.functions.sql import literal, named
 from roaslake.sources.folders import Folder, is_path
@@ -51,10 +52,11 @@ class ReportStore(SnapshotTable):
 def read_report(spark: SparkSession, location: str) -> DataFrame:
     """A report from a catalog table, a plain Parquet folder or the folder of a ``ReportStore``.
 
-    A folder that holds no report yet gives no rows, which the alert treats as missing data.
+    A report that was never built has no rows, which the alert treats as missing data.
     """
     if not is_path(location):
-        return spark.table(location)
+        exists = spark.catalog.tableExists(location)
+        return spark.table(location) if exists else empty_frame(spark, REPORT_SCHEMA)
     if any(name.endswith(".parquet") for name in Folder(spark, location).names()):
         return spark.read.parquet(location)
     return ReportStore(spark, location).read()

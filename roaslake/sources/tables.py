@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roaslake.frames import empty_frame
+from roaslake.functions.sql import literal
 from roaslake.sources.folders import Folder
 
 
@@ -83,6 +84,70 @@ class AppendTable:
         self.append(rows.join(self.read().select(*keys), list(keys), "left_anti"))
 
 
+class RevisableTable:
+    """A table that grows by batches, and from which rows can be moved to named shelves.
+
+    Each move publishes a folder ``revision=N`` with the rows that stay in ``shelf=rows`` and the
+    others beside them. One rename shows both, so no row is ever lost or in two places.
+    """
+
+    _PREFIX = "revision="
+    _ROWS = "rows"
+
+    def __init__(self, spark: SparkSession, location: str, schema: str):
+        self.spark = spark
+        self.schema = schema
+        self._folder = Folder(spark, location)
+
+    def exists(self) -> bool:
+        return bool(self._folder.names(self._PREFIX))
+
+    @property
+    def rows_location(self) -> str:
+        """The plain Parquet folder of the rows as of now."""
+        return self._shelf_location(self._revision(), self._ROWS)
+
+    def read(self) -> DataFrame:
+        return AppendTable(self.spark, self.rows_location, self.schema).read()
+
+    def read_with_places(self) -> DataFrame:
+        """The rows with a ``place`` that tells even equal ones apart, and survives task retries."""
+        is_stored = Folder(self.spark, self.rows_location).exists()
+        place = "struct(xxhash64(_metadata.file_path), _metadata.row_index)" if is_stored else "0"
+        return self.read().selectExpr("*", f"{place} AS place")
+
+    def append(self, rows: DataFrame) -> None:
+        AppendTable(self.spark, self.rows_location, self.schema).append(rows)
+
+    def shelved(self, shelf: str) -> DataFrame:
+        """The rows that all revisions have moved to a shelf."""
+        places = (self._shelf_location(number + 1, shelf) for number in range(self._revision()))
+        filled = [place for place in places if Folder(self.spark, place).exists()]
+        if not filled:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*filled, recursiveFileLookup=True)
+
+    def shelve(self, marked: DataFrame, shelf: str) -> None:
+        """Rewrite the table from all its rows, moving those whose ``leaves`` is true, if any."""
+        placed = marked.selectExpr(
+            *StructType.fromDDL(self.schema).names,
+            f"if(leaves, {literal(shelf)}, {literal(self._ROWS)}) AS shelf",
+            "'revised' AS batch",
+        )
+        with self._folder.draft() as draft:
+            placed.write.partitionBy("shelf", "batch").parquet(draft)
+            if Folder(self.spark, draft).contains(f"shelf={shelf}"):
+                Folder(self.spark, f"{draft}/shelf={self._ROWS}").create()
+                self._folder.publish(draft, f"{self._PREFIX}{self._revision() + 1}")
+
+    def _revision(self) -> int:
+        names = self._folder.names(self._PREFIX)
+        return max((int(name.removeprefix(self._PREFIX)) for name in names), default=0)
+
+    def _shelf_location(self, revision: int, shelf: str) -> str:
+        return self._folder.path(f"{self._PREFIX}{revision}/shelf={shelf}")
+
+
 def _write(rows: DataFrame, schema: str, path: str) -> None:
     """Write rows in a table's schema; rows that do not fit it are refused before anything runs."""
     rows.to(StructType.fromDDL(schema)).write.parquet(path)

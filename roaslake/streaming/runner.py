@@ -5,14 +5,23 @@ from dataclasses import dataclass
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+
+
+def paced_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches of about this size, or all at once."""
+    return spark.readStream.options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = paced_reader(spark, batch_bytes).schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -27,6 +27,7 @@ _ODD_AMOUNTS = [None, math.nan, math.inf, 1e17, 0.0, -0.004, -0.005, -7.5, 1.005
 _CODES = ["SAVE", " SAVE\t", "save", "", " 　", "​", "折扣", "\U0001f600", "x" * 5000]
 _CAMPAIGNS = [9, 10, 310700000000000001, 310700000000000002, -3, 11, 12, None]
 
+_LOAD_ID = {"_dlt_load_id": pa.string()}
 _ORDER_SCHEMA = pa.schema(
     {
         "order_id": pa.int64(),
@@ -47,6 +48,15 @@ _INSIGHT_SCHEMA = pa.schema(
         "_dlt_load_id": pa.string(),
     }
 )
+_CHARGE_SCHEMA = pa.schema(
+    {"order_id": pa.int64(), "vat": pa.float64(), "shipping": pa.float64()} | _LOAD_ID
+)
+_REFUND_SCHEMA = pa.schema(
+    {"refund_id": pa.int64(), "order_id": pa.int64(), "amount": pa.float64()} | _LOAD_ID
+)
+_BUDGET_SCHEMA = pa.schema(
+    {"month": pa.date32(), "campaign_id": pa.int64(), "budget": pa.float64()} | _LOAD_ID
+)
 _LOG_SCHEMA = pa.schema(
     {
         "load_id": pa.string(),
@@ -86,6 +96,28 @@ class AwkwardRows:
             rows.append((*key, self._amount(), *counts, self._load_id(day)))
         return self._with_near_copies(rows, changeable=(2, 3, 4, 5))
 
+    def charges(self, count: int) -> list[tuple]:
+        rows = [
+            (self._random.randrange(320), self._amount(), self._amount(), self._load_id(day))
+            for day in self._random.choices(_DAYS, k=count)
+        ]
+        return self._with_near_copies(rows, changeable=(1, 2, 3))
+
+    def refunds(self, count: int) -> list[tuple]:
+        rows = []
+        for day in self._random.choices(_DAYS, k=count):
+            order_id = self._rarely_null(self._random.randrange(320))
+            refund_id = self._random.randrange(count)
+            rows.append((refund_id, order_id, self._amount(), self._load_id(day)))
+        return self._with_near_copies(rows, changeable=(1, 2, 3))
+
+    def budgets(self, count: int) -> list[tuple]:
+        rows = [
+            (day, self._pick([*_CAMPAIGNS[:-2], 99]), self._amount(), self._load_id(day))
+            for day in self._random.choices([*_DAYS, date(2025, 2, 28)], k=count)
+        ]
+        return self._with_near_copies(rows, changeable=(0, 2, 3))
+
     def log_entries(self, count: int) -> list[tuple]:
         sources = ["shop", "ads", "shop", "ads", "Shop", None]
         return [
@@ -140,6 +172,9 @@ def write_awkward_tables(folder: Path, seed: int, size: int = 100) -> None:
         "incoming_insights": (draw.insights(size), _INSIGHT_SCHEMA),
         "load_log": (draw.log_entries(20 * size), _LOG_SCHEMA),
         "scheduled_runs": (draw.runs(size), _RUN_SCHEMA),
+        "order_charges": (draw.charges(5 * size), _CHARGE_SCHEMA),
+        "order_refunds": (draw.refunds(3 * size), _REFUND_SCHEMA),
+        "ad_budgets": (draw.budgets(size), _BUDGET_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         records = [dict(zip(schema.names, row)) for row in rows]

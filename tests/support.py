@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -14,8 +15,11 @@ from pyspark.sql.types import StructType
 
 from roaslake.operators.report import daily_performance
 from roaslake.settings import Period, Settings
+from roaslake.sources.folders import Folder
 from roaslake.sources.raw import ADS, SHOP
 
+LOG_SCHEMA = "load_id string, schema_name string, status long, inserted_at timestamp_ntz"
+
 
 def jan(day: int) -> date:
     """The given day of January 2025; other numbers count on into the neighbouring months."""
@@ -41,6 +45,26 @@ def insight(day, campaign=1, spend=10.0, impressions=100, clicks=5, load_id=load
     return None if day is None else jan(day), campaign, spend, impressions, clicks, load_id
 
 
+def logged(source: str, *days: int) -> list[tuple]:
+    """Log entries of the loads of some days, each completed after ten minutes."""
+    return [(load(day), source, 0, datetime.fromisoformat(f"{jan(day)} 04:10")) for day in days]
+
+
+@contextmanager
+def crash_at_publish(folder_name: str):
+    """Expect the block to be cut off when it is about to publish into a folder of that name."""
+    publish = Folder.publish
+
+    def publish_or_crash(folder, draft, name):
+        if folder.location.endswith(f"/{folder_name}"):
+            raise OSError("disk gone")
+        publish(folder, draft, name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk gone"):
+        patch.setattr(Folder, "publish", publish_or_crash)
+        yield
+
+
 def frame(spark, rows, schema: str):
     row_type = StructType.fromDDL(schema)
     records = [dict(zip(row_type.names, row, strict=True)) for row in rows]

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from roaslake.operators.alerts import ALERT_MEASURES, classify_days, classify_yesterday
+from roaslake.operators.alerts import ALERT_MEASURES, classify_days, classify_yesterday, report_day
 from roaslake.operators.loads import loaded_by
 from roaslake.operators.messages import route_alerts
 from roaslake.operators.replay import replay_runs
@@ -73,15 +73,32 @@ def test_a_roas_alert_names_its_threshold_and_dashes_an_undefined_cac(spark):
 
 
 @pytest.mark.parametrize(
-    ("days", "phrase"),
-    [([(200, 0, 0, 0)], "von 200,00 €, aber keine einzige Bestellung"), ([], "keine Zeile")],
+    ("days", "text"),
+    [
+        (
+            [(200, 0, 0, 0)],
+            ":warning: Bitte prüfen: Am 2025-01-01 gab es Meta-Spend von 200,00 €, aber keine "
+            "einzige Bestellung. Möglich sind ein Ladefehler bei Shopify oder ein Problem im Shop, "
+            "zum Beispiel beim Checkout. Es wurde kein ROAS-Alert gesendet.",
+        ),
+        (
+            [],
+            ":warning: Für gestern gibt es keine Zeile in daily_performance. "
+            "Bitte die Pipeline prüfen.",
+        ),
+    ],
 )
-def test_data_problems_get_a_plain_text(spark, days, phrase):
+def test_data_problems_get_a_plain_text(spark, days, text):
     message = message_for(spark, *days)
-    assert phrase in message.text
+    assert message.text == text
     assert json.loads(message.payload) == {"text": message.text}
 
 
+def test_a_day_that_is_stored_twice_is_fetched_once(spark):
+    report = report_of(spark, (200, 100, 1, 1))
+    assert rows_of(report_day(report.union(report), morning(2)), "report_date") == [(jan(1),)]
+
+
 @pytest.mark.parametrize("day", [(500, 1400, 30, 12), (0, 300, 8, 3)])
 def test_a_good_day_or_a_pause_queues_nothing(spark, tmp_path, day):
     outbox = Outbox(spark, str(tmp_path))

@@ -12,10 +12,12 @@ from roaslake.operators.staging import stage_insights, stage_orders
 from roaslake.settings import Settings
 from roaslake.sources.raw import ADS, SHOP
 from tests.support import (
+    LOG_SCHEMA,
     frame,
     insight,
     jan,
     load,
+    logged,
     morning,
     order,
     raw_insights,
@@ -64,8 +66,8 @@ def test_freshness_limits(spark, hours, seconds, status):
     orders = raw_orders(spark, order(1, load_id=load(2)), order(2, load_id="999999999.9"))
     settings = Settings(clock=datetime(2025, 1, 2, 4) + age)
     assert rows_of(source_freshness({SHOP: orders, ADS: raw_insights(spark)}, settings)) == [
-        ("ads", None, None, "error"),
-        ("shop", datetime(2025, 1, 2, 4), age.total_seconds(), status),
+        ("ads", None, None, None, "error"),
+        ("shop", datetime(2025, 1, 2, 4), None, age.total_seconds(), status),
     ]
 
 
@@ -110,12 +112,19 @@ def test_a_repeated_checkout_has_the_same_customer_and_amount_within_ten_minutes
     rows = [order(n, at=f"2025-01-01 {time}") for n, time in enumerate(times)]
     rows += [order(10, price=11.0, at="2025-01-01 22:52"), order(11, 2, at="2025-01-01 22:52")]
     rows += [order(12, customer=None), order(13, customer=None), order(14, at=None)]
+    rows += [order(100 + n, customer=99, price=float(1 + n % 39)) for n in range(40)]
     repeats = repeated_checkouts(stage_orders(raw_orders(spark, *rows)))
-    assert rows_of(repeats) == [(jan(1), 1, 10), (jan(2), 1, 10)]
-
-
-def test_a_load_below_half_the_usual_rows_is_undersized(spark):
-    sizes = {"8": 10, "9": 10, "10": 5, "11": 4}
-    rows = [order(1, load_id=load_id) for load_id, size in sizes.items() for _ in range(size)]
-    small = undersized_loads({SHOP: raw_orders(spark, *rows)})
-    assert rows_of(small, "load_id", "row_count", "usual_rows") == [("11", 4, 10)]
+    assert rows_of(repeats) == [(jan(1), 1, 10, 1, 1), (jan(2), 1, 10, 0, 0)]
+
+
+def test_empty_redelivered_and_second_loads_are_told_from_whole_ones(spark):
+    afternoon = f"{float(load(2)) + 36_000}"
+    sizes = {load(1): 10, load(2): 10, afternoon: 1, load(3): 5, load(4): 4}
+    rows = [order(n, load_id=load_id) for load_id, size in sizes.items() for n in range(size)]
+    log = frame(spark, logged("shop", 1, 2, 3, 4, 5), LOG_SCHEMA)
+    small = undersized_loads({SHOP: raw_orders(spark, *rows, *rows[-4:])}, log)
+    assert rows_of(small, "load_id", "key_count", "usual_keys", "adds_to_main_load") == [
+        (afternoon, 1, 10, True),
+        (load(4), 4, 10, False),
+        (load(5), 0, 7.5, False),
+    ]

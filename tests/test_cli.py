@@ -67,6 +67,37 @@ def test_freshness_fails_only_on_an_error(call, sources, clock, status, exit_sta
     assert (found_status, [line["status"] for line in lines]) == (exit_status, [status] * 2)
 
 
+def test_each_source_has_limits_of_its_own(call, sources):
+    after_28_hours = f"freshness {sources} --clock 2025-01-03T08:00"
+    _, lines = call(f"{after_28_hours} --warn-hours ads=30")
+    assert {line["source"]: line["status"] for line in lines} == {"shop": "warn", "ads": "pass"}
+    assert call(f"{after_28_hours} --error-hours shop=27")[0] == EXIT_STOPPED
+
+
+def test_a_run_on_empty_folders_stops_as_stale(tmp_path, call):
+    storage = f"--report {tmp_path}/report --outbox {tmp_path}/outbox"
+    status, (summary,) = call(f"run --orders {tmp_path} --insights {tmp_path} {storage}")
+    assert (status, summary["outcome"]) == (EXIT_STOPPED, "stale_source")
+
+
+def test_stored_raw_tables_from_the_first_load_to_a_rollback(spark, tmp_path, call, sources):
+    raw, state = f"--raw {tmp_path}/raw", f"--report {tmp_path}/report --state {tmp_path}/state"
+    stored = f"--orders {tmp_path}/raw/shop --insights {tmp_path}/raw/ads"
+    assert call(f"append {sources} {raw}")[1][0] == {"source": "shop", "appended": 1}
+    _, (summary,) = call(f"run-incremental {stored} {state} --outbox {tmp_path}/outbox {CLOCK}")
+    assert summary["outcome"] == "published"
+
+    assert call(f"compact {raw} {CLOCK} --keep-days 0") == (EXIT_OK, [])
+    assert call(f"publish {stored} --target from_cli {CLOCK}") == (EXIT_OK, [])
+    assert spark.table("from_cli_staging.stage_orders").count() == 1
+
+    _, changes = call(f"rollback {raw} {state} --loads shop={load(2)} {CLOCK}")
+    assert changes == [{"source": "shop", "change": "removed", "count": 1}]
+    report = read_report(spark, f"{tmp_path}/report")
+    assert rows_of(report, "meta_spend_eur", "revenue_eur", "new_customers") == [(10, 0, 0)]
+    assert call(f"freshness {stored} {CLOCK}")[0] == EXIT_STOPPED
+
+
 def test_build_alert_backfill_and_export_as_separate_steps(
     spark, tmp_path, call, sources, monkeypatch
 ):
@@ -87,7 +118,11 @@ def test_build_alert_backfill_and_export_as_separate_steps(
 
 
 @pytest.mark.parametrize(
-    "command", ["refresh --orders {} --insights {}", "follow --order-folder {} --insight-folder {}"]
+    "command",
+    [
+        "refresh --orders {} --insights {}",
+        "follow --order-folder {} --insight-folder {} --batch-bytes 100",
+    ],
 )
 def test_incremental_commands_publish_the_report(spark, tmp_path, call, raw_folders, command):
     storage = f"--report {tmp_path}/report --state {tmp_path}/state --buckets 2"

@@ -3,11 +3,23 @@ from uuid import uuid4
 import pytest
 
 from roaslake.plans.build import build_models
-from roaslake.plans.daily_run import STEPS, run_daily
+from roaslake.plans.daily_run import STEPS, run_daily, run_incrementally
 from roaslake.plans.models import Inputs, Models
 from roaslake.sources.outbox import Outbox
+from roaslake.sources.raw import ADS, SHOP
 from roaslake.sources.report_store import ReportStore
-from tests.support import insight, jan, load, morning, order, raw_insights, raw_orders, rows_of
+from tests.support import (
+    assert_same_rows,
+    crash_at_publish,
+    insight,
+    jan,
+    load,
+    morning,
+    order,
+    raw_insights,
+    raw_orders,
+    rows_of,
+)
 
 ORDERS = [order(1, at=1, price=12.0)]
 INSIGHTS = [insight(1, spend=10.0), insight(2, spend=10.0)]
@@ -18,6 +30,7 @@ class Deployment:
 
     def __init__(self, spark, folder):
         self.spark = spark
+        self.state = f"{folder}/state"
         self.store = ReportStore(spark, f"{folder}/report")
         self.outbox = Outbox(spark, f"{folder}/outbox")
 
@@ -31,6 +44,10 @@ class Deployment:
         inputs = self.inputs(orders, insights)
         return run_daily(self.spark, inputs, self.store, self.outbox, morning(day), **options)
 
+    def run_on_new_loads(self, day, orders=(), insights=()):
+        new = {SHOP: raw_orders(self.spark, *orders), ADS: raw_insights(self.spark, *insights)}
+        return run_incrementally(new, self.state, self.store, self.outbox, morning(day))
+
     def build(self, day, orders=ORDERS, insights=INSIGHTS):
         models = Models(self.spark, self.inputs(orders, insights), morning(day))
         return {r.model: (r.status, r.row_count) for r in build_models(models, self.store)}
@@ -82,6 +99,37 @@ def test_a_restart_after_a_crash_leaves_one_report_and_one_alert(
     assert restarted.stored() == (1, [(jan(1), "roas_alert")])
 
 
+@pytest.mark.parametrize("load_id", ["1" * 16, "1" * 21])
+def test_a_load_id_that_is_no_time_is_named_as_the_reason_to_stop(deployment, load_id):
+    for run in (deployment.run, deployment.run_on_new_loads):
+        result = run(2, [*ORDERS, order(2, load_id=load_id)], INSIGHTS)
+        assert result.stop_reasons == [f"source shop has a load whose id is no time: {load_id}"]
+    assert deployment.stored() == (0, [])
+
+
+def test_runs_on_new_loads_alone_equal_runs_on_everything(spark, tmp_path, deployment):
+    mornings = {
+        2: (ORDERS, INSIGHTS),
+        3: ([order(2, customer=2, at=2, price=-1.0, load_id=load(3))], []),
+        5: ([order(3, customer=2, at=4, load_id=load(5))], []),
+        6: ([order(2, customer=None, at=2, load_id=load(6))], [insight(5, load_id=load(6))]),
+    }
+    incremental, orders, insights, outcomes = Deployment(spark, tmp_path / "new"), [], [], []
+    with crash_at_publish("shop_checks"):
+        incremental.run_on_new_loads(2, ORDERS, INSIGHTS)
+    for day, (new_orders, new_insights) in mornings.items():
+        orders, insights = orders + new_orders, insights + new_insights
+        expected = deployment.run(day, orders, insights)
+        found = incremental.run_on_new_loads(day, new_orders, new_insights)
+
+        assert (found.outcome, found.text) == (expected.outcome, expected.text)
+        assert {*found.sources, *found.checks} == {*expected.sources, *expected.checks}
+        assert incremental.stored() == deployment.stored()
+        assert_same_rows(incremental.store.read(), deployment.store.read())
+        outcomes.append(found.outcome)
+    assert outcomes == ["published", "failed_checks", "stale_source", "published"]
+
+
 def test_a_build_skips_what_depends_on_a_failed_model(spark, deployment):
     assert deployment.build(3) == {
         "stage_orders": ("pass", 1),

@@ -9,12 +9,12 @@ from roaslake.plans.current import CurrentRecords
 from roaslake.plans.refresh import FirstOrderTable, IncrementalReport, SpendTotals
 from roaslake.queries.dataset import WEEK_LATER
 from roaslake.sources import changelog
-from roaslake.sources.folders import Folder
 from roaslake.sources.raw import SHOP, SchemaError
 from roaslake.sources.report_store import ReportStore
 from tests.awkward_tables import AwkwardRows
 from tests.support import (
     assert_same_rows,
+    crash_at_publish,
     frame,
     insight,
     jan,
@@ -53,6 +53,38 @@ def test_a_merge_writes_only_the_rows_that_it_changes(spark, tmp_path):
     assert rows_of(written, "order_id") == [(None,), (3,), (5,)]
 
 
+def test_a_batch_that_changes_nothing_stores_nothing_but_lets_totals_catch_up(spark, tmp_path):
+    totals, batch = SpendTotals(spark, str(tmp_path)), raw_insights(spark, insight(1))
+    totals.update(raw_insights(spark))
+    assert not any(path.is_file() for path in tmp_path.rglob("*"))
+
+    with crash_at_publish("daily_spend"):
+        totals.update(batch)
+    totals.update(raw_insights(spark))
+    assert rows_of(totals.read(), "spend_eur") == [(10,)]
+
+    stored = sorted(tmp_path.rglob("*"))
+    totals.update(batch)
+    assert sorted(tmp_path.rglob("*")) == stored
+
+
+def test_buckets_follow_the_size_of_the_data_and_grow_with_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "BUCKET_BYTES", 20_000)
+    log = changelog.ChangeLog(spark, f"{tmp_path}/log", ["id"], condense=lambda rows: rows)
+
+    def append(version, start, stop):
+        batch = spark.range(start, stop, numPartitions=1).selectExpr("id", "xxhash64(id) AS noise")
+        batch.write.parquet(f"{tmp_path}/batch-{version}")
+        log.append(spark.read.parquet(f"{tmp_path}/batch-{version}"), version)
+        return log.buckets()
+
+    first, second, third = append(1, 0, 3000), append(2, 3000, 3010), append(3, 3010, 20_000)
+    assert 1 < first == second and third > 2 * first
+    across_layouts = log.read(since=1).groupBy("is_recent").count()
+    assert rows_of(across_layouts) == [(False, 3000), (True, 17_000)]
+    assert rows_of(log.lookup(spark.range(0, 30_000, 9000)), "id") == [(0,), (9000,), (18_000,)]
+
+
 def test_a_batch_of_other_types_is_refused(spark, tmp_path):
     records = CurrentRecords(spark, SHOP, str(tmp_path), buckets=2)
     records.merge(raw_orders(spark, order(1)))
@@ -111,15 +143,8 @@ def test_the_report_survives_crashes_replays_and_compaction(spark, tmp_path, mon
     orders, insights = draw.orders(600), draw.insights(600)
     store = ReportStore(spark, f"{tmp_path}/report")
     monkeypatch.setattr(changelog, "MAX_LIVE_PARTS", 2)
-    publish = Folder.publish
-
-    def refresh(batch, crash_in=None):
-        def publish_or_crash(folder, draft, name):
-            if folder.location.endswith(f"/{crash_in}"):
-                raise OSError("disk gone")
-            publish(folder, draft, name)
 
-        monkeypatch.setattr(Folder, "publish", publish_or_crash)
+    def refresh(batch):
         IncrementalReport(f"{tmp_path}/state", store, buckets=2).refresh(
             raw_orders(spark, *orders[batch::4]),
             raw_insights(spark, *insights[batch::4]),
@@ -128,8 +153,8 @@ def test_the_report_survives_crashes_replays_and_compaction(spark, tmp_path, mon
 
     refresh(0)
     for batch, table in ((1, "customer_days"), (2, "daily_orders")):
-        with pytest.raises(OSError, match="disk gone"):
-            refresh(batch, crash_in=table)
+        with crash_at_publish(table):
+            refresh(batch)
     assert store.version() == 1
     refresh(2)
     refresh(3)

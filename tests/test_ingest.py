@@ -11,6 +11,7 @@ from roaslake.plans.ingest import (
 )
 from roaslake.queries.incremental import quarantine_file_lines
 from roaslake.session import session_options
+from roaslake.sources.landing import MANIFEST_SCHEMA
 from roaslake.sources.line_formats import INSIGHT_HEADER
 from roaslake.sources.raw import ADS, SHOP, read_source
 from roaslake.sources.tables import AppendTable
@@ -60,6 +61,19 @@ def test_only_the_first_line_of_a_csv_file_is_its_header(spark, tmp_path):
     assert rows_of(loader.quarantine.read(), "line_no", "column_name") == [(3, "date")]
 
 
+def test_pieces_of_a_file_get_its_name_and_line_numbers(spark, tmp_path):
+    record = "2025-01-01,7,name,1.5,10,1,17.5"
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.2").write_text(f"{record}\noops\n")
+    manifest = frame(spark, [(f"file:{tmp_path}/landing/a.2", "a.csv", 500)], MANIFEST_SCHEMA)
+    loader = FileLoader(spark, ADS, f"{tmp_path}/tables", manifest)
+
+    loader.load_folder(f"{tmp_path}/landing", label="monday")
+
+    assert loader.raw.read().count() == 1
+    assert rows_of(loader.quarantine.read(), "file_name", "line_no") == [("a.csv", 502)]
+
+
 def test_a_rerun_quarantines_no_line_twice(spark, tmp_path):
     rows = [("a", 1, "oops"), ("a", 2, "oops"), ("a", 3, order_line(1))]
     lines = frame(spark, rows, "file_name string, line_no long, line_text string")

@@ -4,14 +4,17 @@ import re
 
 import pytest
 
-from roaslake.frames import broadcast_if_small, union_all
+from roaslake.frames import broadcast_if_small, materialize, union_all
 from roaslake.operators.checks import ORDER_CHECKS
 from roaslake.operators.customers import with_first_order
 from roaslake.operators.daily import daily_orders
 from roaslake.operators.staging import stage_orders
+from roaslake.plans.build import build_models
 from roaslake.queries import alerts, analysis, estimates, quality, report, steps
+from roaslake.queries.dataset import history
 from roaslake.session import session_options
 from roaslake.sources.changelog import ChangeLog
+from roaslake.sources.report_store import ReportStore
 
 
 @pytest.fixture(autouse=True)
@@ -123,11 +126,38 @@ def test_stored_state_is_never_shuffled(spark, tmp_path, executed_plan, buckets)
 
     assert shuffles(executed_plan(log.read().groupBy("id").count())) == 0
     found = log.lookup(spark.range(45, 55))
-    from_join_to_state = re.search(r"ShuffledHashJoin.*?FileScan", executed_plan(found), re.DOTALL)
+    from_join_to_state = re.search(r"SortMergeJoin.*?FileScan", executed_plan(found), re.DOTALL)
     assert "Exchange" not in from_join_to_state.group()
     assert found.count() == 15
 
 
+def test_a_lookup_pushes_its_key_ranges_into_one_scan(spark, tmp_path, executed_plan, monkeypatch):
+    log = ChangeLog(spark, str(tmp_path), ["id"], condense=lambda rows: rows, buckets=2)
+    log.append(spark.range(1000).selectExpr("nullif(id, 0) AS id"), version=1)
+    monkeypatch.setattr("roaslake.sources.changelog.BUCKET_BYTES", 100)
+
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(log.lookup(spark.range(5, 8).union(spark.range(900, 902))))
+    assert plan.count("FileScan") == 1
+    for low, high in ((5, 7), (900, 901)):
+        assert f"And(GreaterThanOrEqual(id,{low}),LessThanOrEqual(id,{high}))" in plan
+
+
+def test_a_build_scans_each_source_once_and_caches_nothing(
+    spark, small_tables, tmp_path, executed_plan, monkeypatch
+):
+    plans = []
+
+    def explain_and_materialize(frame):
+        plans.append(executed_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("roaslake.frames.materialize", explain_and_materialize)
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    build_models(history(spark, small_tables), ReportStore(spark, str(tmp_path)))
+    assert [plan.count("FileScan") for plan in plans] == [2]
+
+
 @pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
 def test_a_side_of_unknown_size_is_broadcast_only_after_counting(spark, executed_plan, rows, join):
     joined = spark.range(100).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")

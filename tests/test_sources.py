@@ -4,6 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
+from roaslake.operators.staging import stage_orders
+from roaslake.plans.models import Inputs, Models
+from roaslake.queries.dataset import NEW_YEAR
 from roaslake.sources.folders import new_workspace, shared_root
 from roaslake.sources.raw import SHOP, SchemaError, conform, read_source
 from roaslake.sources.report_store import (
@@ -33,6 +36,30 @@ def test_a_source_is_read_from_folders_and_catalog_tables_together(spark, tmp_pa
     assert rows_of(rows, "order_id") == [("1",), ("web-2",)]
 
 
+def test_empty_folders_give_a_report_of_zeros_but_a_missing_one_is_an_error(spark, tmp_path):
+    empty = Models(spark, Inputs(str(tmp_path), str(tmp_path)), NEW_YEAR).daily_performance
+    assert rows_of(empty, "meta_spend_eur", "orders") == [(0, 0)] * 365
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_source(spark, SHOP, f"{tmp_path}/typo")
+
+
+def test_a_whole_number_id_has_one_spelling_in_every_type(spark, tmp_path):
+    orders = raw_orders(spark, order(0, customer=70), order(7, customer=70))
+    spellings = ["{}", "CAST({} AS decimal(38,9))", "decimal({})", "string({}) || '.000000000'"]
+    places = [f"{tmp_path}/{number}" for number in range(len(spellings))]
+    for place, spelling in zip(places, spellings):
+        ids = (f"{spelling.format(name)} AS {name}" for name in orders.columns[:2])
+        orders.selectExpr(*ids, *orders.columns[2:]).write.parquet(place)
+    for some in (places, places[1:2]):
+        staged = stage_orders(read_source(spark, SHOP, *some))
+        assert rows_of(staged, "order_id", "customer_id") == [("0", "70"), ("7", "70")]
+
+
+def test_a_report_that_was_never_built_has_no_rows_wherever_it_is_sought(spark, tmp_path):
+    for location in (f"{tmp_path}/report", "never_built", "no_schema.never_built"):
+        assert read_report(spark, location).isEmpty()
+
+
 def test_a_source_without_a_required_column_is_refused(spark):
     with pytest.raises(SchemaError, match="customer_id, total_price"):
         conform(raw_orders(spark).drop("total_price", "customer_id"), SHOP)
