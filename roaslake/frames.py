@@ -16,6 +16,8 @@ from roaslake.sources.folders import shared_root
 
 MAX_BROADCAST_ROWS = 200_000
 
+_USUAL_TASK_BYTES = 128 << 20
+
 # Spark reports an unknown size as some exabytes.
 _IMPLAUSIBLE_BYTES = 1 << 55
 
@@ -80,11 +82,17 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def input_bytes(frame: DataFrame) -> int:
-    """The size of the files that a frame reads, without running it. Unknown sizes count as 0."""
-    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    inputs = (leaves.apply(place) for place in range(leaves.size()))
-    sizes = (leaf.stats().sizeInBytes() for leaf in inputs if leaf.nodeName() != "LogicalRDD")
-    return sum(size for size in sizes if size < _IMPLAUSIBLE_BYTES)
+    """About how much a frame reads, without running it. Unknown sizes count as 0.
+
+    A stream's batch or a checkpoint has only an estimate, which is held to its number of tasks.
+    """
+    leaves, total = frame._jdf.queryExecution().optimizedPlan().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        size = leaf.stats().sizeInBytes()
+        if leaf.nodeName() == "LogicalRDD":
+            size = min(size, leaf.rdd().getNumPartitions() * _USUAL_TASK_BYTES)
+        total += size if size < _IMPLAUSIBLE_BYTES else 0
+    return total
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
