@@ -5,9 +5,10 @@ there. Words are lower-cased runs of letters and digits, so case and punctuation
 
 1. Items are partitioned by size, in powers of two. Each gets a bottom-k MinHash sketch whose
    length follows from its partition: longer than the number of shingles that any member may miss.
-2. A document is screened against the partitions that it is large enough to hold. The share of a
-   sketch that it has estimates the containment, whatever the document's own length. Since a sketch
-   outnumbers the permitted misses, no contained item can slip through.
+2. A document's sketch holds its least hashes too, down to the depth that the partitions need which
+   it is large enough to contain. The share of an item's sketch found there estimates the
+   containment, whatever the document's own length. Since that sketch outnumbers the permitted
+   misses, no contained item can slip through.
 3. The candidates are verified on the shingles themselves.
 
 A text of fewer words than a shingle has its whole word sequence as its one shingle, so such an item
@@ -29,6 +30,9 @@ _WORD = r"[\p{L}\p{N}]+"
 # Sketch values beyond the permitted misses. More of them let fewer chance candidates through.
 _SPARE_SAMPLES = 4
 
+# An index row is four numbers, so this is about 200 MB. A larger index is joined by shuffle.
+MAX_BROADCAST_VALUES = 4_000_000
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -91,11 +95,16 @@ def sketch_items(items: DataFrame, rule: Containment) -> DataFrame:
 
 def screen(docs: DataFrame, index: DataFrame, rule: Containment) -> DataFrame:
     """The candidate pairs ``(doc_id, item)``. With a small index, only hits are shuffled."""
-    probes = docs.selectExpr("doc_id", f"explode(array({rule.hashes()})) AS hashes").selectExpr(
-        "doc_id", "size(hashes) AS doc_size", "explode(hashes) AS value"
+    index = broadcast_if_small(index, MAX_BROADCAST_VALUES)
+    one_row_per_partition = index.groupBy("min_doc_size").agg(F.max("value")).collect()
+    needed = [f"doc_size >= {size} AND value <= {depth}L" for size, depth in one_row_per_partition]
+    sketches = (
+        docs.selectExpr("doc_id", f"explode(array({rule.hashes()})) AS hashes")
+        .selectExpr("doc_id", "size(hashes) AS doc_size", "explode(hashes) AS value")
+        .where(" OR ".join(needed) or "false")
     )
     return (
-        probes.join(broadcast_if_small(index), "value")
+        sketches.join(index, "value")
         .where("doc_size >= min_doc_size")
         .groupBy("doc_id", "item", "min_hits")
         .agg(*named(hits="count(DISTINCT value)"))
@@ -133,7 +142,7 @@ def find_leaks(
     texts, null included, gets the greatest containment among them.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    keyed = benchmark.where("text IS NOT NULL").selectExpr("item_id", "text", "md5(text) AS item")
+    keyed = benchmark.selectExpr("item_id", "text", "xxhash64(text) AS item")
     items = keyed.select("item", "text").distinct()
     candidates = materialize(screen(texts, sketch_items(items, rule), rule))
     return (
