@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from roaslake.frames import union_all
 from roaslake.functions.dates import local_date
 from roaslake.functions.money import as_money, money, money_sum, ratio
-from roaslake.functions.sql import named
+from roaslake.functions.sql import literal, named
 from roaslake.operators.report import weekly_ratio, with_spend
 from roaslake.operators.versions import latest_versions
 from roaslake.settings import Settings
 from roaslake.sources.raw import CHARGES, REFUNDS, SHOP
 
+REFUND_HORIZON_DAYS = 180
+
 
 def net_roas(
     raw_orders: DataFrame,
@@ -26,17 +29,13 @@ def net_roas(
     All three sides are reduced to one row per order first. They are then partitioned alike, so the
     joins need no further shuffle.
     """
-    sides = [
+    orders, charges, refunds = _with_comparable_ids(
         latest_versions(raw_orders, SHOP),
         latest_versions(raw_charges, CHARGES).selectExpr("*", "true AS has_charges"),
         latest_versions(raw_refunds, REFUNDS)
         .groupBy("order_id")
         .agg(*named(refunded=f"sum({money('amount')})")),
-    ]
-    if len({dict(side.dtypes)["order_id"] for side in sides}) > 1:
-        sides = [side.withColumn("order_id", side.order_id.cast("string")) for side in sides]
-    orders, charges, refunds = sides
-
+    )
     totals = {
         "revenue_eur": money_sum(money("total_price")),
         "vat_eur": money_sum(money("vat")),
@@ -64,3 +63,52 @@ def net_roas(
             ),
         )
     )
+
+
+def refund_maturity(
+    raw_orders: DataFrame,
+    raw_refunds: DataFrame,
+    settings: Settings,
+    horizon_days: int = REFUND_HORIZON_DAYS,
+) -> DataFrame:
+    """How much of their refunds orders have seen at each ``age_days`` up to the horizon.
+
+    The net ROAS of a young day is too high by the refunds still to come; ``paid_share`` tells when
+    it can be trusted. Only orders at least as old as the horizon count, as younger ones would make
+    refunds look quicker than they are. Undated refunds are left out, and one dated before its order
+    counts from the start.
+    """
+    orders, refunds = _with_comparable_ids(
+        latest_versions(raw_orders, SHOP)
+        .select("order_id", *named(order_date=local_date("created_at", settings.time_zone)))
+        .where(f"datediff({literal(settings.last_closed_day)}, order_date) >= {horizon_days}"),
+        latest_versions(raw_refunds, REFUNDS)
+        .where("refunded_at IS NOT NULL")
+        .groupBy("order_id", *named(paid_on=local_date("refunded_at", settings.time_zone)))
+        .agg(*named(refunded=f"sum({money('amount')})")),
+    )
+    aged = refunds.join(orders, "order_id").select(
+        "refunded", *named(age_days="greatest(datediff(paid_on, order_date), 0)")
+    )
+    every_age = orders.sparkSession.range(horizon_days + 1).selectExpr("int(id) AS age_days")
+    return (
+        union_all([aged, every_age])
+        .groupBy("age_days")
+        .agg(*named(refunded=money_sum("refunded")))
+        .select(
+            "age_days",
+            *named(
+                paid_refunds_eur=as_money("sum(refunded) OVER (ORDER BY age_days)"),
+                final_refunds_eur=as_money("sum(refunded) OVER ()"),
+            ),
+        )
+        .where(f"age_days <= {horizon_days}")
+        .select("*", *named(paid_share=ratio("paid_refunds_eur", "final_refunds_eur")))
+    )
+
+
+def _with_comparable_ids(*sides: DataFrame) -> list[DataFrame]:
+    """The frames with ``order_id`` as text, unless it has one type in all of them."""
+    if len({dict(side.dtypes)["order_id"] for side in sides}) == 1:
+        return list(sides)
+    return [side.withColumn("order_id", side.order_id.cast("string")) for side in sides]

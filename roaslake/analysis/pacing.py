@@ -1,16 +1,21 @@
 """Spend against plan while the month still runs, so that an overrun can be stopped in time."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roaslake.frames import union_all
 from roaslake.functions.money import as_money, money, money_sum, ratio
-from roaslake.functions.sql import named
+from roaslake.functions.sql import literal, named
 from roaslake.operators.calendar import date_spine
+from roaslake.operators.report import WEEK
 from roaslake.operators.versions import version_struct
 from roaslake.settings import Period
 from roaslake.sources.raw import BUDGETS
 
+OVERRUN_TOLERANCE = Decimal("0.1")
+
 
 def budget_pacing(insights: DataFrame, raw_budgets: DataFrame, period: Period) -> DataFrame:
     """For each day, month-to-date spend against an even share of the budget, and its projection.
@@ -45,6 +50,34 @@ def budget_pacing(insights: DataFrame, raw_budgets: DataFrame, period: Period) -
     )
 
 
+def overrun_warnings(pacing: DataFrame, tolerance: Decimal = OVERRUN_TOLERANCE) -> DataFrame:
+    """How well the projection foresaw the campaigns that overspent a finished month.
+
+    An overrun is more than ``tolerance`` above a positive budget. The projection warns of one from
+    the month's seventh day, when each weekday has had its turn, until the day before the last. The
+    ``outcome`` is ``foreseen``, ``missed`` or ``false_alarm``; quiet months have no row. Both
+    sides use the plans and figures as they stand now.
+    """
+    is_over = f"projected_overrun_eur > {literal(tolerance)} * budget_eur"
+    month_end = "report_date = last_day(report_date)"
+    warns = f"{is_over} AND day(report_date) >= {WEEK} AND NOT {month_end}"
+    outcome = "if(NOT overran, 'false_alarm', if(warned_on IS NULL, 'missed', 'foreseen'))"
+    return (
+        pacing.where("scope = 'campaign' AND budget_eur > 0")
+        .groupBy(*named(month="trunc(report_date, 'MM')"), "campaign_id", "budget_eur")
+        .agg(
+            *named(
+                spend_eur=f"max(spend_to_date_eur) FILTER (WHERE {month_end})",
+                warned_on=f"min(report_date) FILTER (WHERE {warns})",
+                overran=f"any({is_over} AND {month_end})",
+            )
+        )
+        .where("spend_eur IS NOT NULL AND (overran OR warned_on IS NOT NULL)")
+        .select("*", *named(outcome=outcome))
+        .drop("overran")
+    )
+
+
 def _campaign_days(insights: DataFrame, raw_budgets: DataFrame, period: Period) -> DataFrame:
     """One shuffle brings a campaign's month together: a plan and at most 31 figures."""
     spend = insights.select(

@@ -131,3 +131,15 @@ def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     models = history(spark, data_dir)
     budgets = read_source(spark, BUDGETS, table_path(data_dir, "ad_budgets"))
     return pacing.budget_pacing(models.stage_insights, budgets, models.period)
+
+
+def refund_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of its refunds an order has seen at each age, and so when net ROAS is settled."""
+    models = history(spark, data_dir)
+    refunds = read_source(spark, REFUNDS, table_path(data_dir, "order_refunds"))
+    return net_revenue.refund_maturity(models.raw_orders, refunds, models.settings)
+
+
+def budget_overrun_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign months that overspent or were projected to, and when the warning came."""
+    return pacing.overrun_warnings(budget_pacing(spark, data_dir))

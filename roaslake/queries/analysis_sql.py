@@ -6,6 +6,7 @@ from roaslake.queries.models_sql import (
     INSIGHT_RANKING,
     LOAD_NUMBER,
     LOADED_AT,
+    YEAR_END,
     YEAR_START,
     berlin_date,
     cents,
@@ -218,6 +219,10 @@ FROM staged_insights AS today JOIN staged_insights AS earlier USING (campaign_id
 WHERE earlier.spend_eur > 0 AND today.spend_date - earlier.spend_date BETWEEN 1 AND 28
 GROUP BY ALL HAVING baseline_days >= 7 AND today.spend_eur > 3 * median_spend_eur"""
 
+_REFUNDS = f"""(FROM order_refunds QUALIFY row_number() OVER (PARTITION BY refund_id
+    ORDER BY {LOAD_NUMBER} DESC, order_id DESC NULLS LAST, amount DESC NULLS LAST,
+        refunded_at DESC NULLS LAST) = 1)"""
+
 NET_ROAS = f"""{HISTORY},
 charges AS (
     SELECT order_id::VARCHAR AS charged_id, {cents("vat")} AS vat, {cents("shipping")} AS shipping
@@ -225,9 +230,7 @@ charges AS (
         ORDER BY {LOAD_NUMBER} DESC, vat DESC NULLS LAST, shipping DESC NULLS LAST) = 1)),
 refunds AS (
     SELECT order_id::VARCHAR AS refunded_id, sum({cents("amount")}) AS refunded
-    FROM (FROM order_refunds QUALIFY row_number() OVER (PARTITION BY refund_id
-        ORDER BY {LOAD_NUMBER} DESC, order_id DESC NULLS LAST, amount DESC NULLS LAST) = 1)
-    GROUP BY ALL),
+    FROM {_REFUNDS} GROUP BY ALL),
 net AS (
     SELECT report_date, meta_spend_eur, revenue_eur, {euros("sum(vat)")} AS vat_eur,
         {euros("sum(shipping)")} AS shipping_eur, {euros("sum(refunded)")} AS refunds_eur,
@@ -270,3 +273,31 @@ SELECT *,
         AS projected_spend_eur,
     (projected_spend_eur - budget_eur)::DECIMAL(18,2) AS projected_overrun_eur
 FROM to_date"""
+
+REFUND_MATURITY = f"""{HISTORY},
+paid AS (
+    SELECT {berlin_date("refunded_at")} - order_date AS age, {cents("amount")} AS amount
+    FROM {_REFUNDS} AS refunds
+    JOIN staged_orders AS sold ON refunds.order_id::VARCHAR = sold.order_id
+    WHERE refunded_at IS NOT NULL AND order_date <= {YEAR_END} - 180)
+SELECT *, {ratio("paid_refunds_eur", "final_refunds_eur")} AS paid_share
+FROM (
+    SELECT days::INTEGER AS age_days,
+        (SELECT {euros("sum(amount)")} FROM paid WHERE age <= days) AS paid_refunds_eur,
+        (SELECT {euros("sum(amount)")} FROM paid) AS final_refunds_eur
+    FROM range(181) AS ages (days))"""
+
+BUDGET_OVERRUN_WARNINGS = f"""
+WITH days AS (FROM ({BUDGET_PACING}) WHERE scope = 'campaign' AND budget_eur > 0),
+months AS (
+    SELECT date_trunc('month', report_date)::DATE AS month, campaign_id, budget_eur,
+        spend_to_date_eur AS spend_eur,
+        (SELECT min(report_date) FROM days
+            WHERE campaign_id IS NOT DISTINCT FROM ends.campaign_id
+                AND last_day(report_date) = ends.report_date AND report_date < ends.report_date
+                AND day(report_date) >= 7 AND projected_spend_eur > 1.1::DECIMAL(19,1) * budget_eur
+        ) AS warned_on
+    FROM days AS ends WHERE report_date = last_day(report_date))
+SELECT *, CASE WHEN spend_eur <= 1.1::DECIMAL(19,1) * budget_eur THEN 'false_alarm'
+    WHEN warned_on IS NULL THEN 'missed' ELSE 'foreseen' END AS outcome
+FROM months WHERE outcome != 'false_alarm' OR warned_on IS NOT NULL"""

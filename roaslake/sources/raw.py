@@ -94,10 +94,16 @@ CHARGES = Source(
 
 REFUNDS = Source(
     name="refunds",
-    columns={"refund_id": "bigint", "order_id": "bigint", "amount": "double", LOAD_ID: "string"},
+    columns={
+        "refund_id": "bigint",
+        "order_id": "bigint",
+        "amount": "double",
+        "refunded_at": "timestamp_ntz",
+        LOAD_ID: "string",
+    },
     keys=("refund_id",),
     id_column="refund_id",
-    time_column=None,
+    time_column="refunded_at",
     amount_column="amount",
 )
 

@@ -52,7 +52,9 @@ _CHARGE_SCHEMA = pa.schema(
     {"order_id": pa.int64(), "vat": pa.float64(), "shipping": pa.float64()} | _LOAD_ID
 )
 _REFUND_SCHEMA = pa.schema(
-    {"refund_id": pa.int64(), "order_id": pa.int64(), "amount": pa.float64()} | _LOAD_ID
+    {"refund_id": pa.int64(), "order_id": pa.int64(), "amount": pa.float64()}
+    | {"refunded_at": pa.timestamp("us")}
+    | _LOAD_ID
 )
 _BUDGET_SCHEMA = pa.schema(
     {"month": pa.date32(), "campaign_id": pa.int64(), "budget": pa.float64()} | _LOAD_ID
@@ -107,9 +109,9 @@ class AwkwardRows:
         rows = []
         for day in self._random.choices(_DAYS, k=count):
             order_id = self._rarely_null(self._random.randrange(320))
-            refund_id = self._random.randrange(count)
-            rows.append((refund_id, order_id, self._amount(), self._load_id(day)))
-        return self._with_near_copies(rows, changeable=(1, 2, 3))
+            refund_id, paid = self._random.randrange(count), self._rarely_null(self._instant(day))
+            rows.append((refund_id, order_id, self._amount(), paid, self._load_id(day)))
+        return self._with_near_copies(rows, changeable=(1, 2, 3, 4))
 
     def budgets(self, count: int) -> list[tuple]:
         rows = [

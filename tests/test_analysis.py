@@ -16,6 +16,7 @@ import pytest
 
 from roaslake.analysis.campaigns import campaign_spend_spikes
 from roaslake.analysis.incidents import roas_drop_causes
+from roaslake.analysis.pacing import budget_pacing, overrun_warnings
 from roaslake.operators.report import report_from_raw
 from roaslake.operators.staging import stage_insights
 from roaslake.queries import alerts, analysis, quality, report, steps
@@ -53,6 +54,8 @@ INSIGHTS = [
     insight(4, campaign=1, spend=20.0, load_id=load(5)),
     insight(5, campaign=2, spend=20.0, load_id=load(6)),
 ]
+REFUND_VERSIONS = [(1, 2, 9.0, None, load(8)), (1, 5, 50.0, datetime(2025, 1, 7, 23), load(9))]
+PLANS = [(jan(1), 1, 999.0, load(0)), (jan(20), 1, 155.0, load(1))]
 LOG = [*logged("shop", 0, 2, 3, 6, 7, 33), *logged("ads", -4, 2, 3, 4, 5, 6)]
 TABLES = {
     "raw_orders": (ORDERS, SHOP.schema),
@@ -62,8 +65,8 @@ TABLES = {
     "load_log": (LOG, LOG_SCHEMA),
     "scheduled_runs": ([(1, datetime(2025, 1, 5, 5, 30), None)], RUNS_SCHEMA),
     "order_charges": ([(3, 9.0, 9.0, load(2)), (3, 8.0, 2.0, load(4))], CHARGES.schema),
-    "order_refunds": ([(1, 2, 9.0, load(8)), (1, 5, 50.0, load(9))], REFUNDS.schema),
-    "ad_budgets": ([(jan(1), 1, 999.0, load(0)), (jan(20), 1, 620.0, load(1))], BUDGETS.schema),
+    "order_refunds": (REFUND_VERSIONS, REFUNDS.schema),
+    "ad_budgets": (PLANS, BUDGETS.schema),
 }
 
 # For each query: which rows to look at, and what they must be.
@@ -132,11 +135,13 @@ CASES = {
     ),
     analysis.budget_pacing: (
         "report_date IN ('2025-01-02', '2025-02-01')",
-        (jan(2), "campaign", "1", 620, 50, 40, 1.25, 775, 155),
+        (jan(2), "campaign", "1", 155, 50, 10, 5, 775, 620),
         (jan(2), "campaign", "2", None, 30, None, None, 465, None),
-        (jan(2), "total", None, 620, 80, 40, 2, 1240, 620),
+        (jan(2), "total", None, 155, 80, 10, 8, 1240, 1085),
         (jan(32), "total", None, None, 0, None, None, 0, None),
     ),
+    analysis.refund_maturity: ("age_days IN (5, 6)", (5, 0, 50, 0), (6, 50, 50, 1)),
+    analysis.budget_overrun_warnings: ("true", (jan(1), "1", 155, 70, jan(7), "false_alarm")),
     alerts.alert_streaks: (
         "true",
         (jan(2), jan(2), "roas_alert", 1, 40, 30, 0.75),
@@ -199,6 +204,19 @@ def test_a_spike_needs_seven_earlier_days_and_more_than_three_times_their_median
     assert rows_of(spikes) == [("1", jan(9), Decimal("30.01"), 8, 10)]
 
 
+def test_an_overrun_is_foreseen_unless_it_comes_on_the_last_day(spark):
+    spend = {1: (10, 110.01), 2: (31, 110.01), 3: (31, 110.0)}
+    insights = raw_insights(spark, *(insight(day, n, euros) for n, (day, euros) in spend.items()))
+    plans = frame(spark, [(jan(1), n, 100.0, load(1)) for n in spend], BUDGETS.schema)
+
+    def warnings_until(day):
+        pacing = budget_pacing(stage_insights(insights), plans, morning(day + 1).period)
+        return rows_of(overrun_warnings(pacing), "campaign_id", "warned_on", "outcome")
+
+    assert warnings_until(31) == [("1", jan(10), "foreseen"), ("2", None, "missed")]
+    assert warnings_until(30) == []
+
+
 def test_no_step_is_blamed_for_a_low_roas_if_all_of_them_rose(spark):
     orders = [order(0, at=1, price=1.0), *(order(n, at=2, price=2.0) for n in range(1, 6))]
     insights = [insight(1), insight(2, impressions=200, clicks=20)]
