@@ -18,8 +18,12 @@ _SECOND_MIX = np.uint64(0x94D049BB133111EB)
 
 
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
-    """What a task needs of the documents: a long ``doc_id`` and a ``text`` that is never null."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", *more)
+    """What a task needs of the documents: a long ``doc_id`` and a ``text`` that is never null.
+
+    Bytes that are not UTF-8 become replacement characters.
+    """
+    text = "coalesce(make_valid_utf8(string(text)), '')"
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{text} AS text", *more)
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
