@@ -13,9 +13,11 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -24,6 +26,9 @@ from roaslake.llm.batches import chunks, id_and_text
 SEGMENT_CHARS = 256
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The tokenizer's own splitter overflows its stack on a run of about a million like characters.
+LONGEST_SAFE_TEXT = 100_000
+
 # The pre-token pattern of the byte-level BPE vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -135,9 +140,25 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _counter(ranks: dict[bytes, int]) -> Callable[[str], int]:
+    """A function that counts a text's tokens, however long its pre-tokens are."""
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        options = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
+        return tiktoken.Encoding("bpe", **options).encode_ordinary
+
+    def count(text: str) -> int:
+        if len(text) <= LONGEST_SAFE_TEXT:
+            return len(encoder(PRE_TOKEN)(text))
+        return sum(len(encoder("(?s).+")(piece)) for piece in regex.findall(PRE_TOKEN, text))
+
+    return count
+
+
 def segmenter(ranks: dict[bytes, int], segment_chars: int = SEGMENT_CHARS) -> Measure:
     """A function that cuts a text at firm boundaries and counts each part's tokens."""
-    encoding = tiktoken.Encoding("bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    count = _counter(ranks)
 
     def measure(text: str) -> list[Segment]:
         segments, start = [], 0
@@ -145,7 +166,7 @@ def segmenter(ranks: dict[bytes, int], segment_chars: int = SEGMENT_CHARS) -> Me
             # A short remainder stays with its segment, so that a small insertion adds no leaf.
             cut = _FIRM_BOUNDARY.search(text, start + segment_chars, len(text) - segment_chars // 2)
             stop = cut.start() if cut else len(text)
-            segments.append((stop - start, len(encoding.encode_ordinary(text[start:stop]))))
+            segments.append((stop - start, count(text[start:stop])))
             start = stop
         return segments
 

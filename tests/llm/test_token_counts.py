@@ -49,6 +49,16 @@ def test_edit_after_edit_the_tree_equals_a_fresh_count(count_whole, segment_char
             assert (text, tree.chars[1], tree.tokens[1]) == (expected, len(text), count_whole(text))
 
 
+def test_pre_tokens_of_any_length_are_counted(count_whole, monkeypatch):
+    measure = token_counts.segmenter(token_counts.read_ranks())
+    assert measure("a" * 2_000_000) == [(2_000_000, 1000 * count_whole("a" * 2000))]
+    assert measure(" " * 2_000_000) == [(2_000_000, 1000 * count_whole(" " * 2000))]
+
+    monkeypatch.setattr(token_counts, "LONGEST_SAFE_TEXT", 0)
+    text = " it's  ".join(filter(None, ODD_TEXTS))
+    assert sum(tokens for _, tokens in measure(text)) == count_whole(text)
+
+
 def test_odd_edits_have_a_defined_effect():
     measure, text = token_counts.segmenter(token_counts.read_ranks()), "0123456789"
     edits = [edit(8, 99, "Z"), edit(3, 6, "B"), edit(2, 4, "A"), edit(-5, 1, None)]
