@@ -31,7 +31,7 @@ def publish_models(models: Models, target: str, location: str | None = None) ->
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {target}_{layer} {place}")
 
     def staged(source: Source) -> str:
-        raw = source_sql(spark, source, *models.inputs.locations(source))
+        raw = source_sql(spark, source, f"{target}_staging", *models.inputs.locations(source))
         return staging_sql(models.raw(source), raw, source, models.settings.time_zone)
 
     orders, insights = catalog_name(target, "stage_orders"), catalog_name(target, "stage_insights")

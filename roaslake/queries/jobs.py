@@ -169,20 +169,8 @@ def publish_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def read_elsewhere(phase: str) -> list[dict]:
         session = spark.newSession()
-        figures = (
-            session.table(catalog_name(target, model.model)).agg(
-                *named(
-                    phase=literal(phase),
-                    model=literal(model.model),
-                    layer=literal(model.layer),
-                    materialized=literal(model.materialized),
-                    row_count="count(*)",
-                    amount_eur=_MODEL_AMOUNTS[model.model],
-                )
-            )
-            for model in map(build.ModelResult, build.LAYERS)
-        )
-        return [row.asDict() for row in union_all(figures).collect()]
+        figures = union_all(_model_figures(session, target, model) for model in build.LAYERS)
+        return [row.asDict() | {"phase": phase} for row in figures.collect()]
 
     deliver(history(spark, data_dir))
     publish_models(Models(spark, sources, NEW_YEAR), target, workspace)
@@ -226,6 +214,20 @@ def _storage(spark: SparkSession, workspace: str) -> tuple[ReportStore, Outbox]:
     return ReportStore(spark, f"{workspace}/report"), Outbox(spark, f"{workspace}/outbox")
 
 
+def _model_figures(session: SparkSession, target: str, model: str) -> DataFrame:
+    """What a session's catalog says of a published model, and what the model holds."""
+    entry = session.catalog.getTable(catalog_name(target, model))
+    return session.table(catalog_name(target, model)).agg(
+        *named(
+            model=literal(model),
+            layer=literal(entry.database.removeprefix(f"{target}_")),
+            materialized=literal("view" if entry.tableType == "VIEW" else "table"),
+            row_count="count(*)",
+            amount_eur=_MODEL_AMOUNTS[model],
+        )
+    )
+
+
 def _run_figures(result: RunResult) -> dict:
     return {
         "report_date": result.report_date,

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -131,14 +132,25 @@ def read_source(spark: SparkSession, source: Source, *locations: str) -> DataFra
     return union_all(map(_projected, tables, _common_columns(tables, source)))
 
 
-def source_sql(spark: SparkSession, source: Source, *locations: str) -> str:
-    """The rows of ``read_source`` as SQL that any session can run, and that sees later loads."""
+def source_sql(spark: SparkSession, source: Source, schema: str, *locations: str) -> str:
+    """The rows of ``read_source`` as SQL that any session can run, and that sees later loads.
+
+    A folder that is still empty cannot tell its columns, so it gets a table in ``schema``.
+    """
     places = [_current(spark, source, place) for place in locations]
-    columns = _common_columns([_open(spark, source, place) for place in places], source)
-    names = [f"parquet.`{Folder(spark, p).location}`" if is_path(p) else p for p in places]
-    return " UNION ALL ".join(
-        f"SELECT {select_list(**own)} FROM {name}" for own, name in zip(columns, names)
-    )
+    tables = [_open(spark, source, place) for place in places]
+    selects = []
+    for place, table, columns in zip(places, tables, _common_columns(tables, source)):
+        name = f"parquet.`{Folder(spark, place).location}`" if is_path(place) else place
+        if is_path(place) and table.isEmpty():
+            folder = Folder(spark, place).location
+            name = f"{schema}.raw_{source.name}_{uuid5(NAMESPACE_URL, folder).hex}"
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
+                f"OPTIONS (recursiveFileLookup true) LOCATION {literal(folder)}"
+            )
+        selects.append(f"SELECT {select_list(**columns)} FROM {name}")
+    return " UNION ALL ".join(selects)
 
 
 def conform(table: DataFrame, source: Source) -> DataFrame:

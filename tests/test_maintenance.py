@@ -16,7 +16,7 @@ from roaslake.plans.refresh import IncrementalReport
 from roaslake.queries.dataset import WEEK_LATER
 from roaslake.sources.raw import ADS, SHOP, read_source
 from roaslake.sources.report_store import ReportStore
-from roaslake.sources.tables import RevisableTable
+from roaslake.sources.tables import AppendTable, RevisableTable
 from tests.awkward_tables import AwkwardRows
 from tests.support import assert_same_rows, crash_at_publish, frame, order, raw_orders
 
@@ -104,3 +104,12 @@ def test_published_views_follow_new_loads_in_other_sessions(spark, tmp_path, raw
     publish_models(models(spark), target)
     republished = spark.newSession().table(f"{target}_marts.daily_performance")
     assert_same_rows(republished, models(spark).daily_performance)
+
+
+def test_views_can_be_published_before_the_first_load(spark, tmp_path):
+    target, inputs = f"target_{uuid4().hex}", Inputs(f"{tmp_path}/shop", f"{tmp_path}/ads")
+    for name in ("shop", "ads"):
+        (tmp_path / name).mkdir()
+    publish_models(Models(spark, inputs, WEEK_LATER), target)
+    AppendTable(spark, inputs.orders, SHOP.schema).append(raw_orders(spark, order(1)))
+    assert spark.newSession().table(catalog_name(target, "daily_orders")).count() == 1
