@@ -5,8 +5,8 @@ Only the groups are wanted, not every link in them, so a group's pairs are never
 1. Documents with equal sets are reduced to one representative.
 2. In each band's bucket, the members are tried against one hub: the member that collides most
    often over all bands. That connects a dense group with work in proportion to its size.
-3. Members that are still outside their hub's group are compared with the rest of the bucket, by
-   sketch, in tiles of bounded size. Only likely links between different groups leave a tile.
+3. Buckets that still hold several groups are searched for the links between these, see
+   ``bucket_search``.
 
 No bucket is capped. A text without words is linked with nothing. Neither is a row with a null id,
 whose ``component_id`` is null and which is kept. Rows that share an id are one node of the graph.
@@ -14,26 +14,30 @@ whose ``component_id`` is null and which is kept. Rows that share an id are one
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roaslake.frames import broadcast_if_small, materialize
 from roaslake.functions.sql import named
-from roaslake.llm.batches import bounds_of, chunks, id_and_text
+from roaslake.llm.batches import chunks, id_and_text
+from roaslake.llm.bucket_search import likely_links
 from roaslake.llm.components import connected_components
 from roaslake.llm.odd_sketch import SKETCH_COLUMNS, Similarity
 
-BLOCK_SIZE = 512
+CROWD = 256
+
+# One link is enough to join two groups. Where candidates abound, this many are tried in advance.
+_CLOSEST_FIRST = 4
 
 
 def near_copy_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
+    docs: DataFrame, similarity: Similarity = Similarity(), crowd: int = CROWD
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the least id that confirmed links reach, and that document is kept.
+    Buckets with more than ``crowd`` members are split, which affects only the cost.
     """
     texts = id_and_text(docs)
     sketches = materialize(
@@ -42,20 +46,10 @@ def near_copy_groups(
     representatives = materialize(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("fingerprint")
-        .agg(*named(doc_id="min(doc_id)", bands="first(bands)", parity="first(parity)"))
-    )
-    suspects = materialize(_colliding(representatives))
-    suspect_ids = broadcast_if_small(suspects.select("doc_id"))
-    suspect_texts = materialize(texts.join(suspect_ids, "doc_id", "left_semi").distinct())
-
-    hubs = materialize(_hubs(suspects))
-    links = _confirm(_hub_candidates(suspects, hubs, similarity), suspect_texts, similarity)
-    partial = connected_components(links)
-    candidates = _remaining_candidates(suspects, hubs, partial, similarity, block_size)
-    components = connected_components(
-        _confirm(candidates, suspect_texts, similarity).union(partial.select("component", "node"))
+        .agg(*named(doc_id="min(doc_id)", sketch="first(struct(n_shingles, bands, parity))"))
+        .select("fingerprint", "doc_id", "sketch.*")
     )
-
+    components = _connect(materialize(_colliding(representatives)), texts, similarity, crowd)
     classes = _with_component(representatives, components).select("fingerprint", "component")
     return (
         sketches.join(classes, "fingerprint", "left")
@@ -91,26 +85,46 @@ def _colliding(representatives: DataFrame) -> DataFrame:
         cells.join(broadcast_if_small(shared), "bucket")
         .groupBy("doc_id")
         .agg(*named(buckets="collect_list(bucket)", collisions="sum(others)"))
-        .join(representatives.select("doc_id", "bands", "parity"), "doc_id")
+        .join(representatives.drop("fingerprint"), "doc_id")
     )
 
 
-def _hubs(suspects: DataFrame) -> DataFrame:
-    """Each ``bucket`` with the ``doc_id`` of its hub."""
-    return (
-        suspects.selectExpr("doc_id", "collisions", "explode(buckets) AS bucket")
-        .groupBy("bucket")
-        .agg(*named(doc_id="max(struct(collisions, doc_id)).doc_id"))
-    )
+def _connect(
+    suspects: DataFrame, all_texts: DataFrame, similarity: Similarity, crowd: int
+) -> DataFrame:
+    """The suspects' components, from as few confirmations as it takes to be sure of them."""
+    ids = broadcast_if_small(suspects.select("doc_id"))
+    texts = materialize(all_texts.join(ids, "doc_id", "left_semi").distinct())
+
+    def merged(components: DataFrame, candidates: DataFrame) -> DataFrame:
+        links = _confirm(candidates, texts, similarity)
+        return connected_components(links.union(components.select("component", "node")))
 
+    members = materialize(_members_with_hub(suspects))
+    to_hubs = _hub_candidates(members, suspects, similarity)
+    components = connected_components(_confirm(to_hubs, texts, similarity))
 
-def _hub_candidates(suspects: DataFrame, hubs: DataFrame, similarity: Similarity) -> DataFrame:
+    placed = _with_component(members.drop("hub"), components)
+    candidates = materialize(likely_links(placed, suspects, texts, similarity, crowd))
+    if candidates.count() > _CLOSEST_FIRST * suspects.count():
+        rank = "row_number() OVER (PARTITION BY groups ORDER BY differing, low, high) AS rank"
+        ranked = _between_groups(candidates, components).selectExpr("*", rank)
+        components = merged(components, ranked.where(f"rank <= {_CLOSEST_FIRST}"))
+        candidates = _between_groups(candidates, components)
+    return merged(components, candidates)
+
+
+def _members_with_hub(suspects: DataFrame) -> DataFrame:
+    """Each ``bucket`` with its ``hub``, once for the ``doc_id`` of every other member."""
+    cells = suspects.selectExpr("doc_id", "collisions", "explode(buckets) AS bucket")
+    hubs = cells.groupBy("bucket").agg(*named(hub="max(struct(collisions, doc_id)).doc_id"))
+    return cells.join(broadcast_if_small(hubs), "bucket").where("doc_id != hub").drop("collisions")
+
+
+def _hub_candidates(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     differing = "aggregate(zip_with(own, other, (a, b) -> bit_count(a ^ b)), 0, (n, m) -> n + m)"
     return (
-        suspects.selectExpr("doc_id AS member", "explode(buckets) AS bucket")
-        .join(hubs, "bucket")
-        .where("member != doc_id")
-        .selectExpr("least(member, doc_id) AS low", "greatest(member, doc_id) AS high")
+        members.selectExpr("least(doc_id, hub) AS low", "greatest(doc_id, hub) AS high")
         .distinct()
         .join(suspects.selectExpr("doc_id AS low", "parity AS own"), "low")
         .join(suspects.selectExpr("doc_id AS high", "parity AS other"), "high")
@@ -119,82 +133,6 @@ def _hub_candidates(suspects: DataFrame, hubs: DataFrame, similarity: Similarity
     )
 
 
-def _remaining_candidates(
-    suspects: DataFrame,
-    hubs: DataFrame,
-    components: DataFrame,
-    similarity: Similarity,
-    block_size: int,
-) -> DataFrame:
-    """Likely links between different components that no hub has tried.
-
-    A bucket's outsiders and insiders are dealt into blocks of their own. Insiders are connected
-    already, so a tile pairs a block of outsiders with itself or with any later block.
-    """
-    homes = _with_component(hubs, components).selectExpr(
-        "bucket", "doc_id AS hub", "component AS home"
-    )
-    members = materialize(
-        _with_component(suspects.select("doc_id", "buckets"), components)
-        .selectExpr("doc_id", "component", "explode(buckets) AS bucket")
-        .join(homes, "bucket")
-        .where("doc_id != hub")
-        .selectExpr("bucket", "doc_id", "component", "component != home AS outside")
-    )
-    layouts = (
-        members.groupBy("bucket")
-        .agg(
-            *named(
-                outer_blocks=f"ceil(count_if(outside) / {block_size})",
-                inner_blocks=f"ceil(count_if(NOT outside) / {block_size})",
-                divided="min(component) < max(component)",
-            )
-        )
-        .where("divided")
-    )
-    block = """if(
-        outside, pmod(hash(doc_id), outer_blocks), outer_blocks + pmod(hash(doc_id), inner_blocks)
-    )"""
-    partners = "sequence(0, outer_blocks + if(outside, inner_blocks, 0) - 1)"
-    tiles = (
-        members.join(broadcast_if_small(layouts), "bucket")
-        .join(suspects.select("doc_id", "bands", "parity"), "doc_id")
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .groupBy("bucket", *named(left="least(block, partner)", right="greatest(block, partner)"))
-        .agg(*named(members="collect_list(struct(block, doc_id, component, bands, parity))"))
-    )
-    most_bits = similarity.most_differing_bits
-    return tiles.mapInArrow(
-        lambda batches: (_compare_tiles(batch, most_bits) for batch in batches),
-        "low long, high long",
-    )
-
-
-def _compare_tiles(tiles: pa.RecordBatch, most_bits: int) -> pa.RecordBatch:
-    """The pairs whose sketches are close. A pair is reported only by the first band it shares."""
-    members = tiles["members"].flatten()
-    blocks, ids, components = (members.field(index).to_numpy() for index in range(3))
-    bands, parity = (
-        members.field(name).flatten().to_numpy().reshape(len(members), -1)
-        for name in ("bands", "parity")
-    )
-    bounds = bounds_of(tiles["members"].value_lengths().to_numpy())
-    keys = (tiles[name].to_numpy() for name in ("bucket", "left", "right"))
-    pairs = []
-    for bucket, left_block, right_block, start, stop in zip(*keys, bounds, bounds[1:]):
-        left = start + np.flatnonzero(blocks[start:stop] == left_block)
-        right = start + np.flatnonzero(blocks[start:stop] == right_block)
-        differing = np.bitwise_count((parity[left, None] ^ parity[right]).view(np.uint64))
-        apart = np.less if left_block == right_block else np.not_equal
-        likely = apart.outer(components[left], components[right]) & (differing.sum(2) <= most_bits)
-        rows, columns = np.nonzero(likely)
-        left, right = left[rows], right[columns]
-        here = bands[left, (bands[left] == bands[right]).argmax(axis=1)] == bucket
-        pairs.append([ids[left[here]], ids[right[here]]])
-    low, high = np.sort(np.hstack(pairs), axis=0)
-    return pa.record_batch({"low": low, "high": high})
-
-
 def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``(low, high)`` whose full shingle sets reach the threshold."""
 
@@ -206,13 +144,23 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
             yield chunk.select(["low", "high"]).filter(linked)
 
     return (
-        candidates.join(texts.selectExpr("doc_id AS low", "binary(text) AS own"), "low")
+        candidates.select("low", "high")
+        .join(texts.selectExpr("doc_id AS low", "binary(text) AS own"), "low")
         .join(texts.selectExpr("doc_id AS high", "binary(text) AS other"), "high")
         .mapInArrow(confirm, "low long, high long")
     )
 
 
-def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.expr("nvl(component, doc_id)")
+def _between_groups(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose ends are not connected yet, with the sorted array of their ``groups``."""
+    by_low = _with_component(pairs, components, "low").withColumnRenamed("component", "other")
+    return (
+        _with_component(by_low, components, "high")
+        .where("component != other")
+        .selectExpr(*pairs.columns, "sort_array(array(component, other)) AS groups")
     )
+
+
+def _with_component(nodes: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:
+    known = nodes.join(components.withColumnRenamed("node", node), node, "left")
+    return known.withColumn("component", F.coalesce("component", node))

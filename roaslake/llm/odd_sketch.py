@@ -8,6 +8,7 @@ of 0.85, 128 bytes are therefore almost as precise as the 2,048 bytes of samples
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,21 +69,25 @@ class Similarity:
     def _bands_needed(self, rows: int) -> int:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-self.threshold**rows))
 
-    def sketch(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        """The ``SKETCH_COLUMNS`` of some texts. Equal sets have the same ``fingerprint``."""
-        words = Words(pc.ascii_lower(chunk["text"]))
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set as sorted 64-bit hashes."""
+        words = Words(pc.ascii_lower(texts))
         hashes = scramble(words.hashes(self.shingle_words))
-        multipliers = scramble(np.arange(self.samples)).astype(np.uint32) | 1
-        minima = np.full((len(chunk), self.samples), np.iinfo(np.uint32).max, np.uint32)
-        sizes, fingerprints = [], []
-        for least, start, stop in zip(minima, words.bounds, words.bounds[1:]):
+        sets = []
+        for start, stop in pairwise(words.bounds):
             if stop - start >= self.shingle_words:
                 own = np.sort(hashes[start : stop - self.shingle_words + 1])
             else:
                 own = scramble(words.hashes(max(stop - start, 1), start, stop))
-            own = own[changes(own)]
-            sizes.append(len(own))
-            fingerprints.append(xxhash.xxh3_128_digest(own.tobytes()))
+            sets.append(own[changes(own)])
+        return sets
+
+    def sketch(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        """The ``SKETCH_COLUMNS`` of some texts. Equal sets have the same ``fingerprint``."""
+        sets = self.hashed_sets(chunk["text"])
+        multipliers = scramble(np.arange(self.samples)).astype(np.uint32) | 1
+        minima = np.full((len(chunk), self.samples), np.iinfo(np.uint32).max, np.uint32)
+        for least, own in zip(minima, sets):
             odd = own.astype(np.uint32)[:, None] | 1
             for low in range(0, len(own), _SHINGLES_AT_ONCE):
                 permuted = odd[low : low + _SHINGLES_AT_ONCE] * multipliers
@@ -94,8 +99,8 @@ class Similarity:
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "n_shingles": pa.array(sizes, pa.int64()),
-                "fingerprint": pa.array(fingerprints, pa.binary()),
+                "n_shingles": pa.array(map(len, sets), pa.int64()),
+                "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                 "bands": as_lists(keys.view(np.int64), np.full(len(chunk), bands)),
                 "parity": as_lists(self._fold(samples), np.full(len(chunk), self.bits // 64)),
             }

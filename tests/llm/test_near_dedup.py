@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from roaslake.llm.batches import id_and_text
+from roaslake.llm.bucket_search import likely_links
 from roaslake.llm.components import connected_components
 from roaslake.llm.near_dedup import drop_near_copies, near_copy_groups
 from roaslake.llm.odd_sketch import Similarity
@@ -21,13 +23,30 @@ def drifting_texts():
     return texts
 
 
-@pytest.mark.parametrize(("percent", "block_size"), [(85, 512), (80, 4)])
-def test_groups_match_brute_force(spark, percent, block_size):
+@pytest.mark.parametrize(("percent", "crowd"), [(85, 1000), (85, 4), (80, 20)])
+def test_groups_match_brute_force(spark, percent, crowd):
     texts = tangled_texts() + drifting_texts()
-    found = near_copy_groups(corpus(spark, texts), Similarity(percent / 100), block_size)
+    found = near_copy_groups(corpus(spark, texts), Similarity(percent / 100), crowd)
     assert rows_of(found) == brute_force.near_copy_groups(texts, percent)
 
 
+def test_a_crowd_of_near_misses_yields_only_its_real_link(spark):
+    template, similarity = prose(1, 200), Similarity(0.85)
+    texts = [f"{template} {prose(10 + n, 20)}" for n in range(300)]
+    docs = id_and_text(corpus(spark, [*texts, f"{texts[7]} more"]))
+    (batch,) = docs.toArrow().combine_chunks().to_batches()
+    sketches = spark.createDataFrame(pa.table(similarity.sketch(batch)))
+    members = docs.selectExpr("0L AS bucket", "doc_id", "doc_id AS component")
+    candidates = likely_links(members, sketches, docs, similarity, crowd=50)
+    assert rows_of(candidates, "low", "high") == [(7, 300)]
+
+
+def test_no_link_is_lost_among_very_many_candidates(spark):
+    texts = [edited(prose(1, 200), seed, 1 + seed % 4) for seed in range(400)]
+    found = near_copy_groups(corpus(spark, texts), Similarity(0.85))
+    assert rows_of(found) == brute_force.near_copy_groups(texts, 85)
+
+
 def test_the_threshold_itself_links(spark):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (first, first[:89], second, second[:88])]
