@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 
 from roaslake.frames import broadcast_if_small, materialize
 from roaslake.functions.sql import named
-from roaslake.llm.batches import chunks, id_and_text
+from roaslake.llm.batches import CHUNK_BYTES, chunks, id_and_text
 from roaslake.llm.bucket_search import likely_links
 from roaslake.llm.components import connected_components
 from roaslake.llm.odd_sketch import SKETCH_COLUMNS, Similarity
+from roaslake.session import session_options
 
 CROWD = 256
 
 # One link is enough to join two groups. Where candidates abound, this many are tried in advance.
 _CLOSEST_FIRST = 4
 
+# Arrow batches lie outside the heap, once in the JVM and once in Python, and are cut up anyway.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
+
 
 def near_copy_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), crowd: int = CROWD
@@ -40,16 +44,12 @@ def near_copy_groups(
     Buckets with more than ``crowd`` members are split, which affects only the cost.
     """
     texts = id_and_text(docs)
-    sketches = materialize(
-        texts.mapInArrow(lambda batches: map(similarity.sketch, chunks(batches)), SKETCH_COLUMNS)
-    )
-    representatives = materialize(
-        sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("fingerprint")
-        .agg(*named(doc_id="min(doc_id)", sketch="first(struct(n_shingles, bands, parity))"))
-        .select("fingerprint", "doc_id", "sketch.*")
-    )
-    components = _connect(materialize(_colliding(representatives)), texts, similarity, crowd)
+    with session_options(docs.sparkSession, _SMALL_BATCHES):
+        sketches = materialize(
+            texts.mapInArrow(lambda rows: map(similarity.sketch, chunks(rows)), SKETCH_COLUMNS)
+        )
+        representatives = materialize(_one_per_set(sketches))
+        components = _connect(materialize(_colliding(representatives)), texts, similarity, crowd)
     classes = _with_component(representatives, components).select("fingerprint", "component")
     return (
         sketches.join(classes, "fingerprint", "left")
@@ -77,6 +77,15 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return single.union(repeated.select("chosen.*"))
 
 
+def _one_per_set(sketches: DataFrame) -> DataFrame:
+    return (
+        sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy("fingerprint")
+        .agg(*named(doc_id="min(doc_id)", sketch="first(struct(n_shingles, bands, parity))"))
+        .select("fingerprint", "doc_id", "sketch.*")
+    )
+
+
 def _colliding(representatives: DataFrame) -> DataFrame:
     """Those that share a bucket with another, with these ``buckets`` and their ``collisions``."""
     cells = representatives.selectExpr("doc_id", "explode(bands) AS bucket")
