@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from roaslake.frames import materialize
 from roaslake.functions.sql import named
+from roaslake.sources.folders import new_workspace
 
 LINKS_PER_TASK = 500_000
 
@@ -32,13 +33,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         if held:
             yield _local_stars(pa.Table.from_batches(held))
 
+    spark, links = links.sparkSession, materialize(links.select("low", "high"))
     while True:
-        links = materialize(links.select("low", "high"))
         tasks = max(1, math.ceil(links.count() / links_per_task))
         stars = materialize(links.repartition(tasks).mapInArrow(contract, "low long, high long"))
         if _are_separate_stars(stars):
             return stars.selectExpr("high AS node", "low AS component")
-        links = _small_star(materialize(_large_star(stars)))
+        # A checkpoint would hand on Spark's size estimate, whose digits double with every join.
+        location = new_workspace(spark, "links")
+        _small_star(materialize(_large_star(stars))).write.parquet(location)
+        links = spark.read.parquet(location)
 
 
 def _local_stars(links: pa.Table) -> pa.RecordBatch:

@@ -82,10 +82,10 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_components_larger_than_a_task(spark):
-    nodes = random.Random(0).sample(range(-500, 500), 120)
-    links = [*zip(nodes[:70], nodes[1:71]), *((nodes[71], node) for node in nodes[72:])]
+    nodes = random.Random(0).sample(range(-500, 500), 900)
+    links = [*zip(nodes[:700], nodes[1:701]), *((nodes[701], node) for node in nodes[702:])]
     table = frame(spark, [sorted(link) for link in links * 2], "low long, high long")
     expected = brute_force.least_reachable(nodes, links).items()
-    assert rows_of(connected_components(table, links_per_task=40)) == sorted(
+    assert rows_of(connected_components(table, links_per_task=200)) == sorted(
         (node, least) for node, least in expected if node != least
     )
