@@ -40,6 +40,9 @@ from roaslake.llm.batches import (
     scramble,
 )
 
+# Each bucket gets a task of its own up to here; beyond it, a task takes several in turn.
+MAX_TASKS = 200_000
+
 _WINDOWS_AT_ONCE = 1 << 17
 _RUNS_PER_PROBE = 256
 _PLACE_BITS = 32
@@ -89,28 +92,33 @@ class RepeatSearch(ABC):
 
 
 def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Spans ``(doc_id, start, size)`` that cover the repeated windows; they may overlap."""
+    """Spans ``(doc_id, start, size)`` that cover the repeated windows; they may overlap.
+
+    Which runs a task reduces depends on the order of its rows. They are sorted, so that a task
+    that is run again for a lost executor sends exactly the same parcels.
+    """
     spark = docs.sparkSession
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = corpus_bytes * search.growth / search.bucket_bytes
-    buckets = partitions * max(1, math.ceil(needed / partitions))
+    buckets = max(partitions, math.ceil(corpus_bytes * search.growth / search.bucket_bytes))
+    tasks = max(partitions, min(buckets, MAX_TASKS))
     frequent = spark.sparkContext.broadcast(_frequent_minimisers(texts, search))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _reduced_runs(batches, search, frequent.value):
             yield _pack_parcels(runs, buckets)
 
-    def judge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in _judge_bucket(parcels, search):
+    def search_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans in _repeats_among(parcels, search):
             yield from spans.select(["doc_id", "start", "size"]).to_batches()
 
     return (
-        texts.mapInArrow(send, "bucket int, headers binary, texts binary")
-        .repartitionById(partitions, "bucket")
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(send, "bucket int, headers binary, texts binary")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(judge, "doc_id long, start long, size long")
+        .applyInArrow(search_bucket, "doc_id long, start long, size long")
     )
 
 
@@ -224,7 +232,7 @@ def _split_equal_runs(runs: pa.Table, search: RepeatSearch) -> tuple[pa.Table, p
     return runs.filter(~later), _known_repeats(known_ids, places[later], sizes[later])
 
 
-def _judge_bucket(parcels: Iterable[pa.RecordBatch], search: RepeatSearch) -> Iterator[pa.Table]:
+def _repeats_among(parcels: Iterable[pa.RecordBatch], search: RepeatSearch) -> Iterator[pa.Table]:
     """The repeats among one bucket's windows."""
     runs, limit = _RUNS.empty_table(), 2 * search.bucket_bytes
     for chunk in chunks(parcels, "texts"):
