@@ -17,13 +17,13 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and its ``component``, the least node that it reaches over links ``(low, high)``.
 
-    The least nodes themselves have no row. Each round first contracts the links that share a task,
+    The least nodes themselves have no row. Each pass first connects the links that share a task,
     about ``links_per_task`` of them. Then come the large-star and small-star steps of Kiveris et
-    al., which need only a minimum per node and end after O(log² n) rounds. No component, and no
+    al., which need only a minimum per node and end after O(log² n) passes. No component, and no
     node's list of neighbours, has to fit in a task.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     spark, links = links.sparkSession, materialize(links.select("low", "high"))
     while True:
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        stars = materialize(links.repartition(tasks).mapInArrow(contract, "low long, high long"))
+        stars = materialize(links.repartition(tasks).mapInArrow(connect, "low long, high long"))
         if _are_separate_stars(stars):
             return stars.selectExpr("high AS node", "low AS component")
         # A checkpoint would hand on Spark's size estimate, whose digits double with every join.

@@ -4,7 +4,7 @@ Suffixes are dealt out by their first two bytes. Multikey quicksort then orders
 depth, where most have parted. Those still together share long prefixes, over which quicksort would
 crawl; blind tries order them by looking only at the places where they differ.
 
-Both phases refine all unfinished groups in each round, so the work is done by array operations.
+Both phases refine all unfinished groups in each pass, so the work is done by array operations.
 """
 
 from collections.abc import Iterator
@@ -52,7 +52,7 @@ class SuffixArray:
 
         The path leads to one member's leaf. Every other member shares that leaf or forks off it:
         to the left, shallow forks first, or to the right, deep forks first. Those that take the
-        same fork form a subtree, which the next round resolves.
+        same fork form a subtree, which the next pass resolves.
         """
         slots = np.flatnonzero(accompanied(self.first))
         while len(slots):
