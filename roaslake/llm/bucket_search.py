@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame
 
 from roaslake.frames import broadcast_if_small, materialize, union_all
 from roaslake.functions.sql import named
-from roaslake.llm.batches import as_lists, bounds_of, chunks
+from roaslake.llm.batches import bounds_of, chunks
 from roaslake.llm.odd_sketch import Similarity
 
 _MEMBER = ("block", "doc_id", "component", "n_shingles", "most_shared", "bands", "parity")
+_SLOTS = 1 << 20
+
+# Taken off bounds that are computed in floats, so that a pair right at the threshold stays.
+_ROUNDING = 1e-12
 
 
 def likely_links(
@@ -63,25 +67,30 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     Sets of sizes a and b are linked if they share t(a + b) / (1 + t) shingles. If a given shingle
     is the rarest of these, then at most it and the more frequent ones are shared: ``most_shared``.
+    That holds for any order that all texts agree on, so rough frequencies lose nothing.
     """
+    texts = materialize(texts)
+    frequencies = texts.sparkSession.sparkContext.broadcast(_rough_frequencies(texts, similarity))
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = similarity.hashed_sets(chunk["text"])
-            lists = as_lists(np.concatenate(sets).view(np.int64), list(map(len, sets)))
-            yield chunk.select(["doc_id", "component"]).append_column("hashes", lists)
-
-    threshold = f"{similarity.threshold}BD"
-    shingles = materialize(
-        texts.mapInArrow(shingle, "doc_id long, component long, hashes array<long>")
-    ).selectExpr("doc_id", "component", "size(hashes) AS size", "explode(hashes) AS bucket")
-    shared = shingles.groupBy("bucket").agg(*named(holders="count(*)")).where("holders > 1")
-    rank = "bigint(row_number() OVER (PARTITION BY doc_id ORDER BY holders DESC, bucket))"
-    rare = materialize(
-        shingles.join(broadcast_if_small(shared), "bucket")
-        .select("*", *named(most_shared=rank))
-        .where(f"most_shared >= {threshold} * size")
-    )
+            hashes, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
+            rows, holders = np.repeat(range(len(sets)), sizes), frequencies.value[hashes % _SLOTS]
+            order = np.lexsort((hashes, holders, rows))
+            most_shared = np.cumsum(sizes)[rows] - np.arange(len(rows))
+            enough = most_shared >= (similarity.threshold - _ROUNDING) * sizes[rows]
+            kept = enough & (holders[order] > 1)
+            yield (
+                chunk.select(["doc_id", "component"])
+                .take(rows[kept])
+                .append_column("bucket", pa.array(hashes[order][kept].view(np.int64)))
+                .append_column("size", pa.array(sizes[rows[kept]]))
+                .append_column("most_shared", pa.array(most_shared[kept]))
+            )
+
+    columns = "doc_id long, component long, bucket long, size long, most_shared long"
+    rare, threshold = materialize(texts.mapInArrow(rarest, columns)), f"{similarity.threshold}BD"
     smallest = rare.groupBy("bucket").agg(*named(smallest="min(size)"))
     return (
         rare.join(broadcast_if_small(smallest), "bucket")
@@ -90,6 +99,20 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _rough_frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+    """How many texts hold the shingles of each of a fixed number of hash slots."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            hashes = np.concatenate(similarity.hashed_sets(chunk["text"]))
+            slots, holders = np.unique_counts((hashes % _SLOTS).astype(np.int64))
+            yield pa.record_batch({"slot": slots, "n": holders})
+
+    counts = texts.mapInArrow(count, "slot long, n long")
+    totals = counts.groupBy("slot").agg(*named(n="sum(n)")).toArrow()
+    return np.bincount(totals["slot"].to_numpy(), totals["n"].to_numpy(), _SLOTS)
+
+
 def _tiles(members: DataFrame, side: int) -> DataFrame:
     """Deal outsiders, then insiders, into blocks; pair each of the former with all from it on."""
     outer, inner = f"ceil((size - insiders) / {side})", f"ceil(insiders / {side})"
@@ -112,7 +135,7 @@ def _compare_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBa
     *scalars, bands, parity = tiles["members"].flatten().flatten()
     blocks, ids, components, sizes, most_shared = (column.to_numpy() for column in scalars)
     bands, parity = (lists.flatten().to_numpy().reshape(len(ids), -1) for lists in (bands, parity))
-    share = similarity.threshold / (1 + similarity.threshold) - 1e-12
+    share = similarity.threshold / (1 + similarity.threshold) - _ROUNDING
     most_bits = similarity.most_differing_bits
 
     bounds = bounds_of(tiles["members"].value_lengths().to_numpy())
