@@ -7,6 +7,10 @@ until one is decided, keeping both the sum and each one's chance. Small groups d
 pass their one undecided document up a tree. The last of a source is rounded to the nearer side, so
 a source misses its target by at most half a document.
 
+Left to itself, that last one would be the longest, because short rivals have too little to trade.
+The few documents that hold a sizeable share of their source therefore go first, longest first, and
+the chances of the shorter ones shift to make up for how these were rounded.
+
 All draws are hashes of ids and a seed: reruns agree, however the rows are partitioned. Null is a
 source and an id like any other. Rows that share both are one document with their sizes added. A
 document without words gets no copy.
@@ -22,6 +26,7 @@ from roaslake.llm.expressions import let, record, words
 MAX_REPEATS = 3
 FAN_IN = 128
 
+_NO_IDS = "CAST(array() AS array<bigint>)"
 _SAME_DOCUMENT = "doc.doc_id <=> plan.doc_id AND doc.source <=> plan.source"
 
 
@@ -66,13 +71,18 @@ def source_targets(
     )
 
 
+def _draw(seed: int, level: int, entrant: str) -> str:
+    """A number from 0 up to 1 that is fixed for a document and a level."""
+    return f"shiftrightunsigned(xxhash64({seed}, {level}, {entrant}.doc_id, source), 11) / {2**53}D"
+
+
 def _duels(seed: int, level: int) -> str:
     """Fold a group's ``entrants`` into its ``winners`` and the one that is still ``open``.
 
     An entrant's ``mass`` is its expected extra words, between 0 and its size. Of a pair, one takes
     all the mass that it can hold, with the chance that leaves both expectations as they were.
     """
-    draw = f"shiftrightunsigned(xxhash64({seed}, {level}, rival.doc_id, source), 11) / {2**53}D"
+    draw = _draw(seed, level, "rival")
     duel = let(
         record(
             winners="if(full, concat(state.winners, array(taker.doc_id)), state.winners)",
@@ -89,10 +99,44 @@ def _duels(seed: int, level: int) -> str:
         giver="if(holds, rival, state.open)",
         full="pot >= taker.size",
     )
-    start = record(winners="CAST(array() AS array<bigint>)", open="entrants[0]")
+    start = record(winners=_NO_IDS, open="entrants[0]")
     return f"aggregate(slice(entrants, 2, size(entrants)), {start}, (state, rival) -> {duel})"
 
 
+def _settle_outsized(outsized: DataFrame, seed: int) -> DataFrame:
+    """Per ``source``, the ``winners`` among these documents and the ``fraction`` for its others.
+
+    Documents duel within tiers of like size. Each tier's last is rounded at random, which keeps
+    all expectations, unless the shorter documents could make up for one side better than the other.
+    """
+    entrant = record(doc_id="member.doc_id", size="member.size", mass="member.size * done.fraction")
+    shift = "(undecided.mass - if(up, undecided.size, 0)) / greatest(shorter, 1)"
+    at_random = f"{_draw(seed, -2, 'undecided')} * undecided.size < undecided.mass"
+    settle = let(
+        record(
+            winners="done.winners || played.winners || if(up, array(undecided.doc_id), array())",
+            fraction=f"least(1, greatest(0, done.fraction + {shift}))",
+            words_left="shorter",
+        ),
+        entrants=f"transform(tier.members, member -> {entrant})",
+        played=_duels(seed, -1),
+        undecided="played.open",
+        shorter="done.words_left - tier.words",
+        excess="greatest(0, undecided.size - undecided.mass - done.fraction * shorter)",
+        shortfall="greatest(0, undecided.mass - (1 - done.fraction) * shorter)",
+        up=f"if(excess = shortfall, {at_random}, excess < shortfall)",
+    )
+    start = record(winners=_NO_IDS, fraction="fraction", words_left="source_size")
+    per_source = "source", "source_size", "fraction"
+    return (
+        outsized.groupBy(*per_source, *named(rank="-length(bin(size))"))
+        .agg(*named(words="sum(size)", members="sort_array(collect_list(struct(doc_id, size)))"))
+        .groupBy(*per_source)
+        .agg(*named(tiers="sort_array(collect_list(struct(rank, words, members)))"))
+        .selectExpr("source", f"inline(array(aggregate(tiers, {start}, (done, tier) -> {settle})))")
+    )
+
+
 def _rounded_up(fractions: DataFrame, most_docs: int, seed: int, fan_in: int) -> DataFrame:
     """The ``source`` and ``doc_id`` of the documents that win an extra copy."""
     entrants = fractions.selectExpr(
@@ -114,6 +158,27 @@ def _rounded_up(fractions: DataFrame, most_docs: int, seed: int, fan_in: int) ->
     return union_all([*winners, last])
 
 
+def _extra_copies(fractions: DataFrame, most_docs: int, seed: int, fan_in: int) -> DataFrame:
+    """All winners. Fewer than ``fan_in`` of a source can be outsized, so these fit one group."""
+    is_outsized = f"{fan_in} * size > source_size"
+    settled = materialize(_settle_outsized(fractions.where(is_outsized), seed))
+    shifted = broadcast_if_small(settled.select("source", "fraction")).alias("shifted")
+    ordinary = (
+        fractions.where(f"NOT {is_outsized}")
+        .alias("doc")
+        .join(shifted, F.expr("doc.source <=> shifted.source"), "left")
+        .select(
+            "doc.source",
+            "doc_id",
+            "size",
+            "n_docs",
+            *named(fraction="coalesce(shifted.fraction, doc.fraction)"),
+        )
+    )
+    outsized = settled.selectExpr("source", "explode(winners) AS doc_id")
+    return outsized.union(_rounded_up(ordinary, most_docs, seed, fan_in))
+
+
 def plan_copies(
     sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int = FAN_IN
 ) -> DataFrame:
@@ -132,7 +197,7 @@ def plan_copies(
     )
     fractions = rated.selectExpr("*", "rate - floor(rate) AS fraction").where("fraction > 0")
     most_docs = targets.agg(F.max("n_docs")).first()[0] or 0
-    extra = _rounded_up(fractions, most_docs, seed, fan_in).withColumn("extra", F.lit(1))
+    extra = _extra_copies(fractions, most_docs, seed, fan_in).withColumn("extra", F.lit(1))
     return (
         rated.alias("doc")
         .join(extra.alias("plan"), F.expr(_SAME_DOCUMENT), "left")

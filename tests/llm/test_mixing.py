@@ -59,6 +59,23 @@ def test_short_and_long_documents_have_the_same_chance(spark):
     assert [share for _, share in shares.collect()] == pytest.approx([0.3] * 3, abs=0.025)
 
 
+def test_short_documents_make_up_for_outsized_ones_and_all_keep_their_chance(spark):
+    lengths = [1500, 400, 300] + [20] * 190
+    sizes = sizes_of(spark, [(str(source), size) for source in range(400) for size in lengths])
+    targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, 1), budget_share=1.4)
+    plan = mixing.plan_copies(sizes, targets).selectExpr("*", "size * copies AS taken")
+    assert {words for _, words in plan.groupBy("source").sum("taken").collect()} == {8400}
+    shares = plan.groupBy("size").avg("copies")
+    assert [share for _, share in shares.collect()] == pytest.approx([1.4] * 4, abs=0.08)
+
+
+@pytest.mark.parametrize(("share", "taken"), [(0.1, 100), (0.45, 200), (0.55, 800), (0.9, 900)])
+def test_a_dominant_document_goes_to_the_side_that_misses_least(spark, share, taken):
+    sizes = sizes_of(spark, [(None, size) for size in [800] + [5] * 40])
+    targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes), budget_share=share)
+    assert rows_of(mixing.plan_copies(sizes, targets), "sum(size * copies)") == [(taken,)]
+
+
 def test_the_mix_repeats_rows_with_their_columns(spark):
     docs = corpus(spark, ["a b", "a b", "c", None], ids=[1, 1, None, 2])
     docs = docs.selectExpr("*", "string(NULL) AS source")
