@@ -128,7 +128,7 @@ class ChangeLog:
             for first, last in self._key_ranges(keys, low, high)
         )
         by_bucket = keys.distinct().repartition(self.buckets(), *self._keys)
-        found = rows.where(in_ranges).join(by_bucket, self._keys, "left_semi")
+        found = rows.where(in_ranges or "false").join(by_bucket, self._keys, "left_semi")
         return found.unionByName(rows.where(has_null)) if nulls else found
 
     def _key_ranges(self, keys: DataFrame, low: object, high: object) -> Sequence[tuple]:

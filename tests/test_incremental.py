@@ -85,6 +85,20 @@ def test_buckets_follow_the_size_of_the_data_and_grow_with_it(spark, tmp_path, m
     assert rows_of(log.lookup(spark.range(0, 30_000, 9000)), "id") == [(0,), (9000,), (18_000,)]
 
 
+def test_an_empty_batch_leaves_large_state_as_it_is(spark, tmp_path, monkeypatch):
+    store = ReportStore(spark, f"{tmp_path}/report")
+    report = IncrementalReport(f"{tmp_path}/state", store, buckets=2)
+    orders, insights = raw_orders(spark, order(1)), raw_insights(spark, insight(1))
+    report.refresh(orders, insights, WEEK_LATER.period)
+    before = store.read()
+
+    monkeypatch.setattr(changelog, "BUCKET_BYTES", 2000)
+    report.refresh(orders.where("false"), insights.where("false"), WEEK_LATER.period)
+
+    assert [totals.records.version() for totals in report.totals.values()] == [1, 1]
+    assert_same_rows(store.read(), before)
+
+
 def test_a_batch_of_other_types_is_refused(spark, tmp_path):
     records = CurrentRecords(spark, SHOP, str(tmp_path), buckets=2)
     records.merge(raw_orders(spark, order(1)))
