@@ -4,26 +4,31 @@ from pyspark.sql import DataFrame
 
 from roaslake.functions.money import as_money
 from roaslake.functions.sql import named, select_list
+from roaslake.operators.customers import first_orders, first_orders_sql
 
 _SPEND_TOTALS = {
     "spend_eur": as_money("sum(spend_eur)"),
     "impressions": "sum(impressions)",
     "clicks": "sum(clicks)",
 }
-_DAY_OR_CUSTOMER = {
-    "is_day": "grouping(order_date) = 0",
-    "earliest_date": "min(order_date)",
-    "orders": "count(order_id)",
-    "revenue_eur": "sum(order_value_eur)",
-    "guest_orders": "count_if(customer_id IS NULL)",
-    "discounted_orders": "count(discount_code)",
+_ORDER_FACTS = {
+    "order_date": "order_date",
+    "has_id": "order_id IS NOT NULL",
+    "order_value_eur": "order_value_eur",
+    "is_new_customer": "false",
+    "is_guest": "customer_id IS NULL",
+    "has_discount": "discount_code IS NOT NULL",
+}
+_CUSTOMER_FACTS = dict.fromkeys(_ORDER_FACTS, "NULL") | {
+    "order_date": "first_order_date",
+    "is_new_customer": "first_order_date IS NOT NULL",
 }
 _ORDER_TOTALS = {
-    "orders": "sum(orders) FILTER (WHERE is_day)",
-    "revenue_eur": as_money("sum(revenue_eur) FILTER (WHERE is_day)"),
-    "new_customers": "count_if(customer_id IS NOT NULL AND earliest_date IS NOT NULL)",
-    "orders_without_customer": "sum(guest_orders) FILTER (WHERE is_day)",
-    "orders_with_discount": "sum(discounted_orders) FILTER (WHERE is_day)",
+    "orders": "count_if(has_id)",
+    "revenue_eur": as_money("sum(order_value_eur)"),
+    "new_customers": "count_if(is_new_customer)",
+    "orders_without_customer": "count_if(is_guest)",
+    "orders_with_discount": "count_if(has_discount)",
 }
 
 
@@ -40,21 +45,22 @@ def daily_spend_sql(insights: str) -> str:
 def daily_orders(orders: DataFrame) -> DataFrame:
     """Orders, revenue, new customers, guest orders and discounted orders per local day.
 
-    Orders are not joined to their customers. One pass groups them both by day and by customer, and
-    each customer's group then counts once towards its earliest day. Both groupings are
+    Orders are not joined to their customers: each order counts towards its day, and each customer
+    once towards their earliest. Only an id and a date are shuffled per customer. Both groupings are
     pre-aggregated per task, so neither a busy day nor a busy account makes a hot key.
     """
-    grouped = orders.groupingSets([["order_date"], ["customer_id"]], "order_date", "customer_id")
-    groups = grouped.agg(*named(**_DAY_OR_CUSTOMER))
-    return groups.groupBy(*named(order_date="earliest_date")).agg(*named(**_ORDER_TOTALS))
+    customers = first_orders(orders).select(*named(**_CUSTOMER_FACTS))
+    facts = orders.select(*named(**_ORDER_FACTS)).unionByName(customers)
+    return facts.groupBy("order_date").agg(*named(**_ORDER_TOTALS))
 
 
 def daily_orders_sql(orders: str) -> str:
     """``daily_orders`` as a SQL statement over a named relation."""
     return f"""
-        SELECT earliest_date AS order_date, {select_list(**_ORDER_TOTALS)}
+        SELECT order_date, {select_list(**_ORDER_TOTALS)}
         FROM (
-            SELECT customer_id, {select_list(**_DAY_OR_CUSTOMER)}
-            FROM {orders} GROUP BY GROUPING SETS (order_date, customer_id)
+            SELECT {select_list(**_ORDER_FACTS)} FROM {orders}
+            UNION ALL
+            SELECT {select_list(**_CUSTOMER_FACTS)} FROM ({first_orders_sql(orders)})
         )
-        GROUP BY earliest_date"""
+        GROUP BY order_date"""

@@ -11,9 +11,11 @@ from roaslake.operators.versions import version_struct, versions_per_load
 from roaslake.settings import DEFAULT_TIME_ZONE
 from roaslake.sources.raw import ADS, SHOP, Source
 
+_AS_TEXT = "string({})"
+
 
 def clean_columns(
-    source: Source, version: str, time_zone: str = DEFAULT_TIME_ZONE
+    source: Source, version: str, time_zone: str = DEFAULT_TIME_ZONE, id_format: str = _AS_TEXT
 ) -> dict[str, str]:
     """The SQL of a record's staged columns, from its key columns and a ``version`` struct.
 
@@ -22,8 +24,8 @@ def clean_columns(
     """
     if source is SHOP:
         return {
-            "order_id": "string(order_id)",
-            "customer_id": f"string({version}.customer_id)",
+            "order_id": id_format.format("order_id"),
+            "customer_id": id_format.format(f"{version}.customer_id"),
             "created_at_utc": f"{version}.created_at",
             "order_date": local_date(f"{version}.created_at", time_zone),
             "order_value_eur": money(f"{version}.total_price"),
@@ -31,7 +33,7 @@ def clean_columns(
         }
     return {
         "spend_date": "date",
-        "campaign_id": "string(campaign_id)",
+        "campaign_id": id_format.format("campaign_id"),
         "spend_eur": money(f"{version}.spend"),
         "impressions": f"{version}.impressions",
         "clicks": f"{version}.clicks",
@@ -53,6 +55,17 @@ def stage_insights(raw_insights: DataFrame, with_load_id: bool = False) -> DataF
     return _stage(raw_insights, ADS, DEFAULT_TIME_ZONE, with_load_id)
 
 
+def stage_with_raw_ids(
+    raw: DataFrame, source: Source, time_zone: str = DEFAULT_TIME_ZONE
+) -> DataFrame:
+    """A source's staged rows with ids in their delivered type, for work that returns no ids.
+
+    Ids are equal or null exactly when their texts are. But numbers take less room in a shuffle, and
+    the rows stay partitioned by their key, so grouping by it again moves nothing.
+    """
+    return _stage(raw, source, time_zone, with_load_id=False, id_format="{}")
+
+
 def staging_sql(raw: DataFrame, raw_sql: str, source: Source, time_zone: str) -> str:
     """The staged rows as a SQL statement over ``raw_sql``, whose rows have the types of ``raw``."""
     columns = clean_columns(source, f"max({version_struct(raw, source)})", time_zone)
@@ -83,14 +96,16 @@ def order_version_history(raw_orders: DataFrame, time_zone: str = DEFAULT_TIME_Z
     )
 
 
-def _stage(raw: DataFrame, source: Source, time_zone: str, with_load_id: bool) -> DataFrame:
+def _stage(
+    raw: DataFrame, source: Source, time_zone: str, with_load_id: bool, id_format: str = _AS_TEXT
+) -> DataFrame:
     """Pick and clean in one aggregate.
 
     If cleaning were a projection of its own, Spark would copy its expressions into every later
     filter and convert each row's date or amount several times over.
     """
     winner = f"max({version_struct(raw, source, with_load_id)})"
-    columns = clean_columns(source, winner, time_zone)
+    columns = clean_columns(source, winner, time_zone, id_format)
     if with_load_id:
         columns["load_id"] = f"{winner}.{LOAD_ID}"
     raw_keys = [raw[key] for key in source.keys]

@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from roaslake.frames import materialize_together, union_all
 from roaslake.functions.sql import literal, named
-from roaslake.operators.checks import (
-    ERROR,
-    INSIGHT_CHECKS,
-    ORDER_CHECKS,
-    PASS,
-    REPORT_CHECKS,
-    quality_report,
-    worst_status,
-)
+from roaslake.operators.checks import ERROR, PASS, REPORT_CHECKS, quality_report, worst_status
 from roaslake.operators.report import daily_performance
 from roaslake.plans.models import Models
 from roaslake.sources.report_store import ReportStore
@@ -68,9 +60,7 @@ def build_models(models: Models, store: ReportStore) -> list[ModelResult]:
     The stored report is replaced only if it was built and passed, so otherwise the last good one
     stays in place. Checks, counts and daily totals all come from one staging shuffle per source.
     """
-    checked = union_all(
-        [ORDER_CHECKS.run(models.stage_orders), INSIGHT_CHECKS.run(models.stage_insights)]
-    )
+    checked = union_all(checks.run(rows) for checks, rows in models.staged_by_checks.items())
     outcomes, orders_by_day, spend_by_day = materialize_together(
         union_all([checked, _counted("first_orders", models.first_orders)]),
         models.daily_orders,
@@ -98,9 +88,7 @@ def check_models(models: Models) -> tuple[DataFrame, DataFrame]:
     Unlike in ``build_models``, every check runs whatever the others find.
     """
     staging_checks, orders_by_day, spend_by_day = materialize_together(
-        quality_report({ORDER_CHECKS: models.stage_orders, INSIGHT_CHECKS: models.stage_insights}),
-        models.daily_orders,
-        models.daily_spend,
+        quality_report(models.staged_by_checks), models.daily_orders, models.daily_spend
     )
     report = daily_performance(orders_by_day, spend_by_day, models.period)
     return report, union_all([staging_checks, quality_report({REPORT_CHECKS: report})])

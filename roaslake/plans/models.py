@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from roaslake.operators import customers, daily, report, staging
+from roaslake.operators.checks import INSIGHT_CHECKS, ORDER_CHECKS, ModelChecks
 from roaslake.settings import Settings
 from roaslake.sources.raw import ADS, SHOP, Source, read_source
 
@@ -58,13 +59,24 @@ class Models:
     def stage_insights(self) -> DataFrame:
         return staging.stage_insights(self.raw_insights)
 
+    def staged_with_raw_ids(self, source: Source) -> DataFrame:
+        return staging.stage_with_raw_ids(self.raw(source), source, self.settings.time_zone)
+
+    @property
+    def staged_by_checks(self) -> dict[ModelChecks, DataFrame]:
+        """The checks of both staged models, each with the rows to count its failures in."""
+        return {
+            ORDER_CHECKS: self.staged_with_raw_ids(SHOP),
+            INSIGHT_CHECKS: self.staged_with_raw_ids(ADS),
+        }
+
     @cached_property
     def first_orders(self) -> DataFrame:
         return customers.first_orders(self.stage_orders)
 
     @cached_property
     def daily_orders(self) -> DataFrame:
-        return daily.daily_orders(self.stage_orders)
+        return daily.daily_orders(self.staged_with_raw_ids(SHOP))
 
     @cached_property
     def daily_spend(self) -> DataFrame:

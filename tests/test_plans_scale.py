@@ -9,7 +9,7 @@ from roaslake.operators.checks import ORDER_CHECKS
 from roaslake.operators.customers import with_first_order
 from roaslake.operators.daily import daily_orders
 from roaslake.operators.staging import stage_orders
-from roaslake.plans.build import build_models
+from roaslake.plans.build import build_models, check_models
 from roaslake.queries import alerts, analysis, estimates, quality, report, steps
 from roaslake.queries.dataset import history
 from roaslake.session import session_options
@@ -158,6 +158,30 @@ def test_a_build_scans_each_source_once_and_caches_nothing(
     assert [plan.count("FileScan") for plan in plans] == [2]
 
 
+def test_a_checked_build_shuffles_each_record_once_and_only_a_date_per_customer(
+    spark, small_tables, executed_plan, monkeypatch
+):
+    plans = []
+
+    def explain_and_materialize(frame):
+        plans.append(executed_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("roaslake.frames.materialize", explain_and_materialize)
+    check_models(history(spark, small_tables))
+
+    (plan,) = (re.sub(r"#\d+L?", "", plan) for plan in plans)
+    keys = re.findall(r"[+:]- Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(keys) == [
+        "customer_id",
+        "date, campaign_id",
+        "order_date",
+        "order_id",
+        "spend_date",
+    ]
+    assert "HashAggregate(keys=[customer_id], functions=[partial_min(order_date)])" in plan
+
+
 @pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
 def test_a_side_of_unknown_size_is_broadcast_only_after_counting(spark, executed_plan, rows, join):
     joined = spark.range(100).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")
