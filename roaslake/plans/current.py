@@ -48,17 +48,17 @@ class CurrentRecords:
         The result depends neither on the order of merges nor on how often rows are offered. A merge
         that changes nothing stores nothing.
         """
-        candidates, version = self._offered(raw), self.version()
+        offered, version = self._offered(raw), self.version()
         if version:
-            self._log.make_room(raw)
-            stored = self._log.lookup(raw).drop("replaced")
-            if stored.dtypes != candidates.dtypes:
+            if self._log.read().drop("replaced").dtypes != offered.dtypes:
                 raise SchemaError(f"'{self._source.name}' rows differ in type from the stored ones")
-            candidates = stored.unionByName(candidates)
-        changed = self._before_and_after(candidates).where(
-            "winner > replaced OR (replaced IS NULL AND winner IS NOT NULL)"
-        )
-        self._log.append(changed, version + 1, even_if_empty=False)
+            self._log.make_room(raw)
+            records = self._beside_stored(offered)
+        else:
+            best = offered.groupBy(*self._source.keys).agg(*named(winner="max(winner)"))
+            records = best.select("*", *named(replaced="if(false, winner, NULL)"))
+        changed = records.where("winner > replaced OR (replaced IS NULL AND winner IS NOT NULL)")
+        self._log.append(changed, version + 1, even_if_empty=False, has_room=True)
 
     def withdraw(self, load_ids: Collection[str], remaining_raw: DataFrame) -> None:
         """Give each record that these loads supplied its best version among the remaining rows."""
@@ -135,6 +135,27 @@ class CurrentRecords:
         as_next = named(winner=winner, log_version=literal(self.version() + 1), is_recent="true")
         return raw.select(*self._source.keys, *as_next)
 
+    def _beside_stored(self, offered: DataFrame) -> DataFrame:
+        """Each record's best offered version as ``winner``, and its stored one as ``replaced``.
+
+        A key with a null in it finds no partner in a join, so its stored version joins the batch.
+        """
+        keys = list(self._source.keys)
+        stored, null_keyed = self._log.near(offered)
+        unjoinable = self._condense(null_keyed).selectExpr(*keys, "winner AS replaced")
+        best = (
+            union_all([offered, unjoinable])
+            .groupBy(*keys)
+            .agg(*named(winner="max(winner)", replaced="max(replaced)"))
+        )
+        last_stored = "max_by(coalesce(stored, replaced), ifnull(log_version, 0))"
+        return (
+            self._log.by_bucket(best)
+            .join(stored.selectExpr(*keys, "winner AS stored", "log_version"), keys, "left")
+            .groupBy(*keys)
+            .agg(*named(winner="first(winner)", replaced=last_stored))
+        )
+
     def _staged(self, version: str) -> dict[str, str]:
         return clean_columns(self._source, version, self._time_zone)
 

@@ -10,7 +10,8 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import groupby
+from heapq import nlargest
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,7 +23,14 @@ from roaslake.sources.folders import Folder
 
 BUCKET_BYTES = 128 << 20
 MAX_LIVE_PARTS = 32
-MAX_KEY_RANGES = 64
+
+# Gaps between keys are sought in many cells, but only the widest go into a filter: every row is
+# tested against it, and dozens of ranges cost several times as much as the scan itself.
+MAX_KEY_GAPS = 7
+_KEY_CELLS = 64
+
+# Finding its ranges reads a batch twice more, which pays only if the state is this much larger.
+_STATE_PER_BATCH = 4
 
 # Small state is spread over the cores too, as long as each gets this much.
 _LEAST_BUCKET_BYTES = 1 << 20
@@ -63,6 +71,7 @@ class ChangeLog:
         self._spark = spark
         self._folder = Folder(spark, location)
         self._keys = list(keys)
+        self._has_null = " OR ".join(f"{key} IS NULL" for key in keys)
         self._condense = condense
         self._first_buckets = buckets
         self._registered: set[_Part] = set()
@@ -85,9 +94,16 @@ class ChangeLog:
             buckets = max(needed, live[-1].buckets)
             self._write(self._condense(self.read()), f"base-{live[-1].version}-{buckets}", buckets)
 
-    def append(self, rows: DataFrame, version: int, even_if_empty: bool = True) -> None:
-        """Publish the rows of a new version, whole or not at all."""
-        self.make_room(rows)
+    def append(
+        self, rows: DataFrame, version: int, even_if_empty: bool = True, has_room: bool = False
+    ) -> None:
+        """Publish the rows of a new version, whole or not at all.
+
+        Rows that were joined to this table would pass for a far larger batch than they are. For
+        those, call ``make_room`` with the batch itself and set ``has_room``.
+        """
+        if not has_room:
+            self.make_room(rows)
         if self._folder.contains(_LAYOUT_FILE):
             buckets = self.buckets() if self.version() else self._layout["buckets"]
         else:
@@ -119,26 +135,48 @@ class ChangeLog:
         A null-safe join could not use the buckets. So if a wanted key has a null in it, all stored
         keys that have one are included.
         """
-        rows, keys, lead = self.read(since), wanted.select(*self._keys), self._keys[0]
-        has_null = " OR ".join(f"{key} IS NULL" for key in self._keys)
-        extent = named(low=f"min({lead})", high=f"max({lead})", nulls=f"any({has_null})")
+        rows, keys = self.read(since), wanted.select(*self._keys)
+        in_ranges, nulls = self._extent_of(keys)
+        found = rows.where(in_ranges).join(self.by_bucket(keys.distinct()), self._keys, "left_semi")
+        return found.unionByName(rows.where(self._has_null)) if nulls else found
+
+    def near(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that a batch may concern: those to join it to, and those with a null in the key.
+
+        Both are narrowed down only if the batch is small beside the table.
+        """
+        rows, keys = self.read(), batch.select(*self._keys)
+        is_small = input_bytes(keys) * _STATE_PER_BATCH < self._size(_from_last_base(self._parts()))
+        in_ranges, nulls = self._extent_of(keys) if is_small else ("true", True)
+        return rows.where(in_ranges), rows.where(self._has_null if nulls else "false")
+
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Rows partitioned like the table, so that joining and appending them move nothing more."""
+        return rows.repartition(self.buckets(), *self._keys)
+
+    def _extent_of(self, keys: DataFrame) -> tuple[str, bool]:
+        """A condition that covers the first key column, and whether any key has a null in it."""
+        lead = self._keys[0]
+        extent = named(low=f"min({lead})", high=f"max({lead})", nulls=f"any({self._has_null})")
         low, high, nulls = keys.agg(*extent).first()
         in_ranges = " OR ".join(
             f"{lead} BETWEEN {literal(first)} AND {literal(last)}"
             for first, last in self._key_ranges(keys, low, high)
         )
-        by_bucket = keys.distinct().repartition(self.buckets(), *self._keys)
-        found = rows.where(in_ranges or "false").join(by_bucket, self._keys, "left_semi")
-        return found.unionByName(rows.where(has_null)) if nulls else found
+        return in_ranges or "false", bool(nulls)
 
     def _key_ranges(self, keys: DataFrame, low: object, high: object) -> Sequence[tuple]:
         """Ranges that cover the first key column. For small state, finding gaps would not pay."""
         lead, kind = keys.dtypes[0]
+        if low is None:
+            return []
         if kind not in _AS_NUMBER or self._size(_from_last_base(self._parts())) < BUCKET_BYTES:
             return [(low, high)]
         scale = ", ".join(_AS_NUMBER[kind].format(at) for at in (lead, literal(low), literal(high)))
-        cells = keys.groupBy(*named(cell=f"width_bucket({scale} + 1, {MAX_KEY_RANGES})"))
-        return cells.agg(*named(low=f"min({lead})", high=f"max({lead})")).drop("cell").collect()
+        cell = named(cell=f"width_bucket({scale} + 1, {_KEY_CELLS})")
+        extent = named(low=f"min({lead})", high=f"max({lead})")
+        cells = keys.where(f"{lead} IS NOT NULL").groupBy(*cell).agg(*extent).drop("cell")
+        return _close_narrow_gaps(sorted(cells.collect()))
 
     def _parts(self) -> list[_Part]:
         found = []
@@ -202,5 +240,13 @@ def _from_last_base(parts: list[_Part]) -> list[_Part]:
     return parts[max((place for place, part in enumerate(parts) if part.is_base), default=0) :]
 
 
+def _close_narrow_gaps(ranges: Sequence[tuple]) -> list[tuple]:
+    """Join sorted, disjoint ranges across all but the ``MAX_KEY_GAPS`` widest gaps."""
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(ranges)]
+    widest = nlargest(MAX_KEY_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = [ranges[0][0], *chain(*sorted(widest)), ranges[-1][1]]
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
 def _is_one_of(parts: Sequence[_Part]) -> str:
     return f"part IN ({', '.join(literal(part.name) for part in parts)})" if parts else "false"

@@ -85,6 +85,20 @@ def test_buckets_follow_the_size_of_the_data_and_grow_with_it(spark, tmp_path, m
     assert rows_of(log.lookup(spark.range(0, 30_000, 9000)), "id") == [(0,), (9000,), (18_000,)]
 
 
+def test_a_merge_does_not_rewrite_state_that_still_fits_its_buckets(spark, tmp_path, monkeypatch):
+    raw_orders(spark, order(None), order(1)).coalesce(1).write.parquet(f"{tmp_path}/first")
+    raw_orders(spark, order(None), order(2)).coalesce(1).write.parquet(f"{tmp_path}/second")
+    records = CurrentRecords(spark, SHOP, f"{tmp_path}/state", buckets=1)
+    records.merge(spark.read.parquet(f"{tmp_path}/first"))
+    stored_bytes = sum(file.stat().st_size for file in tmp_path.glob("state/*/*.parquet"))
+
+    monkeypatch.setattr(changelog, "BUCKET_BYTES", stored_bytes)
+    records.merge(spark.read.parquet(f"{tmp_path}/second"))
+
+    assert not list(tmp_path.glob("state/part=base-*"))
+    assert rows_of(records.read(), "order_id") == [(None,), ("1",), ("2",)]
+
+
 def test_an_empty_batch_leaves_large_state_as_it_is(spark, tmp_path, monkeypatch):
     store = ReportStore(spark, f"{tmp_path}/report")
     report = IncrementalReport(f"{tmp_path}/state", store, buckets=2)

@@ -10,11 +10,14 @@ from roaslake.operators.customers import with_first_order
 from roaslake.operators.daily import daily_orders
 from roaslake.operators.staging import stage_orders
 from roaslake.plans.build import build_models, check_models
+from roaslake.plans.current import CurrentRecords
 from roaslake.queries import alerts, analysis, estimates, quality, report, steps
 from roaslake.queries.dataset import history
 from roaslake.session import session_options
 from roaslake.sources.changelog import ChangeLog
+from roaslake.sources.raw import SHOP
 from roaslake.sources.report_store import ReportStore
+from tests.support import assert_same_rows, order, raw_orders, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -143,6 +146,44 @@ def test_a_lookup_pushes_its_key_ranges_into_one_scan(spark, tmp_path, executed_
         assert f"And(GreaterThanOrEqual(id,{low}),LessThanOrEqual(id,{high}))" in plan
 
 
+def test_scattered_keys_get_a_short_filter_that_skips_the_widest_gaps(
+    spark, tmp_path, executed_plan, monkeypatch
+):
+    log = ChangeLog(spark, str(tmp_path), ["id"], condense=lambda rows: rows, buckets=2)
+    log.append(spark.range(20_000).selectExpr("nullif(id, 0) AS id"), version=1)
+    monkeypatch.setattr("roaslake.sources.changelog.BUCKET_BYTES", 100)
+    ids = spark.range(0, 8001, 100).union(spark.range(12_000, 20_000, 100))
+    wanted = ids.selectExpr("nullif(id, 0) AS id")
+
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        found = log.lookup(wanted)
+        plan = executed_plan(found)
+    assert plan.count("GreaterThanOrEqual(id,") == 8
+    assert "LessThanOrEqual(id,8000)" in plan and "GreaterThanOrEqual(id,12000)" in plan
+    assert_same_rows(found.select("id"), wanted)
+
+
+def test_a_large_batch_is_read_once_and_merged_where_the_state_lies(
+    spark, tmp_path, executed_plan, monkeypatch
+):
+    raw_orders(spark, *map(order, range(2000))).write.parquet(f"{tmp_path}/batch")
+    batch = spark.read.parquet(f"{tmp_path}/batch")
+    records = CurrentRecords(spark, SHOP, f"{tmp_path}/state", buckets=2)
+    records.merge(batch.where("order_id % 2 = 0"))
+
+    appended = []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(batch), "collect", None)
+        patch.setattr(ChangeLog, "append", lambda _, rows, *args, **options: appended.append(rows))
+        records.merge(batch)
+
+    plan = executed_plan(*appended)
+    assert plan.count("FileScan") == 3
+    above_join, below_join = plan.split("SortMergeJoin")
+    assert shuffles(above_join) == shuffles(below_join.split("FileScan")[-2]) == 0
+    assert rows_of(*appended, "order_id") == [(number,) for number in range(1, 2000, 2)]
+
+
 def test_a_build_scans_each_source_once_and_caches_nothing(
     spark, small_tables, tmp_path, executed_plan, monkeypatch
 ):
