daily_run_restart: build once for the runs that are cut off

Symptom: The recovery drill read both raw tables twelve times and built the same report six times.
Evidence: The three runs that get cut off repeat the same freshness scan, staging shuffles and checks before any of them touches storage; each costs 12.4M rows read and 151 MB of shuffle on ten times sf0.1.
Fix: run_daily is now prepare_run followed by publish_if_sound. The drill prepares once and cuts the publishing off on each of its three storages; every restart is still a whole run_daily that shares nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2105 -> 1461 s, shuffle 9.72 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 11206 -> 7419 s, shuffle 60.16 -> 40.11 GB, spill 0.00 -> 0.00 GB, read 29.37 -> 19.58 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1947 -> 1494 s, shuffle 9.51 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.20 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -99,6 +99,23 @@ class RunResult:
         return old_sources + failed_checks
 
 
+@dataclass(frozen=True)
+class PreparedRun:
+    """A run up to the point at which it would first touch the stored report or the outbox.
+
+    Attributes:
+        sources: One row per source, as from ``source_freshness``.
+        checks: One row per check, as from ``quality_report``; empty if none was run.
+        report: The report to publish, unless the run was stopped.
+        stopped_by: ``stale_source`` or ``failed_checks``, if a gate stopped the run.
+    """
+
+    sources: Sequence[Row]
+    checks: Sequence[Row] = ()
+    report: DataFrame | None = None
+    stopped_by: str | None = None
+
+
 def _log_step(step: str) -> None:
     log.info("daily run reached step %s", step)
 
@@ -116,10 +133,14 @@ def run_daily(
     A stale source or a failed ``error`` check stops it before anything is stored, which leaves the
     last good report in place. Warnings never stop it. ``on_step`` is told of each of ``STEPS``.
     """
+    return publish_if_sound(prepare_run(spark, inputs, settings), store, outbox, settings, on_step)
+
+
+def prepare_run(spark: SparkSession, inputs: Inputs, settings: Settings) -> PreparedRun:
+    """The part of ``run_daily`` that reads the sources: freshness, models and checks."""
     models = Models(spark, inputs, settings)
     sources = source_freshness(models.raw_by_source, settings).collect()
-    build = partial(check_models, models)
-    return _publish_if_sound(sources, build, store, outbox, settings, on_step)
+    return _apply_gates(sources, partial(check_models, models))
 
 
 def run_incrementally(
@@ -156,30 +177,38 @@ def run_incrementally(
         return days, union_all([order_checks, insight_checks, report_checks])
 
     sources = source_freshness({SHOP: order_loads, ADS: insight_loads}, settings).collect()
-    return _publish_if_sound(sources, build, store, outbox, settings, on_step)
+    return publish_if_sound(_apply_gates(sources, build), store, outbox, settings, on_step)
 
 
-def _publish_if_sound(
-    sources: Sequence[Row],
-    build: Callable[[], tuple[DataFrame, DataFrame]],
+def publish_if_sound(
+    run: PreparedRun,
     store: ReportStore,
     outbox: Outbox,
     settings: Settings,
-    on_step: Callable[[str], None],
+    on_step: Callable[[str], None] = _log_step,
 ) -> RunResult:
-    """Both gates, the report and the alert. ``build`` gives the report and the checks' results."""
+    """Store the report and raise the alert, unless a gate has stopped the run."""
     day = settings.last_closed_day
-    if any(source.status == ERROR for source in sources):
-        return RunResult(day, STALE_SOURCE, sources)
-
-    report, check_results = build()
-    checks = check_results.collect()
-    if any(check.status == ERROR for check in checks):
-        return RunResult(day, FAILED_CHECKS, sources, checks)
+    if run.stopped_by:
+        return RunResult(day, run.stopped_by, run.sources, run.checks)
 
     on_step(BEFORE_REPORT)
-    store.replace(report)
+    store.replace(run.report)
     on_step(BEFORE_ALERT)
     decision = alert_yesterday(store.read(), outbox, settings).first()
     on_step(AFTER_ALERT)
-    return RunResult(day, PUBLISHED, sources, checks, decision.action, decision.text)
+    return RunResult(day, PUBLISHED, run.sources, run.checks, decision.action, decision.text)
+
+
+def _apply_gates(
+    sources: Sequence[Row], build: Callable[[], tuple[DataFrame, DataFrame]]
+) -> PreparedRun:
+    """Freshness first, then the checks. ``build`` gives the report and the checks' results."""
+    if any(source.status == ERROR for source in sources):
+        return PreparedRun(sources, stopped_by=STALE_SOURCE)
+
+    report, check_results = build()
+    checks = check_results.collect()
+    if any(check.status == ERROR for check in checks):
+        return PreparedRun(sources, checks, stopped_by=FAILED_CHECKS)
+    return PreparedRun(sources, checks, report)

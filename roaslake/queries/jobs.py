@@ -16,7 +16,15 @@ from roaslake.operators.loads import is_loaded_by
 from roaslake.plans import build
 from roaslake.plans.alerting import REPORT_VARIABLE, backfill_alerts, run_alert
 from roaslake.plans.catalog import catalog_name, publish_models
-from roaslake.plans.daily_run import PUBLISHED, STEPS, RunResult, run_daily, run_incrementally
+from roaslake.plans.daily_run import (
+    PUBLISHED,
+    STEPS,
+    RunResult,
+    prepare_run,
+    publish_if_sound,
+    run_daily,
+    run_incrementally,
+)
 from roaslake.plans.models import Inputs, Models
 from roaslake.queries.dataset import (
     NEW_YEAR,
@@ -117,7 +125,12 @@ def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: cut the morning job off at each step, restart it, and show the storage."""
+    """A recovery drill: cut the morning job off at each step, restart it, and show the storage.
+
+    The runs that are cut off do the same work until they first store something, so they share it.
+    Each restart is a whole run of its own, which knows only the sources and its storage.
+    """
+    first_attempt = prepare_run(spark, inputs(data_dir, "raw"), NEW_YEAR)
 
     def drill(stop_point: str) -> dict:
         def cut_off(step: str) -> None:
@@ -126,7 +139,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
         sources, workspace = inputs(data_dir, "raw"), new_workspace(spark, "drill")
         with suppress(_CutOff):
-            run_daily(spark, sources, *_storage(spark, workspace), NEW_YEAR, on_step=cut_off)
+            publish_if_sound(first_attempt, *_storage(spark, workspace), NEW_YEAR, on_step=cut_off)
         store, outbox = _storage(spark, workspace)
         outcome = run_daily(spark, sources, store, outbox, NEW_YEAR).outcome
         return _stored_figures(store, outbox) | {"stop_point": stop_point, "outcome": outcome}

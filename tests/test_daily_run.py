@@ -2,9 +2,11 @@ from uuid import uuid4
 
 import pytest
 
-from roaslake.plans.build import build_models
+from roaslake.plans.build import build_models, check_models
 from roaslake.plans.daily_run import STEPS, run_daily, run_incrementally
 from roaslake.plans.models import Inputs, Models
+from roaslake.queries.dataset import table_path
+from roaslake.queries.jobs import daily_run_restart
 from roaslake.sources.outbox import Outbox
 from roaslake.sources.raw import ADS, SHOP
 from roaslake.sources.report_store import ReportStore
@@ -99,6 +101,34 @@ def test_a_restart_after_a_crash_leaves_one_report_and_one_alert(
     assert restarted.stored() == (1, [(jan(1), "roas_alert")])
 
 
+@pytest.mark.parametrize(
+    ("order_ids", "left_behind", "builds"),
+    [
+        ((1, 1), ("published", 365, 10, 1, "roas_alert"), 1 + len(STEPS)),
+        ((1, None), ("failed_checks", 0, 0, 0, None), 1 + len(STEPS)),
+        ((), ("stale_source", 0, 0, 0, None), 0),
+    ],
+)
+def test_the_drill_builds_once_for_the_runs_it_cuts_off_and_anew_for_each_restart(
+    spark, tmp_path, monkeypatch, order_ids, left_behind, builds
+):
+    orders = [order(number, customer=None, at=365, load_id=load(366)) for number in order_ids]
+    insights = [insight(365, load_id=load(366))]
+    raw_orders(spark, *orders).write.parquet(table_path(str(tmp_path), "raw_orders"))
+    raw_insights(spark, *insights).write.parquet(table_path(str(tmp_path), "raw_insights"))
+    built = []
+
+    def note_and_check(models):
+        built.append(models)
+        return check_models(models)
+
+    monkeypatch.setattr("roaslake.plans.daily_run.check_models", note_and_check)
+    drill = daily_run_restart(spark, str(tmp_path))
+
+    assert rows_of(drill.drop("text")) == [(step, *left_behind) for step in sorted(STEPS)]
+    assert len(built) == builds
+
+
 @pytest.mark.parametrize("load_id", ["1" * 16, "1" * 21])
 def test_a_load_id_that_is_no_time_is_named_as_the_reason_to_stop(deployment, load_id):
     for run in (deployment.run, deployment.run_on_new_loads):
