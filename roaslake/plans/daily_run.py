@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
-from roaslake.frames import in_parallel, union_all
+from roaslake.frames import in_parallel, summary_frame, union_all
 from roaslake.functions.loads import LOAD_ID, is_load_time
+from roaslake.functions.sql import named
 from roaslake.operators.checks import (
     ERROR,
     INSIGHT_CHECKS,
@@ -27,6 +28,7 @@ from roaslake.operators.checks import (
 from roaslake.operators.freshness import source_freshness
 from roaslake.plans.alerting import alert_yesterday
 from roaslake.plans.build import check_models
+from roaslake.plans.current import CurrentRecords
 from roaslake.plans.models import Inputs, Models
 from roaslake.plans.refresh import CheckTotals, IncrementalReport
 from roaslake.settings import Settings
@@ -163,9 +165,9 @@ def run_incrementally(
         raw, totals = raw_by_source[source], report.totals[source]
         location = f"{state_location}/{source.name}_checks"
         counts = CheckTotals(spark, location, totals.records, checks)
-        totals.records.merge(raw.where(is_load_time()))
+        unmerged_loads = _merge_readable_loads(totals.records, raw)
         in_parallel(spark, totals.catch_up, counts.catch_up)
-        return counts.loads().union(raw.select(LOAD_ID)), counts.results()
+        return counts.loads().union(unmerged_loads), counts.results()
 
     (order_loads, order_checks), (insight_loads, insight_checks) = in_parallel(
         spark, partial(take_in, SHOP, ORDER_CHECKS), partial(take_in, ADS, INSIGHT_CHECKS)
@@ -200,6 +202,22 @@ def publish_if_sound(
     return RunResult(day, PUBLISHED, run.sources, run.checks, decision.action, decision.text)
 
 
+def _merge_readable_loads(records: CurrentRecords, raw: DataFrame) -> DataFrame:
+    """Merge the loads whose id is a time. Returns the load ids that freshness needs besides.
+
+    The state has the newest readable load, so only an unreadable id is missing, and the merge's own
+    scan notes it. If the merge stores nothing, Spark may have dropped that scan and its note from
+    the plan as empty; only then are the ids read from the rows again.
+    """
+    scan, version = Observation(), records.version()
+    rows = raw.select("*", *named(has_load_time=is_load_time()))
+    rows = rows.observe(scan, *named(**{LOAD_ID: f"max(if(has_load_time, NULL, {LOAD_ID}))"}))
+    records.merge(rows.where("has_load_time").drop("has_load_time"))
+    if records.version() == version:
+        return raw.select(LOAD_ID)
+    return summary_frame(raw.sparkSession, [scan.get], f"{LOAD_ID} string")
+
+
 def _apply_gates(
     sources: Sequence[Row], build: Callable[[], tuple[DataFrame, DataFrame]]
 ) -> PreparedRun:

@@ -2,6 +2,7 @@ from uuid import uuid4
 
 import pytest
 
+from roaslake.operators.freshness import source_freshness
 from roaslake.plans.build import build_models, check_models
 from roaslake.plans.daily_run import STEPS, run_daily, run_incrementally
 from roaslake.plans.models import Inputs, Models
@@ -160,6 +161,42 @@ def test_runs_on_new_loads_alone_equal_runs_on_everything(spark, tmp_path, deplo
     assert outcomes == ["published", "failed_checks", "stale_source", "published"]
 
 
+def test_freshness_does_not_read_merged_loads_again(spark, tmp_path, deployment, monkeypatch):
+    raw_orders(spark, *ORDERS).write.parquet(f"{tmp_path}/loads/shop")
+    raw_insights(spark, *INSIGHTS).write.parquet(f"{tmp_path}/loads/ads")
+    new = {source: spark.read.parquet(f"{tmp_path}/loads/{source.name}") for source in (SHOP, ADS)}
+    files = []
+
+    def note_files_and_judge(ids_by_source, settings):
+        files.extend(file for ids in ids_by_source.values() for file in ids.inputFiles())
+        return source_freshness(ids_by_source, settings)
+
+    monkeypatch.setattr("roaslake.plans.daily_run.source_freshness", note_files_and_judge)
+    run = run_incrementally(new, deployment.state, deployment.store, deployment.outbox, morning(2))
+
+    assert (run.outcome, run.freshness) == ("published", "pass")
+    assert files and all(deployment.state in file for file in files)
+
+
+def test_freshness_sees_every_offered_load_whatever_the_merge_keeps(spark, deployment):
+    # The load ids in words are broken on purpose and made up for this test.
+    twice = [order(None, customer=None, load_id=load(3)), order(2, load_id="it's late")] * 2
+    offers = [
+        (ORDERS, None),
+        ([*twice, order(3, load_id="early"), order(4, load_id=None)], "it's late"),
+        (twice, "it's late"),
+        ([order(5, load_id="alone")], "alone"),
+        ([], None),
+    ]
+    newest = []
+    for orders, unreadable in offers:
+        sources = deployment.run_on_new_loads(3, orders).sources
+        (shop,) = (source for source in sources if source.source == SHOP.name)
+        assert shop.unreadable_load == unreadable
+        newest.append(shop.max_loaded_at.date())
+    assert newest == [jan(2), *[jan(3)] * 4]
+
+
 def test_a_build_skips_what_depends_on_a_failed_model(spark, deployment):
     assert deployment.build(3) == {
         "stage_orders": ("pass", 1),
