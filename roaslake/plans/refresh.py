@@ -70,9 +70,7 @@ class OrderHistory:
 
     def first_order_changes(self, since: int) -> DataFrame:
         """The customers ``added``, ``removed`` or ``moved`` after a version, with both dates."""
-        counts = self._days.read(since)
-        if since:
-            counts = self._days.lookup(counts.where("is_recent"), since)
+        counts = self._days.lookup(since=since) if since else self._days.read(since)
         days = counts.groupBy("customer_id", "order_date").agg(
             *named(had_orders="sum(if(is_recent, 0, orders)) > 0", has_orders="sum(orders) > 0")
         )

@@ -11,13 +11,14 @@ from roaslake.operators.daily import daily_orders
 from roaslake.operators.staging import stage_orders
 from roaslake.plans.build import build_models, check_models
 from roaslake.plans.current import CurrentRecords
+from roaslake.plans.refresh import OrderHistory
 from roaslake.queries import alerts, analysis, estimates, quality, report, steps
 from roaslake.queries.dataset import history
 from roaslake.session import session_options
 from roaslake.sources.changelog import ChangeLog
 from roaslake.sources.raw import SHOP
 from roaslake.sources.report_store import ReportStore
-from tests.support import assert_same_rows, order, raw_orders, rows_of
+from tests.support import assert_same_rows, jan, load, order, raw_orders, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -184,6 +185,44 @@ def test_a_large_batch_is_read_once_and_merged_where_the_state_lies(
     assert rows_of(*appended, "order_id") == [(number,) for number in range(1, 2000, 2)]
 
 
+def test_first_orders_follow_a_large_batch_in_one_scan_of_the_state(spark, tmp_path, executed_plan):
+    history = OrderHistory(spark, str(tmp_path), buckets=2)
+    old = [order(1, 1, at=5), order(2, 2, at=5), order(3, 3), order(None, 4), order(4, 5)]
+    new = [
+        *[order(5, customer=1, at=2)] * 2,
+        order(2, customer=None, at=5, load_id=load(9)),
+        order(None, customer=6, at=None, load_id=load(9)),
+        order(6, customer=5, at=7),
+    ]
+    for batch in (old, new):
+        history.orders.merge(raw_orders(spark, *batch))
+        history.catch_up()
+
+    changes = history.first_order_changes(since=1)
+    assert rows_of(changes) == [
+        ("1", "moved", jan(5), jan(2)),
+        ("2", "removed", jan(5), None),
+        ("4", "removed", jan(1), None),
+        ("6", "added", None, None),
+    ]
+    plan = executed_plan(changes)
+    assert (plan.count("FileScan"), shuffles(plan)) == (1, 0)
+
+
+@pytest.mark.parametrize(("n_changed", "scans"), [(3, 3), (20_000, 1)])
+def test_recent_keys_are_looked_up_by_range_only_while_they_are_few(
+    spark, tmp_path, executed_plan, n_changed, scans
+):
+    log = ChangeLog(spark, str(tmp_path), ["id"], condense=lambda rows: rows, buckets=2)
+    changed = spark.range(n_changed).selectExpr("nullif(id, 0) AS id")
+    log.append(spark.range(30_000).selectExpr("nullif(id, 0) AS id"), version=1)
+    log.append(changed, version=2)
+
+    found = log.lookup(since=1)
+    assert executed_plan(found).count("FileScan") == scans
+    assert_same_rows(found.select("id"), changed.union(changed))
+
+
 def test_a_build_scans_each_source_once_and_caches_nothing(
     spark, small_tables, tmp_path, executed_plan, monkeypatch
 ):
